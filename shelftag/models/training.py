@@ -82,7 +82,7 @@ def train_epochs(
             tallies, changes = _pass_over(shards, n_shards, runs, pace, (seed, number))
             if number > 0:
                 yield [run.measured(number - 1, *pair) for run, pair in zip(runs, tallies)]
-            if pace:
+            if pace and parts:
                 runs = [run.moved(change) for run, change in zip(runs, changes)]
     finally:
         shards.unpersist()
@@ -156,7 +156,7 @@ class _ShardLearner:
 
 def _pass_over(
     shards: DataFrame, n_shards: int, runs: Sequence[_Run], pace: float, seeds: tuple[int, int]
-) -> tuple[list[list[Tally]], np.ndarray]:
+) -> tuple[list[list[Tally]], list[np.ndarray]]:
     """Per run: its tallies on training and held-out rows, and the shards' mean change at ``pace``."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +187,10 @@ def _pass_over(
         n_shards = math.ceil(n_shards / FAN_IN)
         bundles = results.withColumn("bundle", F.expr(f"shard DIV {FAN_IN}")).groupBy("bundle")
         results = bundles.applyInArrow(add_up, _SHARD_RESULT)
-    tallies, changes = _sum_results(results.toArrow())
+    collected = results.toArrow()
+    if not collected.num_rows:
+        return [[Tally(np.zeros(Tally.SHAPE))] * 2] * len(runs), []
+    tallies, changes = _sum_results(collected)
     pairs = [[Tally(counts) for counts in pair] for pair in tallies.reshape(-1, 2, *Tally.SHAPE)]
     return pairs, np.array_split(changes, len(runs))
 

@@ -86,13 +86,13 @@ def _compile(terms: DataFrame) -> tuple[str, str] | None:
     if any(len(term) > MAX_COMPILED_TERM_LENGTH for term in keep):
         return None
     stop = ", ".join(sorted(f"'{term}'" for term, kind in lines if kind == "stop"))
-    return _longest_of(keep), f"word IN ({stop})" if stop else "false"
+    return longest_match_pattern(keep), f"word IN ({stop})" if stop else "false"
 
 
-def _longest_of(terms: Sequence[str]) -> str:
+def longest_match_pattern(terms: Sequence[str]) -> str:
     """A pattern that matches the longest of the sorted terms, with shared prefixes spelt once."""
     branches = [
-        head + _longest_of([term[1:] for term in group])
+        head + longest_match_pattern([term[1:] for term in group])
         for head, group in itertools.groupby(filter(None, terms), key=lambda term: term[0])
     ]
     if not branches:

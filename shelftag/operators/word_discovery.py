@@ -2,18 +2,19 @@
 
 A string of Han characters is taken for a word if it is frequent, if its characters stick together
 (pointwise mutual information) and if varied neighbours occur on both sides (branching entropy; Jin
-and Tanaka-Ishii, 2006). Names are then cut along the likeliest path through these words and the
-dictionary's.
+and Tanaka-Ishii, 2006). Words too rare for that are recognised by their shape: by how readily their
+characters begin, continue and end the known words. Each name is cut along its likeliest path, on which
+dictionary terms get a bonus.
 """
 
 import math
-import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftag.functions.text import ALPHANUMERIC, HAN, substrings
+from shelftag.functions.wide import array_of
 from shelftag.operators.grouping import aggregate
 from shelftag.operators.joins import skewed_join
 from shelftag.operators.lookups import with_contained_words
@@ -24,46 +25,47 @@ from shelftag.sizing import use_all_cores
 MAX_WORD_LENGTH = 4
 MIN_COUNT = 5
 # Cohesion, freedom and the dictionary's bonus per character are in nats.
-MIN_COHESION = 1.0
-MIN_FREEDOM = 1.0
+MIN_COHESION = 2.5
+MIN_FREEDOM = 0.5
 DICTIONARY_BONUS = 4.0
+# The share of running words that are taken to be in neither the dictionary nor the lexicon.
+UNSEEN_WORD_SHARE = 0.01
 
 _EDGE = "_"
+_PLACES = ("first", "inner", "last")
 
 
 def learn_lexicon(texts: DataFrame, text: str, terms: DataFrame) -> DataFrame:
-    """``word``, ``n_uses``, ``origin`` and ``cost`` of every unit that a name may be cut into.
+    """``word``, ``n_uses`` and ``origin`` of the terms, the discovered words and the characters.
 
     The origin is 'dictionary', 'corpus' or 'character'. Each distinct Han run counts once, so that a
     chain with many branches does not turn its whole name into a word.
     """
     grams = checkpoint(_gram_statistics(texts, text))
-    n_characters = grams.where("length(word) = 1").agg(F.sum("n_uses")).first()[0] or 1
     is_term = rf"kind = 'keep' AND term RLIKE r'\A[{HAN}]{{2,}}\z'"
     units = (
         trimmed_terms(terms)
         .where(is_term)
         .selectExpr("term AS word", "'dictionary' AS origin")
-        .union(_cohesive(grams, n_characters).selectExpr("word", "'corpus'"))
+        .union(_cohesive(grams).selectExpr("word", "'corpus'"))
         .unionByName(grams.select("word", "n_uses"), allowMissingColumns=True)
     )
     lexicon = aggregate(
         units,
         ["word"],
         "coalesce(max(n_uses), 0) AS n_uses",
-        "if(length(word) = 1, 'character', max(origin)) AS origin",
+        """CASE WHEN length(word) = 1 THEN 'character'
+                WHEN any(origin = 'dictionary') THEN 'dictionary'
+                WHEN any(origin = 'corpus') THEN 'corpus' END AS origin""",
     )
-    bonus = f"if(origin = 'dictionary', {DICTIONARY_BONUS}D * length(word), 0)"
-    cost = F.expr(f"ln({n_characters} / greatest(n_uses, 1)) - {bonus}")
-    return lexicon.where("origin IS NOT NULL").withColumn("cost", cost)
+    return lexicon.where("origin IS NOT NULL")
 
 
 def segment_by_lexicon(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    """Add ``words``: the cheapest cut of the text. Put end to end they are its letters and digits."""
-    costs = checkpoint(lexicon.selectExpr("word", "cost AS value"))
+    """Add ``words``: the likeliest cut of the text. Put end to end they are its letters and digits."""
     runs = F.regexp_extract_all(text, F.lit(f"[{ALPHANUMERIC}]+|[{HAN}]+"), 0)
     cut = F.arrow_udf(_cut_texts, "array<string>")
-    priced = with_contained_words(rows, text, costs, HAN)
+    priced = with_contained_words(rows, text, checkpoint(_costs(checkpoint(lexicon))), HAN)
     return priced.withColumn("words", cut(runs, "known")).drop("known")
 
 
@@ -97,7 +99,11 @@ def _gram_statistics(texts: DataFrame, text: str) -> DataFrame:
     return frequent.selectExpr("word", "n_uses", "ln(n_uses) - repeats / n_uses AS freedom")
 
 
-def _cohesive(grams: DataFrame, n_characters: int) -> DataFrame:
+def _count_characters(units: DataFrame) -> int:
+    return units.where("length(word) = 1").agg(F.sum("n_uses")).first()[0] or 1
+
+
+def _cohesive(grams: DataFrame) -> DataFrame:
     """The free n-grams that are more frequent than chance, however they are split in two."""
     halves = (
         grams.where(f"length(word) > 1 AND freedom >= {MIN_FREEDOM}")
@@ -108,12 +114,36 @@ def _cohesive(grams: DataFrame, n_characters: int) -> DataFrame:
     splits = aggregate(
         counted,
         ["word", "cut"],
-        f"ln(max(n_uses)) + ln({n_characters}) - sum(ln(n_half)) AS cohesion",
+        f"ln(max(n_uses)) + ln({_count_characters(grams)}) - sum(ln(n_half)) AS cohesion",
     )
     weakest = aggregate(splits, ["word"], "min(cohesion) AS cohesion")
     return weakest.where(F.col("cohesion") >= MIN_COHESION)
 
 
+def _costs(lexicon: DataFrame) -> DataFrame:
+    """``word`` and ``value``: minus the log chance of a unit as a word of its own.
+
+    A character also has that of being the first, an inner or the last one of an unseen word. It stands
+    alone as often as the known words do not account for it.
+    """
+    n_characters, n_words = aggregate(
+        lexicon, [], "1 + coalesce(sum(if(length(word) = 1, n_uses, 0)), 0)", "1 + count_if(length(word) > 1)"
+    ).first()
+    bonus = f"if(origin = 'dictionary', {DICTIONARY_BONUS}D * length(word), 0)"
+    words = lexicon.where("length(word) > 1").selectExpr(
+        "word", f"array(ln({n_characters} / greatest(n_uses, 1)) - {bonus}) AS value"
+    )
+    places = lexicon.selectExpr("*", "posexplode(split(word, '')) AS (at, character)").selectExpr(
+        "character",
+        "n_uses",
+        """CASE WHEN length(word) = 1 THEN 'anywhere' WHEN at = 0 THEN 'first'
+                WHEN at = length(word) - 1 THEN 'last' ELSE 'inner' END AS place""",
+    )
+    alone = f"ln({n_characters} / greatest(sum(if(place = 'anywhere', n_uses, -n_uses)), 1))"
+    in_words = [f"ln({n_words} / (count_if(place = '{place}') + 0.1D))" for place in _PLACES]
+    return words.union(aggregate(places, ["character"], array_of([alone, *in_words])))
+
+
 def _cut_texts(run_lists: pa.Array, cost_maps: pa.Array) -> pa.Array:
     cuts = [
         None if runs is None else [word for run in runs for word in _cheapest_cut(run, costs)]
@@ -122,19 +152,28 @@ def _cut_texts(run_lists: pa.Array, cost_maps: pa.Array) -> pa.Array:
     return pa.array(cuts, pa.list_(pa.string()))
 
 
-def _cheapest_cut(run: str, costs: dict[str, float]) -> list[str]:
-    if re.match(f"[{ALPHANUMERIC}]", run):
+def _cheapest_cut(run: str, costs: dict[str, list[float]]) -> list[str]:
+    if run.isascii():
         return [run]
-    longest = max(map(len, costs), default=1)
-    unseen_character = max(costs.values(), default=0.0) + 1
-    best = {len(run): (0.0, "")}
+    longest = max([MAX_WORD_LENGTH, *map(len, costs)])
+    # For each start: the cost of the rest of the run, and where its first word ends.
+    best = {len(run): (0.0, None)}
     for start in reversed(range(len(run))):
-        best[start] = (costs.get(run[start], unseen_character) + best[start + 1][0], run[start])
-        for end in range(start + 2, min(start + longest, len(run)) + 1):
-            word = run[start:end]
-            best[start] = min(best[start], (costs.get(word, math.inf) + best[end][0], word))
+        ends = range(start + 1, min(start + longest, len(run)) + 1)
+        best[start] = min((_cost(run[start:end], costs) + best[end][0], end) for end in ends)
     words, start = [], 0
     while start < len(run):
-        words.append(best[start][1])
-        start += len(words[-1])
+        words.append(run[start : best[start][1]])
+        start = best[start][1]
     return words
+
+
+def _cost(word: str, costs: dict[str, list[float]]) -> float:
+    if word in costs:
+        return costs[word][0]
+    if len(word) == 1:
+        return 0.0
+    if len(word) > MAX_WORD_LENGTH or not costs.keys() >= set(word):
+        return math.inf
+    first, *inner, last = (costs[character] for character in word)
+    return first[1] + sum(one[2] for one in inner) + last[3] - math.log(UNSEEN_WORD_SHARE)

@@ -107,13 +107,16 @@ def _reader(spark: SparkSession) -> DataFrameReader:
 
 
 def _read_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    cells = _reader(spark).csv(path)
-    if any(name.endswith("\r") for name in cells.columns):
-        cells = _reader(spark).option("lineSep", "\r\n").csv(path)
-    missing = [name for name in schema.names if name not in cells.columns]
+    reader = _reader(spark)
+    header = reader.csv(path).columns
+    if any(name.endswith("\r") for name in header):
+        header = reader.option("lineSep", "\r\n").csv(path).columns
+    missing = [name for name in schema.names if name not in header]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
-    return _typed(cells, schema)
+    # Spark makes up a name for an unnamed column, such as a row index, and then misses it in the file.
+    header = [_NULL_SPELLING if name == f"_c{place}" else name for place, name in enumerate(header)]
+    return _typed(reader.schema(_all_text(header)).csv(path), schema)
 
 
 def _all_text(names: Sequence[str]) -> StructType:
