@@ -19,7 +19,8 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 
 def list_sizes(lists: pa.Array) -> np.ndarray:
     """The length of each list; 0 for null."""
-    return pc.list_value_length(lists).fill_null(0).to_numpy()
+    sizes = pc.list_value_length(lists)
+    return (sizes.fill_null(0) if sizes.null_count else sizes).to_numpy()
 
 
 def sum_per_list(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:

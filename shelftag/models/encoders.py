@@ -126,7 +126,7 @@ class NgramBag:
 
     def encode(self, tensors: Tensors, features: pa.Array) -> np.ndarray:
         ngrams, sizes = self._unpack(features)
-        bags = sum_per_list(tensors["ngram_embedding"][ngrams], sizes) / np.sqrt(sizes)[:, None]
+        bags = sum_per_list(tensors["ngram_embedding"].take(ngrams, axis=0), sizes) / np.sqrt(sizes)[:, None]
         return bags[0::2] + bags[1::2]
 
     def gradients(
@@ -134,11 +134,11 @@ class NgramBag:
     ) -> RowGradients:
         ngrams, sizes = self._unpack(features)
         by_bag = by_encoding.repeat(2, axis=0) / np.sqrt(sizes)[:, None]
-        touched, places = np.unique(ngrams, return_inverse=True)
-        columns = [np.bincount(places, column) for column in by_bag.T.repeat(sizes, axis=1)]
+        touched = np.flatnonzero(np.bincount(ngrams))
+        columns = [np.bincount(ngrams, column.repeat(sizes))[touched] for column in by_bag.T]
         return {"ngram_embedding": (touched, np.stack(columns, axis=1))}
 
     @staticmethod
     def _unpack(features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         bags = features.flatten()
-        return bags.flatten().to_numpy(), list_sizes(bags)
+        return bags.flatten().to_numpy().astype(np.intp), list_sizes(bags).astype(np.intp)

@@ -57,6 +57,13 @@ def distances(tensors: Tensors, batch: np.ndarray) -> np.ndarray:
     return np.sqrt(np.stack([np.einsum("ij,ij->i", offset, offset) for offset in offsets], axis=1))
 
 
+def quick_distances(tensors: Tensors, batch: np.ndarray) -> np.ndarray:
+    """The same by one matrix product, for training. It loses digits very close to a prototype."""
+    prototypes = tensors["prototypes"]
+    squares = np.einsum("ij,ij->i", batch, batch)[:, None] - 2 * (batch @ prototypes.T)
+    return np.sqrt(np.maximum(squares + (prototypes**2).sum(axis=1), 1e-12))
+
+
 def logits(tensors: Tensors, lengths: np.ndarray) -> np.ndarray:
     """The head's output for each row of nine distances."""
     return _normalised(tensors, lengths) @ tensors["head"].T + tensors["head_bias"]
@@ -77,11 +84,11 @@ def gradients(
 ) -> tuple[Tensors, np.ndarray]:
     """Gradients of the summed, weighted cross-entropy: by each learnt tensor and by the encodings."""
     batch = points(tensors, encodings)
-    lengths = distances(tensors, batch)
+    lengths = quick_distances(tensors, batch)
     by_logit = (sigmoid(logits(tensors, lengths)) - truth) * label_weights
     by_normalised = by_logit @ tensors["head"]
     by_length = by_normalised * tensors["norm_scale"] / _deviation(tensors)
-    pull = by_length / np.maximum(lengths, 1e-12)
+    pull = by_length / lengths
     by_point = pull.sum(axis=1, keepdims=True) * batch - pull @ tensors["prototypes"]
     standardised = (lengths - tensors["norm_mean"]) / _deviation(tensors)
     by_tensor = {

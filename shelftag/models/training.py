@@ -5,8 +5,8 @@ same tensors and the shards' results are averaged (McDonald, Hall and Mann, 2010
 pass over cached shards, and the same pass measures the model that the previous epoch left. Only
 tensors and counts leave the executors.
 
-Shards depend on the examples' keys and number alone, so the result is the same on any cluster and
-after any retry.
+Shards depend on the examples' keys and number alone, so the result is the same under any partitioning
+of the input and after any retry.
 """
 
 import logging
@@ -25,7 +25,7 @@ from shelftag.functions.flags import unpack_flags
 from shelftag.functions.wide import array_of
 from shelftag.labels import N_LABELS
 from shelftag.models import network
-from shelftag.models.classifier import Classifier, in_blocks, truth_matrix
+from shelftag.models.classifier import Classifier, truth_matrix
 from shelftag.models.encoders import TrainableEncoder
 from shelftag.models.tally import Measures, Tally
 from shelftag.operators.grouping import aggregate
@@ -33,7 +33,9 @@ from shelftag.operators.grouping import aggregate
 log = logging.getLogger(__name__)
 
 EPOCHS = 20
-ROWS_PER_STEP = 128
+# A shard takes about this many steps per epoch, within these bounds on the rows of one step.
+STEPS_PER_SHARD = 12
+MIN_STEP_ROWS, MAX_STEP_ROWS = 64, 1_024
 NETWORK_LEARNING_RATE = 0.02
 # n examples make sqrt(n / 400) shards, so the shards grow both in number and in size.
 SHARD_SCALE = 400
@@ -106,6 +108,13 @@ class _Run:
         }
         return replace(self, classifier=replace(self.classifier, tensors=moved))
 
+    def tally(self, features: pa.Array, truth: np.ndarray, is_held_out: np.ndarray) -> np.ndarray:
+        """The sums of a batch over its training rows and over its held-out rows."""
+        tensors = self.classifier.tensors
+        lengths = network.quick_distances(tensors, self.classifier.points(features))
+        logits = network.logits(tensors, lengths)
+        return np.array([Tally.count(lengths, logits, truth, rows) for rows in (~is_held_out, is_held_out)])
+
     def measured(self, number: int, train: Tally, valid: Tally) -> Epoch:
         tensors = network.renormalised(self.classifier.tensors, *train.distance_moments())
         measures = [tally.measures(self.label_weights) for tally in (train, valid)]
@@ -126,13 +135,20 @@ def _start_run(encoder: TrainableEncoder, held_out: int, parts: Sequence, seed:
 class _ShardLearner:
     """One run's mini-batch steps within one shard, by row-wise Adagrad."""
 
-    def __init__(self, run: _Run, pace: float):
+    def __init__(self, run: _Run, pace: float, n_shards: int):
         self._run, self._pace, self._n_rows = run, pace, 0
+        self._step_rows = np.clip(run.n_rows // (n_shards * STEPS_PER_SHARD), MIN_STEP_ROWS, MAX_STEP_ROWS)
         self._tensors = {name: tensor.copy() for name, tensor in run.classifier.tensors.items()}
         self._squares = {name: np.ones(len(tensor)) for name, tensor in self._tensors.items()}
         self._weights = run.label_weights / (run.label_weights.mean() or 1)
 
-    def step(self, features: pa.Array, truth: np.ndarray) -> None:
+    def learn(self, features: pa.Array, truth: np.ndarray, order: np.ndarray) -> None:
+        """Step through the given rows of a batch."""
+        for start in range(0, len(order), self._step_rows):
+            rows = order[start : start + self._step_rows]
+            self._step(features.take(rows), truth[rows])
+
+    def _step(self, features: pa.Array, truth: np.ndarray) -> None:
         encoder = self._run.classifier.encoder
         encodings = encoder.encode(self._tensors, features)
         by_tensor, by_encoding = network.gradients(self._tensors, encodings, truth, self._weights)
@@ -163,19 +179,14 @@ def _pass_over(
         shard = TaskContext.get().partitionId()
         random = np.random.default_rng([*seeds, shard])
         tallies = np.zeros((len(runs), 2, *Tally.SHAPE))
-        learners = [_ShardLearner(run, pace) for run in runs] if pace else []
+        learners = [_ShardLearner(run, pace, n_shards) for run in runs] if pace else []
         for batch in batches:
-            features, truth = batch["features"], truth_matrix(batch["truth"])
-            held_out = [batch["part"].to_numpy() == run.held_out for run in runs]
-            for run, tally, is_held_out in zip(runs, tallies, held_out):
-                lengths = in_blocks(run.classifier.distances, features)
-                logits = network.logits(run.classifier.tensors, lengths)
-                tally += [Tally.count(lengths, logits, truth, rows) for rows in (~is_held_out, is_held_out)]
-            for learner, is_held_out in zip(learners, held_out):
-                order = random.permutation(np.flatnonzero(~is_held_out))
-                for start in range(0, len(order), ROWS_PER_STEP):
-                    rows = order[start : start + ROWS_PER_STEP]
-                    learner.step(features.take(rows), truth[rows])
+            features, truth, parts = batch["features"], truth_matrix(batch["truth"]), batch["part"].to_numpy()
+            for start in range(0, len(batch), MAX_STEP_ROWS):
+                rows = slice(start, start + MAX_STEP_ROWS)
+                tallies += [run.tally(features[rows], truth[rows], parts[rows] == run.held_out) for run in runs]
+            for run, learner in zip(runs, learners):
+                learner.learn(features, truth, random.permutation(np.flatnonzero(parts != run.held_out)))
         changes = np.array([learner.weighted_change() for learner in learners], np.float32)
         yield from _shard_result(shard, tallies, changes).to_batches()
 

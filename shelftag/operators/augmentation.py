@@ -13,6 +13,7 @@ from shelftag.functions.draws import SEED, draw, draw_below, draw_share
 from shelftag.functions.wide import array_of
 from shelftag.operators.grouping import aggregate
 from shelftag.operators.lookups import with_known_words
+from shelftag.scratch import checkpoint
 
 # Nine variants are asked for by default, and a tenth of the words of each is edited.
 NUM_AUG = 9
@@ -24,7 +25,7 @@ TECHNIQUES = ("replace", "swap")
 def with_synonyms(rows: DataFrame, nearest: DataFrame) -> DataFrame:
     """Add ``synonyms``, a map from each of the row's words that has any to them, nearest first."""
     ranked = "sort_array(collect_list(struct(position, synonym))).synonym AS value"
-    table = aggregate(nearest, ["word"], ranked)
+    table = checkpoint(aggregate(nearest, ["word"], ranked))
     return with_known_words(rows, "words", "words", table).withColumnRenamed("known", "synonyms")
 
 
@@ -112,7 +113,8 @@ def _kept(num_aug: float, seed: int) -> str:
     if num_aug < 1:
         chance = draw_share(seed, "keep", "row_id", "one")
         return f"filter({array_of(variants)}, one -> {chance} < {num_aug / len(variants)}D)"
-    lots = f"transform({array_of(variants)}, one -> struct({draw(seed, 'keep', 'row_id', 'one')}, one AS one))"
+    lot = draw(seed, "keep", "row_id", "one")
+    lots = f"transform({array_of(variants)}, one -> struct({lot} AS lot, one AS one))"
     return f"slice(sort_array({lots}), 1, {int(num_aug)}).one"
 
 

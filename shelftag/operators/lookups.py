@@ -46,15 +46,11 @@ def with_known_words(rows: DataFrame, text: str, words: str, table: DataFrame) -
 
 
 def with_contained_words(
-    rows: DataFrame, text: str, table: DataFrame, characters: str
+    rows: DataFrame, text: str, table: DataFrame, characters: str, lengths: Iterable[int]
 ) -> DataFrame:
-    """Add ``known`` for the table's words that occur anywhere in a stretch of ``characters``."""
-    lengths = [length for (length,) in table.selectExpr("length(word)").distinct().collect()]
-    return with_known_words(rows, text, _all_substrings(text, lengths or [1], characters), table)
-
-
-def _all_substrings(text: str, lengths: Iterable[int], characters: str) -> str:
-    return f"concat({', '.join(substrings(text, length, characters) for length in sorted(lengths))})"
+    """Add ``known`` for the table's words, of the given lengths, that occur anywhere in the text."""
+    stretches = ", ".join(substrings(text, length, characters) for length in lengths)
+    return with_known_words(rows, text, f"concat({stretches})", table)
 
 
 def _lookup_function(table: pa.Table, known_type: MapType):

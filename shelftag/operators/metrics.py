@@ -66,21 +66,20 @@ def multilabel_measures(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFram
     """
 
     def summed(term: str) -> str:
-        counts = zip(elements("tp"), elements("said"), elements("actual"))
-        return " + ".join(term.format(tp=tp, said=said, actual=actual) for tp, said, actual in counts)
+        return f"aggregate(labels, 0D, (total, one) -> total + ({term}))"
 
     def weighted(numerator: str, denominator: str) -> str:
-        total = summed(f"{numerator} / greatest({denominator}, 1) * {{actual}}")
-        return f"if(n_rows > 0, ({total}) / greatest({summed('{actual}')}, 1), NULL)"
+        total = summed(f"{numerator} / greatest({denominator}, 1) * one.actual")
+        return f"if(n_rows > 0, {total} / greatest({summed('one.actual')}, 1), NULL)"
 
-    cells = f"{N_LABELS} * n_rows"
     measures = (
-        f"try_divide({cells} - ({summed('{said} + {actual} - 2 * {tp}')}), {cells})",
-        weighted("{tp}", "{said}"),
-        weighted("{tp}", "{actual}"),
-        weighted("2 * {tp}", "{said} + {actual}"),
+        f"try_divide({summed('n_rows - one.said - one.actual + 2 * one.tp')}, {N_LABELS} * n_rows)",
+        weighted("one.tp", "one.said"),
+        weighted("one.tp", "one.actual"),
+        weighted("2 * one.tp", "one.said + one.actual"),
     )
-    return _label_counts(outcomes, by).selectExpr(*by, "n_rows", *named(measures, MEASURES))
+    counts = _label_counts(outcomes, by).selectExpr("*", "arrays_zip(tp, said, actual) AS labels")
+    return counts.selectExpr(*by, "n_rows", *named(measures, MEASURES))
 
 
 def batch_mean_measures(model_scores: DataFrame, sheet: DataFrame, batch_size: int) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftag.functions.draws import draw
@@ -18,6 +18,7 @@ from shelftag.functions.wide import number_array
 from shelftag.sizing import task_count
 
 BUCKETS_PER_TASK = 8
+MAX_BUCKETS = 1 << 14
 
 
 def with_range_bucket(rows: DataFrame, column: str) -> DataFrame:
@@ -31,7 +32,7 @@ def with_range_bucket(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _bucket_count(rows: DataFrame) -> int:
-    return 1 << math.ceil(math.log2(BUCKETS_PER_TASK * task_count(rows.sparkSession)))
+    return min(1 << math.ceil(math.log2(BUCKETS_PER_TASK * task_count(rows.sparkSession))), MAX_BUCKETS)
 
 
 class Ordering:
@@ -45,7 +46,8 @@ class Ordering:
         self._rows = rows.withColumn("_group", F.col(group) if group else F.lit(0))
         counts = self._rows.groupBy("_group", "_bucket").count().collect()
         self._groups = sorted({value for value, _, _ in counts})
-        self._sizes = np.zeros((len(self._groups), 1 + max((row[1] for row in counts), default=0)), int)
+        n_buckets = 1 + max((bucket for _, bucket, _ in counts), default=0)
+        self._sizes = np.zeros((len(self._groups), n_buckets), int)
         for value, bucket, count in counts:
             self._sizes[self._groups.index(value), bucket] = count
         self._starts = self._sizes.cumsum(axis=1) - self._sizes
@@ -117,7 +119,7 @@ class Ordering:
         found = wanted.select("_group", "position", "_order").collect()
         return {(group, position): order for group, position, order in found}
 
-    def _bucket_start(self):
+    def _bucket_start(self) -> Column:
         return F.expr(f"{number_array(self._starts.ravel(), 'bigint')}[_slot]")
 
     def _ranked(self, rows: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ longest dictionary term that starts there, or else one character. Other characte
 
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftag.functions.text import ALPHANUMERIC, HAN, clean_name, not_blank, trim_white_space
@@ -21,7 +23,7 @@ MAX_COMPILED_TERMS = 20_000
 MAX_COMPILED_TERM_LENGTH = 64
 
 _LATIN_WORD = f"[{ALPHANUMERIC}]+"
-_BRANCHES_PER_CHOICE = 8
+_BRANCHES_PER_CHOICE = 24
 
 
 def trimmed_terms(terms: DataFrame) -> DataFrame:
@@ -44,13 +46,21 @@ class Segmenter:
         self._terms = trimmed_terms(terms).where(can_match).select("term", "kind")
         self._compiled = _compile(self._terms)
 
+    def terms(self) -> DataFrame:
+        """The distinct dictionary terms that can match, as ``word``."""
+        return self._terms.where("kind = 'keep'").selectExpr("term AS word").distinct()
+
     def segment(self, rows: DataFrame, text: str = "name") -> DataFrame:
         """Add ``words``: all words of the text, in order. Null text gives null."""
         return self._with_words(rows, text).drop("_text", "known")
 
+    def split_at_terms(self, rows: DataFrame, text: str = "name") -> DataFrame:
+        """Like :meth:`segment`, but the Han characters between two terms stay together."""
+        return self._with_words(rows, text, whole_gaps=True).drop("_text", "known")
+
     def cut(self, rows: DataFrame, text: str = "name") -> DataFrame:
         """Add ``words`` of the cleaned text, without stop words unless no word would remain."""
-        is_stop = self._compiled[1] if self._compiled else "array_contains(known[word], 'stop')"
+        is_stop = self._compiled.is_stop_word if self._compiled else "array_contains(known[word], 'stop')"
         kept = F.expr(f"filter(words, word -> ({is_stop}) IS NOT TRUE)")
         return (
             self._with_words(rows, clean_name(text))
@@ -59,21 +69,33 @@ class Segmenter:
             .drop("_text", "_kept", "known")
         )
 
-    def _with_words(self, rows: DataFrame, text: str) -> DataFrame:
-        rows = rows.withColumn("_text", F.expr(text))
-        if self._compiled:
-            terms = F.lit(self._compiled[0] or None)
-        else:
-            kinds = aggregate(self._terms, ["term"], "collect_set(kind)").toDF("word", "value")
-            rows = with_contained_words(rows, "_text", kinds, ALPHANUMERIC + HAN)
-            # In descending order a term comes before its prefixes, so the longest one is tried first.
-            keep = "map_keys(map_filter(known, (term, kinds) -> array_contains(kinds, 'keep')))"
-            terms = F.expr(f"sort_array({keep}, false)")
-        pattern = F.concat_ws("|", F.lit(_LATIN_WORD), terms, F.lit(f"[{HAN}]"))
+    def _with_words(self, rows: DataFrame, text: str, whole_gaps: bool = False) -> DataFrame:
+        rows, terms = self._with_term_pattern(rows.withColumn("_text", F.expr(text)))
+        rest = F.lit(f"[{HAN}]")
+        if whole_gaps:
+            gap_end = F.concat_ws("|", terms, F.lit(rf"[^{HAN}]|\z"))
+            rest = F.concat(rest, F.lit("+?(?="), gap_end, F.lit(")"))
+        pattern = F.concat_ws("|", F.lit(_LATIN_WORD), terms, rest)
         return rows.withColumn("words", F.regexp_extract_all("_text", pattern, 0))
 
+    def _with_term_pattern(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        """The rows, and the alternatives that match the longest term in their ``_text``."""
+        if self._compiled:
+            return rows, F.lit(self._compiled.term_pattern or None)
+        kinds = aggregate(self._terms, ["term"], "collect_set(kind)").toDF("word", "value")
+        lengths = sorted(length for (length,) in kinds.selectExpr("length(word)").distinct().collect())
+        rows = with_contained_words(rows, "_text", kinds, ALPHANUMERIC + HAN, lengths or [1])
+        # In descending order a term comes before its prefixes, so the longest one is tried first.
+        keep = "map_keys(map_filter(known, (term, kinds) -> array_contains(kinds, 'keep')))"
+        return rows, F.expr(f"sort_array({keep}, false)")
+
 
-def _compile(terms: DataFrame) -> tuple[str, str] | None:
+class _Compiled(NamedTuple):
+    term_pattern: str
+    is_stop_word: str
+
+
+def _compile(terms: DataFrame) -> _Compiled | None:
     """The dictionary's pattern and the test for a stop ``word``, if the lists are small enough.
 
     The terms hold only letters, digits and Han characters, so they need no escaping.
@@ -86,24 +108,31 @@ def _compile(terms: DataFrame) -> tuple[str, str] | None:
     if any(len(term) > MAX_COMPILED_TERM_LENGTH for term in keep):
         return None
     stop = ", ".join(sorted(f"'{term}'" for term, kind in lines if kind == "stop"))
-    return longest_match_pattern(keep), f"word IN ({stop})" if stop else "false"
+    return _Compiled(longest_match_pattern(keep), f"word IN ({stop})" if stop else "false")
 
 
 def longest_match_pattern(terms: Sequence[str]) -> str:
-    """A pattern that matches the longest of the sorted terms, with shared prefixes spelt once."""
-    branches = [
-        head + longest_match_pattern([term[1:] for term in group])
+    """A pattern that matches the longest of the sorted terms.
+
+    Spark compares a pattern with its cached copy for every row, so it is kept short: shared prefixes are
+    spelt once, and first characters with the same continuation form a class.
+    """
+    continuations = {
+        head: longest_match_pattern([term[1:] for term in group])
         for head, group in itertools.groupby(filter(None, terms), key=lambda term: term[0])
-    ]
-    if not branches:
-        return ""
-    return f"(?:{_one_of(branches)})" + ("?" if terms[0] == "" else "")
-
-
-def _one_of(branches: Sequence[str]) -> str:
-    """An alternation that narrows down by ranges of first characters before it tries a branch."""
-    if len(branches) <= _BRANCHES_PER_CHOICE:
-        return "|".join(branches)
-    size = math.ceil(len(branches) / _BRANCHES_PER_CHOICE)
-    ranges = (branches[start : start + size] for start in range(0, len(branches), size))
-    return "|".join(f"(?=[{part[0][0]}-{part[-1][0]}])(?:{_one_of(part)})" for part in ranges)
+    }
+    branches = _branches(continuations)
+    if branches and terms[0] == "":
+        return f"(?:{'|'.join(branches)})?"
+    return f"(?:{'|'.join(branches)})" if len(branches) > 1 else "".join(branches)
+
+
+def _branches(continuations: dict[str, str]) -> list[str]:
+    """Alternatives by first character. If there are many, ranges narrow them down before any is tried."""
+    heads_of = defaultdict(str)
+    for head, continuation in continuations.items():
+        heads_of[continuation] += head
+    if len(heads_of) <= _BRANCHES_PER_CHOICE:
+        return [(heads if len(heads) == 1 else f"[{heads}]") + rest for rest, heads in heads_of.items()]
+    ranges = itertools.batched(continuations.items(), math.ceil(len(continuations) / _BRANCHES_PER_CHOICE))
+    return [f"(?=[{part[0][0]}-{part[-1][0]}])(?:{'|'.join(_branches(dict(part)))})" for part in ranges]

@@ -1,6 +1,7 @@
 """The hand-reviewed training sheet. A row carries a label if that flag is exactly 1."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelftag.functions.flags import sheet_mask, unpack_flags
 from shelftag.functions.wide import array_of, named, per_label
@@ -28,11 +29,12 @@ def truth_by_id(sheet: DataFrame) -> DataFrame:
     return aggregate(with_truth(sheet), ["id", "truth"], "count(*) AS n")
 
 
-def label_shares(sheet: DataFrame) -> DataFrame:
-    """Per label, ``n_rows``, its ``positives`` and their share, ``weight``."""
+def label_shares(sheet: DataFrame, denominator: int | None = None) -> DataFrame:
+    """Per label, ``n_rows``, its ``positives`` and their ``weight``: by default their share of the rows."""
     positives = named((f"count_if({flag} = 1)" for flag in SHEET_FLAGS), KEYS)
+    whole = F.col("n_rows") if denominator is None else F.lit(denominator)
     return (
         aggregate(sheet, [], "count(*) AS n_rows", *positives)
         .selectExpr("n_rows", per_label(positives=KEYS))
-        .selectExpr("label", "n_rows", "positives", "try_divide(positives, n_rows) AS weight")
+        .select("label", "n_rows", "positives", F.try_divide("positives", whole).alias("weight"))
     )

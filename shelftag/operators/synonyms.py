@@ -30,6 +30,8 @@ SAMPLED_WORDS_PER_CELL = 16
 TRIAL_WORDS = 512
 TARGET_RECALL = 0.97
 
+_RESULT = ["word", "position", "synonym", "similarity"]
+
 
 def nearest_words(
     vectors: DataFrame, words: DataFrame | None = None, k: int = SYNONYMS_PER_WORD
@@ -42,7 +44,7 @@ def nearest_words(
     known = _non_zero(vectors)
     queries = known if words is None else known.join(words, "word", "left_semi")
     n_known = known.count()
-    return _search_all(queries, known, n_known, n_known, k)
+    return _search_all(queries, known, n_known, n_known, k).select(_RESULT)
 
 
 def with_unknown_words(nearest: DataFrame, words: DataFrame) -> DataFrame:
@@ -59,12 +61,18 @@ def approximate_nearest_words(
 
     The vocabulary is clustered into about the square root of its size in cells. An exact search for
     a few hundred trial words shows how many cells a word has to visit to reach ``recall``.
+    Similarities have nine decimals, so they never rise with the position.
     """
     known = _non_zero(vectors)
     n_known = known.count()
     if n_known <= TRIAL_WORDS:
-        return _search_all(known, known, n_known, n_known, k)
+        nearest = _search_all(known, known, n_known, n_known, k)
+    else:
+        nearest = _search_nearby(known, n_known, k, recall, seed)
+    return nearest.withColumn("similarity", F.col("rounded")).select(_RESULT)
+
 
+def _search_nearby(known: DataFrame, n_known: int, k: int, recall: float, seed: int) -> DataFrame:
     n_cells = min(math.isqrt(n_known), MAX_CELLS)
     sample = _sample(known, n_cells * SAMPLED_WORDS_PER_CELL / n_known, seed, "cells")
     sample = _unit_rows(sample.toArrow().sort_by("word")["vector"])
@@ -139,8 +147,7 @@ def _search_cells(
             "word string, synonym string, similarity double, rounded double",
         )
     )
-    ranked = top_per_group(best, ["word"], [F.desc("rounded"), "synonym"], k)
-    return ranked.select("word", "position", "synonym", "similarity")
+    return top_per_group(best, ["word"], [F.desc("rounded"), "synonym"], k)
 
 
 def _best_in_block(rows: pa.Table, k: int) -> pa.Table:

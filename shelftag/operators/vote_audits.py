@@ -58,8 +58,9 @@ def compare_predictors(model_scores: DataFrame, sheet: DataFrame, models: Sequen
     outcomes = (
         align_scores(model_scores, models)
         .where(F.col("n_models") == len(models))
+        .selectExpr("id", f"{array_of(masks)} AS masks")
         .join(truth_by_id(sheet), "id")
-        .selectExpr(f"posexplode({array_of(masks)}) AS (number, predicted)", "truth", "n")
+        .selectExpr("posexplode_outer(masks) AS (number, predicted)", "truth", "n")
     )
     weightless = sheet.sparkSession.range(len(masks), numPartitions=1).toDF("number")
     outcomes = outcomes.unionByName(weightless, allowMissingColumns=True)

@@ -1,10 +1,10 @@
-"""Statistical segmentation: words are learnt from the names themselves.
+"""Statistical segmentation: the words that the dictionary lacks are learnt from the names themselves.
 
-A string of Han characters is taken for a word if it is frequent, if its characters stick together
-(pointwise mutual information) and if varied neighbours occur on both sides (branching entropy; Jin
-and Tanaka-Ishii, 2006). Words too rare for that are recognised by their shape: by how readily their
-characters begin, continue and end the known words. Each name is cut along its likeliest path, on which
-dictionary terms get a bonus.
+Dictionary terms are cut out first and are never split. In the *gaps* between them, a string is taken
+for a word if it is frequent, if its characters stick together (pointwise mutual information) and if
+varied neighbours occur on both sides (branching entropy; Jin and Tanaka-Ishii, 2006). Words too rare
+for that are recognised by how readily their characters begin, continue and end the known words. Each
+distinct gap is then cut once, along its likeliest path.
 """
 
 import math
@@ -13,81 +13,106 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftag.functions.text import ALPHANUMERIC, HAN, substrings
+from shelftag.functions.text import HAN, substrings
 from shelftag.functions.wide import array_of
 from shelftag.operators.grouping import aggregate
 from shelftag.operators.joins import skewed_join
-from shelftag.operators.lookups import with_contained_words
-from shelftag.operators.segmentation import trimmed_terms
+from shelftag.operators.lookups import with_contained_words, with_known_words
+from shelftag.operators.segmentation import Segmenter
 from shelftag.scratch import checkpoint
 from shelftag.sizing import use_all_cores
 
 MAX_WORD_LENGTH = 4
 MIN_COUNT = 5
-# Cohesion, freedom and the dictionary's bonus per character are in nats.
+# Cohesion and freedom are in nats.
 MIN_COHESION = 2.5
 MIN_FREEDOM = 0.5
-DICTIONARY_BONUS = 4.0
-# The share of running words that are taken to be in neither the dictionary nor the lexicon.
-UNSEEN_WORD_SHARE = 0.01
+# The share of the words in gaps that are taken to be too rare for the counts to reveal them.
+UNSEEN_WORD_SHARE = 0.05
 
 _EDGE = "_"
-_PLACES = ("first", "inner", "last")
+_LENGTHS = range(1, MAX_WORD_LENGTH + 1)
 
 
-def learn_lexicon(texts: DataFrame, text: str, terms: DataFrame) -> DataFrame:
-    """``word``, ``n_uses`` and ``origin`` of the terms, the discovered words and the characters.
+class StatisticalSegmenter:
+    """A dictionary segmenter, extended with the words of the column ``text`` of a corpus.
 
-    The origin is 'dictionary', 'corpus' or 'character'. Each distinct Han run counts once, so that a
-    chain with many branches does not turn its whole name into a word.
+    Each distinct text counts once, so that a chain with many branches does not make its name a word.
     """
-    grams = checkpoint(_gram_statistics(texts, text))
-    is_term = rf"kind = 'keep' AND term RLIKE r'\A[{HAN}]{{2,}}\z'"
-    units = (
-        trimmed_terms(terms)
-        .where(is_term)
-        .selectExpr("term AS word", "'dictionary' AS origin")
-        .union(_cohesive(grams).selectExpr("word", "'corpus'"))
-        .unionByName(grams.select("word", "n_uses"), allowMissingColumns=True)
-    )
-    lexicon = aggregate(
-        units,
-        ["word"],
-        "coalesce(max(n_uses), 0) AS n_uses",
-        """CASE WHEN length(word) = 1 THEN 'character'
-                WHEN any(origin = 'dictionary') THEN 'dictionary'
-                WHEN any(origin = 'corpus') THEN 'corpus' END AS origin""",
-    )
-    return lexicon.where("origin IS NOT NULL")
 
-
-def segment_by_lexicon(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    """Add ``words``: the likeliest cut of the text. Put end to end they are its letters and digits."""
-    runs = F.regexp_extract_all(text, F.lit(f"[{ALPHANUMERIC}]+|[{HAN}]+"), 0)
-    cut = F.arrow_udf(_cut_texts, "array<string>")
-    priced = with_contained_words(rows, text, checkpoint(_costs(checkpoint(lexicon))), HAN)
-    return priced.withColumn("words", cut(runs, "known")).drop("known")
+    def __init__(self, dictionary: Segmenter, corpus: DataFrame, text: str = "name"):
+        self._dictionary = dictionary
+        self._corpus, self._text = corpus, text
+        pieces = dictionary.split_at_terms(use_all_cores(corpus.select(text).distinct()), text)
+        pieces = aggregate(pieces.selectExpr("explode_outer(words) AS word"), ["word"], "count(*) AS n")
+        gaps = pieces.where(f"word RLIKE r'[{HAN}]'").join(dictionary.terms(), "word", "left_anti")
+        self._gaps = checkpoint(gaps.withColumnRenamed("word", "gap"))
+        self._grams = checkpoint(_gram_statistics(self._gaps))
+        self._n_characters = self._gaps.agg(F.expr("sum(n * length(gap))")).first()[0] or 1
+
+    def new_words(self) -> DataFrame:
+        """``word`` and ``n_uses`` of the free n-grams that beat chance however they are split in two."""
+        halves = (
+            self._grams.where(f"length(word) > 1 AND freedom >= {MIN_FREEDOM}")
+            .selectExpr("word", "n_uses", "explode(sequence(1, length(word) - 1)) AS cut")
+            .selectExpr("*", "explode(array(left(word, cut), substring(word, cut + 1))) AS half")
+        )
+        splits = aggregate(
+            skewed_join(halves, self._grams.selectExpr("word AS half", "n_uses AS n_half"), "half"),
+            ["word", "n_uses", "cut"],
+            f"ln(n_uses) + ln({self._n_characters}) - sum(ln(n_half)) AS cohesion",
+        )
+        weakest = aggregate(splits, ["word", "n_uses"], "min(cohesion) AS cohesion")
+        return weakest.where(F.col("cohesion") >= MIN_COHESION).drop("cohesion")
+
+    def segmented_corpus(self) -> DataFrame:
+        """The corpus with ``words``. Put end to end, they are a text's letters, digits and Han."""
+        priced = with_contained_words(self._gaps, "gap", checkpoint(self._costs()), HAN, _LENGTHS)
+        cuts = priced.select("gap", F.arrow_udf(_cut_gaps, "array<string>")("gap", "known"))
+        rows = self._dictionary.split_at_terms(use_all_cores(self._corpus), self._text)
+        rows = with_known_words(rows, "words", "words", checkpoint(cuts.toDF("word", "value")))
+        words = "flatten(transform(words, piece -> coalesce(known[piece], array(piece))))"
+        return rows.withColumn("words", F.expr(words)).drop("known")
+
+    def _costs(self) -> DataFrame:
+        """``word`` and ``value``: minus the log chance of a unit as a word of its own.
+
+        A character also has that of being the first, an inner or the last one of an unseen word. It
+        stands alone as often as the new words do not account for it.
+        """
+        new_words = checkpoint(self.new_words())
+        words = new_words.union(self._dictionary.terms().withColumn("n_uses", F.lit(0)))
+        places = (
+            words.union(self._grams.where("length(word) = 1").drop("freedom"))
+            .selectExpr("*", "posexplode(split(word, '')) AS (at, character)")
+            .selectExpr(
+                "character",
+                "n_uses",
+                """CASE WHEN length(word) = 1 THEN 'anywhere' WHEN at = 0 THEN 'first'
+                        WHEN at = length(word) - 1 THEN 'last' ELSE 'inner' END AS place""",
+            )
+        )
+        n_alone = "greatest(sum(if(place = 'anywhere', n_uses, -n_uses)), 1)"
+        n_words = words.count() + 1
+        costs = [f"ln({self._n_characters} / {n_alone})"]
+        costs += [f"ln({n_words} / (count_if(place = '{at}') + 0.1D))" for at in ("first", "inner", "last")]
+        word_costs = new_words.selectExpr("word", f"array(ln({self._n_characters} / n_uses)) AS value")
+        return word_costs.union(aggregate(places, ["character"], array_of(costs)))
 
 
-def _gram_statistics(texts: DataFrame, text: str) -> DataFrame:
+def _gram_statistics(gaps: DataFrame) -> DataFrame:
     """Characters and frequent n-grams with their uses and ``freedom``, the lesser side's entropy.
 
-    Each end of a run counts as a neighbour never seen before.
+    Each end of a gap counts as a neighbour never seen before.
     """
-    runs = texts.selectExpr(f"explode(regexp_extract_all({text}, r'[{HAN}]+', 0)) AS run").distinct()
-    windows = ", ".join(
-        substrings(f"concat('{_EDGE}', run, '{_EDGE}')", length + 2, HAN + _EDGE)
-        for length in range(1, MAX_WORD_LENGTH + 1)
-    )
-    neighbours = (
-        use_all_cores(runs)
-        .selectExpr(f"explode(concat({windows})) AS window")
-        .selectExpr(
-            "substring(window, 2, length(window) - 2) AS word",
-            "stack(2, true, ascii(window), false, ascii(right(window, 1))) AS (before, neighbour)",
-        )
+    padded = f"concat('{_EDGE}', gap, '{_EDGE}')"
+    windows = ", ".join(substrings(padded, length + 2, HAN + _EDGE) for length in _LENGTHS)
+    neighbours = gaps.selectExpr("n", f"explode(concat({windows})) AS window").selectExpr(
+        "n",
+        "substring(window, 2, length(window) - 2) AS word",
+        "stack(2, true, ascii(window), false, ascii(right(window, 1))) AS (before, neighbour)",
     )
-    counts = aggregate(neighbours, ["word", "before", "neighbour"], "count(*) AS n")
+    counts = aggregate(neighbours, ["word", "before", "neighbour"], "sum(n) AS n")
     repeats = f"if(neighbour = {ord(_EDGE)}, 0, n * ln(n))"
     grams = aggregate(
         counts,
@@ -99,71 +124,20 @@ def _gram_statistics(texts: DataFrame, text: str) -> DataFrame:
     return frequent.selectExpr("word", "n_uses", "ln(n_uses) - repeats / n_uses AS freedom")
 
 
-def _count_characters(units: DataFrame) -> int:
-    return units.where("length(word) = 1").agg(F.sum("n_uses")).first()[0] or 1
-
-
-def _cohesive(grams: DataFrame) -> DataFrame:
-    """The free n-grams that are more frequent than chance, however they are split in two."""
-    halves = (
-        grams.where(f"length(word) > 1 AND freedom >= {MIN_FREEDOM}")
-        .selectExpr("word", "n_uses", "explode(sequence(1, length(word) - 1)) AS cut")
-        .selectExpr("*", "explode(array(left(word, cut), substring(word, cut + 1))) AS half")
-    )
-    counted = skewed_join(halves, grams.selectExpr("word AS half", "n_uses AS n_half"), "half")
-    splits = aggregate(
-        counted,
-        ["word", "cut"],
-        f"ln(max(n_uses)) + ln({_count_characters(grams)}) - sum(ln(n_half)) AS cohesion",
-    )
-    weakest = aggregate(splits, ["word"], "min(cohesion) AS cohesion")
-    return weakest.where(F.col("cohesion") >= MIN_COHESION)
-
-
-def _costs(lexicon: DataFrame) -> DataFrame:
-    """``word`` and ``value``: minus the log chance of a unit as a word of its own.
-
-    A character also has that of being the first, an inner or the last one of an unseen word. It stands
-    alone as often as the known words do not account for it.
-    """
-    n_characters, n_words = aggregate(
-        lexicon, [], "1 + coalesce(sum(if(length(word) = 1, n_uses, 0)), 0)", "1 + count_if(length(word) > 1)"
-    ).first()
-    bonus = f"if(origin = 'dictionary', {DICTIONARY_BONUS}D * length(word), 0)"
-    words = lexicon.where("length(word) > 1").selectExpr(
-        "word", f"array(ln({n_characters} / greatest(n_uses, 1)) - {bonus}) AS value"
-    )
-    places = lexicon.selectExpr("*", "posexplode(split(word, '')) AS (at, character)").selectExpr(
-        "character",
-        "n_uses",
-        """CASE WHEN length(word) = 1 THEN 'anywhere' WHEN at = 0 THEN 'first'
-                WHEN at = length(word) - 1 THEN 'last' ELSE 'inner' END AS place""",
-    )
-    alone = f"ln({n_characters} / greatest(sum(if(place = 'anywhere', n_uses, -n_uses)), 1))"
-    in_words = [f"ln({n_words} / (count_if(place = '{place}') + 0.1D))" for place in _PLACES]
-    return words.union(aggregate(places, ["character"], array_of([alone, *in_words])))
-
-
-def _cut_texts(run_lists: pa.Array, cost_maps: pa.Array) -> pa.Array:
-    cuts = [
-        None if runs is None else [word for run in runs for word in _cheapest_cut(run, costs)]
-        for runs, costs in zip(run_lists.to_pylist(), map(dict, cost_maps.to_pylist()))
-    ]
+def _cut_gaps(gaps: pa.Array, cost_maps: pa.Array) -> pa.Array:
+    cuts = map(_cheapest_cut, gaps.to_pylist(), map(dict, cost_maps.to_pylist()))
     return pa.array(cuts, pa.list_(pa.string()))
 
 
-def _cheapest_cut(run: str, costs: dict[str, list[float]]) -> list[str]:
-    if run.isascii():
-        return [run]
-    longest = max([MAX_WORD_LENGTH, *map(len, costs)])
-    # For each start: the cost of the rest of the run, and where its first word ends.
-    best = {len(run): (0.0, None)}
-    for start in reversed(range(len(run))):
-        ends = range(start + 1, min(start + longest, len(run)) + 1)
-        best[start] = min((_cost(run[start:end], costs) + best[end][0], end) for end in ends)
+def _cheapest_cut(gap: str, costs: dict[str, list[float]]) -> list[str]:
+    # For each start: the cost of the rest of the gap, and where its first word ends.
+    best = {len(gap): (0.0, None)}
+    for start in reversed(range(len(gap))):
+        ends = range(start + 1, min(start + MAX_WORD_LENGTH, len(gap)) + 1)
+        best[start] = min((_cost(gap[start:end], costs) + best[end][0], end) for end in ends)
     words, start = [], 0
-    while start < len(run):
-        words.append(run[start : best[start][1]])
+    while start < len(gap):
+        words.append(gap[start : best[start][1]])
         start = best[start][1]
     return words
 
@@ -171,9 +145,5 @@ def _cheapest_cut(run: str, costs: dict[str, list[float]]) -> list[str]:
 def _cost(word: str, costs: dict[str, list[float]]) -> float:
     if word in costs:
         return costs[word][0]
-    if len(word) == 1:
-        return 0.0
-    if len(word) > MAX_WORD_LENGTH or not costs.keys() >= set(word):
-        return math.inf
     first, *inner, last = (costs[character] for character in word)
     return first[1] + sum(one[2] for one in inner) + last[3] - math.log(UNSEEN_WORD_SHARE)

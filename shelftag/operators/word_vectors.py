@@ -17,6 +17,7 @@ from shelftag.functions.wide import array_of, elements
 from shelftag.operators.grouping import aggregate
 from shelftag.operators.joins import probe, skewed_join
 from shelftag.scratch import checkpoint
+from shelftag.sizing import task_count
 
 VECTOR_SIZE = 32
 WINDOW = 2
@@ -35,7 +36,8 @@ def learn_word_vectors(
 
     Words that occur among the same neighbours, at most ``window`` places away, get similar vectors.
     """
-    matrix = checkpoint(_mutual_information(_neighbour_counts(texts, window), min_contexts))
+    matrix = _mutual_information(_neighbour_counts(texts, window), min_contexts)
+    matrix = checkpoint(matrix.repartition(task_count(texts.sparkSession), "word", "context"))
     noise = [f"({draw_share(seed, 'start', 'context', str(axis))} - 0.5)" for axis in range(size)]
     vectors = _weighted_sums(matrix, "word", noise)
     for _ in range(POWER_STEPS):

@@ -7,7 +7,7 @@ from shelftag.functions.text import has_words
 from shelftag.operators import augmentation, synonyms, word_vectors
 from shelftag.operators.augmentation import EDIT_RATE, NUM_AUG
 from shelftag.operators.segmentation import Segmenter
-from shelftag.scratch import checkpoint, scratch_path
+from shelftag.scratch import checkpoint, scratch_path, store
 from shelftag.sizing import use_all_cores
 from shelftag.sources.csv_files import export_csv
 from shelftag.sources.warehouse import read_table, read_tables
@@ -29,8 +29,7 @@ def train_word_vectors(
     output = output or scratch_path(spark, "word-vectors")
     stores, terms = read_tables(spark, source, "candidate_stores", "terms")
     names = Segmenter(terms).segment(use_all_cores(stores.select("name").distinct()))
-    word_vectors.learn_word_vectors(names, size, window, seed=seed).write.parquet(output, "overwrite")
-    return spark.read.parquet(output)
+    return store(word_vectors.learn_word_vectors(names, size, window, seed=seed), output)
 
 
 def nearest_synonyms(spark: SparkSession, source: str, *, k: int = synonyms.SYNONYMS_PER_WORD) -> DataFrame:
@@ -78,10 +77,14 @@ def augment_store_names(
     num_aug: float = NUM_AUG,
     replace_rate: float = EDIT_RATE,
     swap_rate: float = EDIT_RATE,
+    vectors: str | None = None,
     seed: int = SEED,
 ) -> DataFrame:
-    """Enlarge the training sheet with variants of each name, by synonym replacement and swaps."""
-    rows = with_words_and_synonyms(_named_rows(spark, source), source)
+    """Enlarge the training sheet with variants of each name, by synonym replacement and swaps.
+
+    ``vectors`` is an output of :func:`train_word_vectors`, to use in place of the warehouse's.
+    """
+    rows = with_words_and_synonyms(_named_rows(spark, source), source, vectors)
     variants = augmentation.fan_out(rows, num_aug, replace_rate, swap_rate, seed).selectExpr(
         "row_id",
         "technique",
@@ -93,13 +96,15 @@ def augment_store_names(
     return export_csv(variants, output or scratch_path(spark, "augmented-names"))
 
 
-def with_words_and_synonyms(rows: DataFrame, source: str) -> DataFrame:
+def with_words_and_synonyms(rows: DataFrame, source: str, vectors: str | None = None) -> DataFrame:
     """Add each name's ``words`` and their ``synonyms``, by the warehouse's dictionary and vectors.
 
     Synonyms are searched for the whole vocabulary, which spares a second pass over the names.
     """
-    terms, vectors = read_tables(rows.sparkSession, source, "terms", "word_vectors")
-    return augmentation.with_synonyms(Segmenter(terms).segment(rows), synonyms.nearest_words(vectors))
+    spark = rows.sparkSession
+    table = spark.read.parquet(vectors) if vectors else read_table(spark, source, "word_vectors")
+    segmented = Segmenter(read_table(spark, source, "terms")).segment(rows)
+    return augmentation.with_synonyms(segmented, synonyms.nearest_words(table))
 
 
 def _named_rows(spark: SparkSession, source: str) -> DataFrame:

@@ -33,9 +33,9 @@ def scoring_input_stage_counts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def label_weights(spark: SparkSession, source: str) -> DataFrame:
+def label_weights(spark: SparkSession, source: str, *, denominator: int | None = None) -> DataFrame:
     """Give each label's share of positives among the usable sheet rows, its weight in the loss."""
-    return label_shares(candidates.with_text(read_table(spark, source, "reviewed_stores")))
+    return label_shares(candidates.with_text(read_table(spark, source, "reviewed_stores")), denominator)
 
 
 def review_changes_by_label(spark: SparkSession, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelftag.functions.text import clean_name
 from shelftag.operators.grouping import aggregate
 from shelftag.operators.segmentation import Segmenter, trimmed_terms
-from shelftag.operators.word_discovery import learn_lexicon, segment_by_lexicon
+from shelftag.operators.word_discovery import StatisticalSegmenter
 from shelftag.scratch import scratch_path
 from shelftag.sizing import use_all_cores
 from shelftag.sources.csv_files import export_csv
@@ -53,13 +53,15 @@ def cut_store_names(
 
 
 def segment_names_statistically(spark: SparkSession, source: str) -> DataFrame:
-    """Cut the candidates' names with words learnt from them, while favouring dictionary terms."""
-    stores, terms = read_tables(spark, source, "candidate_stores", "terms")
-    lexicon = learn_lexicon(stores, "name", terms)
-    return segment_by_lexicon(use_all_cores(stores.select("id", "name")), "name", lexicon)
+    """Cut the candidates' names into dictionary terms and, between those, words learnt from the names."""
+    return _learn_from_candidates(spark, source).segmented_corpus()
 
 
 def words_missing_from_dictionary(spark: SparkSession, source: str) -> DataFrame:
     """List the words that the candidates' names use but the do-not-split dictionary lacks."""
+    return _learn_from_candidates(spark, source).new_words()
+
+
+def _learn_from_candidates(spark: SparkSession, source: str) -> StatisticalSegmenter:
     stores, terms = read_tables(spark, source, "candidate_stores", "terms")
-    return learn_lexicon(stores, "name", terms).where("origin = 'corpus'").select("word", "n_uses")
+    return StatisticalSegmenter(Segmenter(terms), stores.select("id", "name"))

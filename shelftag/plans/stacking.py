@@ -19,7 +19,8 @@ def stack_features(spark: SparkSession, source: str, *, models: Sequence[str] =
     """Assemble the meta-model's training table: one score per base model beside the reviewed truth."""
     inputs = stacker.inputs_of(models)
     examples = stacker.stack_examples(*_aligned_and_sheet(spark, source, models), models)
-    return examples.select("row_id", "label", "id", *inputs, "truth").withColumnsRenamed(dict(zip(inputs, models)))
+    examples = examples.select("row_id", "label", "id", *inputs, "truth")
+    return examples.withColumnsRenamed(dict(zip(inputs, models)))
 
 
 def train_stacker(

@@ -30,7 +30,7 @@ from shelftag.plans.augmentation import with_words_and_synonyms
 from shelftag.plans.datasets import split_train_valid_test
 from shelftag.plans.reporting import drop_blank_text, report_quality
 from shelftag.schemas import IDENTITY, SHEET, TAGS
-from shelftag.scratch import checkpoint, scratch_path
+from shelftag.scratch import checkpoint, scratch_path, store
 from shelftag.sizing import use_all_cores
 from shelftag.sources.csv_files import read_csv, write_csv
 from shelftag.sources.warehouse import read_table
@@ -135,7 +135,7 @@ def few_shot_classifier(
     model = f"{output or scratch_path(spark, 'classifier')}/model"
     sheet = with_truth(with_text(read_table(spark, source, "reviewed_stores")))
     role = F.expr("if(NOT spare, 'support', 'query')")
-    rows = checkpoint(use_all_cores(with_support_set(sheet, shots, seed).withColumn("role", role)))
+    rows = checkpoint(with_support_set(use_all_cores(sheet), shots, seed).withColumn("role", role))
     support = rows.where("role = 'support'").withColumn("split", F.lit("train"))
     fit_best_epoch(support, NgramBag(), model, epochs, seed)
     scored = load_classifier(spark, model).with_scores(rows)
@@ -188,8 +188,11 @@ def finetune_text_encoder(
     model = f"{output or scratch_path(spark, 'classifier')}/model"
     pretrained = load_pretrained_encoder(spark, encoder or source)
     rows = _split_sheet(spark, source, seed)
-    frozen = spark.read.parquet(vectors) if vectors else text_vectors(rows, pretrained)
-    rows = checkpoint(with_stored_vectors(rows, frozen))
+    if vectors:
+        frozen = spark.read.parquet(vectors)
+    else:
+        frozen = store(text_vectors(rows, pretrained), scratch_path(spark, "text-vectors"))
+    rows = checkpoint(with_stored_vectors(use_all_cores(rows), frozen))
     fit_best_epoch(rows, pretrained, model, epochs, seed)
     scored = load_classifier(spark, model, pretrained).with_scores(rows)
     report_quality(scored.where("split = 'test'"), "Test rows")

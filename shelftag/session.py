@@ -8,6 +8,16 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs add no artifacts, and isolating them makes every compilation look up classes remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark removes a checkpoint once no DataFrame uses it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams keep a row of state for every store, which need not fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -7,8 +7,9 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelftag.labels import PREDS
@@ -16,6 +17,8 @@ from shelftag.schemas import IDENTITY, TAGS
 
 log = logging.getLogger(__name__)
 
+# Session settings with this prefix become connection properties, which keeps secrets out of URLs.
+JDBC_SETTINGS = "spark.shelftag.jdbc."
 TAG_TABLE = "store_tags"
 ROWS_PER_INSERT = 100_000
 # SQL state with which Derby confirms that it has dropped a database.
@@ -26,16 +29,23 @@ _DATABASE_DROPPED = "08006"
 class ServingDatabase:
     """A database with a tag table. Every database error is raised, none is swallowed.
 
-    ``properties`` go to the JDBC connection, for instance ``user`` and ``password``.
     ``connections`` limits how many tasks talk to the database at a time.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     table: str = TAG_TABLE
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @property
+    def properties(self) -> dict[str, str]:
+        """The connection's properties, such as ``user`` and ``password``, from the session's settings."""
+        return {
+            key.removeprefix(JDBC_SETTINGS): value
+            for key, value in self.spark.conf.getAll.items()
+            if key.startswith(JDBC_SETTINGS)
+        }
+
     def create_table(self) -> None:
         """Create the twelve-column table, which holds no nulls, unless it exists."""
         self._writer(self._no_tags(), "ignore").save()
@@ -79,9 +89,7 @@ class ServingDatabase:
             flags = [self.quote(flag) for flag in PREDS[:4]]
             choices = [(f"{flag} = 1", f"COALESCE({flag}, 0) <> 1") for flag in flags]
             slices = [" AND ".join(choice) for choice in itertools.product(*choices)]
-        rows = self.spark.read.jdbc(
-            self.url, self.table, predicates=list(slices), properties=dict(self.properties)
-        )
+        rows = self.spark.read.jdbc(self.url, self.table, predicates=list(slices), properties=self.properties)
         return rows.coalesce(self.connections)
 
     def query(self, sql: str) -> DataFrame:
@@ -98,7 +106,7 @@ class ServingDatabase:
         texts = [F.lit("").alias(name) for name in IDENTITY]
         return self.spark.range(0).select(*texts, *[F.lit(0).alias(name) for name in PREDS])
 
-    def _writer(self, rows: DataFrame, mode: str):
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         writer = rows.write.format("jdbc").mode(mode)
         return writer.options(**self.properties, url=self.url, dbtable=self.table)
 
@@ -129,7 +137,7 @@ def in_process_database(spark: SparkSession) -> Iterator[str]:
                 raise
 
 
-def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]):
+def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]) -> JavaObject:
     """Open a connection the way Spark does, so that jars given to spark-submit are found."""
     sql = spark._jvm.org.apache.spark.sql
     settings = spark._jvm.PythonUtils.toScalaMap({**properties, "url": url, "dbtable": "unused"})

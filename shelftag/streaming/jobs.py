@@ -91,8 +91,7 @@ def stream_load_tag_files(
     table = f"{output}/table"
 
     def load(lines: DataFrame, batch_no: int) -> None:
-        tags = tag_files.parse_tag_lines(tag_files.number_lines(lines))
-        tags.write.parquet(f"{table}/batch_no={batch_no}", "overwrite")
+        tag_files.parse_scanned_lines(lines).write.parquet(f"{table}/batch_no={batch_no}", "overwrite")
 
     text = inbox_reader(spark, files_per_batch).options(**tag_files.STRICT_READ).text(inbox)
     run_stream(tag_files.with_origin(text).writeStream.foreachBatch(load), output, every)

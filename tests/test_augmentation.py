@@ -9,7 +9,9 @@ from shelftag.operators import augmentation as edits
 from shelftag.plans import augmentation
 from shelftag.plans.augmentation_sql import NEAREST_SYNONYMS
 from shelftag.plans.shared_sql import segmented
+from shelftag.schemas import TABLES
 from tests.comparison import ask_duckdb, assert_same_rows
+from tests.warehouses import frame
 
 DRAWS = 18_000
 
@@ -96,6 +98,13 @@ def test_each_name_gives_seven_rows(spark, source):
             assert variant == words
 
 
+def test_vectors_of_ones_own_replace_those_of_the_warehouse(spark, odd, tmp_path):
+    vectors = str(tmp_path / "vectors")
+    frame(spark, TABLES["word_vectors"], [("茶", [1.0]), ("茗", [2.0])]).write.parquet(vectors)
+    rows = augmentation.augment_store_names(spark, odd, vectors=vectors).collect()
+    assert set().union(*(set(row.augmented) - set(row.source) for row in rows)) == {"茗"}
+
+
 def test_replacement_chances(spark):
     expected = {"a1 b a1 c": 3, "a2 b a2 c": 2, "a3 b a3 c": 1, "a b1 a c": 7.2, "a b2 a c": 4.8, "a b a c": 18}
     found = shares(edits.replace_words(copies(spark, "abac")))

@@ -148,6 +148,13 @@ def test_clearing_dropping_and_database_errors(spark, tmp_path, database):
         publishing.query_serving_table(spark, database=database, sql=count)
 
 
+def test_connection_properties_come_from_the_session(spark, database, configure):
+    # A user name that is made up for the test.
+    configure("spark.shelftag.jdbc.user", "loader")
+    serving = ServingDatabase(spark, database)
+    assert serving.query("SELECT CURRENT_USER AS name FROM SYSIBM.SYSDUMMY1").collect() == [("LOADER",)]
+
+
 def assert_even_sorted_shards(rows, shards):
     sizes = Counter(row.shard for row in rows)
     for shard in range(shards):

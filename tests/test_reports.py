@@ -79,6 +79,11 @@ def test_score_files_are_mapped_by_column_name(spark, empty, tmp_path):
     assert conformed.collect() == [("007", "茶", "超市", 0.9, pytest.approx(math.nan, nan_ok=True), *[0.0] * 7)]
 
 
+def test_label_weights_take_a_denominator(spark, odd):
+    rows = label_reports.label_weights(spark, odd, denominator=10).collect()
+    assert [row.weight for row in rows] == [row.positives / 10 for row in rows]
+
+
 def test_inspection_takes_a_column_a_pattern_and_a_limit(spark, odd):
     rows = profiles.inspect_store_type(spark, odd, column="name", pattern="^KFC|茶$", limit=2).collect()
     assert sorted(row.position for row in rows) == [1] * 4 + [2] * 4

@@ -30,7 +30,7 @@ JOBS_WITH_JOINS = [
     "stack_features",
     "batch_mean_metrics",
     "filter_gain_ratio",
-    "query_serving_table",
+    "scoring_input_stage_counts",
 ]
 
 

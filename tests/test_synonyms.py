@@ -34,9 +34,9 @@ def assert_good_neighbours(rows, vectors):
     assert len({(row.word, row.synonym) for row in rows}) == len(rows)
     if rows:
         found = np.array([table[places[row.word], places[row.synonym]] for row in sorted(rows)])
-        assert [row.similarity for row in sorted(rows)] == pytest.approx(found)
         found = found.reshape(-1, per_word)
-        assert (np.diff(found) <= 1e-9).all()
+        reported = np.reshape([row.similarity for row in sorted(rows)], found.shape)
+        assert np.allclose(reported, found, rtol=0, atol=1e-9) and (np.diff(reported) <= 0).all()
         assert (found >= np.partition(table, -per_word)[:, [-per_word]] - 1e-6).mean() >= 0.9
 
 

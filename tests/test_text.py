@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from shelftag.functions.text import clean_name
 from shelftag.operators.segmentation import Segmenter, longest_match_pattern
-from shelftag.operators.word_discovery import learn_lexicon, segment_by_lexicon
+from shelftag.operators.word_discovery import StatisticalSegmenter
 from shelftag.plans import names
 from tests.comparison import assert_same_rows
 from tests.warehouses import altered_copy, frame, table_rows
@@ -95,8 +95,8 @@ def test_unlisted_words_are_found_and_listed_ones_are_favoured(spark):
     sentences = [chance.sample(words, 3) for _ in range(600)]
     straddling = sentences[0][0][-1] + sentences[0][1]
     rows = texts(spark, ["".join(sentence) for sentence in sentences] + ["稀有词" + words[0]])
-    lexicon = learn_lexicon(rows, "name", terms(spark, keep=["稀有词", straddling]))
-    cuts = dict(segment_by_lexicon(rows, "name", lexicon).collect())
+    dictionary = Segmenter(terms(spark, keep=["稀有词", straddling]))
+    cuts = dict(StatisticalSegmenter(dictionary, rows).segmented_corpus().collect())
     assert cuts["稀有词" + words[0]] == ["稀有词", words[0]]
     assert straddling in cuts["".join(sentences[0])]
     assert all(cuts["".join(one)] == one for one in sentences if straddling not in "".join(one))

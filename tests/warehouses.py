@@ -126,9 +126,11 @@ def odd_tables() -> dict[str, list[tuple]]:
     def flags() -> list[int | None]:
         return chance.choices([0, 1, None, 11], [5, 4, 1, 1], k=N_LABELS - 1) + [0]
 
-    terms = [(term, "keep", None) for term in ["北京", " 便利\t", "便利店", "便利店", "超市", "利店好", "7-11", "", None]]
-    terms += [(term, "stop", None) for term in ["北京\r", "店", "KFC", "kfc", "\N{IDEOGRAPHIC SPACE}", "a b"]]
-    terms += [("超市 ", "keyword", "超市"), ("超市", "keyword", "卖场"), ("茶", "keyword", ""), ("便利", "keyword", "小店")]
+    keep = ["北京", " 便利\t", "便利店", "便利店", "超市", "利店好", "7-11", "", None]
+    stop = ["北京\r", "店", "KFC", "kfc", "\N{IDEOGRAPHIC SPACE}", "a b"]
+    keywords = [("超市 ", "超市"), ("超市", "卖场"), ("茶", ""), ("便利", "小店")]
+    terms = [(term, "keep", None) for term in keep] + [(term, "stop", None) for term in stop]
+    terms += [(term, "keyword", category) for term, category in keywords]
     vectors = [(word, [chance.gauss(0, 3) for _ in range(32)]) for word in ["北京", "超市", "茶", "好", "无关"]]
     vectors += [("店", [0.0] * 32), ("运", vectors[0][1]), ("KFC", [2 * number for number in vectors[0][1]])]
     place = ["北京", "北京市", "", None]
