@@ -43,9 +43,10 @@ def skewed_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
-    if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
+    left_is_small = fits_broadcast(left)
+    if fits_broadcast(right) or (left_is_small and how == "inner"):
         return left.join(right, key, how)
-    left_hot = _hot_keys(probe(left) if left_probe is None else left_probe, key)
+    left_hot = {} if left_is_small else _hot_keys(probe(left) if left_probe is None else left_probe, key)
     right_hot = {} if right_probe is None else _hot_keys(right_probe, key)
     salts = []
     if left_hot:

@@ -13,6 +13,7 @@ from shelftag.functions.wide import per_label
 from shelftag.operators.grouping import aggregate, all_labels
 from shelftag.operators.joins import probe, skewed_join
 from shelftag.schemas import LABELLED_PRODUCTS
+from shelftag.sizing import fits_broadcast
 
 
 def named_products(sku_labels: DataFrame) -> DataFrame:
@@ -41,6 +42,9 @@ def store_label_values(store_skus: DataFrame, sku_labels: DataFrame) -> DataFram
 def store_products(store_skus: DataFrame, sku_labels: DataFrame) -> DataFrame:
     """The distinct combinations of a store ``id`` and a named product that it lists."""
     products = named_products(sku_labels)
+    if fits_broadcast(products.select("sku_code")):
+        # About half the listings are of other goods. This drops them ahead of the first shuffle.
+        store_skus = store_skus.join(products.select("sku_code"), "sku_code", "left_semi")
     listed = skewed_join(
         store_skus.distinct(),
         products.distinct(),

@@ -64,9 +64,9 @@ def write_csv_parts(rows: DataFrame, path: str, column: str, expected: Sequence[
     writer.partitionBy(column).csv(path)
     sizes = dict(zip(expected, written.get["counts"]))
     log.info("Wrote %d rows by %s to %s %s", written.get["n_rows"], column, path, sizes or "")
-    for value in expected:
-        if not sizes[value]:
-            _writer(rows.drop(column).limit(0), ROWS_PER_FILE).csv(f"{path}/{column}={value}")
+    for folder in (f"{path}/{column}={value}" for value in expected):
+        if not files.exists(rows.sparkSession, folder):
+            _writer(rows.drop(column).limit(0), ROWS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:

@@ -28,6 +28,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder unless it exists, and return its full URI."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
 def publish_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file. It appears under its name only once it is complete."""
     file_system, path = _resolve(spark, location)

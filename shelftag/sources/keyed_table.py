@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelftag.sizing import estimated_bytes, fits_broadcast
 from shelftag.sources import files
 
+# Changes are worth a new snapshot once they have this share of its size, or fill this many folders.
+COMPACTION_SHARE = 0.25
+MAX_CHANGE_FOLDERS = 256
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One current row per ``key``: the one whose ``version`` columns are greatest.
 
-    An upsert writes only the changed keys, into a new numbered folder, so its cost follows the load
-    and not the table. Readers lay those changes over the latest snapshot, and a new snapshot is
-    written once ``max_changes`` have piled up. A folder counts only when its write has finished and
-    nothing is changed in place, so a stopped or repeated upsert does no harm. There is one writer.
+    An upsert writes only the changed keys, into a new numbered folder, and readers lay those changes over the
+    latest snapshot. A new snapshot is written when more than ``min_changes`` have piled up to a fair share of
+    the old one, so the cost of writing follows the loads and not the table. A folder counts only when its
+    write has finished and nothing is changed in place, so a stopped or repeated upsert does no harm. There is
+    one writer.
     """
 
     spark: SparkSession
@@ -25,13 +31,16 @@ class KeyedTable:
     schema: StructType
     key: str
     version: Sequence[str]
-    max_changes: int = 8
+    min_changes: int = 8
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace older rows. Keys that ``rows`` lacks stay as they are."""
         self._commit(rows, "changes")
-        if len(self._live_folders()) > self.max_changes:
-            self.compact()
+        snapshot, changes = self._live_folders()
+        if len(changes) > self.min_changes:
+            old_bytes, new_bytes = (estimated_bytes(self._scan(folders)) for folders in (snapshot, changes))
+            if new_bytes >= COMPACTION_SHARE * old_bytes or len(changes) >= MAX_CHANGE_FOLDERS:
+                self.compact()
 
     def compact(self) -> None:
         """Write the current rows as a snapshot. Folders numbered below it are no longer read."""
@@ -39,25 +48,33 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        folders = self._live_folders()
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        if folders[0].endswith("snapshot"):
-            return rows
+        snapshot, changes = map(self._scan, self._live_folders())
+        changed_keys = changes.select(self.key)
+        if not fits_broadcast(changed_keys):
+            return self._newest(snapshot.union(changes))
+        # With few changes, the snapshot's other rows pass through without a shuffle.
+        touched, untouched = (snapshot.join(changed_keys, self.key, how) for how in ("left_semi", "left_anti"))
+        return self._newest(touched.unionByName(changes)).unionByName(untouched)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         others = [name for name in self.schema.names if name not in (self.key, *self.version)]
         newest = rows.groupBy(self.key).agg(F.max(F.struct(*self.version, *others)).alias("row"))
         return newest.select(self.key, "row.*").select(self.schema.names)
 
-    def _live_folders(self) -> list[str]:
-        """Finished folders, from the newest back to the latest snapshot."""
-        live = []
-        for name in reversed(self._folder_names()):
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                live.append(f"{self.path}/{name}")
-                if name.endswith("snapshot"):
-                    break
-        return live
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _live_folders(self) -> tuple[list[str], list[str]]:
+        """The latest finished snapshot, if there is one, and the finished changes since."""
+        changes = []
+        for folder in (f"{self.path}/{name}" for name in reversed(self._folder_names())):
+            if files.exists(self.spark, f"{folder}/_SUCCESS"):
+                if folder.endswith("snapshot"):
+                    return [folder], changes
+                changes.append(folder)
+        return [], changes
 
     def _folder_names(self) -> list[str]:
         names = files.list_names(self.spark, self.path)

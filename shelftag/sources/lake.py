@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelftag.sources import files
+
 log = logging.getLogger(__name__)
 
 
@@ -14,8 +16,8 @@ log = logging.getLogger(__name__)
 class LakeTable:
     """A catalog table that is created on the first write.
 
-    ``location`` pins its files to a folder; without one the catalog chooses. ``file_format`` may be
-    any table format on the classpath, such as ``hudi``, ``delta`` or ``iceberg``.
+    ``location`` pins its files to a folder; without one the catalog chooses. ``file_format`` is
+    passed on to Spark, so it may name a table format on the classpath, such as ``hudi``.
     """
 
     name: str
@@ -41,11 +43,13 @@ class LakeTable:
         return spark.table(self.name)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        catalog = rows.sparkSession.catalog
-        if not catalog.tableExists(self.name):
+        spark = rows.sparkSession
+        if not spark.catalog.tableExists(self.name):
+            # The catalog would resolve a relative path against its own folder, hence the full URI.
+            location = self.location and files.make_folder(spark, self.location)
             # Declaring the table first adopts the files that an earlier session left at its location.
-            catalog.createTable(self.name, self.location, self.file_format, rows.schema.toNullable())
+            spark.catalog.createTable(self.name, location, self.file_format, rows.schema.toNullable())
         written = Observation()
-        ordered = rows.select(self.read(rows.sparkSession).columns)
+        ordered = rows.select(self.read(spark).columns)
         ordered.observe(written, F.expr("count(*) AS n_rows")).write.mode(mode).insertInto(self.name)
         log.info("Wrote %d rows to table %s (%s)", written.get["n_rows"], self.name, mode)

@@ -88,12 +88,11 @@ def stream_load_tag_files(
 
     Each batch owns one partition of the table, so a batch that is replayed replaces its own rows.
     """
-    table = f"{output}/table"
+    table = files.make_folder(spark, f"{output}/table")
 
     def load(lines: DataFrame, batch_no: int) -> None:
         tag_files.parse_scanned_lines(lines).write.parquet(f"{table}/batch_no={batch_no}", "overwrite")
 
     text = inbox_reader(spark, files_per_batch).options(**tag_files.STRICT_READ).text(inbox)
     run_stream(tag_files.with_origin(text).writeStream.foreachBatch(load), output, every)
-    loaded = spark.read.schema(DELIVERED_TAGS).parquet(*([table] if files.exists(spark, table) else []))
-    return loaded.select("file_name", *TAGS.names)
+    return spark.read.schema(DELIVERED_TAGS).parquet(table).select("file_name", *TAGS.names)

@@ -3,6 +3,7 @@
 import gzip
 import itertools
 import math
+import os
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -61,6 +62,12 @@ def test_appending_keeps_earlier_rows_even_from_another_session(spark, tmp_path)
     assert spark.table("appended_tags").collect() == [("1", "a", "b", *[0] * 9)] * 2
 
 
+def test_a_relative_lake_folder_lies_under_the_working_folder(spark, tmp_path):
+    delivery = deliver(tmp_path, "a.csv", f"1,a,b{ZEROS}")
+    publishing.append_tags_to_lake(spark, [delivery], os.path.relpath(tmp_path / "lake"))
+    assert pq.read_table(tmp_path / "lake").num_rows == 1
+
+
 # Broken deliveries, made up for the test.
 @pytest.mark.parametrize(
     "name, content",
@@ -94,11 +101,14 @@ def test_the_order_of_upserts_and_repeating_them_change_nothing(spark, tmp_path)
         assert sorted(table.collect()) == expected
 
 
-def test_a_keyed_table_compacts_and_ignores_unfinished_loads(spark, tmp_path):
+@pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["few changes", "many changes"])
+def test_a_keyed_table_compacts_and_ignores_unfinished_loads(spark, tmp_path, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+
     def rows(*records):
         return frame(spark, "key string, version int", records)
 
-    table = KeyedTable(spark, str(tmp_path), rows().schema, "key", ["version"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), rows().schema, "key", ["version"], min_changes=2)
     assert table.read().collect() == []
     table.upsert(rows(("a", 1), ("b", 5)))
     table.upsert(rows(("a", 9), ("lost", 1)))
