@@ -1,6 +1,6 @@
 """Builders of Spark SQL expressions.
 
 They take and return SQL text. Most expressions here are needed once per label, and text reaches the
-JVM in one call where a tree of ``Column`` objects takes dozens. Values that come from users or from
-the data never pass through this text; operators bind those with ``lit``.
+JVM in one call where a tree of ``Column`` objects takes dozens. Free text from users or from the data must
+not be passed to them; operators bind it with ``lit``.
 """

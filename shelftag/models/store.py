@@ -5,7 +5,6 @@ reads token windows. A model folder holds one numbered version per save, and the
 is the model, so a job that stops while saving leaves the previous version loadable.
 """
 
-import itertools
 import re
 
 import numpy as np
@@ -47,11 +46,11 @@ def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) ->
 
 
 def load_classifier(
-    spark: SparkSession, location: str, pretrained: PretrainedEncoder | None = None
+    spark: SparkSession, location: str, pretrained: PretrainedEncoder | str | None = None
 ) -> Classifier:
     """Load from a model folder or from a warehouse that has the model's tables.
 
-    A classifier that was tuned on a ``pretrained`` encoder needs that encoder again.
+    A classifier that was tuned on a ``pretrained`` encoder needs that encoder, or its location, again.
     """
     source = _newest_version(spark, location)
     tensors = _read_tensors(spark, source)
@@ -61,6 +60,8 @@ def load_classifier(
         return Classifier(TokenWindow.from_vocabulary(read_table(spark, source, "token_vocab")), tensors)
     if pretrained is None:
         raise ValueError(f"The model at {location} needs the encoder that it was tuned on")
+    if isinstance(pretrained, str):
+        pretrained = load_pretrained_encoder(spark, pretrained)
     return Classifier(pretrained, tensors)
 
 
@@ -93,7 +94,7 @@ def _newest_version(spark: SparkSession, location: str) -> str:
     numbers = [] if location.startswith(CATALOG_PREFIX) else _version_numbers(spark, location)
     versions = (_version_path(location, number) for number in reversed(numbers))
     complete = (one for one in versions if files.exists(spark, f"{one}/model_weights.parquet"))
-    return next(itertools.chain(complete, [location]))
+    return next(complete, location)
 
 
 def _publish(spark: SparkSession, table: pa.Table, path: str) -> None:

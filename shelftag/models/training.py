@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelftag.functions.draws import SEED, draw
@@ -80,8 +80,9 @@ def train_epochs(
     shards.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for number in range(epochs + 1):
+            # Steps shrink from epoch to epoch, and the pass after the last epoch only measures.
             pace = 2 / (2 + number) if number < epochs else 0
-            tallies, changes = _pass_over(shards, n_shards, runs, pace, (seed, number))
+            tallies, changes = _Pass(runs, n_shards, pace, (seed, number)).over(shards)
             if number > 0:
                 yield [run.measured(number - 1, *pair) for run, pair in zip(runs, tallies)]
             if pace and parts:
@@ -108,12 +109,15 @@ class _Run:
         }
         return replace(self, classifier=replace(self.classifier, tensors=moved))
 
-    def tally(self, features: pa.Array, truth: np.ndarray, is_held_out: np.ndarray) -> np.ndarray:
+    def is_held_out(self, batch: pa.RecordBatch) -> np.ndarray:
+        return batch["part"].to_numpy() == self.held_out
+
+    def tally(self, batch: pa.RecordBatch) -> np.ndarray:
         """The sums of a batch over its training rows and over its held-out rows."""
-        tensors = self.classifier.tensors
-        lengths = network.quick_distances(tensors, self.classifier.points(features))
-        logits = network.logits(tensors, lengths)
-        return np.array([Tally.count(lengths, logits, truth, rows) for rows in (~is_held_out, is_held_out)])
+        tensors, held_out = self.classifier.tensors, self.is_held_out(batch)
+        lengths = network.quick_distances(tensors, self.classifier.points(batch["features"]))
+        logits, truth = network.logits(tensors, lengths), truth_matrix(batch["truth"])
+        return np.array([Tally.count(lengths, logits, truth, rows) for rows in (~held_out, held_out)])
 
     def measured(self, number: int, train: Tally, valid: Tally) -> Epoch:
         tensors = network.renormalised(self.classifier.tensors, *train.distance_moments())
@@ -122,7 +126,7 @@ class _Run:
         return Epoch(number, replace(self.classifier, tensors=tensors), *measures)
 
 
-def _start_run(encoder: TrainableEncoder, held_out: int, parts: Sequence, seed: int) -> _Run:
+def _start_run(encoder: TrainableEncoder, held_out: int, parts: Sequence[Row], seed: int) -> _Run:
     used = [part for part in parts if part.part != held_out]
     n_rows = sum(part.n for part in used)
     positives = sum((np.array(part.positives) for part in used), np.zeros(N_LABELS))
@@ -142,11 +146,13 @@ class _ShardLearner:
         self._squares = {name: np.ones(len(tensor)) for name, tensor in self._tensors.items()}
         self._weights = run.label_weights / (run.label_weights.mean() or 1)
 
-    def learn(self, features: pa.Array, truth: np.ndarray, order: np.ndarray) -> None:
-        """Step through the given rows of a batch."""
+    def learn(self, batch: pa.RecordBatch, random: np.random.Generator) -> None:
+        """Step through the training rows of a batch in random order."""
+        order = random.permutation(np.flatnonzero(~self._run.is_held_out(batch)))
+        features, truth = batch["features"].take(order), truth_matrix(batch["truth"])[order]
         for start in range(0, len(order), self._step_rows):
-            rows = order[start : start + self._step_rows]
-            self._step(features.take(rows), truth[rows])
+            rows = slice(start, start + self._step_rows)
+            self._step(features[rows], truth[rows])
 
     def _step(self, features: pa.Array, truth: np.ndarray) -> None:
         encoder = self._run.classifier.encoder
@@ -170,40 +176,44 @@ class _ShardLearner:
         self._tensors[name][rows] -= step_sizes[:, None] * gradient
 
 
-def _pass_over(
-    shards: DataFrame, n_shards: int, runs: Sequence[_Run], pace: float, seeds: tuple[int, int]
-) -> tuple[list[list[Tally]], list[np.ndarray]]:
-    """Per run: its tallies on training and held-out rows, and the shards' mean change at ``pace``."""
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@dataclass(frozen=True)
+class _Pass:
+    """One pass over the shards. It measures the runs as they stand and, unless ``pace`` is 0, trains on."""
+
+    runs: Sequence[_Run]
+    n_shards: int
+    pace: float
+    seeds: tuple[int, int]
+
+    def over(self, shards: DataFrame) -> tuple[list[list[Tally]], list[np.ndarray]]:
+        """Per run: its tallies on training and held-out rows, and the shards' mean change."""
+        results, n_results = shards.mapInArrow(self._visit, _SHARD_RESULT), self.n_shards
+        while n_results > FAN_IN:
+            bundles = results.withColumn("bundle", F.expr(f"shard DIV {FAN_IN}")).groupBy("bundle")
+            results, n_results = bundles.applyInArrow(_sum_bundle, _SHARD_RESULT), math.ceil(n_results / FAN_IN)
+        collected = results.toArrow()
+        if not collected.num_rows:
+            return [[Tally(np.zeros(Tally.SHAPE))] * 2] * len(self.runs), []
+        tallies, changes = _sum_results(collected)
+        pairs = [[Tally(sums) for sums in pair] for pair in tallies.reshape(-1, 2, *Tally.SHAPE)]
+        return pairs, np.array_split(changes, len(self.runs))
+
+    def _visit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
-        random = np.random.default_rng([*seeds, shard])
-        tallies = np.zeros((len(runs), 2, *Tally.SHAPE))
-        learners = [_ShardLearner(run, pace, n_shards) for run in runs] if pace else []
+        random = np.random.default_rng([*self.seeds, shard])
+        tallies = np.zeros((len(self.runs), 2, *Tally.SHAPE))
+        learners = [_ShardLearner(run, self.pace, self.n_shards) for run in self.runs if self.pace]
         for batch in batches:
-            features, truth, parts = batch["features"], truth_matrix(batch["truth"]), batch["part"].to_numpy()
             for start in range(0, len(batch), MAX_STEP_ROWS):
-                rows = slice(start, start + MAX_STEP_ROWS)
-                tallies += [run.tally(features[rows], truth[rows], parts[rows] == run.held_out) for run in runs]
-            for run, learner in zip(runs, learners):
-                learner.learn(features, truth, random.permutation(np.flatnonzero(parts != run.held_out)))
+                tallies += [run.tally(batch.slice(start, MAX_STEP_ROWS)) for run in self.runs]
+            for learner in learners:
+                learner.learn(batch, random)
         changes = np.array([learner.weighted_change() for learner in learners], np.float32)
         yield from _shard_result(shard, tallies, changes).to_batches()
 
-    def add_up(results: pa.Table) -> pa.Table:
-        return _shard_result(results["shard"][0].as_py() // FAN_IN, *_sum_results(results))
-
-    results = shards.mapInArrow(visit, _SHARD_RESULT)
-    while n_shards > FAN_IN:
-        n_shards = math.ceil(n_shards / FAN_IN)
-        bundles = results.withColumn("bundle", F.expr(f"shard DIV {FAN_IN}")).groupBy("bundle")
-        results = bundles.applyInArrow(add_up, _SHARD_RESULT)
-    collected = results.toArrow()
-    if not collected.num_rows:
-        return [[Tally(np.zeros(Tally.SHAPE))] * 2] * len(runs), []
-    tallies, changes = _sum_results(collected)
-    pairs = [[Tally(counts) for counts in pair] for pair in tallies.reshape(-1, 2, *Tally.SHAPE)]
-    return pairs, np.array_split(changes, len(runs))
+
+def _sum_bundle(results: pa.Table) -> pa.Table:
+    return _shard_result(results["bundle"][0].as_py(), *_sum_results(results))
 
 
 def _shard_result(shard: int, tallies: np.ndarray, changes: np.ndarray) -> pa.Table:

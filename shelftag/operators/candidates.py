@@ -61,6 +61,7 @@ def fill_store_types(candidates: DataFrame, store_categories: DataFrame) -> Data
     own = types.where(not_blank("storetype")).distinct().selectExpr("*", "'own' AS origin")
     untyped = types.where("storetype = ''").select("id")
     guesses = _guesses(store_categories).where(not_blank("predict_category"))
+    # The left side has one row per id, so only the guesses can have a hot key.
     filled = skewed_join(
         untyped.distinct(),
         guesses.distinct(),

@@ -3,9 +3,7 @@
 A *document* is a distinct (id, name, type) with both texts; its words are those of the cut name.
 """
 
-from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,25 +42,17 @@ def top_words(word_counts: DataFrame, limit: int = WORDS_PER_CATEGORY) -> DataFr
     return top_per_group(words, ["category"], [F.desc("n_docs"), "word"], limit)
 
 
-@dataclass
 class Vocabulary:
     """Feature selection on the result of :func:`count_words`, which is computed only once."""
 
-    word_counts: DataFrame
-    min_docs: int = MIN_DOCS
-    max_doc_rate: float = MAX_DOC_RATE
-
-    def __post_init__(self):
-        self.word_counts = checkpoint(self.word_counts)
-
-    @cached_property
-    def n_documents(self) -> int:
-        """All documents, those without words included."""
-        return self.word_counts.where("word IS NULL").agg(F.sum("n_docs")).first()[0] or 0
+    def __init__(self, word_counts: DataFrame, min_docs: int = MIN_DOCS, max_doc_rate: float = MAX_DOC_RATE):
+        self._counts = checkpoint(word_counts)
+        self._n_documents = self._counts.where("word IS NULL").agg(F.sum("n_docs")).first()[0] or 1
+        self._doc_range = min_docs, max_doc_rate * self._n_documents
 
     def pruned(self) -> DataFrame:
         """``word``, ``n_docs`` and ``doc_rate`` of the words that are neither rare nor everywhere."""
-        return self._per_word(self.word_counts)
+        return self._per_word(self._counts)
 
     def rated(self, low_gain_share: float = LOW_GAIN_SHARE) -> DataFrame:
         """The pruned words with their information ``gain``, ``gain_ratio`` and whether they are ``kept``.
@@ -70,9 +60,9 @@ class Vocabulary:
         Mutual information is symmetric, so the gain is taken as H(word) - H(word | category). That
         sum needs only the categories in which the word occurs.
         """
-        sizes = self.word_counts.where("word IS NULL").selectExpr("category", "n_docs AS size")
-        within = f"sum(size * {binary_entropy('n_docs / size')}) / {max(self.n_documents, 1)}"
-        words = self._per_word(skewed_join(self.word_counts, sizes, "category"), f"{within} AS within")
+        sizes = self._counts.where("word IS NULL").selectExpr("category", "n_docs AS size")
+        within = f"sum(size * {binary_entropy('n_docs / size')}) / {self._n_documents}"
+        words = self._per_word(skewed_join(self._counts, sizes, "category"), f"{within} AS within")
         entropy = binary_entropy("doc_rate")
         gains = words.selectExpr(
             "word",
@@ -90,12 +80,12 @@ class Vocabulary:
     ) -> DataFrame:
         """Each category's most frequent words among those that are kept."""
         kept = self.rated(low_gain_share).where("kept").select("word", "gain_ratio")
-        return top_words(self.word_counts.join(kept, "word"), limit)
+        return top_words(self._counts.join(kept, "word"), limit)
 
     def _per_word(self, counts: DataFrame, *further: str) -> DataFrame:
         words = aggregate(counts.where("word IS NOT NULL"), ["word"], "sum(n_docs) AS n_docs", *further)
-        in_range = F.col("n_docs").between(self.min_docs, self.max_doc_rate * self.n_documents)
-        return words.where(in_range).withColumn("doc_rate", F.col("n_docs") / max(self.n_documents, 1))
+        in_range = F.col("n_docs").between(*self._doc_range)
+        return words.where(in_range).withColumn("doc_rate", F.col("n_docs") / self._n_documents)
 
 
 def with_keyword_matches(stores: DataFrame, terms: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Applying a saved classifier, as a whole and step by step.
 
-``model`` is a model folder or a warehouse with the model's tables. It defaults to ``source``.
+``model`` is a model folder or a warehouse with the model's tables. It defaults to ``source``. A model that
+was tuned on a pretrained encoder also needs the location of that ``encoder``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from shelftag.operators.metrics import multilabel_measures, scored_outcomes
 from shelftag.operators.sheet import with_truth
 from shelftag.operators.voting import with_tags
 from shelftag.plans.reporting import drop_blank_text
-from shelftag.schemas import TAGS
+from shelftag.schemas import SCORE_FILE, TAGS
 from shelftag.scratch import checkpoint, scratch_path, store
 from shelftag.sizing import use_all_cores
 from shelftag.sources.csv_files import export_csv, write_csv
@@ -67,21 +68,38 @@ def init_prototypes(spark: SparkSession, source: str, *, model: str | None = Non
 
 
 def score_candidate_stores(
-    spark: SparkSession, source: str, output: str | None = None, *, model: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    model: str | None = None,
+    encoder: str | None = None,
+    vectors: str | None = None,
 ) -> DataFrame:
-    """Apply the classifier to every multi-source store and write nine probabilities for each."""
-    classifier = load_classifier(spark, model or source)
+    """Apply the classifier to every multi-source store and write nine probabilities for each.
+
+    ``vectors`` is an output of :func:`embed_with_pretrained_encoder`; it spares running the encoder again.
+    """
+    classifier = load_classifier(spark, model or source, encoder)
     stores = multi_source_stores(read_table(spark, source, "candidate_stores"))
     stores = use_all_cores(drop_blank_text(stores, "Multi-source candidates").distinct())
-    return export_csv(classifier.with_scores(stores), output or scratch_path(spark, "scores"))
+    if vectors:
+        stores = with_stored_vectors(stores, spark.read.parquet(vectors))
+    scored = classifier.with_scores(stores).select(SCORE_FILE.names)
+    return export_csv(scored, output or scratch_path(spark, "scores"))
 
 
 def evaluate_saved_model(
-    spark: SparkSession, source: str, output: str | None = None, *, model: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    model: str | None = None,
+    encoder: str | None = None,
 ) -> DataFrame:
     """Measure the classifier on the reviewed sheet and write its 0/1 predictions as CSV."""
-    scored = load_classifier(spark, model or source).with_scores(_usable_sheet(spark, source))
-    scored = checkpoint(scored)
+    classifier = load_classifier(spark, model or source, encoder)
+    scored = checkpoint(classifier.with_scores(_usable_sheet(spark, source)))
     write_csv(with_tags(scored).select(TAGS.names), output or scratch_path(spark, "predictions"))
     return multilabel_measures(scored_outcomes(scored))
 

@@ -46,6 +46,8 @@ def tag_stores_with_saved_model(
 
     The result is the output of the last stage run, normally the published table.
     """
+    if "train" in stages:
+        raise ValueError("This job uses a saved model; tag_stores_end_to_end trains a new one")
     output = output or scratch_path(spark, "tagging")
     return TaggingRun(spark, source, output, model or source, second_voter, table, database).run(stages)
 

@@ -4,6 +4,7 @@ Quotes are doubled, a backslash is an ordinary character and outer spaces stay.
 cell and '' is a pair of quotes. Arrays are stored as JSON.
 """
 
+import functools
 import logging
 from collections.abc import Sequence
 
@@ -76,10 +77,7 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
     must agree. A missing column is an error. A cell that does not fit its type is null.
     """
     parts = [_read_by_name(spark, path, schema) for path in as_paths(paths)]
-    united = parts[0]
-    for part in parts[1:]:
-        united = united.union(part)
-    return united
+    return functools.reduce(DataFrame.union, parts)
 
 
 def count_rows_per_shard(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from shelftag.labels import SCORES
 from shelftag.models.pretrained import with_stored_vectors
 from shelftag.models.store import load_classifier, load_pretrained_encoder
-from shelftag.plans.scoring import embed_with_pretrained_encoder
+from shelftag.plans.scoring import embed_with_pretrained_encoder, evaluate_saved_model, score_candidate_stores
 from shelftag.plans.training import finetune_text_encoder
 from tests.comparison import assert_same_rows
 from tests.onnx_encoder import write_encoder
@@ -68,6 +68,15 @@ def test_tuning_on_stored_vectors_moves_the_last_layer_and_learns(spark, medium,
         load_classifier(spark, f"{output}/model")
 
 
+def test_a_tuned_model_scores_the_same_from_stored_vectors(spark, odd, tmp_path):
+    finetune_text_encoder(spark, odd, str(tmp_path), epochs=1)
+    embed_with_pretrained_encoder(spark, odd, f"{tmp_path}/vectors")
+    tuned = {"model": f"{tmp_path}/model", "encoder": odd}
+    from_vectors = score_candidate_stores(spark, odd, **tuned, vectors=f"{tmp_path}/vectors")
+    assert_same_rows(from_vectors.collect(), score_candidate_stores(spark, odd, **tuned).collect())
+    assert evaluate_saved_model(spark, odd, **tuned).first().n_rows == len(sheet_truth(odd))
+
+
 def test_a_text_without_a_stored_vector_is_an_error(spark):
     rows = frame(spark, "name string, storetype string", [("茶", "")])
     vectors = frame(spark, "name string, storetype string, vector array<float>", [("茶", None, [1.0])])

@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -85,6 +87,24 @@ def test_a_failed_upsert_fails_the_job_and_is_made_up_for(spark, odd, tmp_path,
     assert_same_rows(table.collect(), vote(read_table(spark, odd, "model_scores"), VOTERS).collect())
 
 
+def test_a_watching_job_loads_files_until_it_is_stopped(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(jobs.stream_load_tag_files, spark, str(inbox), f"{tmp_path}/output", every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            os.link(deliver(tmp_path, "1.csv", "a,x,y,1"), inbox / "1.csv")
+            # The first wait may end with a listing that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert [row.id for row in job.result().collect()] == ["a"]
+
+
 def test_each_tag_file_is_loaded_once(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
