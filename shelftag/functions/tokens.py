@@ -51,13 +51,17 @@ def piece_pairs(name: str, storetype: str, name_length: int, type_length: int) -
     The text with fewer pieces repeats them. There is always at least one pair.
     """
 
-    def pieces(text: str, length: int) -> str:
-        return rf"regexp_extract_all(coalesce({text}, ''), r'(?s).{{1,{int(length)}}}|\A\z', 0)"
+    def n_pieces(text: str, length: int) -> str:
+        return f"greatest(ceil(length({text}) / {length}), 1)"
 
-    both = pieces(name, name_length), pieces(storetype, type_length)
-    count = f"greatest(size({both[0]}), size({both[1]}))"
-    repeats = (f"flatten(array_repeat({one}, int({count} DIV size({one})) + 1))" for one in both)
-    pairs = f"arrays_zip({', '.join(f'slice({one}, 1, {count})' for one in repeats)})"
+    n_pairs = f"int(greatest({n_pieces(name, name_length)}, {n_pieces(storetype, type_length)}))"
+
+    def cycled(text: str, length: int) -> str:
+        pieces = rf"regexp_extract_all(coalesce({text}, ''), r'(?s).{{1,{length}}}|\A\z', 0)"
+        repeats = f"int(ceil({n_pairs} / {n_pieces(text, length)}))"
+        return f"slice(flatten(array_repeat({pieces}, {repeats})), 1, {n_pairs})"
+
+    pairs = f"arrays_zip({cycled(name, name_length)}, {cycled(storetype, type_length)})"
     return f"CAST({pairs} AS array<struct<name: string, storetype: string>>)"
 
 

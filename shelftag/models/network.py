@@ -71,12 +71,12 @@ def logits(tensors: Tensors, lengths: np.ndarray) -> np.ndarray:
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
-    return np.exp(-np.logaddexp(0, -values))
+    return 1 / (1 + np.exp(-values.clip(min=-700)))
 
 
 def cross_entropy(values: np.ndarray, truth: np.ndarray) -> np.ndarray:
     """The loss of each logit against its 0/1 truth, in nats."""
-    return np.logaddexp(0, np.where(truth, -values, values))
+    return np.log1p(np.exp(-np.abs(values))) + np.maximum(values, 0) - truth * values
 
 
 def gradients(

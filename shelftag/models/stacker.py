@@ -132,6 +132,8 @@ def fit_to_optimum(examples: DataFrame, models: Sequence[str]) -> DataFrame:
     rows = []
     for key, fit in fits.items():
         seen = fit.statistics["train"]
+        if not fit.has_converged:
+            log.warning("Label %s has not converged after %d steps", key, MAX_STEPS)
         if 0 < seen.tp + seen.fn < seen.n_rows:
             cells = (key, seen.n_rows, seen.tp + seen.fn, *fit.coefficients, seen.loss)
             rows.append(dict(zip(schema.names, cells)))

@@ -37,10 +37,11 @@ EPOCHS = 20
 STEPS_PER_SHARD = 12
 MIN_STEP_ROWS, MAX_STEP_ROWS = 64, 1_024
 NETWORK_LEARNING_RATE = 0.02
-# n examples make sqrt(n / 400) shards, so the shards grow both in number and in size.
+# n examples make about sqrt(n / 400) shards, so the shards grow both in number and in size.
 SHARD_SCALE = 400
-# No task and no collect takes the tensors of more than this many shards.
+# A task adds up the results of at most 32 shards, level by level, until at most 8 are left to collect.
 FAN_IN = 32
+MAX_COLLECTED = 8
 
 _SHARD_RESULT = "shard int, tallies binary, changes binary"
 
@@ -73,7 +74,7 @@ def train_epochs(
     positives = array_of(f"sum({flag})" for flag in unpack_flags("truth"))
     parts = aggregate(examples, ["part"], "count(*) AS n", f"{positives} AS positives").collect()
     runs = [_start_run(encoder, part, parts, seed) for part in held_out]
-    n_shards = max(math.ceil(math.sqrt(sum(part.n for part in parts) / SHARD_SCALE)), 1)
+    n_shards = _shard_count(sum(part.n for part in parts))
     lot = F.expr(draw(seed, "shards", "key"))
     dealt = examples.repartition(n_shards, lot).sortWithinPartitions(lot)
     shards = dealt.select("part", "truth", encoder.features(dealt).alias("features"))
@@ -91,6 +92,11 @@ def train_epochs(
         shards.unpersist()
 
 
+def _shard_count(n_examples: int) -> int:
+    """A power of two, which fills whole waves of tasks on most clusters."""
+    return 2 ** round(math.log2(max(n_examples / SHARD_SCALE, 1)) / 2)
+
+
 @dataclass(frozen=True, eq=False)
 class _Run:
     """One classifier in training."""
@@ -188,7 +194,7 @@ class _Pass:
     def over(self, shards: DataFrame) -> tuple[list[list[Tally]], list[np.ndarray]]:
         """Per run: its tallies on training and held-out rows, and the shards' mean change."""
         results, n_results = shards.mapInArrow(self._visit, _SHARD_RESULT), self.n_shards
-        while n_results > FAN_IN:
+        while n_results > MAX_COLLECTED:
             bundles = results.withColumn("bundle", F.expr(f"shard DIV {FAN_IN}")).groupBy("bundle")
             results, n_results = bundles.applyInArrow(_sum_bundle, _SHARD_RESULT), math.ceil(n_results / FAN_IN)
         collected = results.toArrow()

@@ -19,6 +19,8 @@ from shelftag.sizing import task_count
 
 BUCKETS_PER_TASK = 8
 MAX_BUCKETS = 1 << 14
+# The most bucket sizes that are collected, over all groups.
+MAX_SLOTS = 1 << 20
 
 
 def with_range_bucket(rows: DataFrame, column: str) -> DataFrame:
@@ -44,14 +46,18 @@ class Ordering:
     def __init__(self, rows: DataFrame, group: str | None):
         """Take rows with a ``_bucket`` and a unique ``_order``, and count their buckets."""
         self._rows = rows.withColumn("_group", F.col(group) if group else F.lit(0))
-        counts = self._rows.groupBy("_group", "_bucket").count().collect()
+        counts = self._rows.groupBy("_group", "_bucket").count().take(MAX_SLOTS + 1)
+        if len(counts) > MAX_SLOTS:
+            raise ValueError(f"The column {group} has too many values to order each of them separately")
         self._groups = sorted({value for value, _, _ in counts})
         n_buckets = 1 + max((bucket for _, bucket, _ in counts), default=0)
         self._sizes = np.zeros((len(self._groups), n_buckets), int)
+        group_numbers = {value: number for number, value in enumerate(self._groups)}
         for value, bucket, count in counts:
-            self._sizes[self._groups.index(value), bucket] = count
+            self._sizes[group_numbers[value], bucket] = count
         self._starts = self._sizes.cumsum(axis=1) - self._sizes
 
+        # From here on a group is its number, and a slot numbers the buckets of all groups end to end.
         group_no = F.array_position(F.lit(self._groups), F.col("_group")) - 1
         slot = F.col("_group") * self._sizes.shape[1] + F.col("_bucket")
         self._rows = self._rows.withColumn("_group", group_no.cast("int")).withColumn("_slot", slot)

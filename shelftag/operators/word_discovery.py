@@ -20,7 +20,7 @@ from shelftag.operators.joins import skewed_join
 from shelftag.operators.lookups import with_contained_words, with_known_words
 from shelftag.operators.segmentation import Segmenter
 from shelftag.scratch import checkpoint
-from shelftag.sizing import use_all_cores
+from shelftag.sizing import task_count, use_all_cores
 
 MAX_WORD_LENGTH = 4
 MIN_COUNT = 5
@@ -46,7 +46,9 @@ class StatisticalSegmenter:
         pieces = dictionary.split_at_terms(use_all_cores(corpus.select(text).distinct()), text)
         pieces = aggregate(pieces.selectExpr("explode_outer(words) AS word"), ["word"], "count(*) AS n")
         gaps = pieces.where(f"word RLIKE r'[{HAN}]'").join(dictionary.terms(), "word", "left_anti")
-        self._gaps = checkpoint(gaps.withColumnRenamed("word", "gap"))
+        # Gaps are few bytes but much work, so they are spread rather than left to be coalesced.
+        gaps = gaps.withColumnRenamed("word", "gap").repartition(task_count(corpus.sparkSession), "gap")
+        self._gaps = checkpoint(gaps)
         self._grams = checkpoint(_gram_statistics(self._gaps))
         self._n_characters = self._gaps.agg(F.expr("sum(n * length(gap))")).first()[0] or 1
 

@@ -19,11 +19,12 @@ log = logging.getLogger(__name__)
 # A file with line feeds inside its cells cannot be split, so every export comes in bounded shards.
 ROWS_PER_FILE = 1_000_000
 
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _DIALECT = {
+    **QUOTING,
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -1,6 +1,7 @@
 """The serving database, reached over JDBC."""
 
 import contextlib
+import functools
 import itertools
 import logging
 import uuid
@@ -37,7 +38,7 @@ class ServingDatabase:
     table: str = TAG_TABLE
     connections: int = 8
 
-    @property
+    @functools.cached_property
     def properties(self) -> dict[str, str]:
         """The connection's properties, such as ``user`` and ``password``, from the session's settings."""
         return {

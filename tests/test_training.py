@@ -168,4 +168,5 @@ def test_partitioning_and_the_depth_of_the_reduction_change_nothing(spark, small
     expected = trained(examples)
     assert (trained(examples.repartition(5)) == expected).all()
     monkeypatch.setattr("shelftag.models.training.FAN_IN", 2)
+    monkeypatch.setattr("shelftag.models.training.MAX_COLLECTED", 1)
     assert np.allclose(trained(examples), expected, atol=1e-5)
