@@ -23,6 +23,7 @@ from shelftag.operators.joins import skewed_join
 from shelftag.operators.metrics import binary_measures
 from shelftag.operators.sheet import with_truth
 from shelftag.operators.voting import align_scores, scores_of
+from shelftag.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +78,7 @@ class Stacker:
             "intercept": [None if numbers is None else numbers[0] for numbers in fitted],
             "weights": [None if numbers is None else numbers[1:] for numbers in fitted],
         }
-        spark.createDataFrame(pa.table(table), _SAVED).coalesce(1).write.parquet(path, "overwrite")
+        files.replacing(spark.createDataFrame(pa.table(table), _SAVED).coalesce(1), path).parquet(path)
 
     def with_logit(self, examples: DataFrame) -> DataFrame:
         """Add each example's ``logit``; null for a label that was not fitted."""

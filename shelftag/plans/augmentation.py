@@ -7,9 +7,10 @@ from shelftag.functions.text import has_words
 from shelftag.operators import augmentation, synonyms, word_vectors
 from shelftag.operators.augmentation import EDIT_RATE, NUM_AUG
 from shelftag.operators.segmentation import Segmenter
-from shelftag.scratch import checkpoint, scratch_path, store
+from shelftag.scratch import checkpoint, scratch_path
 from shelftag.sizing import use_all_cores
 from shelftag.sources.csv_files import export_csv
+from shelftag.sources.files import export_parquet
 from shelftag.sources.warehouse import read_table, read_tables
 
 
@@ -29,7 +30,7 @@ def train_word_vectors(
     output = output or scratch_path(spark, "word-vectors")
     stores, terms = read_tables(spark, source, "candidate_stores", "terms")
     names = Segmenter(terms).segment(use_all_cores(stores.select("name").distinct()))
-    return store(word_vectors.learn_word_vectors(names, size, window, seed=seed), output)
+    return export_parquet(word_vectors.learn_word_vectors(names, size, window, seed=seed), output)
 
 
 def nearest_synonyms(spark: SparkSession, source: str, *, k: int = synonyms.SYNONYMS_PER_WORD) -> DataFrame:

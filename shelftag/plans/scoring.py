@@ -20,9 +20,10 @@ from shelftag.operators.sheet import with_truth
 from shelftag.operators.voting import with_tags
 from shelftag.plans.reporting import drop_blank_text
 from shelftag.schemas import SCORE_FILE, TAGS
-from shelftag.scratch import checkpoint, scratch_path, store
+from shelftag.scratch import checkpoint, scratch_path
 from shelftag.sizing import use_all_cores
 from shelftag.sources.csv_files import export_csv, write_csv
+from shelftag.sources.files import export_parquet
 from shelftag.sources.warehouse import read_table
 
 
@@ -121,7 +122,7 @@ def embed_with_pretrained_encoder(
     output = output or scratch_path(spark, "text-vectors")
     stores = read_table(spark, source, table).withColumnRenamed("category1_new", "storetype")
     stores = stores.select("id", "name", "storetype")
-    vectors = store(text_vectors(stores, load_pretrained_encoder(spark, encoder or source)), output)
+    vectors = export_parquet(text_vectors(stores, load_pretrained_encoder(spark, encoder or source)), output)
     return with_stored_vectors(stores.distinct(), vectors)
 
 

@@ -30,9 +30,10 @@ from shelftag.plans.augmentation import with_words_and_synonyms
 from shelftag.plans.datasets import split_train_valid_test
 from shelftag.plans.reporting import drop_blank_text, report_quality
 from shelftag.schemas import IDENTITY, SHEET, TAGS
-from shelftag.scratch import checkpoint, scratch_path, store
+from shelftag.scratch import checkpoint, scratch_path
 from shelftag.sizing import use_all_cores
 from shelftag.sources.csv_files import read_csv, write_csv
+from shelftag.sources.files import export_parquet
 from shelftag.sources.warehouse import read_table
 
 log = logging.getLogger(__name__)
@@ -191,7 +192,7 @@ def finetune_text_encoder(
     if vectors:
         frozen = spark.read.parquet(vectors)
     else:
-        frozen = store(text_vectors(rows, pretrained), scratch_path(spark, "text-vectors"))
+        frozen = export_parquet(text_vectors(rows, pretrained), scratch_path(spark, "text-vectors"))
     rows = checkpoint(with_stored_vectors(use_all_cores(rows), frozen))
     fit_best_epoch(rows, pretrained, model, epochs, seed)
     scored = load_classifier(spark, model, pretrained).with_scores(rows)

@@ -26,12 +26,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` with ``rows`` as Parquet and continue from there, with their true size known."""
-    rows.write.parquet(path, "overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a reliable copy."""
     context = rows.sparkSession.sparkContext

@@ -8,7 +8,7 @@ import functools
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType
 
@@ -36,7 +36,7 @@ _NULL_SPELLING = chr(0xFFFF) + chr(0xFFFE)
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Replace the folder at ``path`` with shards of ``rows``. Returns the number of rows."""
     written = Observation()
-    _writer(rows.observe(written, F.expr("count(*) AS n_rows")), rows_per_file).csv(path)
+    _write(rows.observe(written, F.expr("count(*) AS n_rows")), path, rows_per_file)
     log.info("Wrote %d rows to %s", written.get["n_rows"], path)
     return written.get["n_rows"]
 
@@ -62,13 +62,12 @@ def write_csv_parts(rows: DataFrame, path: str, column: str, expected: Sequence[
     written = Observation()
     counts = F.array(*[F.count_if(F.col(column) == value) for value in expected])
     observed = rows.observe(written, counts.alias("counts"), F.expr("count(*) AS n_rows"))
-    writer = _writer(observed, ROWS_PER_FILE).option("partitionOverwriteMode", "static")
-    writer.partitionBy(column).csv(path)
+    _write(observed, path, partition_by=[column])
     sizes = dict(zip(expected, written.get["counts"]))
     log.info("Wrote %d rows by %s to %s %s", written.get["n_rows"], column, path, sizes or "")
     for folder in (f"{path}/{column}={value}" for value in expected):
         if not files.exists(rows.sparkSession, folder):
-            _writer(rows.drop(column).limit(0), ROWS_PER_FILE).csv(folder)
+            _write(rows.drop(column).limit(0), folder)
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
@@ -92,11 +91,11 @@ def as_paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def _writer(rows: DataFrame, rows_per_file: int) -> DataFrameWriter:
+def _write(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, partition_by: Sequence[str] = ()) -> None:
     arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
     flat = rows.withColumns({name: F.to_json(name) for name in arrays})
-    writer = flat.write.mode("overwrite").options(**files.MARK_SUCCESS)
-    return writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer = files.replacing(flat, path).options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.partitionBy(*partition_by).csv(path)
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

@@ -1,12 +1,15 @@
-"""Folder listings and small files on any Hadoop file system."""
+"""Folders, small files and Parquet outputs on any Hadoop file system."""
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Write option that leaves a _SUCCESS file in a finished folder, whatever the cluster's default is.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+# What a write leaves in its folder: part files, partition folders and hidden bookkeeping.
+_OUTPUT_NAME = re.compile(r"\.?part-|\w+=|\.?_|\.spark-staging")
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -35,6 +38,27 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def require_replaceable(spark: SparkSession, location: str) -> None:
+    """Refuse a location that holds anything but an earlier output, so a mistyped path costs no data."""
+    if exists(spark, f"{location}/_SUCCESS"):
+        return
+    foreign = [name for name in list_names(spark, location) if not _OUTPUT_NAME.match(name)]
+    if foreign:
+        raise FileExistsError(f"{location} holds {foreign[0]}, which is no earlier output, and is left as it is")
+
+
+def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
+    """A writer that puts ``rows`` in the place of the whole earlier output at ``location``."""
+    require_replaceable(rows.sparkSession, location)
+    return rows.write.mode("overwrite").options(**MARK_SUCCESS, partitionOverwriteMode="static")
+
+
+def export_parquet(rows: DataFrame, location: str) -> DataFrame:
+    """Write ``rows`` as Parquet and continue from there, with their true size known."""
+    replacing(rows, location).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def publish_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file. It appears under its name only once it is complete."""
     file_system, path = _resolve(spark, location)

@@ -36,6 +36,8 @@ class LakeTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. Doing it twice equals doing it once."""
+        if self.location and not rows.sparkSession.catalog.tableExists(self.name):
+            files.require_replaceable(rows.sparkSession, self.location)
         self._write(rows, "overwrite")
 
     def read(self, spark: SparkSession) -> DataFrame:

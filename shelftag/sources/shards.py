@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shelftag.functions.draws import SEED, draw_below
+from shelftag.sources import files
 
 
 def write_shards(
@@ -20,8 +21,7 @@ def write_shards(
     order = ("shard", sort_by, *row_key)
     shard = F.expr(draw_below(shards, seed, "shard", *row_key)).cast("int")
     ranges = rows.withColumn("shard", shard).repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = ranges.write.mode("overwrite").partitionBy("shard")
-    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).parquet(path)
+    files.replacing(ranges, path).partitionBy("shard").option("maxRecordsPerFile", 0).parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

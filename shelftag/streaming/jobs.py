@@ -91,7 +91,8 @@ def stream_load_tag_files(
     table = files.make_folder(spark, f"{output}/table")
 
     def load(lines: DataFrame, batch_no: int) -> None:
-        tag_files.parse_scanned_lines(lines).write.parquet(f"{table}/batch_no={batch_no}", "overwrite")
+        partition = f"{table}/batch_no={batch_no}"
+        files.replacing(tag_files.parse_scanned_lines(lines), partition).parquet(partition)
 
     text = inbox_reader(spark, files_per_batch).options(**tag_files.STRICT_READ).text(inbox)
     run_stream(tag_files.with_origin(text).writeStream.foreachBatch(load), output, every)

@@ -73,6 +73,19 @@ def test_shards_are_bounded_and_a_rerun_leaves_none_behind(spark, small, tmp_pat
     assert sum(shard_sizes()) == n_rows
 
 
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for location in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            export_csv(spark.range(1), str(location))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+    stopped = tmp_path / "stopped"
+    (stopped / "_temporary").mkdir(parents=True)
+    (stopped / "part-00000.csv").write_text("id\n7\n")
+    assert export_csv(spark.range(1), str(stopped)).collect() == [(0,)]
+
+
 def test_any_number_of_shards_is_read(spark, odd):
     from_many = extracts.prepare_scoring_input(spark, odd, rows_per_file=40)
     assert_same_rows(from_many.collect(), extracts.prepare_scoring_input(spark, odd).collect())
