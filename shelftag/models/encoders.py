@@ -77,15 +77,19 @@ class TokenWindow:
 
     @property
     def width(self) -> int:
+        """The numbers in 14 token embeddings."""
         return WINDOW_SIZE * len(self.vocabulary["embedding"][0])
 
     def tensor_shapes(self) -> dict[str, tuple[int, int]]:
+        """None: the embeddings are stored with the vocabulary."""
         return {}
 
     def features(self, rows: DataFrame) -> Column:
+        """The 14 tokens of each row."""
         return F.expr(token_window("name", "storetype"))
 
     def encode(self, tensors: Tensors, features: pa.Array) -> np.ndarray:
+        """Look up the tokens, unknown ones as [UNK], and join their embeddings."""
         embeddings = to_matrix(self.vocabulary["embedding"])
         return embeddings[self._rows_of(features)].reshape(len(features), self.width)
 
@@ -116,15 +120,19 @@ class NgramBag:
     learning_rate: float = 0.8
 
     def tensor_shapes(self) -> dict[str, tuple[int, int]]:
+        """One embedding per hash bucket."""
         return {"ngram_embedding": (self.buckets, self.width)}
 
     def initial_tensors(self) -> Tensors:
+        """Zeros, so that an n-gram never seen in training adds nothing."""
         return {"ngram_embedding": np.zeros((self.buckets, self.width))}
 
     def features(self, rows: DataFrame) -> Column:
+        """The hash buckets of each row's name and of its type."""
         return F.expr(ngram_bags("name", "storetype", self.buckets))
 
     def encode(self, tensors: Tensors, features: pa.Array) -> np.ndarray:
+        """Add the two bags, each scaled by the root of its size so that a long name does not drown the type."""
         ngrams, sizes = self._unpack(features)
         bags = sum_per_list(tensors["ngram_embedding"].take(ngrams, axis=0), sizes) / np.sqrt(sizes)[:, None]
         return bags[0::2] + bags[1::2]
@@ -132,6 +140,7 @@ class NgramBag:
     def gradients(
         self, features: pa.Array, encodings: np.ndarray, by_encoding: np.ndarray
     ) -> RowGradients:
+        """The gradient of the buckets that the batch uses."""
         ngrams, sizes = self._unpack(features)
         by_bag = by_encoding.repeat(2, axis=0) / np.sqrt(sizes)[:, None]
         touched = np.flatnonzero(np.bincount(ngrams))

@@ -48,9 +48,11 @@ class TokenEmbeddings:
     piece_lengths: tuple[int, int] = (TEXT_PLACES - TEXT_PLACES // 2, TEXT_PLACES // 2)
 
     def prepare(self, piece: str) -> str:
+        """The token window of a piece, which it always fits."""
         return token_window(f"{piece}.name", f"{piece}.storetype")
 
     def open(self) -> Callable[[pa.Array], np.ndarray]:
+        """There is nothing to load: the vocabulary travels with the task."""
         return lambda windows: self.window.encode({}, windows)
 
 
@@ -63,9 +65,11 @@ class OnnxLayers:
     piece_lengths: tuple[int, int] = (96, 24)
 
     def prepare(self, piece: str) -> str:
+        """The texts as they are, for the model's own tokenizer."""
         return piece
 
     def open(self) -> Callable[[pa.Array], np.ndarray]:
+        """Start a single-threaded session; Spark already runs one task per core."""
         import onnxruntime
         import tokenizers
 
@@ -113,12 +117,15 @@ class PretrainedEncoder:
 
     @property
     def width(self) -> int:
+        """The outputs of the last layer."""
         return len(self.weight)
 
     def tensor_shapes(self) -> dict[str, tuple[int, int]]:
+        """Only the last layer is stored with the classifier."""
         return {"encoder_weight": self.weight.shape, "encoder_bias": (1, self.width)}
 
     def initial_tensors(self) -> Tensors:
+        """The last layer as it was pretrained."""
         weight, bias = self.weight.astype(float), self.bias.astype(float).reshape(1, -1)
         return {"encoder_weight": weight, "encoder_bias": bias}
 
@@ -142,11 +149,13 @@ class PretrainedEncoder:
         return F.arrow_udf(encode_texts, "array<float>")(prepared)
 
     def encode(self, tensors: Tensors, features: pa.Array) -> np.ndarray:
+        """Apply the last layer to the frozen layers' output."""
         return np.tanh(to_matrix(features) @ tensors["encoder_weight"].T + tensors["encoder_bias"])
 
     def gradients(
         self, features: pa.Array, encodings: np.ndarray, by_encoding: np.ndarray
     ) -> RowGradients:
+        """The gradient of the last layer. Nothing flows further back."""
         by_input = by_encoding * (1 - encodings**2)
         return {
             "encoder_weight": (slice(None), by_input.T @ to_matrix(features)),

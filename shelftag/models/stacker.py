@@ -151,6 +151,7 @@ class _Fit:
 
     @classmethod
     def at(cls, coefficients: np.ndarray, statistics: Mapping[str, Row]) -> "_Fit":
+        """The fit at these coefficients, with a full Newton step to try."""
         train = statistics["train"]
         curvature = np.reshape(train.curvature, (len(coefficients), -1))
         # A least-squares solve on equal scales copes with constant and with duplicated inputs.
@@ -161,6 +162,7 @@ class _Fit:
 
     @property
     def has_converged(self) -> bool:
+        """Whether the next step promises no gain worth a pass."""
         return -self.step @ self.statistics["train"].gradient < TOLERANCE
 
     def after_trying(self, statistics: Mapping[str, Row]) -> "_Fit":

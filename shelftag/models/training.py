@@ -107,6 +107,7 @@ class _Run:
     label_weights: np.ndarray
 
     def moved(self, change: np.ndarray) -> "_Run":
+        """The run after a change to all its tensors, given end to end."""
         tensors = self.classifier.tensors
         pieces = np.split(change, np.cumsum([tensor.size for tensor in tensors.values()]))
         moved = {
@@ -116,6 +117,7 @@ class _Run:
         return replace(self, classifier=replace(self.classifier, tensors=moved))
 
     def is_held_out(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Which rows of a batch this run must not learn from."""
         return batch["part"].to_numpy() == self.held_out
 
     def tally(self, batch: pa.RecordBatch) -> np.ndarray:
@@ -126,6 +128,7 @@ class _Run:
         return np.array([Tally.count(lengths, logits, truth, rows) for rows in (~held_out, held_out)])
 
     def measured(self, number: int, train: Tally, valid: Tally) -> Epoch:
+        """Log the epoch and return it, normalised by the training rows' distances."""
         tensors = network.renormalised(self.classifier.tensors, *train.distance_moments())
         measures = [tally.measures(self.label_weights) for tally in (train, valid)]
         log.info("Epoch %d, part %d held out: train %s; valid %s", number, self.held_out, *measures)

@@ -37,9 +37,10 @@ def skewed_join(
     """An inner or left join on ``key`` that shares out each hot key among several tasks.
 
     The rows of a hot key are cut into slices, and the other side's rows for that key are repeated
-    once per slice. ``left`` is always examined; pass ``left_probe``, a :func:`probe` of the table
+    once per slice. ``left`` is sampled as it is; pass ``left_probe``, a :func:`probe` of the table
     behind it, if it is costly to compute twice. ``right`` is taken to have few rows per key unless
-    ``right_probe`` is given. If a side is small enough for Spark to broadcast, nothing is salted.
+    ``right_probe`` is given; for a left join it must hold only keys that ``right`` has. If Spark can
+    broadcast a side, nothing is salted.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Only inner and left joins can be salted, not {how!r}")

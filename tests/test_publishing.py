@@ -52,6 +52,12 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert read_tag_files(spark, str(tmp_path)).select(TAGS.names).collect() == [("1", "茶", "店", 1, *[0] * 8)] * 2
 
 
+def test_a_file_that_is_named_twice_in_one_load_is_read_once(spark, tmp_path):
+    delivery = deliver(tmp_path, "a.csv", "1", "2")
+    rows = read_tag_files(spark, [delivery, delivery, str(tmp_path)])
+    assert sorted(rows.select("id", "line_no").collect()) == [("1", 2), ("2", 3)]
+
+
 def test_appending_keeps_earlier_rows_even_from_another_session(spark, tmp_path):
     delivery, lake = deliver(tmp_path, "a.csv", f"1,a,b{ZEROS}", f"1,a,b{ZEROS}"), str(tmp_path / "lake")
     assert publishing.append_tags_to_lake(spark, [delivery], lake).count() == 2
