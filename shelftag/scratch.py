@@ -5,6 +5,7 @@ Nothing is stored only on an executor, so losing one costs a retry and no more.
 
 import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
+        if folder.startswith("file:") and not context.master.startswith("local"):
+            warnings.warn(f"{folder} must be one and the same mount on all machines of the cluster", stacklevel=1)
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")

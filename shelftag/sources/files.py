@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Write option that leaves a _SUCCESS file in a finished folder, whatever the cluster's default is.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-# What a write leaves in its folder: part files, partition folders and hidden bookkeeping.
-_OUTPUT_NAME = re.compile(r"\.?part-|\w+=|\.?_|\.spark-staging")
+# What a write leaves in its folder: part files, partition folders and Spark's bookkeeping.
+_OUTPUT_NAME = re.compile(r"\.?part-\d{5}|\w+=|\.?_(?:SUCCESS|temporary|started|committed)|\.spark-staging")
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -38,18 +38,26 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def require_replaceable(spark: SparkSession, location: str) -> None:
-    """Refuse a location that holds anything but an earlier output, so a mistyped path costs no data."""
-    if exists(spark, f"{location}/_SUCCESS"):
-        return
-    foreign = [name for name in list_names(spark, location) if not _OUTPUT_NAME.match(name)]
+def claim_output(spark: SparkSession, location: str) -> None:
+    """Mark a location as an output of shelftag's, or refuse it, so that a mistyped path costs no data.
+
+    A location that holds anything must have been claimed before and must hold only what Spark writes. The mark
+    is a hidden file beside the folder, where it outlasts a write that is stopped halfway.
+    """
+    file_system, path = _resolve(spark, location)
+    path = file_system.makeQualified(path)
+    mark = f"{path.getParent().toString()}/.{path.getName()}.shelftag"
+    is_claimed = exists(spark, mark)
+    foreign = [name for name in list_names(spark, location) if not (is_claimed and _OUTPUT_NAME.match(name))]
     if foreign:
-        raise FileExistsError(f"{location} holds {foreign[0]}, which is no earlier output, and is left as it is")
+        raise FileExistsError(f"{location} holds {foreign[0]}, which shelftag did not write, and is left as it is")
+    if not is_claimed:
+        publish_bytes(spark, mark, b"")
 
 
 def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
     """A writer that puts ``rows`` in the place of the whole earlier output at ``location``."""
-    require_replaceable(rows.sparkSession, location)
+    claim_output(rows.sparkSession, location)
     return rows.write.mode("overwrite").options(**MARK_SUCCESS, partitionOverwriteMode="static")
 
 

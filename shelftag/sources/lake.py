@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,18 +18,20 @@ class LakeTable:
     """A catalog table that is created on the first write.
 
     ``location`` pins its files to a folder; without one the catalog chooses. ``file_format`` is
-    passed on to Spark, so it may name a table format on the classpath, such as ``hudi``.
+    passed on to Spark, so it may name a table format on the classpath, such as ``hudi``. ``options``, such
+    as that format's record key, go to the table when it is created and to every write.
     """
 
     name: str
     location: str | None = None
     file_format: str = "parquet"
+    options: Mapping[str, str] | None = None
 
     @classmethod
-    def at(cls, location: str, file_format: str = "parquet") -> "LakeTable":
+    def at(cls, location: str, file_format: str = "parquet", options: Mapping[str, str] | None = None) -> "LakeTable":
         """The tag table of a folder. The same folder always gives the same name."""
         suffix = hashlib.sha256(location.encode()).hexdigest()[:16]
-        return cls(f"store_tags_{suffix}", location, file_format)
+        return cls(f"store_tags_{suffix}", location, file_format, options)
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows. Earlier rows stay, even those with the same id."""
@@ -37,7 +40,7 @@ class LakeTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. Doing it twice equals doing it once."""
         if self.location and not rows.sparkSession.catalog.tableExists(self.name):
-            files.require_replaceable(rows.sparkSession, self.location)
+            files.claim_output(rows.sparkSession, self.location)
         self._write(rows, "overwrite")
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -45,13 +48,13 @@ class LakeTable:
         return spark.table(self.name)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        spark = rows.sparkSession
+        spark, options = rows.sparkSession, self.options or {}
         if not spark.catalog.tableExists(self.name):
             # The catalog would resolve a relative path against its own folder, hence the full URI.
             location = self.location and files.make_folder(spark, self.location)
             # Declaring the table first adopts the files that an earlier session left at its location.
-            spark.catalog.createTable(self.name, location, self.file_format, rows.schema.toNullable())
+            spark.catalog.createTable(self.name, location, self.file_format, rows.schema.toNullable(), **options)
         written = Observation()
         ordered = rows.select(self.read(spark).columns)
-        ordered.observe(written, F.expr("count(*) AS n_rows")).write.mode(mode).insertInto(self.name)
+        ordered.observe(written, F.expr("count(*) AS n_rows")).write.options(**options).mode(mode).insertInto(self.name)
         log.info("Wrote %d rows to table %s (%s)", written.get["n_rows"], self.name, mode)
