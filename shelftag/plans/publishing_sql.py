@@ -1,6 +1,7 @@
 """The delivered tags, and the default question to the serving database, in DuckDB's SQL."""
 
 from shelftag.plans.shared_sql import each_label
+from shelftag.plans.voting_sql import VOTE_TWO_MODELS
 
 PARSED_TAG_LINES = rf"""
     WITH raw AS (
@@ -40,3 +41,5 @@ QUERY_SERVING_TABLE = f"""
     FROM ({ACCEPTED_TAGS})
     GROUP BY storetype
 """
+
+PUBLISH_VOTE_FILE = VOTE_TWO_MODELS

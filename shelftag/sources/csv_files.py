@@ -33,10 +33,13 @@ _DIALECT = {
 _NULL_SPELLING = chr(0xFFFF) + chr(0xFFFE)
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Replace the folder at ``path`` with shards of ``rows``. Returns the number of rows."""
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, *, quote_all: bool = False) -> int:
+    """Replace the folder at ``path`` with shards of ``rows``. Returns the number of rows.
+
+    With ``quote_all`` every cell is quoted, and null cannot be told from ''.
+    """
     written = Observation()
-    _write(rows.observe(written, F.expr("count(*) AS n_rows")), path, rows_per_file)
+    _write(rows.observe(written, F.expr("count(*) AS n_rows")), path, rows_per_file, quoteAll=quote_all)
     log.info("Wrote %d rows to %s", written.get["n_rows"], path)
     return written.get["n_rows"]
 
@@ -91,10 +94,12 @@ def as_paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def _write(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, partition_by: Sequence[str] = ()) -> None:
+def _write(
+    rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, partition_by: Sequence[str] = (), **options: bool
+) -> None:
     arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
     flat = rows.withColumns({name: F.to_json(name) for name in arrays})
-    writer = files.replacing(flat, path).options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer = files.replacing(flat, path).options(**_DIALECT, **options, maxRecordsPerFile=rows_per_file)
     writer.partitionBy(*partition_by).csv(path)
 
 
@@ -113,8 +118,12 @@ def _read_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFra
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
     # Spark makes up a name for an unnamed column, such as a row index, and then misses it in the file.
-    header = [_NULL_SPELLING if name == f"_c{place}" else name for place, name in enumerate(header)]
-    return _typed(reader.schema(_all_text(header)).csv(path), schema)
+    unnamed = [place for place, name in enumerate(header) if name == f"_c{place}"]
+    if unnamed:
+        as_written = reader.option("header", False).schema(_all_text(header)).csv(path).first()
+        for place in unnamed:
+            header[place] = _NULL_SPELLING if as_written[place] is None else as_written[place]
+    return _typed(reader.option("header", True).schema(_all_text(header)).csv(path), schema)
 
 
 def _all_text(names: Sequence[str]) -> StructType:

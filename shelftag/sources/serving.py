@@ -56,7 +56,9 @@ class ServingDatabase:
         self._execute(f"TRUNCATE TABLE {self.table}")
 
     def drop_table(self) -> None:
-        """Remove the table."""
+        """Remove the table if it exists."""
+        # Not every database knows DROP TABLE IF EXISTS, but Spark can create a table unless it exists in all.
+        self.create_table()
         self._execute(f"DROP TABLE {self.table}")
 
     def insert(self, tags: DataFrame, batch_size: int = ROWS_PER_INSERT) -> None:

@@ -11,12 +11,14 @@ import pytest
 
 from shelftag.plans import publishing
 from shelftag.plans.publishing_sql import PARSED_TAG_LINES
+from shelftag.plans.voting import vote_two_models
 from shelftag.schemas import DELIVERED_TAGS, TAGS
 from shelftag.sources.csv_files import read_csv
 from shelftag.sources.keyed_table import KeyedTable
 from shelftag.sources.lake import LakeTable
 from shelftag.sources.serving import ServingDatabase, in_process_database
 from shelftag.sources.tag_files import read_tag_files
+from shelftag.streaming.jobs import stream_load_tag_files
 from tests.comparison import ask_duckdb, assert_matches_sql, assert_same_rows
 from tests.warehouses import HEADER, deliver, frame, table_rows, write_warehouse
 
@@ -52,6 +54,57 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert read_tag_files(spark, str(tmp_path)).select(TAGS.names).collect() == [("1", "茶", "店", 1, *[0] * 8)] * 2
 
 
+def test_a_delivery_may_have_any_number_of_further_columns(spark, tmp_path):
+    extra = "".join(f"extra_{number}," for number in range(28))
+    (tmp_path / "a.csv").write_text(f"{extra}{HEADER}\n{extra}1,a,b,0,0,0,0,0,0,0,0,1\n\n")
+    assert read_tag_files(spark, str(tmp_path)).collect() == [("1", "a", "b", *[0] * 8, 1, "a.csv", 2)]
+
+
+def test_records_may_reach_across_lines_batches_and_blocks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 300)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    names = [f'{number}, "b"\r\n\n' * (number % 4) ** 4 for number in range(12)]
+    lines = [f'{number},"{name.replace('"', '""')}",t{ZEROS}' for number, name in enumerate(names)]
+    starts = itertools.accumulate((name.count("\n") + 1 for name in names), initial=2)
+    rows = read_tag_files(spark, deliver(tmp_path, "a.csv", *lines)).select("line_no", "name", "pred_special")
+    assert sorted(rows.collect()) == [(start, name, 0) for start, name in zip(starts, names)]
+
+
+def test_the_vote_file_comes_back_row_for_row_through_every_loader(spark, tmp_path, database):
+    texts = [" lead", "trail ", "two\nlines", "\n\n", "a\r\nb\r", '"', 'say "hi", twice', "\t\\", "😀", "NA", "", "#x"]
+    scores = [(f" {at}", model, text, text, *[0.9] * 9) for at, text in enumerate(texts) for model in ("proto", "sim")]
+    source = write_warehouse(tmp_path / "source", {"model_scores": scores})
+    expected, vote = [(f" {at}", text, text, *[1] * 9) for at, text in enumerate(texts)], f"{tmp_path}/out/vote"
+    assert_same_rows(vote_two_models(spark, source, f"{tmp_path}/out").collect(), expected)
+    for table in (
+        publishing.publish_vote_file(spark, output=f"{tmp_path}/out"),
+        publishing.publish_vote_file(spark, output=f"{tmp_path}/out", database=database),
+        publishing.upsert_tags_by_id(spark, [vote], f"{tmp_path}/current"),
+        stream_load_tag_files(spark, vote, f"{tmp_path}/streamed"),
+    ):
+        assert_same_rows(table.select(TAGS.names).collect(), expected)
+
+
+def test_loading_needs_no_join(spark, tmp_path):
+    tags = read_tag_files(spark, deliver(tmp_path, "a.csv", "1"))
+    assert "Join" not in tags._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_write_options_reach_the_lake_table(spark, tmp_path):
+    delivery, lake = deliver(tmp_path, "a.csv", f"1,a,b{ZEROS}"), tmp_path / "lake"
+    publishing.append_tags_to_lake(spark, [delivery], str(lake), write_options={"compression": "gzip"})
+    assert list(lake.glob("*.gz.parquet")) == list(lake.glob("*.parquet")) != []
+
+
+def test_the_default_question_follows_the_table_and_never_cuts_text(spark, tmp_path, database):
+    publishing.refresh_serving_table(spark, [deliver(tmp_path, "a.csv", f"1,a,b{ZEROS}")], database, table="x")
+    assert publishing.query_serving_table(spark, database=database, table="x").collect() == [("b", 1, 1, *[0] * 9)]
+    long_type = deliver(tmp_path, "b.csv", f"1,a,{'长' * 40_000}{ZEROS}")
+    publishing.refresh_serving_table(spark, [long_type], database, table="x")
+    with pytest.raises(ValueError, match="over 32672 characters"):
+        publishing.query_serving_table(spark, database=database, table="x")
+
+
 def test_a_file_that_is_named_twice_in_one_load_is_read_once(spark, tmp_path):
     delivery = deliver(tmp_path, "a.csv", "1", "2")
     rows = read_tag_files(spark, [delivery, delivery, str(tmp_path)])
@@ -77,8 +130,15 @@ def test_a_relative_lake_folder_lies_under_the_working_folder(spark, tmp_path):
 # Broken deliveries, made up for the test.
 @pytest.mark.parametrize(
     "name, content",
-    [("b.csv", b"id,name\n1,a\n"), ("b.csv.gz", gzip.compress(HEADER.encode() * 99)[:40]), ("absent.csv", None)],
-    ids=["column missing", "cut short", "absent"],
+    [
+        ("b.csv", b"id,name\n1,a\n"),
+        ("b.csv.gz", gzip.compress(HEADER.encode() * 99)[:40]),
+        ("absent.csv", None),
+        ("b.csv", f'{HEADER}\n1,"open,b{ZEROS}\n2,a,b{ZEROS}\n'.encode()),
+        ("b.csv", f'{HEADER}\n1,5" nail,b{ZEROS}\n2,7" nail,b{ZEROS}\n'.encode()),
+        ("b.csv", f'{HEADER}\n1,"open,b{ZEROS}\n2,"open too,b{ZEROS}\n'.encode()),
+    ],
+    ids=["column missing", "cut short", "absent", "quote never closed", "two stray quotes", "two open quotes"],
 )
 def test_nothing_is_written_if_a_file_cannot_be_read(spark, tmp_path, database, name, content):
     good, lake = deliver(tmp_path, "a.csv", f"1,a,b{ZEROS}"), tmp_path / "lake"
@@ -159,7 +219,8 @@ def test_clearing_dropping_and_database_errors(spark, tmp_path, database):
         ServingDatabase(spark, database).insert(frame(spark, TAGS, [("1", "a", "b", *[None] * 9)]))
     publishing.clear_serving_table(spark, database)
     assert publishing.query_serving_table(spark, database=database, sql=count).collect() == [(0,)]
-    publishing.clear_serving_table(spark, database, drop=True)
+    for _ in range(2):
+        publishing.clear_serving_table(spark, database, drop=True)
     with pytest.raises(Exception, match="does not exist"):
         publishing.query_serving_table(spark, database=database, sql=count)
 
