@@ -20,13 +20,9 @@ VOTERS = ("proto", "sim")
 BASE_MODELS = ("proto", "sim", "textcnn")
 
 
-def conform_scores(rows: DataFrame, model: str, columns: Sequence[str] = SCORES) -> DataFrame:
-    """One model's scores in the common layout. ``columns`` are its own names, in label order."""
-    scores = [
-        rows[f"`{column}`"].cast("double").alias(score)
-        for column, score in zip(columns, SCORES, strict=True)
-    ]
-    return rows.select(*IDENTITY, *scores, F.lit(model).alias("model"))
+def conform_scores(rows: DataFrame, model: str) -> DataFrame:
+    """The columns of a score file, followed by the name of its ``model``."""
+    return rows.select(*IDENTITY, *SCORES, F.lit(model).alias("model"))
 
 
 def with_tags(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

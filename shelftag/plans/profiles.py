@@ -1,45 +1,88 @@
-"""Looking at the base models' score files before trusting them in a vote."""
+"""Looking at the base models' score files before trusting them in a vote.
+
+Every job reads ``score_files`` in place of ``model_scores`` if it is given any; see ``load_score_files``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftag.operators import profiling
 from shelftag.scratch import checkpoint, scratch_path
 from shelftag.sources.csv_files import write_csv_parts
-from shelftag.sources.warehouse import read_table, read_tables
+from shelftag.sources.score_files import ScoreColumns, ScoreFiles, read_scores
+from shelftag.sources.warehouse import read_table
 
 HYPERMARKET = "大卖场"
 
 
-def profile_score_columns(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def profile_score_columns(
+    spark: SparkSession,
+    source: str | None = None,
+    output: str | None = None,
+    *,
+    score_files: ScoreFiles | None = None,
+    score_columns: ScoreColumns | None = None,
+) -> DataFrame:
     """Profile each model's nine score columns exactly, writing one profile per model."""
-    profile = checkpoint(profiling.score_profile(read_table(spark, source, "model_scores")))
+    profile = checkpoint(profiling.score_profile(read_scores(spark, source, score_files, score_columns)))
     write_csv_parts(profile, output or scratch_path(spark, "profiles"), "model")
     return profile
 
 
-def approx_profile_scores(spark: SparkSession, source: str) -> DataFrame:
+def approx_profile_scores(
+    spark: SparkSession,
+    source: str | None = None,
+    *,
+    score_files: ScoreFiles | None = None,
+    score_columns: ScoreColumns | None = None,
+) -> DataFrame:
     """Profile very large score files in one pass, with approximate distinct counts and quartiles."""
-    return profiling.sketched_score_profile(read_table(spark, source, "model_scores"))
+    return profiling.sketched_score_profile(read_scores(spark, source, score_files, score_columns))
 
 
-def profile_score_histograms(spark: SparkSession, source: str, *, bins: int = 50) -> DataFrame:
+def profile_score_histograms(
+    spark: SparkSession,
+    source: str | None = None,
+    *,
+    bins: int = 50,
+    score_files: ScoreFiles | None = None,
+    score_columns: ScoreColumns | None = None,
+) -> DataFrame:
     """Show the shape of each model's scores per label as a histogram."""
-    return profiling.score_histograms(read_table(spark, source, "model_scores"), bins)
+    return profiling.score_histograms(read_scores(spark, source, score_files, score_columns), bins)
 
 
-def profile_score_correlations(spark: SparkSession, source: str) -> DataFrame:
+def profile_score_correlations(
+    spark: SparkSession,
+    source: str | None = None,
+    *,
+    score_files: ScoreFiles | None = None,
+    score_columns: ScoreColumns | None = None,
+) -> DataFrame:
     """Measure how strongly each model's nine scores move together."""
-    return profiling.score_correlations(read_table(spark, source, "model_scores"))
+    return profiling.score_correlations(read_scores(spark, source, score_files, score_columns))
 
 
-def profile_text_columns(spark: SparkSession, source: str) -> DataFrame:
+def profile_text_columns(
+    spark: SparkSession,
+    source: str | None = None,
+    *,
+    score_files: ScoreFiles | None = None,
+    score_columns: ScoreColumns | None = None,
+) -> DataFrame:
     """Profile the id, name and type columns of each model's score file."""
-    return profiling.text_profile(read_table(spark, source, "model_scores"))
+    return profiling.text_profile(read_scores(spark, source, score_files, score_columns))
 
 
-def profile_top_values(spark: SparkSession, source: str, *, limit: int = 10) -> DataFrame:
+def profile_top_values(
+    spark: SparkSession,
+    source: str | None = None,
+    *,
+    limit: int = 10,
+    score_files: ScoreFiles | None = None,
+    score_columns: ScoreColumns | None = None,
+) -> DataFrame:
     """List the most frequent ids, names and types in each model's score file."""
-    return profiling.top_values(read_table(spark, source, "model_scores"), limit)
+    return profiling.top_values(read_scores(spark, source, score_files, score_columns), limit)
 
 
 def inspect_store_type(
@@ -49,7 +92,9 @@ def inspect_store_type(
     pattern: str = HYPERMARKET,
     column: str = "storetype",
     limit: int = 10,
+    score_files: ScoreFiles | None = None,
+    score_columns: ScoreColumns | None = None,
 ) -> DataFrame:
     """Show the stores that match a pattern side by side in every model's scores and in the sheet."""
-    tables = read_tables(spark, source, "model_scores", "reviewed_stores")
+    tables = read_scores(spark, source, score_files, score_columns), read_table(spark, source, "reviewed_stores")
     return profiling.matching_entries(*tables, column, pattern, limit)

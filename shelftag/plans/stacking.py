@@ -1,4 +1,7 @@
-"""Learning how much each base model should count, in place of an equal vote."""
+"""Learning how much each base model should count, in place of an equal vote.
+
+Every job reads ``score_files`` in place of ``model_scores`` if it is given any; see ``load_score_files``.
+"""
 
 from collections.abc import Sequence
 
@@ -12,13 +15,22 @@ from shelftag.operators.sampling import split_holdout
 from shelftag.operators.voting import BASE_MODELS, with_tags
 from shelftag.scratch import checkpoint, scratch_path
 from shelftag.sources.csv_files import export_csv
-from shelftag.sources.warehouse import read_tables
+from shelftag.sources.score_files import ScoreColumns, ScoreFiles, read_scores
+from shelftag.sources.warehouse import read_table
 
 
-def stack_features(spark: SparkSession, source: str, *, models: Sequence[str] = BASE_MODELS) -> DataFrame:
+def stack_features(
+    spark: SparkSession,
+    source: str,
+    *,
+    models: Sequence[str] = BASE_MODELS,
+    score_files: ScoreFiles | None = None,
+    score_columns: ScoreColumns | None = None,
+) -> DataFrame:
     """Assemble the meta-model's training table: one score per base model beside the reviewed truth."""
     inputs = stacker.inputs_of(models)
-    examples = stacker.stack_examples(*_aligned_and_sheet(spark, source, models), models)
+    aligned = stacker.fully_scored(read_scores(spark, source, score_files, score_columns), models)
+    examples = stacker.stack_examples(aligned, _sheet(spark, source), models)
     examples = examples.select("row_id", "label", "id", *inputs, "truth")
     return examples.withColumnsRenamed(dict(zip(inputs, models)))
 
@@ -31,20 +43,29 @@ def train_stacker(
     models: Sequence[str] = BASE_MODELS,
     epochs: int = EPOCHS,
     seed: int = HOLDOUT_SEED,
+    score_files: ScoreFiles | None = None,
+    score_columns: ScoreColumns | None = None,
 ) -> DataFrame:
     """Learn a meta-model per label, test it on a holdout and save all nine to ``output``."""
     output = output or scratch_path(spark, "stacker")
-    examples = _fit_and_save(*_aligned_and_sheet(spark, source, models), models, output, epochs, seed)
+    aligned = stacker.fully_scored(read_scores(spark, source, score_files, score_columns), models)
+    examples = _fit_and_save(aligned, _sheet(spark, source), models, output, epochs, seed)
     scored = Stacker.load(spark, output).with_logit(examples)
     scored = scored.selectExpr("row_id", "label", "id", "truth", "split", f"{sigmoid('logit')} AS score")
     return scored.selectExpr("*", f"{to_flags(['score'])[0]} AS pred")
 
 
 def fit_stacker_to_convergence(
-    spark: SparkSession, source: str, *, models: Sequence[str] = BASE_MODELS
+    spark: SparkSession,
+    source: str,
+    *,
+    models: Sequence[str] = BASE_MODELS,
+    score_files: ScoreFiles | None = None,
+    score_columns: ScoreColumns | None = None,
 ) -> DataFrame:
     """Fit each label's meta-model to its optimum on all reviewed stores and show its weights."""
-    examples = stacker.stack_examples(*_aligned_and_sheet(spark, source, models), models)
+    aligned = stacker.fully_scored(read_scores(spark, source, score_files, score_columns), models)
+    examples = stacker.stack_examples(aligned, _sheet(spark, source), models)
     return stacker.fit_to_optimum(examples, models)
 
 
@@ -55,6 +76,8 @@ def predict_with_stacker(
     *,
     models: Sequence[str] = BASE_MODELS,
     saved: str | None = None,
+    score_files: ScoreFiles | None = None,
+    score_columns: ScoreColumns | None = None,
 ) -> DataFrame:
     """Tag every store that all base models scored, with the meta-models in place of the vote.
 
@@ -62,23 +85,20 @@ def predict_with_stacker(
     saved to ``output/stacker``. The predictions go to ``output/predictions``.
     """
     output = output or scratch_path(spark, "stacked-tags")
+    model_scores = read_scores(spark, source, score_files, score_columns)
     if saved:
         meta_models = Stacker.load(spark, saved)
-        aligned, _ = _aligned_and_sheet(spark, source, meta_models.models)
+        aligned = stacker.fully_scored(model_scores, meta_models.models)
     else:
-        aligned, sheet = _aligned_and_sheet(spark, source, models)
-        aligned = checkpoint(aligned)
-        _fit_and_save(aligned, sheet, models, f"{output}/stacker", EPOCHS, HOLDOUT_SEED)
+        aligned = checkpoint(stacker.fully_scored(model_scores, models))
+        _fit_and_save(aligned, _sheet(spark, source), models, f"{output}/stacker", EPOCHS, HOLDOUT_SEED)
         meta_models = Stacker.load(spark, f"{output}/stacker")
     tagged = with_tags(meta_models.with_scores(aligned))
     return export_csv(tagged.select("id", "n_scored", *SCORES, *PREDS), f"{output}/predictions")
 
 
-def _aligned_and_sheet(
-    spark: SparkSession, source: str, models: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    model_scores, sheet = read_tables(spark, source, "model_scores", "reviewed_stores")
-    return stacker.fully_scored(model_scores, models), sheet
+def _sheet(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, "reviewed_stores")
 
 
 def _fit_and_save(

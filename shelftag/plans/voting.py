@@ -1,32 +1,43 @@
 """Voting over the base models, with the checks that belong before and after it."""
 
 import functools
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shelftag.functions.wide import named
-from shelftag.labels import SCORES, label_columns
+from shelftag.labels import label_columns
 from shelftag.operators import vote_audits, voting
 from shelftag.operators.candidates import multi_source_stores, with_text
 from shelftag.operators.products import store_masks
 from shelftag.operators.voting import BASE_MODELS, VOTERS
-from shelftag.schemas import SCORING_INPUT
 from shelftag.scratch import scratch_path
-from shelftag.sources.csv_files import export_csv, read_csv, write_csv_parts
+from shelftag.sources.csv_files import write_csv_parts
+from shelftag.sources.score_files import ScoreColumns, ScoreFiles, read_scores
+from shelftag.sources.tag_files import export_tags
 from shelftag.sources.warehouse import read_table, read_tables
 
 
+def load_score_files(
+    spark: SparkSession, score_files: ScoreFiles, *, score_columns: ScoreColumns | None = None
+) -> DataFrame:
+    """Load the base models' CSV files of scores, each with its own column names, as one table.
+
+    ``score_columns`` gives a model's nine names for the scores, optionally after those for id, name and type.
+    The voting, profiling and stacking jobs take the same two options.
+    """
+    return read_scores(spark, None, score_files, score_columns)
+
+
 def vote_two_models(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     *,
     models: Sequence[str] = VOTERS,
-    score_files: Mapping[str, str] | None = None,
-    score_columns: Mapping[str, Sequence[str]] | None = None,
+    score_files: ScoreFiles | None = None,
+    score_columns: ScoreColumns | None = None,
 ) -> DataFrame:
     """Combine two base models' scores into one file of 0/1 drink tags per store.
 
@@ -37,17 +48,13 @@ def vote_two_models(
     output = output or scratch_path(spark, "vote")
 
     def conformed(model: str) -> DataFrame:
-        columns = (score_columns or {}).get(model, SCORES)
-        if model in (score_files or {}):
-            scores = [StructField(column, DoubleType()) for column in columns]
-            rows = read_csv(spark, score_files[model], StructType([*SCORING_INPUT, *scores]))
-        else:
-            rows = _model_scores(spark, source).where(F.col("model") == model)
-        return voting.conform_scores(rows, model, columns)
+        own_file = {name: path for name, path in (score_files or {}).items() if name == model}
+        rows = read_scores(spark, source, own_file, score_columns).where(F.col("model") == model)
+        return voting.conform_scores(rows, model)
 
     model_scores = functools.reduce(DataFrame.union, map(conformed, models))
     write_csv_parts(model_scores, f"{output}/conformed", "model", models)
-    return export_csv(voting.vote_tags(model_scores, models), f"{output}/vote")
+    return export_tags(voting.vote_tags(model_scores, models), f"{output}/vote")
 
 
 def vote_three_models(

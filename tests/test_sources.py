@@ -8,13 +8,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
-from shelftag.plans import extracts
+from shelftag.labels import LABELS
+from shelftag.plans import extracts, profiles, stacking, voting
 from shelftag.schemas import TABLES
 from shelftag.scratch import scratch_path, shared_folder
-from shelftag.sources.csv_files import export_csv, read_csv, read_export
+from shelftag.sources.csv_files import export_csv, read_csv, read_export, write_csv_parts
 from shelftag.sources.warehouse import read_table
 from tests.comparison import assert_same_rows
-from tests.warehouses import ODD_TEXTS, frame
+from tests.warehouses import ODD_TEXTS, altered_copy, frame
 
 
 @pytest.fixture
@@ -81,9 +82,47 @@ def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
     stopped = tmp_path / "stopped"
-    (stopped / "_temporary").mkdir(parents=True)
+    with pytest.raises(Exception, match="stopped halfway"):
+        export_csv(spark.range(1).selectExpr("int(raise_error('stopped halfway')) AS id"), str(stopped))
+    (stopped / "_temporary").mkdir(parents=True, exist_ok=True)
     (stopped / "part-00000.csv").write_text("id\n7\n")
     assert export_csv(spark.range(1), str(stopped)).collect() == [(0,)]
+    (stopped / "remarks.txt").write_text("keep me too")
+    with pytest.raises(FileExistsError, match="remarks.txt"):
+        export_csv(spark.range(1), str(stopped))
+
+
+def test_folders_that_only_look_like_outputs_are_not_replaced(spark, tmp_path):
+    (tmp_path / "papers" / "year=2024").mkdir(parents=True)
+    for name in ("_notes.txt", "part-list.xlsx"):
+        (tmp_path / "papers" / name).touch()
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    for folder in ("papers", "input"):
+        with pytest.raises(FileExistsError, match="did not write"):
+            export_csv(spark.range(1), str(tmp_path / folder))
+    assert spark.read.parquet(str(tmp_path / "input")).count() == 3
+
+
+def test_score_files_are_read_by_each_model_s_own_names(spark, tmp_path):
+    labels = [label.value for label in LABELS]
+    (tmp_path / "a.csv").write_text(f'"",id,name,storetype,{",".join(labels)}\n0,007," a\nb","",0.1,NaN{"," * 7}\n')
+    (tmp_path / "b.csv").write_text(f"storeType,{','.join(labels[::-1])},name,key\nNA,1{',0' * 8},null,8\n")
+    files = {"proto": str(tmp_path / "a.csv"), "sim": str(tmp_path / "b.csv")}
+    columns = {"proto": labels, "sim": ["key", "name", "storeType", *labels]}
+    assert voting.load_score_files(spark, files, score_columns=columns).collect() == [
+        ("007", "proto", " a\nb", None, 0.1, *[None] * 8),
+        ("8", "sim", "null", "NA", *[0.0] * 8, 1.0),
+    ]
+    with pytest.raises(ValueError, match="score_plant"):
+        voting.load_score_files(spark, files)
+
+
+@pytest.mark.parametrize("job", [profiles.profile_score_histograms, stacking.predict_with_stacker])
+def test_score_files_can_take_the_place_of_the_table(spark, small, tmp_path, job):
+    write_csv_parts(read_table(spark, small, "model_scores"), f"{tmp_path}/scores", "model")
+    files = {model: f"{tmp_path}/scores/model={model}" for model in ("proto", "sim", "textcnn")}
+    without_scores = altered_copy(small, tmp_path / "source", model_scores=lambda rows: [])
+    assert_same_rows(job(spark, without_scores, score_files=files).collect(), job(spark, small).collect())
 
 
 def test_any_number_of_shards_is_read(spark, odd):
@@ -116,3 +155,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_file_path_on_a_cluster_is_used_with_a_warning():
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": "file:/mnt/a"}, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.warns(UserWarning, match="same mount"):
+        assert shared_folder(session) == "file:/mnt/a"

@@ -14,7 +14,7 @@ from shelftag.plans import stacking
 from shelftag.plans.shared_sql import SCORES_SIDE_BY_SIDE
 from shelftag.plans.stacking_sql import STACK_FEATURES
 from tests.comparison import ask_duckdb, assert_same_rows
-from tests.warehouses import frame
+from tests.warehouses import frame, table_rows
 
 EXAMPLES = "label_no int, input_0 double, input_1 double, truth int"
 
@@ -88,3 +88,11 @@ def test_predictions_cover_every_id_that_all_models_have(spark, source, tmp_path
             assert row[f"score_{key}"] == pytest.approx(score)
             assert row[f"pred_{key}"] == int((score or 0) > 0.5)
     assert_same_rows(stacking.predict_with_stacker(spark, source, saved=f"{tmp_path}/stacker").collect(), rows)
+
+
+def test_predictions_on_reviewed_stores_keep_up_with_the_best_single_model(spark, medium):
+    examples, stores = examples_of(medium), dict(row[:2] for row in table_rows(medium, "reviewed_stores"))
+    tags = {row.id: row for row in stacking.predict_with_stacker(spark, medium).collect()}
+    stacked = np.mean([tags[stores[row_id]][f"pred_{label}"] == cell[3] for (row_id, label), cell in examples.items()])
+    singles = np.mean([[(score > 0.5) == cell[3] for score in cell[:3]] for cell in examples.values()], axis=0)
+    assert len(examples) >= 5_000 and stacked >= singles.max() - 0.005
