@@ -14,10 +14,9 @@ from shelftag.sizing import fits_broadcast, task_count
 
 PROBE_FRACTION = 0.01
 ROWS_PER_SLICE = 10_000
-# Any key beyond the most frequent 256 holds less than 0.4 % of the rows and is joined unsalted.
-MAX_HOT_KEYS = 256
-# A stream cannot be sampled in advance, so all its keys are cut into this many slices.
-STREAM_SLICES = 16
+# At most this many keys per task are salted, each in at most as many slices. Any further key holds less than
+# that fraction of one task's share of the rows.
+SLICES_PER_TASK = 4
 
 
 def probe(rows: DataFrame) -> DataFrame:
@@ -38,13 +37,13 @@ def skewed_join(
 
     The rows of a hot key are cut into slices, and the other side's rows for that key are repeated
     once per slice. ``left`` is sampled as it is; pass ``left_probe``, a :func:`probe` of the table
-    behind it, if it is costly to compute twice. ``right`` is taken to have few rows per key unless
+    behind it, if it is a stream or costly to compute twice. ``right`` is taken to have few rows per key unless
     ``right_probe`` is given; for a left join it must hold only keys that ``right`` has. If Spark can
     broadcast a side, nothing is salted.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
-    left_is_small = fits_broadcast(left)
+    left_is_small = not left.isStreaming and fits_broadcast(left)
     if fits_broadcast(right) or (left_is_small and how == "inner"):
         return left.join(right, key, how)
     left_hot = {} if left_is_small else _hot_keys(probe(left) if left_probe is None else left_probe, key)
@@ -64,20 +63,12 @@ def skewed_join(
     return joined.drop("_matched", *salts)
 
 
-def join_stream(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """An inner join of a stream with a static table that has few rows per key."""
-    if fits_broadcast(table):
-        return stream.join(table, key)
-    stream, table = _salt(stream, table, F.lit(STREAM_SLICES), "_slice")
-    return stream.join(table, [key, "_slice"]).drop("_slice")
-
-
 def _hot_keys(sample: DataFrame, key: str) -> dict[object, int]:
     """The number of slices for each key that needs more than one."""
     per_slice = ROWS_PER_SLICE * PROBE_FRACTION
     counts = sample.where(F.col(key).isNotNull()).groupBy(key).count()
-    hottest = counts.where(F.col("count") > per_slice).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    most_slices = 4 * task_count(sample.sparkSession)
+    most_slices = SLICES_PER_TASK * task_count(sample.sparkSession)
+    hottest = counts.where(F.col("count") > per_slice).orderBy(F.desc("count")).take(most_slices)
     return {value: min(math.ceil(count / per_slice), most_slices) for value, count in hottest}
 
 

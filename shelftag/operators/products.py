@@ -13,6 +13,7 @@ from shelftag.functions.wide import per_label
 from shelftag.operators.grouping import aggregate, all_labels
 from shelftag.operators.joins import probe, skewed_join
 from shelftag.schemas import LABELLED_PRODUCTS
+from shelftag.scratch import checkpoint
 from shelftag.sizing import fits_broadcast
 
 
@@ -39,8 +40,11 @@ def store_label_values(store_skus: DataFrame, sku_labels: DataFrame) -> DataFram
     return _by_id(skewed_join(store_skus, values, "sku_code")).select("id", "drink_label").distinct()
 
 
-def store_products(store_skus: DataFrame, sku_labels: DataFrame) -> DataFrame:
-    """The distinct combinations of a store ``id`` and a named product that it lists."""
+def store_products(store_skus: DataFrame, sku_labels: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """The distinct combinations of a store ``id`` and a named product that it lists.
+
+    ``sample`` holds the distinct rows of a probe of ``store_skus``, if the caller has one already.
+    """
     products = named_products(sku_labels)
     if fits_broadcast(products.select("sku_code")):
         # About half the listings are of other goods. This drops them ahead of the first shuffle.
@@ -49,7 +53,7 @@ def store_products(store_skus: DataFrame, sku_labels: DataFrame) -> DataFrame:
         store_skus.distinct(),
         products.distinct(),
         "sku_code",
-        left_probe=probe(store_skus).distinct(),
+        left_probe=probe(store_skus).distinct() if sample is None else sample,
         right_probe=probe(products).distinct(),
     )
     return _by_id(listed)
@@ -60,11 +64,15 @@ def labelled_products(stores: DataFrame, store_skus: DataFrame, sku_labels: Data
 
     Repeats are removed from the three narrow inputs, so the wide result needs no shuffle of its own.
     """
+    sample = probe(store_skus).distinct()
+    if not (fits_broadcast(stores) or fits_broadcast(sku_labels)):
+        # Both joins look for hot keys, and sampling reads the whole table.
+        sample = checkpoint(sample)
     rows = skewed_join(
-        store_products(store_skus, sku_labels),
+        store_products(store_skus, sku_labels, sample),
         stores.distinct(),
         "id",
-        left_probe=_by_id(probe(store_skus).distinct()),
+        left_probe=_by_id(sample),
         right_probe=probe(stores).distinct(),
     )
     return rows.select(LABELLED_PRODUCTS.names)

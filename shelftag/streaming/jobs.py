@@ -11,12 +11,12 @@ from shelftag.labels import KEYS
 from shelftag.models.store import load_classifier
 from shelftag.operators.candidates import multi_source_stores, with_text
 from shelftag.operators.grouping import aggregate
-from shelftag.operators.joins import join_stream
+from shelftag.operators.joins import probe, skewed_join
 from shelftag.operators.products import product_masks
 from shelftag.operators.voting import VOTERS, vote
 from shelftag.schemas import DELIVERED_TAGS, SCORE_FILE, TABLES, TAGS
 from shelftag.scratch import checkpoint
-from shelftag.sources import files, tag_files
+from shelftag.sources import csv_records, files, tag_files
 from shelftag.sources.warehouse import read_table
 from shelftag.streaming.runner import FILES_PER_BATCH, inbox_reader, keep_current, run_stream
 
@@ -48,12 +48,14 @@ def stream_store_labels(
 ) -> DataFrame:
     """Keep each store's label flags current while Parquet files of its listings arrive.
 
-    The label table is read from ``source`` at the start. No listing is too late, so there is no
-    watermark; the state is a count and a mask per store.
+    The label table is read from ``source`` at the start. If it is too large to broadcast, only the products
+    that are hot in the inbox at that time are salted. No listing is too late, so there is no watermark; the
+    state is a count and a mask per store.
     """
     arriving = inbox_reader(spark, files_per_batch).schema(TABLES["store_skus"]).parquet(inbox)
     masks = checkpoint(product_masks(read_table(spark, source, "sku_labels")))
-    listings = join_stream(arriving.where(not_blank("store_id")), masks, "sku_code")
+    arrived = spark.read.option("recursiveFileLookup", True).schema(TABLES["store_skus"]).parquet(inbox)
+    listings = skewed_join(arriving.where(not_blank("store_id")), masks, "sku_code", left_probe=probe(arrived))
     flags = named(unpack_flags("bit_or(known)"), KEYS)
     stores = aggregate(listings, ["store_id"], "count(*) AS n_listings", *flags)
     return keep_current(stores, "store_id", output, every)
@@ -94,6 +96,6 @@ def stream_load_tag_files(
         partition = f"{table}/batch_no={batch_no}"
         files.replacing(tag_files.parse_scanned_lines(lines), partition).parquet(partition)
 
-    text = inbox_reader(spark, files_per_batch).options(**tag_files.STRICT_READ).text(inbox)
-    run_stream(tag_files.with_origin(text).writeStream.foreachBatch(load), output, every)
+    text = inbox_reader(spark, files_per_batch).options(**csv_records.LINE_SCAN).text(inbox)
+    run_stream(csv_records.with_origin(text).writeStream.foreachBatch(load), output, every)
     return spark.read.schema(DELIVERED_TAGS).parquet(table).select("file_name", *TAGS.names)

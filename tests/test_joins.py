@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelftag.operators import joins
 from shelftag.operators.joins import probe, skewed_join
+from shelftag.operators.products import labelled_products
+from shelftag.sources.warehouse import read_tables
 from tests.comparison import assert_same_rows
 from tests.warehouses import frame
 
@@ -41,6 +44,21 @@ def test_a_key_with_half_the_rows_is_shared_out(spark, shuffled_joins, payload):
     assert largest_share(skewed_join(unique, hot, "key", "left", right_probe=probe(hot))) < 0.25
 
 
+def test_hot_keys_and_their_slices_follow_the_number_of_tasks(spark, configure):
+    sample = spark.range(400_000).selectExpr("if(id & 1 = 0, 0, id % 2000) AS key")
+    for tasks in (100, 200):
+        configure("spark.sql.shuffle.partitions", tasks)
+        slices = joins._hot_keys(sample, "key")
+        assert (len(slices), slices[0], min(slices.values())) == (4 * tasks, 4 * tasks, 2)
+
+
+def test_the_product_extract_samples_the_listings_once(spark, small, shuffled_joins, monkeypatch):
+    probed, hot_keys = [], joins._hot_keys
+    monkeypatch.setattr(joins, "_hot_keys", lambda sample, key: probed.append(sample) or hot_keys(sample, key))
+    labelled_products(*read_tables(spark, small, "stores", "store_skus", "sku_labels"))
+    assert len(probed) == 4 and not any("store_skus" in file for sample in probed for file in sample.inputFiles())
+
+
 def test_other_join_types_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         skewed_join(spark.range(1), spark.range(1), "id", "full")

@@ -53,8 +53,10 @@ def test_scores(spark, odd, run_with_stops):
 
 
 @pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["broadcast", "salted"])
-def test_store_labels(spark, odd, run_with_stops, configure, threshold):
+def test_store_labels(spark, odd, run_with_stops, configure, monkeypatch, threshold):
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    monkeypatch.setattr("shelftag.operators.joins.PROBE_FRACTION", 1.0)
+    monkeypatch.setattr("shelftag.operators.joins.ROWS_PER_SLICE", 1)
 
     def start(inbox, output):
         return jobs.stream_store_labels(spark, inbox, output, source=odd, files_per_batch=1)
