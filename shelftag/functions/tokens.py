@@ -45,26 +45,6 @@ def ngram_bags(name: str, storetype: str, buckets: int) -> str:
     return f"array({bag(name, 0)}, {bag(storetype, 1)})"
 
 
-def piece_pairs(name: str, storetype: str, name_length: int, type_length: int) -> str:
-    """Both texts in full, as pairs of pieces that fit an encoder with a bounded input.
-
-    The text with fewer pieces repeats them. There is always at least one pair.
-    """
-
-    def n_pieces(text: str, length: int) -> str:
-        return f"greatest(ceil(length({text}) / {length}), 1)"
-
-    n_pairs = f"int(greatest({n_pieces(name, name_length)}, {n_pieces(storetype, type_length)}))"
-
-    def cycled(text: str, length: int) -> str:
-        pieces = rf"regexp_extract_all(coalesce({text}, ''), r'(?s).{{1,{length}}}|\A\z', 0)"
-        repeats = f"int(ceil({n_pairs} / {n_pieces(text, length)}))"
-        return f"slice(flatten(array_repeat({pieces}, {repeats})), 1, {n_pairs})"
-
-    pairs = f"arrays_zip({cycled(name, name_length)}, {cycled(storetype, type_length)})"
-    return f"CAST({pairs} AS array<struct<name: string, storetype: string>>)"
-
-
 def _squeezed(text: str) -> str:
     return f"replace({text}, ' ', '')"
 

@@ -31,25 +31,26 @@ class Classifier:
 
     encoder: Encoder
     tensors: network.Tensors
+    labels: tuple[str, ...] = KEYS
 
     def __post_init__(self):
-        shapes = {**self.encoder.tensor_shapes(), **network.tensor_shapes(self.encoder.width)}
-        for name, shape in shapes.items():
+        shapes = network.tensor_shapes(self.encoder.width, self.encoder.needs_projection, len(self.labels))
+        for name, shape in {**self.encoder.tensor_shapes(), **shapes}.items():
             if name not in self.tensors:
                 raise ValueError(f"The model lacks the tensor {name}")
             if self.tensors[name].shape != shape:
                 raise ValueError(f"The tensor {name} is {self.tensors[name].shape}, not {shape}")
 
     def points(self, features: pa.Array) -> np.ndarray:
-        """The 128-number representations of a batch."""
+        """The representations of a batch."""
         return network.points(self.tensors, self.encoder.encode(self.tensors, features))
 
     def distances(self, features: pa.Array) -> np.ndarray:
-        """The distances of a batch to the nine prototypes."""
+        """The distances of a batch to the prototypes."""
         return network.distances(self.tensors, self.points(features))
 
     def scores(self, features: pa.Array) -> np.ndarray:
-        """The nine probabilities of a batch."""
+        """The probabilities of a batch."""
         return network.sigmoid(network.logits(self.tensors, self.distances(features)))
 
     def with_embedding(self, rows: DataFrame) -> DataFrame:
@@ -60,8 +61,14 @@ class Classifier:
         """Add ``distances``, an array in label order."""
         return rows.withColumn("distances", self._column(rows, self.distances))
 
+    def with_score_list(self, rows: DataFrame) -> DataFrame:
+        """Add ``scores``, an array in the order of the classifier's own labels."""
+        return rows.withColumn("scores", self._column(rows, self.scores))
+
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add the nine score columns."""
+        if self.labels != KEYS:
+            raise ValueError(f"This classifier has its own labels {self.labels}; use with_score_list")
         return _spread_scores(rows, self._column(rows, self.scores))
 
     def _column(self, rows: DataFrame, compute: Callable[[pa.Array], np.ndarray]) -> Column:

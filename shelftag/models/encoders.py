@@ -5,7 +5,7 @@ of those features into a matrix inside a task.
 """
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ from shelftag.sizing import collect_if_small
 # Every token but the special ones is one code point, so a vocabulary cannot be larger than this.
 MAX_TOKENS = 0x110000 + len(SPECIAL_TOKENS)
 
+NGRAM_BUCKETS, NGRAM_WIDTH = 8_192, 12
+
 # For each tensor, the rows that a batch touches and their gradient.
 RowGradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
 
@@ -28,6 +30,9 @@ RowGradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
 class Encoder(Protocol):
     """What the classifier needs in order to score."""
 
+    # Whether the classifier projects an encoding to its representation, or takes it as it is.
+    needs_projection: ClassVar[bool]
+
     @property
     def width(self) -> int:
         """The numbers in one encoding."""
@@ -46,6 +51,7 @@ class TrainableEncoder(Encoder, Protocol):
     """An encoder whose tensors are learnt together with the classifier."""
 
     learning_rate: float
+    weight_decay: float
 
     def initial_tensors(self) -> Tensors:
         """Where training starts."""
@@ -61,6 +67,7 @@ class TokenWindow:
     """The embeddings of a window of 14 character tokens, end to end."""
 
     vocabulary: pa.Table
+    needs_projection: ClassVar[bool] = True
 
     @classmethod
     def from_vocabulary(cls, token_vocab: DataFrame) -> "TokenWindow":
@@ -112,12 +119,15 @@ class NgramBag:
     """The summed embeddings of all characters and character pairs (Joulin et al., 2017).
 
     It reads both texts in full. Its n-grams are hashed into ``buckets``, so it needs no vocabulary
-    and its size does not grow with the data.
+    and its size does not grow with the data. A corpus with many more distinct n-grams than buckets wants more
+    of them, and ``width`` should not be below the number of labels.
     """
 
-    buckets: int = 8_192
-    width: int = 12
-    learning_rate: float = 0.8
+    buckets: int = NGRAM_BUCKETS
+    width: int = NGRAM_WIDTH
+    learning_rate: float = 1.0
+    weight_decay: float = 0.5
+    needs_projection: ClassVar[bool] = True
 
     def tensor_shapes(self) -> dict[str, tuple[int, int]]:
         """One embedding per hash bucket."""

@@ -1,53 +1,53 @@
 """The arithmetic of the prototype classifier on one batch of encoded texts.
 
-An encoding is projected to a point of 128 numbers. Its Euclidean distances to nine prototypes are
-normalised, and a linear head turns them into nine independent probabilities.
+An encoding is projected to a point of 128 numbers, unless its encoder ends in such a layer itself. The point's
+Euclidean distances to one prototype per label are normalised, and a linear head turns them into independent
+probabilities.
 """
 
 import numpy as np
 
-from shelftag.labels import N_LABELS
-
 POINT_SIZE = 128
 NORM_EPSILON = 1e-5
 
 Tensors = dict[str, np.ndarray]
 
 
-def tensor_shapes(width: int) -> dict[str, tuple[int, int]]:
+def tensor_shapes(width: int, projected: bool, n_labels: int) -> dict[str, tuple[int, int]]:
     """The rows and columns of each tensor, for encodings of ``width`` numbers."""
     per_label = ("norm_mean", "norm_var", "norm_scale", "norm_shift", "head_bias")
     return {
-        "projection": (POINT_SIZE, width),
-        "projection_bias": (1, POINT_SIZE),
-        "prototypes": (N_LABELS, POINT_SIZE),
-        "head": (N_LABELS, N_LABELS),
-        **dict.fromkeys(per_label, (1, N_LABELS)),
+        **({"projection": (POINT_SIZE, width), "projection_bias": (1, POINT_SIZE)} if projected else {}),
+        "prototypes": (n_labels, POINT_SIZE if projected else width),
+        "head": (n_labels, n_labels),
+        **dict.fromkeys(per_label, (1, n_labels)),
     }
 
 
-def initial_tensors(width: int, label_shares: np.ndarray, random: np.random.Generator) -> Tensors:
-    """A start that answers each label's share, and in which nearing a prototype raises its score.
+def initial_tensors(width: int, projected: bool, label_shares: np.ndarray, random: np.random.Generator) -> Tensors:
+    """A start in which nearing a prototype raises its label's score above the label's share.
 
-    The first nine numbers of an encoding move the point towards one prototype each, which lets the
+    The first numbers of a projected encoding move the point towards one prototype each, which lets the
     encoder learn from the first step on.
     """
-    tensors = {name: np.zeros(shape) for name, shape in tensor_shapes(width).items()}
-    prototypes = random.normal(size=(N_LABELS, POINT_SIZE))
-    lengths = np.linalg.norm(prototypes, axis=1)
+    n_labels = len(label_shares)
+    tensors = {name: np.zeros(shape) for name, shape in tensor_shapes(width, projected, n_labels).items()}
+    prototypes = random.normal(size=tensors["prototypes"].shape)
     tensors["prototypes"] += prototypes
-    tensors["projection"] += random.normal(size=(POINT_SIZE, width)) * 0.08 / np.sqrt(width)
-    tensors["projection"] += (prototypes.T / lengths) @ np.eye(N_LABELS, width)
-    tensors["norm_mean"] += lengths
+    if projected:
+        tensors["projection"] += random.normal(size=(POINT_SIZE, width)) * 0.08 / np.sqrt(width)
+        tensors["projection"] += (prototypes.T / np.linalg.norm(prototypes, axis=1)) @ np.eye(n_labels, width)
     tensors["norm_var"] += 1
     tensors["norm_scale"] += 1
-    tensors["head"] -= np.eye(N_LABELS)
+    tensors["head"] -= np.eye(n_labels)
     tensors["head_bias"] += np.log(label_shares / (1 - label_shares))
     return tensors
 
 
 def points(tensors: Tensors, encodings: np.ndarray) -> np.ndarray:
-    """The 128-number representation of each encoding."""
+    """The representation of each encoding."""
+    if "projection" not in tensors:
+        return encodings
     return encodings @ tensors["projection"].T + tensors["projection_bias"]
 
 
@@ -65,7 +65,7 @@ def quick_distances(tensors: Tensors, batch: np.ndarray) -> np.ndarray:
 
 
 def logits(tensors: Tensors, lengths: np.ndarray) -> np.ndarray:
-    """The head's output for each row of nine distances."""
+    """The head's output for each row of distances."""
     return _normalised(tensors, lengths) @ tensors["head"].T + tensors["head_bias"]
 
 
@@ -97,9 +97,10 @@ def gradients(
         "norm_scale": (by_normalised * standardised).sum(axis=0, keepdims=True),
         "norm_shift": by_normalised.sum(axis=0, keepdims=True),
         "prototypes": pull.sum(axis=0)[:, None] * tensors["prototypes"] - pull.T @ batch,
-        "projection": by_point.T @ encodings,
-        "projection_bias": by_point.sum(axis=0, keepdims=True),
     }
+    if "projection" not in tensors:
+        return by_tensor, by_point
+    by_tensor |= {"projection": by_point.T @ encodings, "projection_bias": by_point.sum(axis=0, keepdims=True)}
     return by_tensor, by_point @ tensors["projection"]
 
 

@@ -1,13 +1,13 @@
-"""Pretrained text encoders: their frozen layers run once per text, their last layer can be tuned.
+"""Pretrained text encoders: their frozen layers run once per text, and their last layer can be tuned.
 
-Such an encoder takes a bounded input. Longer texts are encoded piece by piece and the pieces'
-vectors are averaged, so every character counts.
+Such an encoder reads a name and a type as one pair, cut or padded to a window of tokens. The output of its
+last layer is the classifier's representation, so training starts from exactly the pretrained function.
 """
 
 import io
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftag.arrow import from_matrix, list_sizes, sum_per_list, to_matrix
+from shelftag.arrow import from_matrix, to_matrix
 from shelftag.functions.text import digest
-from shelftag.functions.tokens import TEXT_PLACES, piece_pairs, token_window
+from shelftag.functions.tokens import WINDOW_SIZE, token_window
+from shelftag.models.classifier import in_blocks
 from shelftag.models.encoders import RowGradients, TokenWindow
 from shelftag.models.network import Tensors
 from shelftag.operators.joins import skewed_join
@@ -25,16 +26,14 @@ from shelftag.sizing import use_all_cores
 
 # The largest file that is sent to the executors.
 MAX_ENCODER_BYTES = 1 << 30
-TEXTS_PER_INFERENCE = 512
+ACTIVATIONS = ("none", "tanh")
 
 
 class FrozenLayers(Protocol):
     """The part of a pretrained encoder that never changes. Implement it to bring another runtime."""
 
-    piece_lengths: tuple[int, int]
-
-    def prepare(self, piece: str) -> str:
-        """The expression that :meth:`open` is fed with, from a struct of ``name`` and ``storetype``."""
+    def prepare(self) -> str:
+        """The expression of ``name`` and ``storetype`` that :meth:`open` is fed with."""
 
     def open(self) -> Callable[[pa.Array], np.ndarray]:
         """Load the layers, once per task, and return the function from a batch to its vectors."""
@@ -45,11 +44,10 @@ class TokenEmbeddings:
     """The token embeddings of a saved classifier, as frozen layers."""
 
     window: TokenWindow
-    piece_lengths: tuple[int, int] = (TEXT_PLACES - TEXT_PLACES // 2, TEXT_PLACES // 2)
 
-    def prepare(self, piece: str) -> str:
-        """The token window of a piece, which it always fits."""
-        return token_window(f"{piece}.name", f"{piece}.storetype")
+    def prepare(self) -> str:
+        """The token window of the pair."""
+        return token_window("name", "storetype")
 
     def open(self) -> Callable[[pa.Array], np.ndarray]:
         """There is nothing to load: the vocabulary travels with the task."""
@@ -58,15 +56,20 @@ class TokenEmbeddings:
 
 @dataclass(frozen=True, eq=False)
 class OnnxLayers:
-    """A transformer exported to ONNX. Its first output is averaged over the tokens of a pair."""
+    """A transformer exported to ONNX, whose first output has a state for each of ``n_tokens`` tokens.
+
+    The states lie end to end if the last layer has that many ``inputs``, and are otherwise averaged over the
+    tokens that are no padding.
+    """
 
     model: Broadcast
     tokenizer_json: Broadcast
-    piece_lengths: tuple[int, int] = (96, 24)
+    n_tokens: int
+    inputs: int
 
-    def prepare(self, piece: str) -> str:
+    def prepare(self) -> str:
         """The texts as they are, for the model's own tokenizer."""
-        return piece
+        return "array(coalesce(name, ''), coalesce(storetype, ''))"
 
     def open(self) -> Callable[[pa.Array], np.ndarray]:
         """Start a single-threaded session; Spark already runs one task per core."""
@@ -74,21 +77,22 @@ class OnnxLayers:
         import tokenizers
 
         tokenizer = tokenizers.Tokenizer.from_str(self.tokenizer_json.value.decode())
-        tokenizer.no_truncation()
-        if tokenizer.padding is None:
-            tokenizer.enable_padding()
+        tokenizer.enable_truncation(self.n_tokens)
+        tokenizer.enable_padding(**{**(tokenizer.padding or {}), "length": self.n_tokens})
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         session = onnxruntime.InferenceSession(self.model.value, options)
         fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
-        def encode(pieces: pa.Array) -> np.ndarray:
-            pairs = tokenizer.encode_batch([tuple(piece.values()) for piece in pieces.to_pylist()])
+        def encode(texts: pa.Array) -> np.ndarray:
+            pairs = tokenizer.encode_batch(list(map(tuple, texts.to_pylist())))
             tokens = {
                 name: np.array([getattr(pair, field) for pair in pairs], np.int64)
                 for name, field in fields.items()
             }
             states = session.run(None, {one.name: tokens[one.name] for one in session.get_inputs()})[0]
+            if states[0].size == self.inputs:
+                return states.reshape(len(states), -1).astype(float)
             mask = tokens["attention_mask"][:, :, None]
             return (states * mask).sum(axis=1) / mask.sum(axis=1).clip(min=1)
 
@@ -97,23 +101,35 @@ class OnnxLayers:
 
 @dataclass(frozen=True, eq=False)
 class PretrainedEncoder:
-    """Frozen layers followed by a dense tanh layer, which starts from ``weight`` and ``bias``."""
+    """Frozen layers followed by a dense layer, which starts from ``weight`` and ``bias``."""
 
     frozen: FrozenLayers
     weight: np.ndarray
     bias: np.ndarray
+    activation: str = "none"
     learning_rate: float = 0.15
+    weight_decay: ClassVar[float] = 0.0
+    needs_projection: ClassVar[bool] = False
+
+    def __post_init__(self):
+        if self.activation not in ACTIVATIONS:
+            raise ValueError(f"The last layer's activation must be one of {ACTIVATIONS}")
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "PretrainedEncoder":
-        """Load ``model.onnx``, ``tokenizer.json`` and ``last_layer.npz`` (``weight`` and ``bias``)."""
+        """Load ``model.onnx``, ``tokenizer.json`` and ``last_layer.npz``.
+
+        The latter has ``weight`` and ``bias``, and may have an ``activation`` and ``n_tokens``, by default 14.
+        """
         model, tokenizer, last_layer = (
             _read_bytes(spark, f"{folder}/{name}")
             for name in ("model.onnx", "tokenizer.json", "last_layer.npz")
         )
         share = spark.sparkContext.broadcast
         with np.load(io.BytesIO(last_layer)) as layer:
-            return cls(OnnxLayers(share(model), share(tokenizer)), layer["weight"], layer["bias"])
+            weight, n_tokens = layer["weight"], int(layer.get("n_tokens", WINDOW_SIZE))
+            frozen = OnnxLayers(share(model), share(tokenizer), n_tokens, weight.shape[1])
+            return cls(frozen, weight, layer["bias"], str(layer.get("activation", "none")))
 
     @property
     def width(self) -> int:
@@ -138,25 +154,20 @@ class PretrainedEncoder:
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode = frozen.open()
             for texts in batches:
-                pieces, sizes = texts.flatten(), list_sizes(texts)
-                starts = range(0, len(pieces), TEXTS_PER_INFERENCE)
-                vectors = [encode(pieces.slice(start, TEXTS_PER_INFERENCE)) for start in starts]
-                means = sum_per_list(np.concatenate(vectors), sizes) / sizes[:, None]
-                yield from_matrix(means.astype(np.float32))
+                yield from_matrix(in_blocks(encode, texts))
 
-        pieces = piece_pairs("name", "storetype", *frozen.piece_lengths)
-        prepared = F.expr(f"transform({pieces}, piece -> {frozen.prepare('piece')})")
-        return F.arrow_udf(encode_texts, "array<float>")(prepared)
+        return F.arrow_udf(encode_texts, "array<double>")(F.expr(frozen.prepare()))
 
     def encode(self, tensors: Tensors, features: pa.Array) -> np.ndarray:
         """Apply the last layer to the frozen layers' output."""
-        return np.tanh(to_matrix(features) @ tensors["encoder_weight"].T + tensors["encoder_bias"])
+        output = to_matrix(features) @ tensors["encoder_weight"].T + tensors["encoder_bias"]
+        return np.tanh(output) if self.activation == "tanh" else output
 
     def gradients(
         self, features: pa.Array, encodings: np.ndarray, by_encoding: np.ndarray
     ) -> RowGradients:
         """The gradient of the last layer. Nothing flows further back."""
-        by_input = by_encoding * (1 - encodings**2)
+        by_input = by_encoding * (1 - encodings**2) if self.activation == "tanh" else by_encoding
         return {
             "encoder_weight": (slice(None), by_input.T @ to_matrix(features)),
             "encoder_bias": (slice(None), by_input.sum(axis=0, keepdims=True)),
@@ -164,17 +175,27 @@ class PretrainedEncoder:
 
 
 def text_vectors(rows: DataFrame, encoder: PretrainedEncoder) -> DataFrame:
-    """``name``, ``storetype`` and ``vector`` of each distinct text, so that a chain is encoded once."""
+    """Each distinct ``name`` and ``storetype``, so that a chain is encoded once.
+
+    ``vector`` is the frozen layers' output, which tuning and scoring go on from, and ``embedding`` is that of
+    the whole encoder as it was pretrained.
+    """
+    tensors = encoder.initial_tensors()
+
+    def last_layer(vectors: pa.Array) -> pa.Array:
+        return from_matrix(in_blocks(lambda block: encoder.encode(tensors, block), vectors))
+
     texts = use_all_cores(rows.select("name", "storetype").distinct())
-    return texts.withColumn("vector", encoder.features(texts))
+    frozen = texts.withColumn("vector", encoder.features(texts))
+    return frozen.withColumn("embedding", F.arrow_udf(last_layer, "array<double>")("vector"))
 
 
-def with_stored_vectors(rows: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add each row's ``vector`` from :func:`text_vectors`. A text without one is an error."""
+def with_stored_vectors(rows: DataFrame, vectors: DataFrame, column: str = "vector") -> DataFrame:
+    """Add to each row that ``column`` of :func:`text_vectors`. A text without one is an error."""
     key = F.expr(digest("name", "storetype")).alias("_digest")
-    joined = skewed_join(rows.select("*", key), vectors.select(key, "vector"), "_digest", "left")
+    joined = skewed_join(rows.select("*", key), vectors.select(key, column), "_digest", "left")
     missing = F.raise_error(F.concat_ws(" ", F.lit("No stored vector for"), "name", "storetype"))
-    return joined.withColumn("vector", F.coalesce("vector", missing)).drop("_digest")
+    return joined.withColumn(column, F.coalesce(column, missing)).drop("_digest")
 
 
 def _read_bytes(spark: SparkSession, path: str) -> bytes:

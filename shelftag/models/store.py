@@ -1,8 +1,9 @@
 """Saving and loading classifiers.
 
 A classifier is the table ``model_weights``, one matrix row per table row, plus ``token_vocab`` if it
-reads token windows. A model folder holds one numbered version per save, and the newest complete one
-is the model, so a job that stops while saving leaves the previous version loadable.
+reads token windows and ``model_labels`` if it has a label list of its own. A model folder holds one numbered
+version per save, and the newest complete one is the model, so a job that stops while saving leaves the
+previous version loadable.
 """
 
 import re
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 from shelftag.arrow import from_matrix, list_sizes, to_matrix
+from shelftag.labels import KEYS
 from shelftag.models.classifier import Classifier
 from shelftag.models.encoders import NgramBag, TokenWindow
 from shelftag.models.network import Tensors
@@ -32,6 +34,8 @@ def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) ->
     version = _version_path(folder, max(_version_numbers(spark, folder), default=0) + 1)
     if isinstance(classifier.encoder, TokenWindow):
         _publish(spark, classifier.encoder.vocabulary, f"{version}/token_vocab.parquet")
+    if classifier.labels != KEYS:
+        _publish(spark, pa.table({"labels": [classifier.labels]}), f"{version}/model_labels.parquet")
     tensors = [
         pa.table(
             {
@@ -53,16 +57,16 @@ def load_classifier(
     A classifier that was tuned on a ``pretrained`` encoder needs that encoder, or its location, again.
     """
     source = _newest_version(spark, location)
-    tensors = _read_tensors(spark, source)
+    tensors, labels = _read_tensors(spark, source), _read_labels(spark, source)
     if "ngram_embedding" in tensors:
-        return Classifier(NgramBag(*tensors["ngram_embedding"].shape), tensors)
+        return Classifier(NgramBag(*tensors["ngram_embedding"].shape), tensors, labels)
     if "encoder_weight" not in tensors:
-        return Classifier(TokenWindow.from_vocabulary(read_table(spark, source, "token_vocab")), tensors)
+        return Classifier(TokenWindow.from_vocabulary(read_table(spark, source, "token_vocab")), tensors, labels)
     if pretrained is None:
         raise ValueError(f"The model at {location} needs the encoder that it was tuned on")
     if isinstance(pretrained, str):
         pretrained = load_pretrained_encoder(spark, pretrained)
-    return Classifier(pretrained, tensors)
+    return Classifier(pretrained, tensors, labels)
 
 
 def load_pretrained_encoder(spark: SparkSession, location: str) -> PretrainedEncoder:
@@ -103,6 +107,13 @@ def _publish(spark: SparkSession, table: pa.Table, path: str) -> None:
     files.publish_bytes(spark, path, content.getvalue().to_pybytes())
 
 
+def _read_labels(spark: SparkSession, source: str) -> tuple[str, ...]:
+    path = f"{source}/model_labels.parquet"
+    if source.startswith(CATALOG_PREFIX) or not files.exists(spark, path):
+        return KEYS
+    return tuple(spark.read.parquet(path).first().labels)
+
+
 def _read_tensors(spark: SparkSession, source: str) -> Tensors:
     table = collect_if_small(read_table(spark, source, "model_weights"), MAX_TENSOR_ROWS)
     if table is None:

@@ -1,11 +1,10 @@
-"""Sums that shards gather during training, and the measures that follow from their total."""
+"""Sums that tasks gather during training, and the measures that follow from their total."""
 
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 
-from shelftag.labels import N_LABELS
 from shelftag.models.network import cross_entropy
 
 
@@ -24,11 +23,19 @@ class Measures(NamedTuple):
         return ", ".join([f"{self.n_rows} rows", *figures])
 
 
+def quality(cells: np.ndarray, hits: np.ndarray, said: np.ndarray, actual: np.ndarray) -> list[float]:
+    """Cell accuracy, and precision, recall and F1 weighted by support, from four counts per label."""
+    support = actual / max(actual.sum(), 1)
+    shares = hits / said.clip(min=1), hits / actual.clip(min=1), 2 * hits / (said + actual).clip(min=1)
+    accuracy = 1 - (said + actual - 2 * hits).sum() / cells.sum()
+    return [float(accuracy), *(min(float(support @ share), 1.0) for share in shares)]
+
+
 @dataclass(frozen=True, eq=False)
 class Tally:
-    """Seven sums per label. Tallies of different shards add up element by element."""
+    """Seven sums per label. Tallies of different tasks add up element by element."""
 
-    SHAPE: ClassVar = (7, N_LABELS)
+    SUMS: ClassVar = 7
 
     sums: np.ndarray
 
@@ -47,15 +54,7 @@ class Tally:
         cells, loss, hits, said, actual = self.sums[:5]
         if not cells.any():
             return Measures(0)
-        support = actual / max(actual.sum(), 1)
-        figures = (
-            label_weights @ loss / cells.sum(),
-            1 - (said + actual - 2 * hits).sum() / cells.sum(),
-            min(support @ (hits / said.clip(min=1)), 1),
-            min(support @ (hits / actual.clip(min=1)), 1),
-            min(support @ (2 * hits / (said + actual).clip(min=1)), 1),
-        )
-        return Measures(int(cells[0]), *map(float, figures))
+        return Measures(int(cells[0]), float(label_weights @ loss / cells.sum()), *quality(cells, hits, said, actual))
 
     def distance_moments(self) -> tuple[np.ndarray, np.ndarray]:
         """The mean and population variance of each label's distance."""

@@ -1,12 +1,9 @@
-"""Distributed training of the prototype classifier.
+"""Distributed training of the prototype classifier by synchronous mini-batch descent.
 
-The examples are dealt into shards once. In each epoch every shard takes mini-batch steps from the
-same tensors and the shards' results are averaged (McDonald, Hall and Mann, 2010). An epoch is one
-pass over cached shards, and the same pass measures the model that the previous epoch left. Only
-tensors and counts leave the executors.
-
-Shards depend on the examples' keys and number alone, so the result is the same under any partitioning
-of the input and after any retry.
+In each epoch the examples are dealt anew into a fixed number of global mini-batches, by the seed and their keys.
+A step is one pass over the cached examples, in which tasks add up the gradient of one mini-batch; the first
+step of an epoch also measures the model that the epoch before left. Only these sums leave the executors.
+Partitions and Arrow batches decide who adds which terms, so they change the model by rounding at most.
 """
 
 import logging
@@ -20,30 +17,36 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelftag.arrow import to_matrix
 from shelftag.functions.draws import SEED, draw
 from shelftag.functions.flags import unpack_flags
-from shelftag.functions.wide import array_of
-from shelftag.labels import N_LABELS
+from shelftag.functions.wide import array_of, elements
+from shelftag.labels import KEYS
 from shelftag.models import network
-from shelftag.models.classifier import Classifier, truth_matrix
+from shelftag.models.classifier import Classifier
 from shelftag.models.encoders import TrainableEncoder
+from shelftag.models.network import Tensors
 from shelftag.models.tally import Measures, Tally
 from shelftag.operators.grouping import aggregate
+from shelftag.sizing import task_count
 
 log = logging.getLogger(__name__)
 
 EPOCHS = 20
-# A shard takes about this many steps per epoch, within these bounds on the rows of one step.
-STEPS_PER_SHARD = 12
-MIN_STEP_ROWS, MAX_STEP_ROWS = 64, 1_024
-NETWORK_LEARNING_RATE = 0.02
-# n examples make about sqrt(n / 400) shards, so the shards grow both in number and in size.
-SHARD_SCALE = 400
-# A task adds up the results of at most 32 shards, level by level, until at most 8 are left to collect.
+# The mini-batches of an epoch. Each costs a Spark job, and more of them converge in fewer epochs.
+STEPS_PER_EPOCH = 2
+NETWORK_LEARNING_RATE = 0.005
+MOMENTUM = 0.5
+# Adagrad starts as if it had seen this much squared gradient, which keeps rare n-grams from leaping.
+PRIOR_SQUARES = 25.0
+
+ROWS_PER_TASK = 4_000
+ROWS_AT_ONCE = 1_024
+# A task adds up the results of at most 32 others, level by level, until at most 8 are left to collect.
 FAN_IN = 32
 MAX_COLLECTED = 8
 
-_SHARD_RESULT = "shard int, tallies binary, changes binary"
+_TASK_RESULT = "task int, tallies binary, gradients binary"
 
 
 @dataclass(frozen=True)
@@ -62,39 +65,53 @@ def train_epochs(
     held_out: Sequence[int],
     epochs: int = EPOCHS,
     seed: int = SEED,
+    steps: int = STEPS_PER_EPOCH,
+    labels: Sequence[str] = KEYS,
 ) -> Iterator[list[Epoch]]:
     """Train one classifier per number in ``held_out``, side by side, and yield them epoch by epoch.
 
-    ``examples`` have a unique ``key``, a ``name``, a ``storetype``, the label mask ``truth`` and the
-    number of their ``part``. Each classifier learns from all parts but its own. It minimises the
-    cross-entropy, with each label weighted by its share of positives there.
+    ``examples`` have a unique ``key``, a ``name``, a ``storetype``, the number of their ``part`` and their
+    ``truth``: a 0/1 array with one place per label, or the mask of the nine drink labels. Each classifier learns
+    from all parts but its own, in ``steps`` mini-batches an epoch. It minimises the cross-entropy, with each
+    label weighted by its share of positives there.
     """
-    if epochs < 1:
-        raise ValueError("Training takes at least one epoch")
-    positives = array_of(f"sum({flag})" for flag in unpack_flags("truth"))
+    if min(epochs, steps, len(labels)) < 1:
+        raise ValueError("Training takes at least one epoch, one step and one label")
+    flags = unpack_flags("truth") if dict(examples.dtypes)["truth"] == "int" else elements("truth", len(labels))
+    positives = array_of(f"sum({flag})" for flag in flags)
     parts = aggregate(examples, ["part"], "count(*) AS n", f"{positives} AS positives").collect()
-    runs = [_start_run(encoder, part, parts, seed) for part in held_out]
-    n_shards = _shard_count(sum(part.n for part in parts))
-    lot = F.expr(draw(seed, "shards", "key"))
-    dealt = examples.repartition(n_shards, lot).sortWithinPartitions(lot)
-    shards = dealt.select("part", "truth", encoder.features(dealt).alias("features"))
-    shards.persist(StorageLevel.MEMORY_AND_DISK)
+    runs = [_start_run(encoder, tuple(labels), part, parts, seed) for part in held_out]
+    n_tasks = min(sum(part.n for part in parts) // ROWS_PER_TASK + 1, task_count(examples.sparkSession))
+    dealt = examples.withColumns({"lot": F.expr(draw(seed, "batches", "key")), "truth": F.expr(array_of(flags))})
+    dealt = dealt.repartition(n_tasks, "lot").sortWithinPartitions("lot")
+    cached = dealt.select("lot", "part", "truth", encoder.features(dealt).alias("features"))
+    cached.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for number in range(epochs + 1):
-            # Steps shrink from epoch to epoch, and the pass after the last epoch only measures.
-            pace = 2 / (2 + number) if number < epochs else 0
-            tallies, changes = _Pass(runs, n_shards, pace, (seed, number)).over(shards)
-            if number > 0:
-                yield [run.measured(number - 1, *pair) for run, pair in zip(runs, tallies)]
-            if pace and parts:
-                runs = [run.moved(change) for run, change in zip(runs, changes)]
+        runs = [run.standardised(train) for run, (train, _) in zip(runs, _Pass(runs).over(cached, n_tasks)[0])]
+        optimisers = [_Adagrad(run.classifier, steps) for run in runs]
+        for number in range(epochs * steps + 1):
+            epoch, step = divmod(number, steps)
+            batch = _MiniBatch(seed, epoch, step, steps) if epoch < epochs else None
+            tallies, gradients = _Pass(runs, batch, measures=epoch > 0 and step == 0).over(cached, n_tasks)
+            if epoch > 0 and step == 0:
+                yield [run.measured(epoch - 1, *pair) for run, pair in zip(runs, tallies)]
+            moves = map(_Adagrad.step, optimisers, (run.classifier.tensors for run in runs), gradients)
+            runs = list(map(_Run.with_tensors, runs, moves))
     finally:
-        shards.unpersist()
+        cached.unpersist()
+
 
+@dataclass(frozen=True)
+class _MiniBatch:
+    seed: int
+    epoch: int
+    step: int
+    steps: int
 
-def _shard_count(n_examples: int) -> int:
-    """A power of two, which fills whole waves of tasks on most clusters."""
-    return 2 ** round(math.log2(max(n_examples / SHARD_SCALE, 1)) / 2)
+    def holds(self, lots: pa.Array) -> np.ndarray:
+        """Which of the examples with these lots belong to it."""
+        multiplier = np.random.default_rng([self.seed, self.epoch]).integers(1 << 63, dtype=np.uint64) | 1
+        return (lots.to_numpy().view(np.uint64) * multiplier >> 32) % self.steps == self.step
 
 
 @dataclass(frozen=True, eq=False)
@@ -103,29 +120,41 @@ class _Run:
 
     classifier: Classifier
     held_out: int
-    n_rows: int
     label_weights: np.ndarray
 
-    def moved(self, change: np.ndarray) -> "_Run":
-        """The run after a change to all its tensors, given end to end."""
-        tensors = self.classifier.tensors
-        pieces = np.split(change, np.cumsum([tensor.size for tensor in tensors.values()]))
-        moved = {
-            name: tensor + piece.reshape(tensor.shape)
-            for (name, tensor), piece in zip(tensors.items(), pieces)
-        }
-        return replace(self, classifier=replace(self.classifier, tensors=moved))
-
-    def is_held_out(self, batch: pa.RecordBatch) -> np.ndarray:
-        """Which rows of a batch this run must not learn from."""
-        return batch["part"].to_numpy() == self.held_out
-
-    def tally(self, batch: pa.RecordBatch) -> np.ndarray:
-        """The sums of a batch over its training rows and over its held-out rows."""
-        tensors, held_out = self.classifier.tensors, self.is_held_out(batch)
-        lengths = network.quick_distances(tensors, self.classifier.points(batch["features"]))
-        logits, truth = network.logits(tensors, lengths), truth_matrix(batch["truth"])
-        return np.array([Tally.count(lengths, logits, truth, rows) for rows in (~held_out, held_out)])
+    def with_tensors(self, tensors: Tensors) -> "_Run":
+        """The run after a change to its tensors."""
+        return replace(self, classifier=replace(self.classifier, tensors=tensors))
+
+    def standardised(self, train: Tally) -> "_Run":
+        """The run with its first distances centred, so that it starts out answering each label's share."""
+        mean, variance = train.distance_moments()
+        return self.with_tensors({**self.classifier.tensors, "norm_mean": mean[None], "norm_var": 1 + variance[None]})
+
+    def is_held_out(self, rows: pa.RecordBatch) -> np.ndarray:
+        """Which rows this run must not learn from."""
+        return rows["part"].to_numpy() == self.held_out
+
+    def tally(self, rows: pa.RecordBatch) -> np.ndarray:
+        """The sums over the training rows and over the held-out rows."""
+        tensors, held_out = self.classifier.tensors, self.is_held_out(rows)
+        lengths = network.quick_distances(tensors, self.classifier.points(rows["features"]))
+        logits, truth = network.logits(tensors, lengths), to_matrix(rows["truth"]) == 1
+        return np.array([Tally.count(lengths, logits, truth, some) for some in (~held_out, held_out)])
+
+    def add_gradient(self, sums: Tensors, rows: pa.RecordBatch) -> None:
+        """Add the gradient of the training rows to ``sums``."""
+        rows = rows.filter(~self.is_held_out(rows))
+        if not rows.num_rows:
+            return
+        encoder, tensors = self.classifier.encoder, self.classifier.tensors
+        encodings = encoder.encode(tensors, rows["features"])
+        weights = self.label_weights / (self.label_weights.mean() or 1)
+        by_tensor, by_encoding = network.gradients(tensors, encodings, to_matrix(rows["truth"]), weights)
+        for name, gradient in by_tensor.items():
+            sums[name] += gradient
+        for name, (touched, gradient) in encoder.gradients(rows["features"], encodings, by_encoding).items():
+            sums[name][touched] += gradient
 
     def measured(self, number: int, train: Tally, valid: Tally) -> Epoch:
         """Log the epoch and return it, normalised by the training rows' distances."""
@@ -135,104 +164,91 @@ class _Run:
         return Epoch(number, replace(self.classifier, tensors=tensors), *measures)
 
 
-def _start_run(encoder: TrainableEncoder, held_out: int, parts: Sequence[Row], seed: int) -> _Run:
+def _start_run(encoder: TrainableEncoder, labels: tuple[str, ...], held_out: int, parts: list[Row], seed: int) -> _Run:
     used = [part for part in parts if part.part != held_out]
     n_rows = sum(part.n for part in used)
-    positives = sum((np.array(part.positives) for part in used), np.zeros(N_LABELS))
-    smoothed_shares = (positives + 1) / (n_rows + 2)
-    tensors = network.initial_tensors(encoder.width, smoothed_shares, np.random.default_rng(seed))
-    classifier = Classifier(encoder, {**encoder.initial_tensors(), **tensors})
-    return _Run(classifier, held_out, n_rows, positives / max(n_rows, 1))
-
-
-class _ShardLearner:
-    """One run's mini-batch steps within one shard, by row-wise Adagrad."""
-
-    def __init__(self, run: _Run, pace: float, n_shards: int):
-        self._run, self._pace, self._n_rows = run, pace, 0
-        self._step_rows = np.clip(run.n_rows // (n_shards * STEPS_PER_SHARD), MIN_STEP_ROWS, MAX_STEP_ROWS)
-        self._tensors = {name: tensor.copy() for name, tensor in run.classifier.tensors.items()}
-        self._squares = {name: np.ones(len(tensor)) for name, tensor in self._tensors.items()}
-        self._weights = run.label_weights / (run.label_weights.mean() or 1)
-
-    def learn(self, batch: pa.RecordBatch, random: np.random.Generator) -> None:
-        """Step through the training rows of a batch in random order."""
-        order = random.permutation(np.flatnonzero(~self._run.is_held_out(batch)))
-        features, truth = batch["features"].take(order), truth_matrix(batch["truth"])[order]
-        for start in range(0, len(order), self._step_rows):
-            rows = slice(start, start + self._step_rows)
-            self._step(features[rows], truth[rows])
-
-    def _step(self, features: pa.Array, truth: np.ndarray) -> None:
-        encoder = self._run.classifier.encoder
-        encodings = encoder.encode(self._tensors, features)
-        by_tensor, by_encoding = network.gradients(self._tensors, encodings, truth, self._weights)
-        for name, gradient in by_tensor.items():
-            self._descend(name, slice(None), gradient, NETWORK_LEARNING_RATE)
-        for name, (rows, gradient) in encoder.gradients(features, encodings, by_encoding).items():
-            self._descend(name, rows, gradient, encoder.learning_rate)
-        self._n_rows += len(truth)
+    positives = sum((np.array(part.positives) for part in used), np.zeros(len(labels)))
+    shares = (positives + 1) / (n_rows + 2)
+    tensors = network.initial_tensors(encoder.width, encoder.needs_projection, shares, np.random.default_rng(seed))
+    classifier = Classifier(encoder, {**encoder.initial_tensors(), **tensors}, labels)
+    return _Run(classifier, held_out, positives / max(n_rows, 1))
+
+
+def _shaped_like(tensors: Tensors, numbers: np.ndarray) -> Tensors:
+    """Views of numbers that lie end to end, one for each tensor."""
+    pieces = np.split(numbers, np.cumsum([tensor.size for tensor in tensors.values()]))
+    return {name: piece.reshape(tensor.shape) for (name, tensor), piece in zip(tensors.items(), pieces)}
+
+
+class _Adagrad:
+    """Row-wise Adagrad with momentum. Its state lasts through all epochs and never travels to the tasks."""
 
-    def weighted_change(self) -> np.ndarray:
-        """How far the tensors moved, times this shard's share of the run's rows."""
-        start = self._run.classifier.tensors
-        change = np.concatenate([(self._tensors[name] - start[name]).ravel() for name in start])
-        return (change * self._n_rows / max(self._run.n_rows, 1)).astype(np.float32)
+    def __init__(self, classifier: Classifier, steps: int):
+        self._encoder, self._steps = classifier.encoder, steps
+        self._squares = {name: np.full((len(tensor), 1), PRIOR_SQUARES) for name, tensor in classifier.tensors.items()}
+        self._velocities = dict.fromkeys(classifier.tensors, 0.0)
 
-    def _descend(self, name: str, rows: np.ndarray | slice, gradient: np.ndarray, rate: float) -> None:
-        self._squares[name][rows] += np.einsum("ij,ij->i", gradient, gradient)
-        step_sizes = self._pace * rate / np.sqrt(self._squares[name][rows])
-        self._tensors[name][rows] -= step_sizes[:, None] * gradient
+    def step(self, tensors: Tensors, gradients: np.ndarray) -> Tensors:
+        """The tensors after a step against a mini-batch's summed gradient."""
+        moved = {}
+        for name, gradient in _shaped_like(tensors, gradients).items():
+            rate = NETWORK_LEARNING_RATE
+            if name in self._encoder.tensor_shapes():
+                rate = self._encoder.learning_rate
+                gradient = gradient + self._encoder.weight_decay / self._steps * tensors[name]
+            self._squares[name] += (gradient**2).sum(axis=1, keepdims=True)
+            self._velocities[name] = MOMENTUM * self._velocities[name] + gradient / np.sqrt(self._squares[name])
+            moved[name] = tensors[name] - rate * self._velocities[name]
+        return moved
 
 
 @dataclass(frozen=True)
 class _Pass:
-    """One pass over the shards. It measures the runs as they stand and, unless ``pace`` is 0, trains on."""
+    """One pass over the examples, which measures the runs, sums the gradient of a mini-batch, or both."""
 
     runs: Sequence[_Run]
-    n_shards: int
-    pace: float
-    seeds: tuple[int, int]
+    batch: _MiniBatch | None = None
+    measures: bool = True
 
-    def over(self, shards: DataFrame) -> tuple[list[list[Tally]], list[np.ndarray]]:
-        """Per run: its tallies on training and held-out rows, and the shards' mean change."""
-        results, n_results = shards.mapInArrow(self._visit, _SHARD_RESULT), self.n_shards
+    def over(self, examples: DataFrame, n_tasks: int) -> tuple[list[list[Tally]], np.ndarray]:
+        """Per run: its tallies on training and held-out rows, and its gradient."""
+        results, n_results = examples.mapInArrow(self._visit, _TASK_RESULT), n_tasks
         while n_results > MAX_COLLECTED:
-            bundles = results.withColumn("bundle", F.expr(f"shard DIV {FAN_IN}")).groupBy("bundle")
-            results, n_results = bundles.applyInArrow(_sum_bundle, _SHARD_RESULT), math.ceil(n_results / FAN_IN)
-        collected = results.toArrow()
-        if not collected.num_rows:
-            return [[Tally(np.zeros(Tally.SHAPE))] * 2] * len(self.runs), []
-        tallies, changes = _sum_results(collected)
-        pairs = [[Tally(sums) for sums in pair] for pair in tallies.reshape(-1, 2, *Tally.SHAPE)]
-        return pairs, np.array_split(changes, len(self.runs))
+            bundles = results.withColumn("bundle", F.expr(f"task DIV {FAN_IN}")).groupBy("bundle")
+            results, n_results = bundles.applyInArrow(_sum_bundle, _TASK_RESULT), math.ceil(n_results / FAN_IN)
+        collected, (tallies, gradients) = results.toArrow(), self._zeros()
+        if collected.num_rows:
+            tallies.flat, gradients.flat = _sum_results(collected)
+        return [[Tally(sums) for sums in pair] for pair in tallies], gradients
+
+    def _zeros(self) -> tuple[np.ndarray, np.ndarray]:
+        classifier = self.runs[0].classifier
+        n_numbers = sum(tensor.size for tensor in classifier.tensors.values())
+        return np.zeros((len(self.runs), 2, Tally.SUMS, len(classifier.labels))), np.zeros((len(self.runs), n_numbers))
 
     def _visit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId()
-        random = np.random.default_rng([*self.seeds, shard])
-        tallies = np.zeros((len(self.runs), 2, *Tally.SHAPE))
-        learners = [_ShardLearner(run, self.pace, self.n_shards) for run in self.runs if self.pace]
-        for batch in batches:
-            for start in range(0, len(batch), MAX_STEP_ROWS):
-                tallies += [run.tally(batch.slice(start, MAX_STEP_ROWS)) for run in self.runs]
-            for learner in learners:
-                learner.learn(batch, random)
-        changes = np.array([learner.weighted_change() for learner in learners], np.float32)
-        yield from _shard_result(shard, tallies, changes).to_batches()
+        tallies, gradients = self._zeros()
+        sums = [_shaped_like(run.classifier.tensors, numbers) for run, numbers in zip(self.runs, gradients)]
+        for rows in (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE)):
+            if self.measures:
+                tallies += [run.tally(rows) for run in self.runs]
+            if self.batch:
+                members = rows.filter(self.batch.holds(rows["lot"]))
+                for run, own_sums in zip(self.runs, sums):
+                    run.add_gradient(own_sums, members)
+        yield from _task_result(TaskContext.get().partitionId(), tallies, gradients).to_batches()
 
 
 def _sum_bundle(results: pa.Table) -> pa.Table:
-    return _shard_result(results["bundle"][0].as_py(), *_sum_results(results))
+    return _task_result(results["bundle"][0].as_py(), *_sum_results(results))
 
 
-def _shard_result(shard: int, tallies: np.ndarray, changes: np.ndarray) -> pa.Table:
-    shards = pa.array([shard], pa.int32())
-    return pa.table({"shard": shards, "tallies": [tallies.tobytes()], "changes": [changes.tobytes()]})
+def _task_result(task: int, tallies: np.ndarray, gradients: np.ndarray) -> pa.Table:
+    tasks = pa.array([task], pa.int32())
+    return pa.table({"task": tasks, "tallies": [tallies.tobytes()], "gradients": [gradients.tobytes()]})
 
 
-def _sum_results(results: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Add up in shard order, so that rounding does not depend on which task finished first."""
-    ordered = results.sort_by("shard")
-    tallies = sum(np.frombuffer(cell.as_buffer(), np.float64) for cell in ordered["tallies"])
-    changes = sum(np.frombuffer(cell.as_buffer(), np.float32) for cell in ordered["changes"])
-    return tallies, changes
+def _sum_results(results: pa.Table) -> list[np.ndarray]:
+    """Add up in task order, so that rounding does not depend on which task finished first."""
+    ordered = results.sort_by("task")
+    return [sum(np.frombuffer(cell.as_buffer()) for cell in ordered[name]) for name in ("tallies", "gradients")]

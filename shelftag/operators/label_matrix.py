@@ -3,7 +3,10 @@
 An *entry* of the matrix is a distinct (id, name, appcode, storetype), with null read as ''.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelftag.functions.flags import label_mask, unpack_flags
 from shelftag.functions.text import not_blank
@@ -45,6 +48,13 @@ def to_matrix(collected: DataFrame) -> DataFrame:
     )
 
 
+def entries_with_truth(stores: DataFrame, store_labels: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The entries of the matrix with ``truth``: for each of ``labels``, 1 if ``store_labels`` has it for the id."""
+    flags = [F.max(F.col("drink_label").eqNullSafe(label).cast("int")) for label in labels]
+    truth = store_labels.groupBy("id").agg(F.array(*flags).alias("truth"))
+    return skewed_join(_typed_entries(stores), truth, "id", left_probe=_typed_entries(probe(stores)))
+
+
 def count_positives(stores: DataFrame, store_masks: DataFrame) -> DataFrame:
     """Per label, the entries of the matrix that carry it and the number of all entries."""
     per_id = aggregate(_typed_entries(stores), ["id"], "count(*) AS n")

@@ -2,24 +2,49 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from shelftag.functions.scores import THRESHOLD
 from shelftag.functions.text import not_blank
+from shelftag.models.tally import Measures, quality
 from shelftag.operators.candidates import with_text
 from shelftag.operators.grouping import aggregate
 from shelftag.operators.metrics import multilabel_measures, scored_outcomes
+from shelftag.scratch import scratch_path
+from shelftag.sources.files import export_parquet
 
 log = logging.getLogger(__name__)
 
+_TEXT_COUNTS = "count(*) AS n_rows", f"count_if({not_blank('name', 'storetype')}) AS n_kept"
+_KEPT = "%s: %d rows, of which %d have a name and a type"
+
 
 def drop_blank_text(rows: DataFrame, what: str) -> DataFrame:
     """Keep the rows with a name and a type, and log how many there were before and after."""
-    kept = f"count_if({not_blank('name', 'storetype')})"
-    before, after = aggregate(rows, [], "count(*)", kept).first()
-    log.info("%s: %d rows, of which %d have a name and a type", what, before, after)
+    log.info(_KEPT, what, *aggregate(rows, [], *_TEXT_COUNTS).first())
     return with_text(rows)
 
 
+def store_with_text(rows: DataFrame, what: str) -> DataFrame:
+    """The same for rows that are costly to read: they are read once, counted on the way and stored."""
+    counts = Observation()
+    kept = with_text(rows.observe(counts, *map(F.expr, _TEXT_COUNTS)))
+    stored = export_parquet(kept, scratch_path(rows.sparkSession, "rows-with-text"))
+    log.info(_KEPT, what, counts.get["n_rows"], counts.get["n_kept"])
+    return stored
+
+
 def report_quality(scored: DataFrame, what: str) -> None:
     """Log accuracy, precision, recall and F1 of rows that have scores and ``truth``."""
     log.info("%s: %s", what, multilabel_measures(scored_outcomes(scored)).first().asDict())
+
+
+def report_list_quality(scored: DataFrame, what: str) -> None:
+    """The same for rows whose ``scores`` and ``truth`` are arrays over any list of labels."""
+    cells = scored.selectExpr("posexplode(arrays_zip(scores, truth)) AS (label_no, cell)")
+    said, actual = f"cell.scores > {THRESHOLD}", "cell.truth = 1"
+    conditions = ("true", f"{said} AND {actual}", said, actual)
+    counts = aggregate(cells, ["label_no"], *(f"count_if({one})" for one in conditions)).drop("label_no").collect()
+    log.info("%s: %s", what, dict(zip(Measures._fields[2:], quality(*np.transpose(counts)) if counts else ())))

@@ -1,6 +1,8 @@
 """Training the prototype classifier on the reviewed sheet.
 
 Jobs that keep a model save it under ``output/model`` and score with what they load back from there.
+``steps`` is the number of global mini-batches in an epoch. ``ngram_buckets`` and ``ngram_width`` size the
+table of hashed n-gram embeddings. Nothing else about training depends on the amount of data.
 """
 
 import functools
@@ -13,33 +15,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftag.functions.draws import SEED
-from shelftag.functions.text import has_words
-from shelftag.labels import SCORES
+from shelftag.functions.text import digest, has_words
+from shelftag.functions.wide import elements
+from shelftag.labels import KEYS, LABELS, SCORES
 from shelftag.models.classifier import with_scores_by_part
-from shelftag.models.encoders import NgramBag, TrainableEncoder
+from shelftag.models.encoders import NGRAM_BUCKETS, NGRAM_WIDTH, NgramBag, TrainableEncoder
 from shelftag.models.pretrained import text_vectors, with_stored_vectors
 from shelftag.models.store import load_classifier, load_pretrained_encoder, save_classifier
 from shelftag.models.tally import Measures
-from shelftag.models.training import EPOCHS, train_epochs
-from shelftag.operators import augmentation, sampling
+from shelftag.models.training import EPOCHS, STEPS_PER_EPOCH, train_epochs
+from shelftag.operators import augmentation, label_matrix, products, sampling
 from shelftag.operators.candidates import with_text
+from shelftag.operators.grouping import aggregate
 from shelftag.operators.sheet import with_truth
 from shelftag.operators.support_sets import with_support_set
 from shelftag.operators.voting import with_tags
 from shelftag.plans.augmentation import with_words_and_synonyms
 from shelftag.plans.datasets import split_train_valid_test
-from shelftag.plans.reporting import drop_blank_text, report_quality
+from shelftag.plans.reporting import report_list_quality, report_quality, store_with_text
 from shelftag.schemas import IDENTITY, SHEET, TAGS
 from shelftag.scratch import checkpoint, scratch_path
 from shelftag.sizing import use_all_cores
 from shelftag.sources.csv_files import read_csv, write_csv
 from shelftag.sources.files import export_parquet
-from shelftag.sources.warehouse import read_table
+from shelftag.sources.warehouse import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
 FOLD_EPOCHS = 5
 SUPPORT_SHOTS = 2000
+# The nine drink categories as the label table spells them, then beer and powdered drinks.
+PRODUCT_LABELS = (*(label.value for label in LABELS), "啤酒", "固体饮料")
 
 # The measures of each epoch on the training rows and on the validation rows.
 History = list[tuple[Measures, Measures]]
@@ -52,6 +58,9 @@ def train_prototype_model(
     *,
     splits: str | None = None,
     epochs: int = EPOCHS,
+    steps: int = STEPS_PER_EPOCH,
+    ngram_buckets: int = NGRAM_BUCKETS,
+    ngram_width: int = NGRAM_WIDTH,
     seed: int = SEED,
 ) -> DataFrame:
     """Train the classifier that predicts the nine labels from name and type, and save its best epoch.
@@ -60,10 +69,13 @@ def train_prototype_model(
     The test rows' 0/1 predictions go to ``output/test_predictions``. The result scores every row.
     """
     output = output or scratch_path(spark, "classifier")
-    rows = _split_files(spark, source, output, splits, seed)
-    fit_best_epoch(rows, NgramBag(), f"{output}/model", epochs, seed)
-    scored = load_classifier(spark, f"{output}/model").with_scores(use_all_cores(rows))
-    tested = checkpoint(scored.where("split = 'test'"))
+    if splits is None:
+        splits = f"{output}/splits"
+        split_train_valid_test(spark, source, splits, seed=seed)
+    rows = _split_files(spark, splits)
+    fit_best_epoch(rows, NgramBag(ngram_buckets, ngram_width), f"{output}/model", epochs, seed, steps)
+    scored = checkpoint(load_classifier(spark, f"{output}/model").with_scores(use_all_cores(rows)))
+    tested = scored.where("split = 'test'")
     report_quality(tested, "Test rows")
     write_csv(with_tags(tested).select(TAGS.names), f"{output}/test_predictions")
     return scored.select("row_id", *IDENTITY, "split", *SCORES)
@@ -75,12 +87,15 @@ def prototype_training_history(
     output: str | None = None,
     *,
     epochs: int = EPOCHS,
+    steps: int = STEPS_PER_EPOCH,
+    ngram_buckets: int = NGRAM_BUCKETS,
+    ngram_width: int = NGRAM_WIDTH,
     seed: int = SEED,
 ) -> DataFrame:
     """Train the classifier and return its loss and quality after each epoch, marking the best one."""
     output = output or scratch_path(spark, "classifier")
     rows = _split_sheet(spark, source, seed)
-    history = fit_best_epoch(rows, NgramBag(), f"{output}/model", epochs, seed)
+    history = fit_best_epoch(rows, NgramBag(ngram_buckets, ngram_width), f"{output}/model", epochs, seed, steps)
     best = best_epoch(history)
     records = [
         {"epoch": number, "split": split, **measures._asdict(), "is_best": number == best}
@@ -98,6 +113,9 @@ def cross_validate_classifier(
     *,
     folds: int = sampling.FOLDS,
     epochs: int = FOLD_EPOCHS,
+    steps: int = STEPS_PER_EPOCH,
+    ngram_buckets: int = NGRAM_BUCKETS,
+    ngram_width: int = NGRAM_WIDTH,
     seed: int = SEED,
 ) -> DataFrame:
     """Score each fold with a classifier trained on the others, so that a stacker can learn safely.
@@ -109,7 +127,7 @@ def cross_validate_classifier(
     numbers = range(1, folds + 1)
     examples = rows.withColumnsRenamed({"row_id": "key", "fold": "part"})
     accuracies: dict[int, list[float]] = {}
-    for latest in train_epochs(examples, NgramBag(), numbers, epochs, seed):
+    for latest in train_epochs(examples, NgramBag(ngram_buckets, ngram_width), numbers, epochs, seed, steps):
         for fold, epoch in zip(numbers, latest):
             if epoch.valid.n_rows:
                 accuracies.setdefault(fold, []).append(epoch.valid.cell_accuracy)
@@ -130,6 +148,9 @@ def few_shot_classifier(
     *,
     shots: int = SUPPORT_SHOTS,
     epochs: int = EPOCHS,
+    steps: int = STEPS_PER_EPOCH,
+    ngram_buckets: int = NGRAM_BUCKETS,
+    ngram_width: int = NGRAM_WIDTH,
     seed: int = SEED,
 ) -> DataFrame:
     """Train the classifier on a pruned k-shot support set alone and score the whole sheet."""
@@ -138,7 +159,7 @@ def few_shot_classifier(
     role = F.expr("if(NOT spare, 'support', 'query')")
     rows = checkpoint(with_support_set(use_all_cores(sheet), shots, seed).withColumn("role", role))
     support = rows.where("role = 'support'").withColumn("split", F.lit("train"))
-    fit_best_epoch(support, NgramBag(), model, epochs, seed)
+    fit_best_epoch(support, NgramBag(ngram_buckets, ngram_width), model, epochs, seed, steps)
     scored = load_classifier(spark, model).with_scores(rows)
     report_quality(scored.where("role = 'query'"), "Query rows")
     return scored.select("row_id", "role", *SCORES)
@@ -151,6 +172,9 @@ def train_on_augmented_names(
     *,
     num_aug: float = augmentation.NUM_AUG,
     epochs: int = EPOCHS,
+    steps: int = STEPS_PER_EPOCH,
+    ngram_buckets: int = NGRAM_BUCKETS,
+    ngram_width: int = NGRAM_WIDTH,
     seed: int = SEED,
 ) -> DataFrame:
     """Train the classifier on variants of the training names and test it on untouched ones."""
@@ -163,7 +187,7 @@ def train_on_augmented_names(
     )
     untouched = rows.where(f"NOT ({to_augment})").withColumn("copy", F.lit(""))
     examples = checkpoint(untouched.union(variants.select(untouched.columns)))
-    fit_best_epoch(examples, NgramBag(), model, epochs, seed, key=["row_id", "copy"])
+    fit_best_epoch(examples, NgramBag(ngram_buckets, ngram_width), model, epochs, seed, steps, key=["row_id", "copy"])
 
     scored = load_classifier(spark, model).with_scores(use_all_cores(rows))
     report_quality(scored.where("split = 'test'"), "Test rows")
@@ -178,35 +202,69 @@ def finetune_text_encoder(
     *,
     encoder: str | None = None,
     vectors: str | None = None,
+    splits: str | None = None,
     epochs: int = EPOCHS,
+    steps: int = STEPS_PER_EPOCH,
     seed: int = SEED,
 ) -> DataFrame:
     """Train the classifier together with the last layer of a pretrained encoder, the rest frozen.
 
     ``encoder`` is an ONNX encoder folder or a saved classifier, by default the warehouse's. The frozen
     layers run once per distinct text, or not at all if ``vectors`` names their stored output.
+    ``splits`` is an output of :func:`split_train_valid_test`; without it the sheet is split here.
     """
     model = f"{output or scratch_path(spark, 'classifier')}/model"
     pretrained = load_pretrained_encoder(spark, encoder or source)
-    rows = _split_sheet(spark, source, seed)
+    rows = _split_files(spark, splits) if splits else _split_sheet(spark, source, seed)
     if vectors:
         frozen = spark.read.parquet(vectors)
     else:
-        frozen = export_parquet(text_vectors(rows, pretrained), scratch_path(spark, "text-vectors"))
+        frozen = export_parquet(text_vectors(rows, pretrained).drop("embedding"), scratch_path(spark, "text-vectors"))
     rows = checkpoint(with_stored_vectors(use_all_cores(rows), frozen))
-    fit_best_epoch(rows, pretrained, model, epochs, seed)
+    fit_best_epoch(rows, pretrained, model, epochs, seed, steps)
     scored = load_classifier(spark, model, pretrained).with_scores(rows)
     report_quality(scored.where("split = 'test'"), "Test rows")
     return scored.select("row_id", *IDENTITY, "split", *SCORES)
 
 
+def train_on_product_labels(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    labels: Sequence[str] = PRODUCT_LABELS,
+    epochs: int = EPOCHS,
+    steps: int = STEPS_PER_EPOCH,
+    ngram_buckets: int = NGRAM_BUCKETS,
+    ngram_width: int = NGRAM_WIDTH,
+    seed: int = SEED,
+) -> DataFrame:
+    """Train a classifier for any list of labels straight from the products that the stores list.
+
+    A store carries a label if one of its products has exactly that ``drink_label``. The model is saved with
+    its labels, and ``truth`` and ``scores`` follow their order.
+    """
+    model, entry = f"{output or scratch_path(spark, 'classifier')}/model", label_matrix.ENTRY
+    stores, store_skus, sku_labels = read_tables(spark, source, "stores", "store_skus", "sku_labels")
+    entries = label_matrix.entries_with_truth(stores, products.store_label_values(store_skus, sku_labels), labels)
+    rows = sampling.split_three_ways(checkpoint(with_text(entries)), digest(*entry), seed)
+    positives = aggregate(rows, [], *(f"count_if({flag} = 1)" for flag in elements("truth", len(labels)))).first()
+    log.info("Positives per label: %s", dict(zip(labels, positives)))
+    fit_best_epoch(rows, NgramBag(ngram_buckets, ngram_width), model, epochs, seed, steps, entry, labels)
+    scored = load_classifier(spark, model).with_score_list(use_all_cores(rows))
+    report_list_quality(scored.where("split = 'test'"), "Test rows")
+    return scored.select(*entry, "split", "truth", "scores")
+
+
 def fit_best_epoch(
     rows: DataFrame,
     encoder: TrainableEncoder,
     model: str,
     epochs: int = EPOCHS,
     seed: int = SEED,
+    steps: int = STEPS_PER_EPOCH,
     key: Sequence[str] = ("row_id",),
+    labels: Sequence[str] = KEYS,
 ) -> History:
     """Learn from the ``split`` 'train' and save to ``model`` whenever accuracy on 'valid' improves.
 
@@ -216,7 +274,7 @@ def fit_best_epoch(
         {"key": F.struct(*key), "part": F.expr("CAST(split = 'valid' AS int)")}
     )
     history: History = []
-    for (epoch,) in train_epochs(examples, encoder, [1], epochs, seed):
+    for (epoch,) in train_epochs(examples, encoder, [1], epochs, seed, steps, labels):
         history.append((epoch.train, epoch.valid))
         best = best_epoch(history)
         if epoch.number == (epochs - 1 if best is None else best):
@@ -236,14 +294,9 @@ def _split_sheet(spark: SparkSession, source: str, seed: int) -> DataFrame:
     return with_truth(with_text(sheet))
 
 
-def _split_files(
-    spark: SparkSession, source: str, output: str, splits: str | None, seed: int
-) -> DataFrame:
-    if splits is None:
-        splits = f"{output}/splits"
-        split_train_valid_test(spark, source, splits, seed=seed)
+def _split_files(spark: SparkSession, splits: str) -> DataFrame:
     files = [
         read_csv(spark, f"{splits}/split={split}", SHEET).withColumn("split", F.lit(split))
         for split in sampling.SPLITS
     ]
-    return with_truth(drop_blank_text(functools.reduce(DataFrame.union, files), "Split files"))
+    return with_truth(store_with_text(functools.reduce(DataFrame.union, files), "Split files"))

@@ -18,7 +18,7 @@ VECTORS = from_matrix(np.linspace(-1, 1, 15).reshape(3, 5))
 
 def random_classifier(encoder):
     numbers = np.random.default_rng(0)
-    shapes = {**encoder.tensor_shapes(), **network.tensor_shapes(encoder.width)}
+    shapes = {**encoder.tensor_shapes(), **network.tensor_shapes(encoder.width, encoder.needs_projection, N_LABELS)}
     tensors = {name: numbers.normal(size=shape) / 3 for name, shape in shapes.items()}
     return Classifier(encoder, {**tensors, "norm_var": np.abs(tensors["norm_var"])})
 
@@ -36,8 +36,12 @@ def test_sigmoid_and_loss_survive_extreme_logits():
 
 @pytest.mark.parametrize(
     "encoder, features",
-    [(NgramBag(buckets=6, width=4), BAGS), (PretrainedEncoder(None, np.zeros((4, 5)), np.zeros(4)), VECTORS)],
-    ids=["n-gram bag", "pretrained"],
+    [
+        (NgramBag(buckets=6, width=4), BAGS),
+        (PretrainedEncoder(None, np.zeros((4, 5)), np.zeros(4)), VECTORS),
+        (PretrainedEncoder(None, np.zeros((4, 5)), np.zeros(4), "tanh"), VECTORS),
+    ],
+    ids=["n-gram bag", "pretrained", "pretrained with tanh"],
 )
 def test_gradients_match_finite_differences(encoder, features):
     numbers = np.random.default_rng(1)

@@ -6,47 +6,42 @@ import pytest
 from shelftag.labels import SCORES
 from shelftag.models.pretrained import with_stored_vectors
 from shelftag.models.store import load_classifier, load_pretrained_encoder
-from shelftag.plans.scoring import embed_with_pretrained_encoder, evaluate_saved_model, score_candidate_stores
+from shelftag.plans.scoring import (
+    embed_store_text,
+    embed_with_pretrained_encoder,
+    evaluate_saved_model,
+    score_candidate_stores,
+)
 from shelftag.plans.training import finetune_text_encoder
 from tests.comparison import assert_same_rows
 from tests.onnx_encoder import write_encoder
-from tests.warehouses import frame, sheet_truth, table_rows
-
-
-def piece_pairs(name, storetype, name_length, type_length):
-    names, types = (
-        [text[start : start + length] for start in range(0, len(text), length)] or [""]
-        for text, length in ((name or "", name_length), (storetype or "", type_length))
-    )
-    return [(names[at % len(names)], types[at % len(types)]) for at in range(max(len(names), len(types)))]
-
-
-def test_the_warehouse_encoder_reads_every_piece_of_every_store(spark, source):
-    embeddings = {token: vector for token, _, vector in table_rows(source, "token_vocab")}
-
-    def encoded(name, storetype):
-        tokens = ["[CLS]", *name.replace(" ", ""), "[SEP]", *storetype.replace(" ", ""), "[SEP]"]
-        tokens += ["[PAD]"] * (14 - len(tokens))
-        return np.concatenate([embeddings.get(token, embeddings["[UNK]"]) for token in tokens])
-
-    rows = embed_with_pretrained_encoder(spark, source).collect()
-    stores = {(row[0], row[1], row[3]) for row in table_rows(source, "candidate_stores")}
-    assert_same_rows([row[:3] for row in rows], list(stores))
+from tests.warehouses import frame, sheet_truth, table_rows, write_warehouse
+
+
+def test_untuned_the_warehouse_encoder_gives_the_saved_classifier_s_representation(spark, source):
+    expected = {(row.name, row.storetype): row.embedding for row in embed_store_text(spark, source).collect()}
+    stores = {(row[0], row[1], row[3]) for row in table_rows(source, "candidate_stores") if row[1] and row[3]}
+    result = embed_with_pretrained_encoder(spark, source)
+    assert result.dtypes[3:] == [("embedding", "array<double>")]
+    assert_same_rows(result.collect(), [(*store, expected[store[1:]]) for store in stores])
+
+
+@pytest.mark.parametrize("pooled", [True, False], ids=["averaged with tanh", "end to end"])
+def test_an_onnx_encoder_reads_a_window_of_fourteen_tokens(spark, tmp_path, pooled):
+    embeddings = write_encoder(tmp_path / "encoder", "茶店")
+    weight = np.random.default_rng(0).normal(size=(5, 48 if pooled else 48 * 14)) / 48
+    activation = {"activation": "tanh"} if pooled else {}
+    np.savez(tmp_path / "encoder" / "last_layer.npz", weight=weight, bias=np.ones(5), **activation)
+    windows = {"茶?": ["茶", "[UNK]", "[SEP]", "店"], "茶" * 50: ["茶"] * 12 + ["[SEP]", "店"]}
+    stores = [("1", name, None, "店", None, None) for name in windows]
+    source = write_warehouse(tmp_path / "source", {"candidate_stores": stores})
+    rows = embed_with_pretrained_encoder(spark, source, encoder=str(tmp_path / "encoder")).collect()
+    assert len(rows) == 2
     for row in rows:
-        expected = np.mean([encoded(*pair) for pair in piece_pairs(row.name, row.storetype, 6, 5)], axis=0)
-        assert np.allclose(row.vector, expected, atol=1e-6)
-
-
-def test_an_onnx_encoder_is_averaged_without_its_padding(spark, odd, tmp_path):
-    embeddings = write_encoder(tmp_path / "encoder", "北京便利店好运超市茶")
-
-    def encoded(name, storetype):
-        tokens = [*name, "[SEP]", *storetype]
-        return np.mean([embeddings.get(token, embeddings["[UNK]"]) for token in tokens], axis=0)
-
-    for row in embed_with_pretrained_encoder(spark, odd, encoder=str(tmp_path / "encoder")).collect():
-        expected = np.mean([encoded(*pair) for pair in piece_pairs(row.name, row.storetype, 96, 24)], axis=0)
-        assert np.allclose(row.vector, expected, atol=1e-5)
+        states = [embeddings[token] for token in windows[row.name]]
+        padded = np.concatenate(states + [embeddings["[PAD]"]] * (14 - len(states)))
+        expected = np.tanh(weight @ np.mean(states, axis=0) + 1) if pooled else weight @ padded + 1
+        assert np.allclose(row.embedding, expected, atol=1e-5)
 
 
 def test_tuning_on_stored_vectors_moves_the_last_layer_and_learns(spark, medium, tmp_path):

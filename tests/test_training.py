@@ -1,10 +1,11 @@
 """The classifier learns, is saved faithfully and never sees the flags it is judged by."""
 
 import logging
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelftag.labels import SCORES
 from shelftag.models.encoders import NgramBag
@@ -16,11 +17,12 @@ from shelftag.operators.metrics import multilabel_measures, scored_outcomes
 from shelftag.operators.sampling import split_three_ways
 from shelftag.operators.sheet import with_truth
 from shelftag.plans import datasets, training
+from shelftag.plans.extracts_sql import STORE_LABEL_MATRIX
 from shelftag.schemas import TAGS
 from shelftag.sources.csv_files import read_csv
 from shelftag.sources.warehouse import read_table
-from tests.comparison import assert_same_rows
-from tests.warehouses import altered_copy, sheet_truth, table_rows
+from tests.comparison import ask_duckdb, assert_same_rows
+from tests.warehouses import altered_copy, sheet_truth, table_rows, write_warehouse
 
 
 def scores_of(row):
@@ -155,18 +157,65 @@ def test_the_flags_of_judged_rows_influence_nothing(spark, small, tmp_path, job,
     assert sorted(having(job(spark, flipped, epochs=2).collect(), **judged)) == sorted(before)
 
 
-def test_partitioning_and_the_depth_of_the_reduction_change_nothing(spark, small, monkeypatch):
-    monkeypatch.setattr("shelftag.models.training.SHARD_SCALE", 8)
-    sheet = with_truth(with_text(read_table(spark, small, "reviewed_stores")))
+def test_partitions_and_arrow_batches_change_only_the_rounding(spark, large, monkeypatch, configure):
+    monkeypatch.setattr("shelftag.models.training.ROWS_PER_TASK", 1)
+    sheet = with_truth(with_text(read_table(spark, large, "reviewed_stores")))
     examples = sheet.selectExpr("*", "row_id AS key", "0 AS part")
 
-    def trained(rows):
+    def trained(rows, tasks, batch_rows):
+        monkeypatch.setattr("shelftag.models.training.task_count", lambda _: tasks)
+        configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
         *_, (last,) = train_epochs(rows, NgramBag(), [1], epochs=2)
-        assert last.train.n_rows == len(sheet_truth(small))
+        assert last.train.n_rows == len(sheet_truth(large))
         return np.concatenate([tensor.ravel() for tensor in last.classifier.tensors.values()])
 
-    expected = trained(examples)
-    assert (trained(examples.repartition(5)) == expected).all()
-    monkeypatch.setattr("shelftag.models.training.FAN_IN", 2)
-    monkeypatch.setattr("shelftag.models.training.MAX_COLLECTED", 1)
-    assert np.allclose(trained(examples), expected, atol=1e-5)
+    expected = trained(examples, 8, 10_000)
+    assert (trained(examples.repartition(5), 8, 10_000) == expected).all()
+    for tasks, batch_rows in ((1, 777), (64, 100)):
+        assert np.allclose(trained(examples, tasks, batch_rows), expected, rtol=0, atol=1e-8)
+
+
+def test_the_full_support_set_meets_its_bounds(spark, large):
+    rows, truth = training.few_shot_classifier(spark, large).collect(), sheet_truth(large)
+    support, query = having(rows, role="support"), having(rows, role="query")
+    assert len(support) >= 2_000 and len(query) >= 10_000
+    assert all(accuracy(some, truth) > majority_accuracy(support, some, truth) for some in (support, query))
+
+
+def test_once_the_support_set_is_drawn_query_flags_influence_nothing(spark, small, monkeypatch):
+    before, draw = training.few_shot_classifier(spark, small, shots=10, epochs=2).collect(), training.with_support_set
+
+    def draw_and_flip(*arguments):
+        return draw(*arguments).withColumn("truth", F.expr("if(NOT spare, truth, truth ^ 511)"))
+
+    monkeypatch.setattr(training, "with_support_set", draw_and_flip)
+    assert sorted(training.few_shot_classifier(spark, small, shots=10, epochs=2).collect()) == sorted(before)
+
+
+def test_a_label_list_of_any_length_is_learnt_and_saved_with_the_model(spark, tmp_path):
+    labels = ["啤酒", "it's tea", *(f"unsold {number}" for number in range(68))]
+    kinds = [("酒馆", "啤酒"), ("茶室", "it's tea")]
+    tables = {
+        "stores": [(str(at), f"{at}{kinds[at % 2][0]}", None, None, "店", None, None) for at in range(200)]
+        + [("0", "", None, None, "店", None, None), ("1", "茶", None, None, None, None, None)],
+        "store_skus": [(str(at), str(at % 2)) for at in range(200)],
+        "sku_labels": [(None, None, "name", str(at), label) for at, (_, label) in enumerate(kinds)],
+    }
+    source, output = write_warehouse(tmp_path / "source", tables), str(tmp_path / "output")
+    result = training.train_on_product_labels(spark, source, output, labels=labels, epochs=3, ngram_buckets=999)
+    rows = result.collect()
+    assert Counter(row.split for row in rows) == {"train": 160, "valid": 20, "test": 20}
+    for row in rows:
+        assert row.truth == [1 - int(row.id) % 2, int(row.id) % 2, *[0] * 68] == [score > 0.5 for score in row.scores]
+    reloaded = load_classifier(spark, f"{output}/model")
+    assert (reloaded.labels, reloaded.encoder.buckets) == (tuple(labels), 999)
+    assert_same_rows(reloaded.with_score_list(result.drop("scores")).collect(), rows)
+
+
+@pytest.mark.parametrize("warehouse", ["odd", "empty"])
+def test_product_labels_are_those_of_the_label_matrix(spark, request, warehouse):
+    source = request.getfixturevalue(warehouse)
+    matrix = ask_duckdb(source, f"SELECT id, name, appcode, storetype, drink_label FROM ({STORE_LABEL_MATRIX})")[1]
+    expected = [(*row[:4], [int(label in row[4]) for label in training.PRODUCT_LABELS]) for row in matrix if row[1]]
+    result = training.train_on_product_labels(spark, source, epochs=1)
+    assert_same_rows(result.drop("split", "scores").collect(), expected)

@@ -94,7 +94,7 @@ def model_tables(embedding_size: int = 4) -> dict[str, list[tuple]]:
     ]
     weights = [
         (name, row_no, (np.abs(row) if name == "norm_var" else row).tolist())
-        for name, shape in tensor_shapes(WINDOW_SIZE * embedding_size).items()
+        for name, shape in tensor_shapes(WINDOW_SIZE * embedding_size, True, 9).items()
         for row_no, row in enumerate(numbers.normal(size=shape) / 5)
     ]
     return {"token_vocab": vocabulary[::-1], "model_weights": weights[::-1]}
