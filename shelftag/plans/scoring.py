@@ -19,10 +19,10 @@ from shelftag.operators.metrics import multilabel_measures, scored_outcomes
 from shelftag.operators.sheet import with_truth
 from shelftag.operators.voting import with_tags
 from shelftag.plans.reporting import drop_blank_text
-from shelftag.schemas import SCORE_FILE, TAGS
+from shelftag.schemas import SCORE_FILE, SCORING_INPUT, SHEET, TAGS
 from shelftag.scratch import checkpoint, scratch_path
 from shelftag.sizing import use_all_cores
-from shelftag.sources.csv_files import export_csv, write_csv
+from shelftag.sources.csv_files import export_csv, read_csv, write_csv
 from shelftag.sources.files import export_parquet
 from shelftag.sources.warehouse import read_table
 
@@ -76,14 +76,19 @@ def score_candidate_stores(
     model: str | None = None,
     encoder: str | None = None,
     vectors: str | None = None,
+    stores_file: str | None = None,
 ) -> DataFrame:
     """Apply the classifier to every multi-source store and write nine probabilities for each.
 
     ``vectors`` is an output of :func:`embed_with_pretrained_encoder`; it spares running the encoder again.
+    ``stores_file`` is a CSV of the stores to score instead, such as :func:`prepare_scoring_input` writes.
     """
     classifier = load_classifier(spark, model or source, encoder)
-    stores = multi_source_stores(read_table(spark, source, "candidate_stores"))
-    stores = use_all_cores(drop_blank_text(stores, "Multi-source candidates").distinct())
+    if stores_file:
+        stores = read_csv(spark, stores_file, SCORING_INPUT)
+    else:
+        stores = multi_source_stores(read_table(spark, source, "candidate_stores"))
+    stores = use_all_cores(drop_blank_text(stores, "Stores to score").distinct())
     if vectors:
         stores = with_stored_vectors(stores, spark.read.parquet(vectors))
     scored = classifier.with_scores(stores).select(SCORE_FILE.names)
@@ -97,10 +102,14 @@ def evaluate_saved_model(
     *,
     model: str | None = None,
     encoder: str | None = None,
+    sheet_file: str | None = None,
 ) -> DataFrame:
-    """Measure the classifier on the reviewed sheet and write its 0/1 predictions as CSV."""
+    """Measure the classifier on the reviewed sheet and write its 0/1 predictions as CSV.
+
+    ``sheet_file`` is a CSV with the sheet's texts and flags to measure on instead, such as the test split.
+    """
     classifier = load_classifier(spark, model or source, encoder)
-    scored = checkpoint(classifier.with_scores(_usable_sheet(spark, source)))
+    scored = checkpoint(classifier.with_scores(_usable_sheet(spark, source, sheet_file)))
     write_csv(with_tags(scored).select(TAGS.names), output or scratch_path(spark, "predictions"))
     return multilabel_measures(scored_outcomes(scored))
 
@@ -117,18 +126,19 @@ def embed_with_pretrained_encoder(
 
     ``encoder`` is an ONNX encoder folder or a saved classifier, by default the warehouse's. Each
     distinct text of ``table`` is encoded once and stored under that text, for fine-tuning and scoring
-    to pick up. The result is each distinct store with its vector.
+    to pick up. The result is each distinct store that has a name and a type, with its ``embedding``.
     """
     output = output or scratch_path(spark, "text-vectors")
     stores = read_table(spark, source, table).withColumnRenamed("category1_new", "storetype")
-    stores = stores.select("id", "name", "storetype")
+    stores = with_text(stores.select("id", "name", "storetype"))
     vectors = export_parquet(text_vectors(stores, load_pretrained_encoder(spark, encoder or source)), output)
-    return with_stored_vectors(stores.distinct(), vectors)
+    return with_stored_vectors(stores.distinct(), vectors, "embedding")
 
 
 def _candidate_texts(spark: SparkSession, source: str) -> DataFrame:
     return use_all_cores(distinct_texts(read_table(spark, source, "candidate_stores")))
 
 
-def _usable_sheet(spark: SparkSession, source: str) -> DataFrame:
-    return use_all_cores(with_truth(with_text(read_table(spark, source, "reviewed_stores"))))
+def _usable_sheet(spark: SparkSession, source: str, file: str | None = None) -> DataFrame:
+    sheet = read_csv(spark, file, SHEET[1:]) if file else read_table(spark, source, "reviewed_stores")
+    return use_all_cores(with_truth(with_text(sheet)))

@@ -7,6 +7,7 @@ Any stage can therefore be started alone, and a stopped run can simply be starte
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +17,23 @@ from shelftag.models.store import load_classifier
 from shelftag.models.training import EPOCHS
 from shelftag.operators.candidates import multi_source_stores, one_text_per_store, with_text
 from shelftag.operators.voting import VOTERS, conform_scores, vote_tags
-from shelftag.plans.training import train_prototype_model
+from shelftag.plans.datasets import split_train_valid_test
+from shelftag.plans.extracts import prepare_scoring_input
+from shelftag.plans.scoring import evaluate_saved_model
+from shelftag.plans.training import finetune_text_encoder, train_prototype_model
 from shelftag.schemas import IDENTITY, SCORE_FILE, SCORING_INPUT, TAGS
 from shelftag.scratch import scratch_path
 from shelftag.sizing import use_all_cores
-from shelftag.sources.csv_files import read_export, write_csv
+from shelftag.sources.csv_files import read_csv, read_export, write_csv
 from shelftag.sources.lake import LakeTable
 from shelftag.sources.serving import TAG_TABLE, ServingDatabase
+from shelftag.sources.tag_files import export_tags
 from shelftag.sources.warehouse import read_table
 
 log = logging.getLogger(__name__)
 
 STAGES = ("train", "select", "score", "vote", "publish")
+TUNING_STAGES = ("split", "train", "test", "prepare", "score", "vote", "publish")
 OWN_VOTER, SECOND_VOTER = VOTERS
 
 
@@ -37,6 +43,7 @@ def tag_stores_with_saved_model(
     output: str | None = None,
     *,
     model: str | None = None,
+    encoder: str | None = None,
     second_voter: str = SECOND_VOTER,
     table: str | None = None,
     database: str | None = None,
@@ -44,12 +51,13 @@ def tag_stores_with_saved_model(
 ) -> DataFrame:
     """Retag without training: score the candidates, vote with a second model and publish.
 
-    The result is the output of the last stage run, normally the published table.
+    The result is the output of the last stage run, normally the published table. A model that was tuned on a
+    pretrained encoder needs that ``encoder`` again.
     """
     if "train" in stages:
         raise ValueError("This job uses a saved model; tag_stores_end_to_end trains a new one")
     output = output or scratch_path(spark, "tagging")
-    return TaggingRun(spark, source, output, model or source, second_voter, table, database).run(stages)
+    return TaggingRun(spark, source, output, model or source, second_voter, table, database, encoder).run(stages)
 
 
 def tag_stores_end_to_end(
@@ -57,6 +65,7 @@ def tag_stores_end_to_end(
     source: str,
     output: str | None = None,
     *,
+    encoder: str | None = None,
     epochs: int = EPOCHS,
     second_voter: str = SECOND_VOTER,
     table: str | None = None,
@@ -66,17 +75,33 @@ def tag_stores_end_to_end(
     """Train the classifier, score the candidates, vote with a second model and publish the tags.
 
     After publishing, the result is each published store with the new classifier's scores. If the
-    stages end earlier, it is the output of the last one.
+    stages end earlier, it is the output of the last one. With a pretrained ``encoder``, that is tuned.
     """
     output = output or scratch_path(spark, "tagging")
-    run = TaggingRun(spark, source, output, f"{output}/model", second_voter, table, database, epochs)
-    result = run.run(stages)
-    if "publish" not in stages:
-        return result
-    scores = run.scores().selectExpr("id", "true AS scored", *SCORES)
-    return result.join(scores, "id", "left").selectExpr(
-        *IDENTITY, "scored IS NOT NULL AS scored", *SCORES, *PREDS
-    )
+    run = TaggingRun(spark, source, output, f"{output}/model", second_voter, table, database, encoder, epochs)
+    return run.run_and_show_scores(stages)
+
+
+def tag_stores_with_tuned_encoder(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    encoder: str | None = None,
+    epochs: int = EPOCHS,
+    second_voter: str = SECOND_VOTER,
+    table: str | None = None,
+    database: str | None = None,
+    stages: Sequence[str] = TUNING_STAGES,
+) -> DataFrame:
+    """Split, tune a pretrained encoder, test it, prepare and score the candidates, vote and publish.
+
+    Every stage hands files to the next. ``encoder`` is by default the warehouse's saved classifier. The
+    result is that of :func:`tag_stores_end_to_end`.
+    """
+    output = output or scratch_path(spark, "tagging")
+    run = TuningRun(spark, source, output, f"{output}/model", second_voter, table, database, encoder or source, epochs)
+    return run.run_and_show_scores(stages)
 
 
 @dataclass(frozen=True)
@@ -94,19 +119,31 @@ class TaggingRun:
     second_voter: str = SECOND_VOTER
     table: str | None = None
     database: str | None = None
+    encoder: str | None = None
     epochs: int = EPOCHS
+    all_stages: ClassVar = STAGES
 
     def run(self, stages: Sequence[str]) -> DataFrame:
         """Run the named stages in their proper order and return the last one's output."""
-        if not stages or not set(stages) <= set(STAGES):
-            raise ValueError(f"Choose stages from {STAGES}, not {list(stages)}")
-        for stage in sorted(set(stages), key=STAGES.index):
+        if not stages or not set(stages) <= set(self.all_stages):
+            raise ValueError(f"Choose stages from {self.all_stages}, not {list(stages)}")
+        for stage in sorted(set(stages), key=self.all_stages.index):
             log.info("Stage %s", stage)
             result = getattr(self, stage)()
         return result
 
+    def run_and_show_scores(self, stages: Sequence[str]) -> DataFrame:
+        """Like :meth:`run`, but the published tags come with the own classifier's scores."""
+        result = self.run(stages)
+        if "publish" not in stages:
+            return result
+        scores = self.scores().selectExpr("id", "true AS scored", *SCORES)
+        return result.join(scores, "id", "left").selectExpr(*IDENTITY, "scored IS NOT NULL AS scored", *SCORES, *PREDS)
+
     def train(self) -> DataFrame:
         """Save the best epoch of a new classifier to ``output/model``."""
+        if self.encoder:
+            return finetune_text_encoder(self.spark, self.source, self.output, encoder=self.encoder, epochs=self.epochs)
         return train_prototype_model(self.spark, self.source, self.output, epochs=self.epochs)
 
     def select(self) -> DataFrame:
@@ -117,7 +154,7 @@ class TaggingRun:
 
     def score(self) -> DataFrame:
         """Write the reloaded classifier's scores to ``output/scores``."""
-        classifier = load_classifier(self.spark, self.model)
+        classifier = load_classifier(self.spark, self.model, self.encoder)
         write_csv(classifier.with_scores(use_all_cores(self.scoring_input())), f"{self.output}/scores")
         return self.scores()
 
@@ -126,8 +163,7 @@ class TaggingRun:
         delivered = read_table(self.spark, self.source, "model_scores")
         second = delivered.where(F.col("model") == self.second_voter)
         both = conform_scores(self.scores(), OWN_VOTER).union(conform_scores(second, SECOND_VOTER))
-        write_csv(vote_tags(both, VOTERS), f"{self.output}/vote")
-        return self.votes()
+        return export_tags(vote_tags(both, VOTERS), f"{self.output}/vote")
 
     def publish(self) -> DataFrame:
         """Replace the content of the tag table with the vote."""
@@ -151,3 +187,34 @@ class TaggingRun:
     def votes(self) -> DataFrame:
         """What :meth:`vote` wrote."""
         return read_export(self.spark, f"{self.output}/vote", TAGS)
+
+
+class TuningRun(TaggingRun):
+    """A run that tunes a pretrained encoder on split files, tests it, and scores the prepared scoring input."""
+
+    all_stages = TUNING_STAGES
+
+    def split(self) -> DataFrame:
+        """Write the training, validation and test files to ``output/splits``."""
+        return split_train_valid_test(self.spark, self.source, f"{self.output}/splits")
+
+    def train(self) -> DataFrame:
+        """Save the best epoch, with its tuned layer, to ``output/model``."""
+        settings = {"encoder": self.encoder, "splits": f"{self.output}/splits", "epochs": self.epochs}
+        return finetune_text_encoder(self.spark, self.source, self.output, **settings)
+
+    def test(self) -> DataFrame:
+        """Measure the reloaded model on the test file, and write its predictions to ``output/test_predictions``."""
+        settings = {"model": self.model, "encoder": self.encoder, "sheet_file": f"{self.output}/splits/split=test"}
+        measures = evaluate_saved_model(self.spark, self.source, f"{self.output}/test_predictions", **settings)
+        log.info("Test file: %s", measures.first().asDict())
+        return measures
+
+    def prepare(self) -> DataFrame:
+        """Write the input that all base models score to ``output/prepared``."""
+        return prepare_scoring_input(self.spark, self.source, f"{self.output}/prepared")
+
+    def scoring_input(self) -> DataFrame:
+        """One name and type for each store that has both in what :meth:`prepare` wrote."""
+        prepared = read_csv(self.spark, f"{self.output}/prepared/scoring_input", SCORING_INPUT)
+        return one_text_per_store(with_text(prepared))
