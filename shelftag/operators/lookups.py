@@ -16,6 +16,7 @@ from shelftag.operators.joins import probe, skewed_join
 from shelftag.sizing import collect_if_small
 
 MAX_SHIPPED_WORDS = 200_000
+MAX_SHIPPED_BYTES = 32 << 20
 
 
 def with_known_words(rows: DataFrame, text: str, words: str, table: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def with_known_words(rows: DataFrame, text: str, words: str, table: DataFrame) -
     known_type = MapType(StringType(), table.schema.toNullable()["value"].dataType)
     words = f"array_distinct({words})"
     shipped = collect_if_small(table, MAX_SHIPPED_WORDS)
-    if shipped is not None:
+    if shipped is not None and shipped.nbytes <= MAX_SHIPPED_BYTES:
         return rows.withColumn("known", _lookup_function(shipped, known_type)(F.expr(words)))
 
     def words_of(texts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftag.functions.text import ALPHANUMERIC, HAN, clean_name, not_blank, trim_white_space
@@ -70,24 +70,36 @@ class Segmenter:
         )
 
     def _with_words(self, rows: DataFrame, text: str, whole_gaps: bool = False) -> DataFrame:
-        rows, terms = self._with_term_pattern(rows.withColumn("_text", F.expr(text)))
-        rest = F.lit(f"[{HAN}]")
-        if whole_gaps:
-            gap_end = F.concat_ws("|", terms, F.lit(rf"[^{HAN}]|\z"))
-            rest = F.concat(rest, F.lit("+?(?="), gap_end, F.lit(")"))
-        pattern = F.concat_ws("|", F.lit(_LATIN_WORD), terms, rest)
-        return rows.withColumn("words", F.regexp_extract_all("_text", pattern, 0))
-
-    def _with_term_pattern(self, rows: DataFrame) -> tuple[DataFrame, Column]:
-        """The rows, and the alternatives that match the longest term in their ``_text``."""
+        rows = rows.withColumn("_text", F.expr(text))
         if self._compiled:
-            return rows, F.lit(self._compiled.term_pattern or None)
+            terms = [self._compiled.term_pattern] if self._compiled.term_pattern else []
+            gap_end = "|".join([*terms, rf"[^{HAN}]|\z"])
+            pattern = "|".join([_LATIN_WORD, *terms, f"[{HAN}]+?(?={gap_end})" if whole_gaps else f"[{HAN}]"])
+            return rows.withColumn("words", F.regexp_extract_all("_text", F.lit(pattern), 0))
         kinds = aggregate(self._terms, ["term"], "collect_set(kind)").toDF("word", "value")
         lengths = sorted(length for (length,) in kinds.selectExpr("length(word)").distinct().collect())
         rows = with_contained_words(rows, "_text", kinds, ALPHANUMERIC + HAN, lengths or [1])
-        # In descending order a term comes before its prefixes, so the longest one is tried first.
-        keep = "map_keys(map_filter(known, (term, kinds) -> array_contains(kinds, 'keep')))"
-        return rows, F.expr(f"sort_array({keep}, false)")
+        return rows.withColumn("words", F.expr(_cut_by_known_terms(whole_gaps)))
+
+
+def _cut_by_known_terms(whole_gaps: bool) -> str:
+    """The words of ``_text``, by walking through each Han run with the few terms in the row's ``known``.
+
+    The walk copies the run and puts spaces around each word that it finds.
+    """
+    fitting = "(term, kinds) -> array_contains(kinds, 'keep') AND startswith(walk.rest, term)"
+    # Of terms that start at the same place, the longest is the greatest.
+    longest = f"array_max(map_keys(map_filter(known, {fitting})))"
+    single = "left(walk.rest, 1)" if whole_gaps else "concat(left(walk.rest, 1), ' ')"
+    walked = f"""aggregate(
+        sequence(1, length(run)),
+        named_struct('done', '', 'rest', run),
+        (walk, unused) -> if(walk.rest = '', walk, transform(array({longest}), found -> named_struct(
+            'done', concat(walk.done, coalesce(concat(' ', found, ' '), {single})),
+            'rest', substring(walk.rest, coalesce(length(found), 1) + 1)))[0]),
+        walk -> array_remove(split(walk.done, ' '), ''))"""
+    runs = f"regexp_extract_all(_text, r'{_LATIN_WORD}|[{HAN}]+', 0)"
+    return f"flatten(transform({runs}, run -> if(ascii(run) < 128, array(run), {walked})))"
 
 
 class _Compiled(NamedTuple):
@@ -101,6 +113,8 @@ def _compile(terms: DataFrame) -> _Compiled | None:
     The terms hold only letters, digits and Han characters, so they need no escaping.
     """
     table = collect_if_small(terms, MAX_COMPILED_TERMS)
+    if table is None:
+        table = collect_if_small(terms.distinct(), MAX_COMPILED_TERMS)
     if table is None:
         return None
     lines = set(zip(table["term"].to_pylist(), table["kind"].to_pylist()))

@@ -4,12 +4,11 @@ Dictionary terms are cut out first and are never split. In the *gaps* between th
 for a word if it is frequent, if its characters stick together (pointwise mutual information) and if
 varied neighbours occur on both sides (branching entropy; Jin and Tanaka-Ishii, 2006). Words too rare
 for that are recognised by how readily their characters begin, continue and end the known words. Each
-distinct gap is then cut once, along its likeliest path.
+distinct gap is then cut once, along its likeliest path. Words may have any length.
 """
 
 import math
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from shelftag.operators.segmentation import Segmenter
 from shelftag.scratch import checkpoint
 from shelftag.sizing import task_count, use_all_cores
 
-MAX_WORD_LENGTH = 4
+# A string with fewer uses is not taken for a word.
 MIN_COUNT = 5
 # Cohesion and freedom are in nats.
 MIN_COHESION = 2.5
@@ -31,7 +30,8 @@ MIN_FREEDOM = 0.5
 UNSEEN_WORD_SHARE = 0.05
 
 _EDGE = "_"
-_LENGTHS = range(1, MAX_WORD_LENGTH + 1)
+# Strings up to this length are counted wherever they occur, and longer ones where their start is promising.
+_FIRST_LEVEL = 4
 
 
 class StatisticalSegmenter:
@@ -40,7 +40,7 @@ class StatisticalSegmenter:
     Each distinct text counts once, so that a chain with many branches does not make its name a word.
     """
 
-    def __init__(self, dictionary: Segmenter, corpus: DataFrame, text: str = "name"):
+    def __init__(self, dictionary: Segmenter, corpus: DataFrame, text: str = "name", min_count: int = MIN_COUNT):
         self._dictionary = dictionary
         self._corpus, self._text = corpus, text
         pieces = dictionary.split_at_terms(use_all_cores(corpus.select(text).distinct()), text)
@@ -49,7 +49,7 @@ class StatisticalSegmenter:
         # Gaps are few bytes but much work, so they are spread rather than left to be coalesced.
         gaps = gaps.withColumnRenamed("word", "gap").repartition(task_count(corpus.sparkSession), "gap")
         self._gaps = checkpoint(gaps)
-        self._grams = checkpoint(_gram_statistics(self._gaps))
+        self._grams = _frequent_grams(self._gaps, min_count)
         self._n_characters = self._gaps.agg(F.expr("sum(n * length(gap))")).first()[0] or 1
 
     def new_words(self) -> DataFrame:
@@ -69,8 +69,10 @@ class StatisticalSegmenter:
 
     def segmented_corpus(self) -> DataFrame:
         """The corpus with ``words``. Put end to end, they are a text's letters, digits and Han."""
-        priced = with_contained_words(self._gaps, "gap", checkpoint(self._costs()), HAN, _LENGTHS)
-        cuts = priced.select("gap", F.arrow_udf(_cut_gaps, "array<string>")("gap", "known"))
+        costs = checkpoint(self._costs())
+        lengths = sorted(length for (length,) in costs.selectExpr("length(word)").distinct().collect()) or [1]
+        priced = with_contained_words(self._gaps, "gap", costs, HAN, lengths)
+        cuts = priced.selectExpr("gap", _cheapest_cut(lengths))
         rows = self._dictionary.split_at_terms(use_all_cores(self._corpus), self._text)
         rows = with_known_words(rows, "words", "words", checkpoint(cuts.toDF("word", "value")))
         words = "flatten(transform(words, piece -> coalesce(known[piece], array(piece))))"
@@ -102,50 +104,88 @@ class StatisticalSegmenter:
         return word_costs.union(aggregate(places, ["character"], array_of(costs)))
 
 
-def _gram_statistics(gaps: DataFrame) -> DataFrame:
-    """Characters and frequent n-grams with their uses and ``freedom``, the lesser side's entropy.
+def _frequent_grams(gaps: DataFrame, min_count: int) -> DataFrame:
+    """Characters and frequent n-grams with their uses and ``freedom``, grown level by level until none is left.
 
+    Each level extends strings to at most twice their length. A string is not extended if that could give no
+    word: if it is rare, if the same character always precedes it, or if it only repeats a short unit.
+    """
+    padded = gaps.selectExpr("n", f"concat('{_EDGE}', gap, '{_EDGE}') AS text")
+    short = ", ".join(substrings("text", length + 2, HAN + _EDGE) for length in range(1, _FIRST_LEVEL + 1))
+    grams = level = checkpoint(_statistics(padded.selectExpr("n", f"explode(concat({short})) AS window"), min_count))
+    length = _FIRST_LEVEL
+    while True:
+        stutters = f"{length > _FIRST_LEVEL} AND contains(substring(word, 2), left(word, {length // 2}))"
+        stems = level.where(f"length(word) = {length} AND is_open AND NOT ({stutters})").select("word")
+        if stems.isEmpty():
+            return grams.drop("is_open")
+        pattern = rf"(?=(.[{HAN}]{{{length + 1},{2 * length}}}.))"
+        tails = padded.selectExpr("n", f"explode(regexp_extract_all(text, r'{pattern}', 1)) AS tail")
+        tails = skewed_join(tails.withColumn("word", F.substring("tail", 2, length)), stems, "word")
+        windows = f"explode(transform(sequence({length + 3}, length(tail)), size -> left(tail, size))) AS window"
+        level, length = checkpoint(_statistics(tails.selectExpr("n", windows), min_count)), 2 * length
+        grams = grams.union(level)
+
+
+def _statistics(windows: DataFrame, min_count: int) -> DataFrame:
+    """The figures of the strings in ``window``, where each has one neighbour on either side.
+
+    ``freedom`` is the entropy of the less varied side, and ``is_open`` says whether the left one varies at all.
     Each end of a gap counts as a neighbour never seen before.
     """
-    padded = f"concat('{_EDGE}', gap, '{_EDGE}')"
-    windows = ", ".join(substrings(padded, length + 2, HAN + _EDGE) for length in _LENGTHS)
-    neighbours = gaps.selectExpr("n", f"explode(concat({windows})) AS window").selectExpr(
+    neighbours = windows.selectExpr(
         "n",
         "substring(window, 2, length(window) - 2) AS word",
         "stack(2, true, ascii(window), false, ascii(right(window, 1))) AS (before, neighbour)",
     )
     counts = aggregate(neighbours, ["word", "before", "neighbour"], "sum(n) AS n")
-    repeats = f"if(neighbour = {ord(_EDGE)}, 0, n * ln(n))"
+    is_edge = f"neighbour = {ord(_EDGE)}"
+    repeats = f"if({is_edge}, 0, n * ln(n))"
     grams = aggregate(
         counts,
         ["word"],
         "sum(if(before, n, 0)) AS n_uses",
         f"greatest(sum(if(before, {repeats}, 0)), sum(if(before, 0, {repeats}))) AS repeats",
+        f"count_if(before) > 1 OR any(before AND {is_edge}) AS is_open",
     )
-    frequent = grams.where(f"n_uses >= {MIN_COUNT} OR length(word) = 1")
-    return frequent.selectExpr("word", "n_uses", "ln(n_uses) - repeats / n_uses AS freedom")
-
+    frequent = grams.where(f"n_uses >= {int(min_count)} OR length(word) = 1")
+    return frequent.selectExpr("word", "n_uses", "ln(n_uses) - repeats / n_uses AS freedom", "is_open")
 
-def _cut_gaps(gaps: pa.Array, cost_maps: pa.Array) -> pa.Array:
-    cuts = map(_cheapest_cut, gaps.to_pylist(), map(dict, cost_maps.to_pylist()))
-    return pa.array(cuts, pa.list_(pa.string()))
 
+def _cheapest_cut(lengths: list[int]) -> str:
+    """The words of ``gap`` on its cheapest path, given the costs in ``known`` of units of these lengths.
 
-def _cheapest_cut(gap: str, costs: dict[str, list[float]]) -> list[str]:
-    # For each start: the cost of the rest of the gap, and where its first word ends.
-    best = {len(gap): (0.0, None)}
-    for start in reversed(range(len(gap))):
-        ends = range(start + 1, min(start + MAX_WORD_LENGTH, len(gap)) + 1)
-        best[start] = min((_cost(gap[start:end], costs) + best[end][0], end) for end in ends)
-    words, start = [], 0
-    while start < len(gap):
-        words.append(gap[start : best[start][1]])
-        start = best[start][1]
-    return words
+    For each position so far, ``paths`` has the cost of the best path up to it and the ``start`` of that path's
+    last word. ``open`` is the best path that ends inside an unseen word.
+    """
 
+    def path(cost: str, start: str) -> str:
+        return f"named_struct('cost', {cost}, 'start', {start})"
 
-def _cost(word: str, costs: dict[str, list[float]]) -> float:
-    if word in costs:
-        return costs[word][0]
-    first, *inner, last = (costs[character] for character in word)
-    return first[1] + sum(one[2] for one in inner) + last[3] - math.log(UNSEEN_WORD_SHARE)
+    never, path_type = "double('inf')", "struct<cost: double, start: int>"
+    as_first, as_inner, as_last = (f"known[substring(gap, at, 1)][{place}]" for place in (1, 2, 3))
+    by_known_unit = [
+        path(
+            f"coalesce(get(best.paths, at - {n}).cost + known[substring(gap, at - {n - 1}, {n})][0], {never})",
+            f"at - {n}",
+        )
+        for n in lengths
+    ]
+    closed = path(f"best.open.cost + {as_last}", "best.open.start")
+    continued = path(f"best.open.cost + {as_inner}", "best.open.start")
+    opened = path(f"best.paths[at - 1].cost + {as_first} + {-math.log(UNSEEN_WORD_SHARE)}D", "at - 1")
+    start = f"named_struct('paths', array({path('0D', '0')}), 'open', {path(never, '0')})"
+    previous = "best.paths[back.at].start"
+    return f"""aggregate(
+        sequence(1, length(gap)),
+        CAST({start} AS struct<paths: array<{path_type}>, open: {path_type}>),
+        (best, at) -> named_struct(
+            'paths', concat(best.paths, array(least({", ".join(by_known_unit)}, {closed}))),
+            'open', least({continued}, {opened})),
+        best -> aggregate(
+            best.paths,
+            named_struct('at', length(gap), 'words', CAST(array() AS array<string>)),
+            (back, unused) -> if(back.at = 0, back, named_struct(
+                'at', {previous},
+                'words', concat(array(substring(gap, {previous} + 1, back.at - {previous})), back.words))),
+            back -> back.words))"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelftag.functions.text import clean_name
 from shelftag.operators.grouping import aggregate
 from shelftag.operators.segmentation import Segmenter, trimmed_terms
-from shelftag.operators.word_discovery import StatisticalSegmenter
+from shelftag.operators.word_discovery import MIN_COUNT, StatisticalSegmenter
 from shelftag.scratch import scratch_path
 from shelftag.sizing import use_all_cores
 from shelftag.sources.csv_files import export_csv
@@ -43,25 +43,33 @@ def cut_store_names(
 ) -> DataFrame:
     """Clean and segment every candidate's name and remove stop words, as keyword work needs it.
 
-    The word lists are the warehouse's ``terms`` unless ``keep`` or ``stop`` name text files.
+    Each of the two word lists is the warehouse's unless ``keep`` or ``stop`` names text files for it.
     """
-    lists = {kind: paths for kind, paths in {"keep": keep, "stop": stop}.items() if paths}
-    terms = read_word_lists(spark, lists) if lists else read_table(spark, source, "terms")
+    terms = read_table(spark, source, "terms").select("term", "kind")
+    for kind, paths in {"keep": keep, "stop": stop}.items():
+        if paths:
+            terms = terms.where(f"kind <> '{kind}'").union(read_word_lists(spark, {kind: paths}))
     stores = use_all_cores(read_table(spark, source, "candidate_stores").select("id", "name"))
     cut = Segmenter(terms).cut(stores).selectExpr("id", "name", "array_join(words, ' ') AS cut_name")
     return export_csv(cut, output or scratch_path(spark, "cut-names"))
 
 
-def segment_names_statistically(spark: SparkSession, source: str) -> DataFrame:
-    """Cut the candidates' names into dictionary terms and, between those, words learnt from the names."""
-    return _learn_from_candidates(spark, source).segmented_corpus()
+def segment_names_statistically(spark: SparkSession, source: str, *, min_count: int = MIN_COUNT) -> DataFrame:
+    """Cut the candidates' names into dictionary terms and, between those, words learnt from the names.
+
+    A word is learnt only if the distinct names use it at least ``min_count`` times.
+    """
+    return _learn_from_candidates(spark, source, min_count).segmented_corpus()
 
 
-def words_missing_from_dictionary(spark: SparkSession, source: str) -> DataFrame:
-    """List the words that the candidates' names use but the do-not-split dictionary lacks."""
-    return _learn_from_candidates(spark, source).new_words()
+def words_missing_from_dictionary(spark: SparkSession, source: str, *, min_count: int = MIN_COUNT) -> DataFrame:
+    """List the words that the candidates' names use but the do-not-split dictionary lacks.
+
+    A word is listed only if the distinct names use it at least ``min_count`` times.
+    """
+    return _learn_from_candidates(spark, source, min_count).new_words()
 
 
-def _learn_from_candidates(spark: SparkSession, source: str) -> StatisticalSegmenter:
+def _learn_from_candidates(spark: SparkSession, source: str, min_count: int) -> StatisticalSegmenter:
     stores, terms = read_tables(spark, source, "candidate_stores", "terms")
-    return StatisticalSegmenter(Segmenter(terms), stores.select("id", "name"))
+    return StatisticalSegmenter(Segmenter(terms), stores.select("id", "name"), min_count=min_count)

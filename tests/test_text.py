@@ -13,7 +13,7 @@ from shelftag.operators.segmentation import Segmenter, longest_match_pattern
 from shelftag.operators.word_discovery import StatisticalSegmenter
 from shelftag.plans import names
 from tests.comparison import assert_same_rows
-from tests.warehouses import altered_copy, frame, table_rows
+from tests.warehouses import altered_copy, frame, table_rows, write_warehouse
 
 CLEANED = {
     "好运超市(人民路店)": "好运超市 ",
@@ -102,6 +102,41 @@ def test_unlisted_words_are_found_and_listed_ones_are_favoured(spark):
     assert all(cuts["".join(one)] == one for one in sentences if straddling not in "".join(one))
 
 
+def test_planted_words_of_any_length_are_listed_and_kept_whole(spark, tmp_path):
+    characters, chance = map(chr, range(0x5000, 0x6000)), random.Random(0)
+    words = ["".join(next(characters) for _ in range(length)) for length in [2, 3, 4, 5, 6, 7, 8] * 3 + [19]]
+    sentences = {"".join(one): one for one in (chance.sample(words, 3) for _ in range(120))}
+    stores = [("1", name, None, None, None, None) for name in [*sentences, "哈" * 3_000]]
+    source = write_warehouse(tmp_path, {"candidate_stores": stores})
+    listed = {row.word for row in names.words_missing_from_dictionary(spark, source).collect()}
+    assert listed == set(words)
+    cuts = {row.name: row.words for row in names.segment_names_statistically(spark, source).collect()}
+    assert sentences.items() <= cuts.items()
+    assert names.words_missing_from_dictionary(spark, source, min_count=100).collect() == []
+
+
+def test_a_dictionary_of_300_000_terms_needs_no_pattern_per_row(spark):
+    def character(number):
+        return f"decode(unhex(hex({number} + 20480)), 'UTF-16BE')"
+
+    pairs = spark.range(300_000).selectExpr(f"concat({character('id DIV 1000')}, {character('id % 1000')})", "'keep'")
+    segmenter = Segmenter(terms(spark, keep=["便利", "便利店"]).union(pairs))
+    name = texts(spark, ["好运" + chr(0x5001) + chr(0x5002) + "便利店24h"])
+    assert segmenter.segment(name).first().words == ["好", "运", chr(0x5001) + chr(0x5002), "便利店", "24h"]
+    assert segmenter.split_at_terms(name).first().words == ["好运", chr(0x5001) + chr(0x5002), "便利店", "24h"]
+
+
+def test_passing_one_word_list_keeps_the_other(spark, tmp_path):
+    tables = {
+        "candidate_stores": [("1", "北京好运超市", None, None, None, None)],
+        "terms": [("超市", "keep", None), ("北", "stop", None)],
+    }
+    source = write_warehouse(tmp_path, tables)
+    (tmp_path / "list.txt").write_text("好运\n京", "utf-8")
+    for kind, expected in {"keep": "京 好运 超 市", "stop": "北 好 运 超市"}.items():
+        assert names.cut_store_names(spark, source, **{kind: [f"{tmp_path}/list.txt"]}).first().cut_name == expected
+
+
 def test_terms_withheld_from_the_dictionary_are_recovered(spark, medium, tmp_path):
     reduced = altered_copy(medium, tmp_path, terms=lambda rows: rows[::3] + rows[1::3])
 
