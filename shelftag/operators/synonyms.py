@@ -5,7 +5,9 @@ cut into blocks of bounded size, a task multiplies one block of each, and only e
 candidates leave the task.
 """
 
+import logging
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,23 +15,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftag.arrow import from_matrix, to_matrix
+from shelftag.arrow import list_sizes, to_matrix
 from shelftag.functions.draws import SEED, draw_below, draw_share
 from shelftag.functions.wide import number_array
 from shelftag.operators.grouping import top_per_group
 from shelftag.sizing import task_count
 
+log = logging.getLogger(__name__)
+
 SYNONYMS_PER_WORD = 3
 MIN_BLOCK_WORDS = 2_048
 MAX_BLOCK_WORDS = 32_768
 QUERIES_PER_PRODUCT = 256
 
-# The approximate search learns its cells and its reach from samples of at most these sizes.
-MAX_CELLS = 4_096
-SAMPLED_WORDS_PER_CELL = 16
+# The approximate search makes this many cells for each square root of the vocabulary's size.
+CELLS_PER_ROOT = 4
+# It learns them, and how many of them a word has to visit, from samples of about these sizes.
+SAMPLED_WORDS_PER_CELL = 12
 TRIAL_WORDS = 512
-TARGET_RECALL = 0.97
+TARGET_RECALL = 0.95
 
+_VISITS = "array<struct<region: int, cells: array<int>>>"
 _RESULT = ["word", "position", "synonym", "similarity"]
 
 
@@ -42,9 +48,11 @@ def nearest_words(
     that agree to nine decimals are ordered by code point.
     """
     known = _non_zero(vectors)
-    queries = known if words is None else known.join(words, "word", "left_semi")
     n_known = known.count()
-    return _search_all(queries, known, n_known, n_known, k).select(_RESULT)
+    if words is None:
+        return _search_all(known, known, n_known, n_known, k).select(_RESULT)
+    queries = known.join(words, "word", "left_semi")
+    return _search_all(queries, known, min(words.count(), n_known), n_known, k).select(_RESULT)
 
 
 def with_unknown_words(nearest: DataFrame, words: DataFrame) -> DataFrame:
@@ -59,40 +67,57 @@ def approximate_nearest_words(
 ) -> DataFrame:
     """Like :func:`nearest_words`, but each word is compared only with the cells closest to it.
 
-    The vocabulary is clustered into about the square root of its size in cells. An exact search for
-    a few hundred trial words shows how many cells a word has to visit to reach ``recall``.
-    Similarities have nine decimals, so they never rise with the position.
+    The vocabulary is clustered into small cells, and those into regions. A word is sent once to each region
+    in which it visits cells. An exact search for a few hundred trial words shows how many cells a word has to
+    visit to reach ``recall``. The method is the same at every size. Similarities have nine decimals, so they
+    never rise with the position.
     """
     known = _non_zero(vectors)
     n_known = known.count()
-    if n_known <= TRIAL_WORDS:
-        nearest = _search_all(known, known, n_known, n_known, k)
-    else:
-        nearest = _search_nearby(known, n_known, k, recall, seed)
-    return nearest.withColumn("similarity", F.col("rounded")).select(_RESULT)
-
-
-def _search_nearby(known: DataFrame, n_known: int, k: int, recall: float, seed: int) -> DataFrame:
-    n_cells = min(math.isqrt(n_known), MAX_CELLS)
+    if not n_known:
+        return nearest_words(known, k=k)
+    n_cells = CELLS_PER_ROOT * math.isqrt(n_known)
     sample = _sample(known, n_cells * SAMPLED_WORDS_PER_CELL / n_known, seed, "cells")
     sample = _unit_rows(sample.toArrow().sort_by("word")["vector"])
-    centres = _cell_centres(sample, n_cells, k + 1, seed)
+    centres = _cell_centres(sample, min(n_cells, len(sample) // (k + 1) + 1), k + 1, seed)
+    regions = _closest_cells(centres, _cell_centres(centres, math.isqrt(len(centres)), 1, seed), 1)[:, 0]
+    cells = _Cells(centres, regions)
     trial_words = _sample(known, TRIAL_WORDS / n_known, seed, "trial")
-    trial = _search_all(trial_words, known, TRIAL_WORDS, n_known, k)
-    reach = _cells_to_visit(trial, known, centres, recall)
+    reach = _cells_to_visit(_search_all(trial_words, known, TRIAL_WORDS, n_known, k), known, centres, recall)
 
-    def in_cells(rows: DataFrame, count: int) -> tuple[DataFrame, np.ndarray]:
-        def closest(column: pa.Array) -> pa.Array:
-            return from_matrix(_closest_cells(_unit_rows(column), centres, count))
+    def in_regions(rows: DataFrame, count: int) -> tuple[DataFrame, np.ndarray]:
+        def visits(column: pa.Array) -> pa.Array:
+            return cells.visits(_unit_rows(column), count)
 
-        visits = np.bincount(_closest_cells(sample, centres, count).ravel(), minlength=len(centres))
-        cells = F.explode_outer(F.arrow_udf(closest, "array<int>")("vector"))
-        return rows.select("word", "vector", cells.alias("cell")), visits * n_known / len(sample)
+        loads = np.bincount(cells.visits(sample, count).flatten().field("region"), minlength=regions.max() + 1)
+        placed = rows.select("word", "vector", F.inline_outer(F.arrow_udf(visits, _VISITS)("vector")))
+        return placed, loads * n_known / len(sample)
 
+    members = np.bincount(_closest_cells(sample, centres, 1)[:, 0], minlength=len(centres))
+    share = members[_closest_cells(sample, centres, reach)].sum() / len(sample) ** 2
+    log.info("A word visits %d of %d cells; the share of pairs compared is about %.3f", reach, len(centres), share)
     # Among words with one and the same vector, none beyond the first k + 1 can be anyone's neighbour.
-    candidates, candidate_loads = in_cells(top_per_group(known, ["vector"], ["word"], k + 1), 1)
-    queries, query_loads = in_cells(known, reach)
-    return _search_cells(queries, candidates, query_loads, candidate_loads, k)
+    candidates, candidate_loads = in_regions(top_per_group(known, ["vector"], ["word"], k + 1), 1)
+    queries, query_loads = in_regions(known, reach)
+    nearest = _search_regions(queries, candidates, query_loads, candidate_loads, k)
+    return nearest.withColumn("similarity", F.col("rounded")).select(_RESULT)
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The centre of each cell, and the number of its region."""
+
+    centres: np.ndarray
+    regions: np.ndarray
+
+    def visits(self, units: np.ndarray, count: int) -> pa.Array:
+        """Each vector's ``count`` closest cells, by region."""
+        closest = _closest_cells(units, self.centres, count)
+        closest = np.take_along_axis(closest, self.regions[closest].argsort(axis=1), axis=1)
+        is_first = np.diff(self.regions[closest], prepend=-1) != 0
+        cells = pa.ListArray.from_arrays(np.append(np.flatnonzero(is_first), closest.size), closest.ravel())
+        visits = pa.StructArray.from_arrays([self.regions[closest[is_first]], cells], ["region", "cells"])
+        return pa.ListArray.from_arrays(np.append(0, is_first.sum(axis=1).cumsum()), visits)
 
 
 def _non_zero(vectors: DataFrame) -> DataFrame:
@@ -106,23 +131,23 @@ def _sample(words: DataFrame, share: float, seed: int, purpose: str) -> DataFram
 def _search_all(
     queries: DataFrame, candidates: DataFrame, n_queries: int, n_candidates: int, k: int
 ) -> DataFrame:
-    queries, candidates = (rows.withColumn("cell", F.lit(0)) for rows in (queries, candidates))
-    return _search_cells(queries, candidates, np.array([n_queries]), np.array([n_candidates]), k)
+    queries, candidates = (rows.selectExpr("*", "0 AS region", "array(0) AS cells") for rows in (queries, candidates))
+    return _search_regions(queries, candidates, np.array([n_queries]), np.array([n_candidates]), k)
 
 
-def _search_cells(
+def _search_regions(
     queries: DataFrame,
     candidates: DataFrame,
     query_loads: np.ndarray,
     candidate_loads: np.ndarray,
     k: int,
 ) -> DataFrame:
-    """Compare the queries and candidates of each ``cell``, given about how many each cell has."""
+    """Compare the queries and candidates that share ``cells``, given about how many each ``region`` has."""
     tasks = task_count(queries.sparkSession)
     comparisons = query_loads.astype(float) @ candidate_loads
     block_words = np.clip(math.sqrt(comparisons / tasks), MIN_BLOCK_WORDS, MAX_BLOCK_WORDS)
     query_blocks, candidate_blocks = (
-        f"{number_array((loads // block_words + 1).astype(int), 'bigint')}[cell]"
+        f"{number_array((loads // block_words + 1).astype(int), 'bigint')}[region]"
         for loads in (query_loads, candidate_loads)
     )
     queries = queries.selectExpr(
@@ -137,7 +162,7 @@ def _search_cells(
         f"explode(sequence(0, {query_blocks} - 1)) AS query_block",
         f"{draw_below(candidate_blocks, SEED, 'block', 'word')} AS candidate_block",
     )
-    block = ("cell", "query_block", "candidate_block")
+    block = ("region", "query_block", "candidate_block")
     best = (
         queries.unionByName(candidates)
         .repartition(tasks, *block)
@@ -153,27 +178,44 @@ def _search_cells(
 def _best_in_block(rows: pa.Table, k: int) -> pa.Table:
     queries = rows.filter(rows["is_query"])
     candidates = rows.filter(pc.invert(rows["is_query"])).sort_by("word")
-    # One more than k is taken because a word may find itself.
-    best = np.zeros((len(queries), min(k + 1, len(candidates))), int)
-    similarity = np.zeros(best.shape)
-    if best.size:
+    # One more than k is kept because a word may find itself.
+    best, similarity = np.zeros((len(queries), k + 1), int), np.full((len(queries), k + 1), -np.inf)
+    if len(queries) and len(candidates):
         query_units, candidate_units = _unit_rows(queries["vector"]), _unit_rows(candidates["vector"])
-        for start in range(0, len(queries), QUERIES_PER_PRODUCT):
-            part = slice(start, start + QUERIES_PER_PRODUCT)
-            cosines = query_units[part] @ candidate_units.T
-            best[part] = _greatest_columns(cosines.round(9), best.shape[1])
-            similarity[part] = np.take_along_axis(cosines, best[part], axis=1)
+        visitors = _rows_by_cell(queries)
+        for cell, members in _rows_by_cell(candidates).items():
+            units, waiting = candidate_units[members], visitors.get(cell, ())
+            for start in range(0, len(waiting), QUERIES_PER_PRODUCT):
+                part = waiting[start : start + QUERIES_PER_PRODUCT]
+                cosines = query_units[part] @ units.T
+                best[part], similarity[part] = _merged(best[part], similarity[part], members, cosines)
+    found = np.isfinite(similarity)
     pairs = pa.table(
         {
-            "word": queries["word"].take(np.arange(len(queries)).repeat(best.shape[1])),
-            "synonym": candidates["word"].take(best.ravel()),
-            "similarity": similarity.ravel(),
-            "rounded": similarity.ravel().round(9),
+            "word": queries["word"].take(found.nonzero()[0]),
+            "synonym": candidates["word"].take(best[found]),
+            "similarity": similarity[found],
+            "rounded": similarity[found].round(9),
         }
     )
     return pairs.filter(pc.not_equal(pairs["word"], pairs["synonym"]))
 
 
+def _rows_by_cell(rows: pa.Table) -> dict[int, np.ndarray]:
+    cells = pc.list_flatten(rows["cells"]).to_numpy()
+    order = cells.argsort(kind="stable")
+    numbers, firsts = np.unique(cells[order], return_index=True)
+    return dict(zip(numbers, np.split(np.arange(len(rows)).repeat(list_sizes(rows["cells"]))[order], firsts[1:])))
+
+
+def _merged(best: np.ndarray, similarity: np.ndarray, members: np.ndarray, cosines: np.ndarray) -> list[np.ndarray]:
+    """Each query's best candidates and their cosines, after it has also met ``members``."""
+    columns = _greatest_columns(cosines.round(9), min(best.shape[1], len(members)))
+    both = np.hstack([best, members[columns]]), np.hstack([similarity, np.take_along_axis(cosines, columns, axis=1)])
+    kept = np.argsort(-both[1].round(9), axis=1, kind="stable")[:, : best.shape[1]]
+    return [np.take_along_axis(values, kept, axis=1) for values in both]
+
+
 def _greatest_columns(values: np.ndarray, count: int) -> np.ndarray:
     """Each row's greatest columns, the first among equals. ``values`` is used up."""
     columns = []
@@ -212,6 +254,8 @@ def _cells_to_visit(trial: DataFrame, known: DataFrame, centres: np.ndarray, rec
     """How many of a word's closest cells hold the share ``recall`` of its true neighbours."""
     pairs = trial.join(known, "word").join(known.toDF("synonym", "other"), "synonym")
     pairs = pairs.select("vector", "other").toArrow()
+    if not pairs.num_rows:
+        return 1
     closeness = _unit_rows(pairs["vector"]) @ centres.T
     homes = _closest_cells(_unit_rows(pairs["other"]), centres, 1)
     needed = (closeness >= np.take_along_axis(closeness, homes, axis=1)).sum(axis=1)

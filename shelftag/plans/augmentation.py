@@ -21,23 +21,25 @@ def train_word_vectors(
     *,
     size: int = word_vectors.VECTOR_SIZE,
     window: int = word_vectors.WINDOW,
+    min_contexts: int = word_vectors.MIN_CONTEXTS,
     seed: int = SEED,
 ) -> DataFrame:
     """Learn word vectors from the candidates' distinct names and store them as Parquet.
 
-    The output has the layout of the warehouse's ``word_vectors`` and can take its place.
+    The output has the layout of the warehouse's ``word_vectors`` and can take its place. A word gets a
+    vector only if it is seen with at least ``min_contexts`` neighbours.
     """
     output = output or scratch_path(spark, "word-vectors")
     stores, terms = read_tables(spark, source, "candidate_stores", "terms")
     names = Segmenter(terms).segment(use_all_cores(stores.select("name").distinct()))
-    return export_parquet(word_vectors.learn_word_vectors(names, size, window, seed=seed), output)
+    return export_parquet(word_vectors.learn_word_vectors(names, size, window, min_contexts, seed), output)
 
 
 def nearest_synonyms(spark: SparkSession, source: str, *, k: int = synonyms.SYNONYMS_PER_WORD) -> DataFrame:
     """Find the most similar words for every word of the training names. Unknown words get themselves."""
     sheet, terms, vectors = read_tables(spark, source, "reviewed_stores", "terms", "word_vectors")
     names = Segmenter(terms).segment(use_all_cores(sheet.select("name")))
-    words = checkpoint(names.selectExpr("explode(array_distinct(words)) AS word").distinct())
+    words = _words_in_use(names)
     return synonyms.with_unknown_words(synonyms.nearest_words(vectors, words, k), words)
 
 
@@ -79,13 +81,15 @@ def augment_store_names(
     replace_rate: float = EDIT_RATE,
     swap_rate: float = EDIT_RATE,
     vectors: str | None = None,
+    synonym_table: str | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Enlarge the training sheet with variants of each name, by synonym replacement and swaps.
 
     ``vectors`` is an output of :func:`train_word_vectors`, to use in place of the warehouse's.
+    ``synonym_table`` is a stored result of either synonym search; with it, nothing is searched.
     """
-    rows = with_words_and_synonyms(_named_rows(spark, source), source, vectors)
+    rows = with_words_and_synonyms(_named_rows(spark, source), source, vectors, synonym_table)
     variants = augmentation.fan_out(rows, num_aug, replace_rate, swap_rate, seed).selectExpr(
         "row_id",
         "technique",
@@ -97,15 +101,23 @@ def augment_store_names(
     return export_csv(variants, output or scratch_path(spark, "augmented-names"))
 
 
-def with_words_and_synonyms(rows: DataFrame, source: str, vectors: str | None = None) -> DataFrame:
+def with_words_and_synonyms(
+    rows: DataFrame, source: str, vectors: str | None = None, synonym_table: str | None = None
+) -> DataFrame:
     """Add each name's ``words`` and their ``synonyms``, by the warehouse's dictionary and vectors.
 
-    Synonyms are searched for the whole vocabulary, which spares a second pass over the names.
+    Synonyms are searched only for the words that the names use.
     """
     spark = rows.sparkSession
-    table = spark.read.parquet(vectors) if vectors else read_table(spark, source, "word_vectors")
     segmented = Segmenter(read_table(spark, source, "terms")).segment(rows)
-    return augmentation.with_synonyms(segmented, synonyms.nearest_words(table))
+    if synonym_table:
+        return augmentation.with_synonyms(segmented, spark.read.parquet(synonym_table))
+    table = spark.read.parquet(vectors) if vectors else read_table(spark, source, "word_vectors")
+    return augmentation.with_synonyms(segmented, synonyms.nearest_words(table, _words_in_use(segmented)))
+
+
+def _words_in_use(segmented: DataFrame) -> DataFrame:
+    return checkpoint(segmented.selectExpr("explode(array_distinct(words)) AS word").distinct())
 
 
 def _named_rows(spark: SparkSession, source: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Neighbour search against brute force, and learnt word vectors."""
 
+import logging
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -65,13 +67,37 @@ def test_approximate_search_on_the_warehouse(spark, source):
     assert_good_neighbours(rows, table_rows(source, "word_vectors"))
 
 
-@pytest.mark.parametrize("count, copies", [(3000, 0), (3000, 1000), (700, 700), (2, 0), (1, 0)])
+@pytest.mark.parametrize("count, copies", [(3000, 0), (3000, 1000), (700, 700), (300, 0), (9, 0), (2, 0), (1, 0)])
 def test_approximate_search_without_clusters_and_with_copies(spark, count, copies):
     vectors = random_vectors(count, copies)
     rows = approximate_nearest_words(frame(spark, TABLES["word_vectors"], vectors)).collect()
     assert_good_neighbours(rows, vectors)
 
 
+@pytest.mark.parametrize("clustered, most", [(True, 0.1), (False, 0.35)])
+def test_the_approximate_search_compares_a_small_share_of_all_pairs(spark, small, caplog, clustered, most):
+    caplog.set_level(logging.INFO, "shelftag")
+    vectors = table_rows(small, "word_vectors") if clustered else random_vectors(10_000)
+    assert_good_neighbours(approximate_nearest_words(frame(spark, TABLES["word_vectors"], vectors)).collect(), vectors)
+    (share,) = (record.args[-1] for record in caplog.records if "share of pairs" in record.msg)
+    assert share < most
+
+
+def test_augmenting_searches_only_words_in_use_or_reads_a_stored_table(spark, small, tmp_path, monkeypatch):
+    augmentation.nearest_synonyms(spark, small).write.parquet(f"{tmp_path}/synonyms")
+    searches = []
+
+    def recorded(vectors, words):
+        searches.append({row.word for row in words.collect()})
+        return nearest_words(vectors, words)
+
+    monkeypatch.setattr("shelftag.operators.synonyms.nearest_words", recorded)
+    searched = augmentation.augment_store_names(spark, small).collect()
+    stored = augmentation.augment_store_names(spark, small, synonym_table=f"{tmp_path}/synonyms").collect()
+    assert searches == [{word for row in searched for word in row.source.split()}]
+    assert Counter(stored) == Counter(searched)
+
+
 def test_words_with_the_same_neighbours_become_synonyms(spark):
     chance = random.Random(0)
     topics = [[f"{topic}{number}" for number in range(8)] for topic in "abcd"]
