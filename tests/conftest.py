@@ -44,9 +44,15 @@ def configure(spark) -> Iterator:
             spark.conf.set(key, value)
 
 
+def sample_warehouse(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_warehouse("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -56,12 +62,12 @@ def small_reordered(small, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def medium() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_warehouse("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_warehouse("sf0.1")
 
 
 @pytest.fixture(scope="session")
