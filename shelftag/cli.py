@@ -49,24 +49,24 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[types.ModuleType] = _JOB_MODULES) -> dict[str, Callable]:
     """All jobs by name: the public functions of the job modules that take the session first."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and next(iter(inspect.signature(function).parameters)) == "spark"
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[types.ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="shelftag", description="Tag stores with drink categories.")
+    parser = argparse.ArgumentParser(prog="shelftag", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -80,14 +80,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = _JOB_MODULES) -> None:
+    """Run one of the jobs in ``modules``."""
+    options = vars(build_parser(modules).parse_args(arguments))
     name, save_to, show, settings = (options.pop(key) for key in ("job", "save_to", "show", "conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelftag").setLevel(logging.INFO)
     spark = start_session(f"shelftag {name}", dict(setting.split("=", 1) for setting in settings))
-    result = jobs()[name](spark, **options)
+    result = jobs(modules)[name](spark, **options)
     if result is None:
         return
     if save_to:
