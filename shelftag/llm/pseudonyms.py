@@ -153,7 +153,8 @@ def _iban(value: Column, permutation: Permutation) -> Column:
         symbols = F.regexp_extract_all(F.concat(number, country, F.lit("00")), F.lit(r"\S"), 0)
         return F.format_string("%s%02d%s", country, 98 - F.aggregate(symbols, F.lit(0), append), number)
 
-    return F.when(checked(account) == value, let(_filled(account, _decimal(_numbers(account), 0, permutation)), checked))
+    other_account = _filled(account, _decimal(_numbers(account), 0, permutation))
+    return F.when(checked(account) == value, let(other_account, checked))
 
 
 def _ssn(value: Column, permutation: Permutation) -> Column:

@@ -53,8 +53,10 @@ def test_awkward_rows(spark, classifier):
     *odd, last = result.collect()
     assert result.columns == rows.columns and last.lang_pred == "bb"
     for row in odd:
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert row.lang_pred in ALPHABETS and 0 <= row.score <= 1 if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in ALPHABETS and 0 <= row.score <= 1
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
 
 
 def test_a_bounded_sample_depends_on_neither_ids_nor_partitions(spark):
@@ -66,7 +68,8 @@ def test_a_bounded_sample_depends_on_neither_ids_nor_partitions(spark):
 
 def test_without_labels_everything_is_undetermined(spark):
     nothing = train_language_classifier(documents(spark, [], LABELLED))
-    assert identify_languages(nothing, documents(spark, [(1, "abc")])).select("lang_pred", "score").first() == ("und", 0)
+    (row,) = identify_languages(nothing, documents(spark, [(1, "abc")])).collect()
+    assert (row.lang_pred, row.score) == ("und", 0)
     assert identify_languages(nothing, documents(spark, [])).collect() == []
 
 

@@ -68,7 +68,8 @@ def baseline(training, texts):
 @pytest.mark.parametrize("depth", [2, 4, 6])
 def test_scores_follow_the_recursive_definition(spark, depth):
     chance = random.Random(0)
-    texts = [" ".join(prose(chance, 15, "abÉ")) for _ in range(12)] + [text for text in ODD_TEXTS if len(text or "") < 99]
+    texts = [" ".join(prose(chance, 15, "abÉ")) for _ in range(12)]
+    texts += [text for text in ODD_TEXTS if len(text or "") < 99]
     training = texts[::2] + texts[:2]
     model = train_language_model(documents(spark, list(enumerate(training))), depth)
     scored = score_texts(model, documents(spark, list(enumerate(texts))), block_bytes=400).orderBy("doc_id").collect()

@@ -77,9 +77,8 @@ def test_the_ratio_is_witten_bell_and_carries_over_to_unlabelled_urls(spark):
     rows = [(url, label if place >= 200 else None) for place, (url, label) in enumerate(truth.items())]
     scored = score_urls(frame(spark, "url string, label string", rows)).collect()
 
-    allow, block = (
-        witten_bell(url for url, given in rows if given == label and zlib.crc32(url.encode()) % 5) for label in alphabets
-    )
+    training = [(url, label) for url, label in rows if zlib.crc32(url.encode()) % 5]
+    allow, block = (witten_bell(url for url, given in training if given == label) for label in alphabets)
     for row in scored:
         ratios = [math.log(allow(gram) / block(gram)) for gram in grams(row.url)]
         assert row.log_ratio == pytest.approx(sum(ratios) / len(ratios))
