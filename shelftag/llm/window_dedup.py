@@ -9,6 +9,9 @@ Words are the longest runs without space, tab, line feed, vertical tab, form fee
 Levels never lose a repeat. At the last one, windows count as equal if their 64-bit hashes are.
 """
 
+import functools
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -45,10 +48,9 @@ def remove_repeated_windows(
         raise ValueError("A window has at least one word")
     blocks = Blocks.of(documents, block_bytes)
     counts, first_ids = Counts(blocks.count), FirstIds(blocks.count)
-    length = min(first_length, window)
-    repeated = _first_level(blocks, length)
-    while 2 * length < window:
-        repeated, length = _doubled(blocks, repeated, length), 2 * length
+    for length, repeated in _levels(blocks, min(first_length, window)):
+        if 2 * length >= window:
+            break
 
     def report_candidates(block: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
         words = Words.of(Texts.of(rows["text"]))
@@ -78,12 +80,9 @@ def longest_repeats(
     tried at which one of its windows occurs again, in the same or another row.
     """
     blocks = Blocks.of(documents, block_bytes)
-    counts, length = Counts(blocks.count), first_length
-    repeated = stage(_first_level(blocks, length), "repeated-windows")
-    levels = repeated.withColumn("length", F.lit(length))
-    while not repeated.isEmpty():
-        repeated, length = stage(_doubled(blocks, repeated, length), "repeated-windows"), 2 * length
-        levels = levels.unionByName(repeated.withColumn("length", F.lit(length)))
+    counts = Counts(blocks.count)
+    marked = (repeated.withColumn("length", F.lit(length)) for length, repeated in _levels(blocks, first_length))
+    levels = functools.reduce(DataFrame.unionByName, marked)
 
     def longest(_: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
         words = Words.of(Texts.of(rows["text"]))
@@ -97,6 +96,18 @@ def longest_repeats(
     return reached.groupBy("doc_id").agg(F.max("reached").alias("repeat_words"))
 
 
+def _levels(blocks: Blocks, length: int) -> Iterator[tuple[int, DataFrame]]:
+    """Each length with the windows that repeat at it, up to the first length at which none does.
+
+    Every level is stored, so only one level's shuffles take up disk at a time.
+    """
+    repeated = stage(_first_level(blocks, length), "repeated-windows")
+    yield length, repeated
+    while not repeated.isEmpty():
+        repeated, length = stage(_doubled(blocks, repeated, length), "repeated-windows"), 2 * length
+        yield length, repeated
+
+
 def _first_level(blocks: Blocks, length: int) -> DataFrame:
     """For each block, which of all its windows of this length repeat."""
     counts = Counts(blocks.count)
