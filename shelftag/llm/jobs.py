@@ -1,8 +1,5 @@
 """The corpus operators as jobs over a whole table of ``source``, with their production settings."""
 
-import logging
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +9,7 @@ from shelftag.llm.language_id import identify_languages, train_language_classifi
 from shelftag.llm.lm_scoring import score_texts, train_language_model
 from shelftag.llm.packing import pack_documents
 from shelftag.llm.pseudonyms import pseudonymize
+from shelftag.llm.settings import default_tokenizer, pseudonym_key
 from shelftag.llm.suffix_dedup import remove_repeated_bytes
 from shelftag.llm.tables import fold, id_and_text, read_corpus_table
 from shelftag.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -25,27 +23,6 @@ URL_RULES = (
     Rule(ALLOW, "com", "/fr/"),
     Rule(BLOCK, "com", "/de/"),
 )
-TOKENIZER_NAME = "byte_bpe_50k.json"
-# Spark hides the values of settings with "secret" in their name.
-KEY_SETTING = "spark.shelftag.pseudonym.secret"
-TRIAL_KEY = "public key for trials"
-
-log = logging.getLogger(__name__)
-
-
-def pseudonym_key(spark: SparkSession) -> str:
-    """The key in the setting :data:`KEY_SETTING` or, with a warning, a public one."""
-    key = spark.conf.get(KEY_SETTING, None)
-    if not key:
-        log.warning("%s is not set, so anyone can undo these pseudonyms", KEY_SETTING)
-    return key or TRIAL_KEY
-
-
-def default_tokenizer() -> str:
-    """The file :data:`TOKENIZER_NAME` in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_NAME}")
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
 def filter_urls(spark: SparkSession, source: str) -> DataFrame:

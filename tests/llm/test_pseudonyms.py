@@ -11,7 +11,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from shelftag.llm import jobs
+from shelftag.llm import jobs, settings
 from shelftag.llm.feistel import permute
 from shelftag.llm.pseudonyms import pseudonymize
 from tests.comparison import assert_same_rows
@@ -129,8 +129,8 @@ def test_an_empty_table_and_an_empty_key(spark):
 
 
 def test_the_job_runs_no_python_and_leaves_no_contact_behind(spark, small, configure):
-    configure(jobs.KEY_SETTING, KEY)
-    assert jobs.pseudonym_key(spark) == KEY
+    configure(settings.KEY_SETTING, KEY)
+    assert settings.pseudonym_key(spark) == KEY
     result = jobs.pseudonymize_documents(spark, small)
     texts = {row.doc_id: row.text for row in result.collect()}
     rows = table(small, "documents", "doc_id", "text")
