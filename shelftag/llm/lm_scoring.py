@@ -3,7 +3,7 @@
 Both models are count tables over all training texts, with A to Z in lower case. They grow with the
 corpus and are never pruned, collected or broadcast. The subtrees below two bytes of context are
 independent of each other, so they are weighed in shards. Only the two levels above them, with at most
-255 * 257 nodes, pass through the driver.
+255 * 257 nodes, are collected.
 """
 
 import math
@@ -27,6 +27,8 @@ CONTEXT_BYTES = 4
 # What the baseline adds to the count of every token.
 SMOOTHING = 0.1
 GRAMS_PER_SHARD = 50_000
+# However few texts are scored, a task holds no more of the model than this.
+KEYS_PER_BUCKET = 1_000_000
 
 _SHARD_DEPTH = 2
 _SLICE_BYTES = 1 << 21
@@ -82,7 +84,8 @@ def score_texts(model: LanguageModel, documents: DataFrame, *, block_bytes: int
     are ignored.
     """
     blocks = Blocks.of(documents, block_bytes)
-    lookup, depth, n_texts = Lookup(blocks.count), model.depth, model.n_texts
+    lookup = Lookup(max(blocks.count, (model.grams.count() + model.n_types) // KEYS_PER_BUCKET + 1))
+    depth, n_texts = model.depth, model.n_texts
     log_mass = math.log10(model.n_tokens + SMOOTHING * (model.n_types + 1))
 
     def request(block: int, rows: pa.Table) -> pa.Table:
