@@ -58,7 +58,7 @@ def read_records(lines: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     Headers and empty lines are no records. The lines are stored once, and broken quoting is an error, before
     this returns.
     """
-    starts, headers = _survey(lines)
+    starts, headers = _block_starts(lines)
     shared = lines.sparkSession.sparkContext.broadcast(starts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +108,7 @@ def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([[value] for value in (file_path, block, *place, header.removesuffix("\r"))], names)
 
 
-def _survey(lines: DataFrame) -> tuple[dict[tuple[str, int], tuple], dict[str, str]]:
+def _block_starts(lines: DataFrame) -> tuple[dict[tuple[str, int], tuple], dict[str, str]]:
     """For each block, the place where it starts and its header's number; and the headers."""
     blocks = lines.mapInArrow(_count_blocks, _BLOCK_COUNTS).orderBy("file_path", "block").take(MAX_BLOCKS + 1)
     if len(blocks) > MAX_BLOCKS:
