@@ -64,4 +64,5 @@ def _lookup_function(table: pa.Table, known_type: MapType):
         hits = places.drop_null()
         return pa.MapArray.from_arrays(offsets, keys.take(hits), values.take(hits))
 
-    return F.arrow_udf(look_up, known_type)
+    # The mark keeps Spark from copying the call into the lambdas that use its result, where it cannot run.
+    return F.arrow_udf(look_up, known_type).asNondeterministic()

@@ -14,7 +14,7 @@ from shelftag.operators.products import store_masks
 from shelftag.operators.voting import BASE_MODELS, VOTERS
 from shelftag.scratch import scratch_path
 from shelftag.sources.csv_files import write_csv_parts
-from shelftag.sources.score_files import ScoreColumns, ScoreFiles, read_scores
+from shelftag.sources.score_files import ScoreColumns, ScoreFiles, read_scores, with_gaps_as_nulls
 from shelftag.sources.tag_files import export_tags
 from shelftag.sources.warehouse import read_table, read_tables
 
@@ -25,9 +25,9 @@ def load_score_files(
     """Load the base models' CSV files of scores, each with its own column names, as one table.
 
     ``score_columns`` gives a model's nine names for the scores, optionally after those for id, name and type.
-    The voting, profiling and stacking jobs take the same two options.
+    The voting, profiling and stacking jobs take the same two options. Empty text and NaN come back null.
     """
-    return read_scores(spark, None, score_files, score_columns)
+    return with_gaps_as_nulls(read_scores(spark, None, score_files, score_columns))
 
 
 def vote_two_models(

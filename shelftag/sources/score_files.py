@@ -25,7 +25,7 @@ def read_scores(
 ) -> DataFrame:
     """The rows of ``score_files`` in the layout of ``model_scores`` or, without any, that table of ``source``.
 
-    In a file, empty text is null and so is a score that is no number. An absent file or column is an error.
+    An absent file or column is an error.
     """
     if not score_files and not source:
         raise ValueError("Name a source or score files")
@@ -36,12 +36,16 @@ def read_scores(
     return functools.reduce(DataFrame.union, parts)
 
 
+def with_gaps_as_nulls(scores: DataFrame) -> DataFrame:
+    """Turn empty text, and each score that is no number, into null."""
+    texts = {name: F.expr(f"nullif({name}, '')") for name in IDENTITY}
+    return scores.withColumns(texts | {name: F.expr(f"nanvl({name}, NULL)") for name in SCORES})
+
+
 def _read_file(spark: SparkSession, model: str, path: str, columns: Sequence[str]) -> DataFrame:
     names = [*IDENTITY, *columns] if len(columns) == len(SCORES) else columns
     if len(names) != len(SCORE_FILE):
         raise ValueError(f"Name nine or twelve columns for the model {model}, not {len(columns)}")
     schema = StructType([StructField(name, field.dataType) for name, field in zip(names, SCORE_FILE)])
     rows = read_csv(spark, path, schema).toDF(*SCORE_FILE.names)
-    texts = {name: F.expr(f"nullif({name}, '')") for name in IDENTITY}
-    scores = {name: F.expr(f"nanvl({name}, NULL)") for name in SCORES}
-    return rows.withColumns({**texts, **scores, "model": F.lit(model)}).select(TABLES["model_scores"].names)
+    return rows.withColumn("model", F.lit(model)).select(TABLES["model_scores"].names)
