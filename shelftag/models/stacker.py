@@ -4,13 +4,13 @@ All nine regressions are fitted together by Newton's method. One aggregation per
 label's loss, gradient and curvature, a few dozen numbers however large the table is.
 """
 
+import itertools
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from shelftag.operators.joins import skewed_join
 from shelftag.operators.metrics import binary_measures
 from shelftag.operators.sheet import with_truth
 from shelftag.operators.voting import align_scores, scores_of
+from shelftag.scratch import checkpoint
 from shelftag.sources import files
 
 log = logging.getLogger(__name__)
@@ -46,13 +47,17 @@ def inputs_of(models: Sequence[str]) -> list[str]:
     return [f"input_{number}" for number in range(len(models))]
 
 
-def stack_examples(aligned: DataFrame, sheet: DataFrame, models: Sequence[str]) -> DataFrame:
-    """One example per sheet row and label that all models score, with the inputs and ``truth``."""
+def stack_examples(aligned: DataFrame, sheet: DataFrame, models: Sequence[str], *, store: bool = False) -> DataFrame:
+    """One example per sheet row and label that all models score, with the inputs and ``truth``.
+
+    Fitting reads the examples once per step. For that, ``store`` keeps the joined rows, one per sheet row.
+    """
     inputs = {name: scores_of(number) for number, name in enumerate(inputs_of(models))}
     cells = per_label(label_no=[*map(str, range(N_LABELS))], **inputs, truth=unpack_flags("mask"))
     rows = with_truth(sheet).selectExpr("row_id", "id", "truth AS mask")
     complete = " AND ".join(f"{name} IS NOT NULL" for name in inputs)
-    return skewed_join(rows, aligned, "id").selectExpr("row_id", "id", cells).where(complete)
+    joined = skewed_join(rows, aligned.select("id", *itertools.chain(*inputs.values())), "id")
+    return (checkpoint(joined) if store else joined).selectExpr("row_id", "id", cells).where(complete)
 
 
 @dataclass(frozen=True, eq=False)
@@ -174,22 +179,17 @@ class _Fit:
 
 def _newton_steps(examples: DataFrame, models: Sequence[str], limit: int) -> Iterator[dict[str, _Fit]]:
     """The fits of the labels with training rows: at the start, then after each of the steps."""
-    examples = examples.select("label_no", "split", "truth", *inputs_of(models))
-    examples.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        zeros = np.zeros(len(models) + 1)
-        found = _statistics(examples, Stacker(models, dict.fromkeys(KEYS, zeros)))
-        fits = {key: _Fit.at(zeros, found[key]) for key in KEYS if "train" in found[key]}
+    zeros = np.zeros(len(models) + 1)
+    found = _statistics(examples, Stacker(models, dict.fromkeys(KEYS, zeros)))
+    fits = {key: _Fit.at(zeros, found[key]) for key in KEYS if "train" in found[key]}
+    yield fits
+    for _ in range(limit):
+        if all(fit.has_converged for fit in fits.values()):
+            return
+        trial = {key: fit.coefficients + fit.step for key, fit in fits.items()}
+        found = _statistics(examples, Stacker(models, trial))
+        fits = {key: fit.after_trying(found[key]) for key, fit in fits.items()}
         yield fits
-        for _ in range(limit):
-            if all(fit.has_converged for fit in fits.values()):
-                return
-            trial = {key: fit.coefficients + fit.step for key, fit in fits.items()}
-            found = _statistics(examples, Stacker(models, trial))
-            fits = {key: fit.after_trying(found[key]) for key, fit in fits.items()}
-            yield fits
-    finally:
-        examples.unpersist()
 
 
 def _statistics(examples: DataFrame, stacker: Stacker) -> dict[str, dict[str, Row]]:

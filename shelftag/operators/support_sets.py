@@ -47,7 +47,7 @@ def with_support_set(rows: DataFrame, k: int, seed: int = SEED) -> DataFrame:
     drawn = candidates.groupBy(F.lit(k).alias("k")).applyInPandas(
         walk, "row_id bigint, draw_no int, drawn_for string, spare boolean"
     )
-    return rows.join(F.broadcast(drawn), "row_id", "left")
+    return rows.join(drawn, "row_id", "left")
 
 
 def _flags(rows: pd.DataFrame) -> np.ndarray:

@@ -65,7 +65,7 @@ def fit_stacker_to_convergence(
 ) -> DataFrame:
     """Fit each label's meta-model to its optimum on all reviewed stores and show its weights."""
     aligned = stacker.fully_scored(read_scores(spark, source, score_files, score_columns), models)
-    examples = stacker.stack_examples(aligned, _sheet(spark, source), models)
+    examples = stacker.stack_examples(aligned, _sheet(spark, source), models, store=True)
     return stacker.fit_to_optimum(examples, models)
 
 
@@ -105,7 +105,7 @@ def _fit_and_save(
     aligned: DataFrame, sheet: DataFrame, models: Sequence[str], path: str, epochs: int, seed: int
 ) -> DataFrame:
     """Returns the examples with their ``split``."""
-    examples = checkpoint(stacker.stack_examples(aligned, sheet, models))
+    examples = stacker.stack_examples(aligned, sheet, models, store=True)
     examples = split_holdout(examples, "row_id", seed, group="label_no")
     stacker.fit_with_holdout(examples, models, epochs).save(sheet.sparkSession, path)
     return examples
