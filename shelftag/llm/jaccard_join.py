@@ -161,7 +161,12 @@ def _cells(distinct: DataFrame, tile_weight: int) -> DataFrame:
     members = stage(joined.drop("shingle").distinct(), "cell-members")
     tiles = F.least(F.ceil(F.sum("weight") / tile_weight), F.ceil(F.count("*") / 2)).alias("tiles")
     hub = F.max_by("digest", F.struct("typicality", "digest")).alias("hub")
-    return stage(skewed_join(members, members.groupBy("cell").agg(tiles, hub), "cell"), "cells")
+    return stage(_with_figures(members, members.groupBy("cell").agg(tiles, hub)), "cells")
+
+
+def _with_figures(members: DataFrame, per_cell: DataFrame) -> DataFrame:
+    # Against a stored table, unlike against an aggregate, Spark can also split a cell that is too small to be salted.
+    return skewed_join(members, stage(per_cell, "cell-figures"), "cell")
 
 
 def _own_and_all(parts: str) -> tuple[Column, Column]:
@@ -184,7 +189,7 @@ def _stray_tiles(split: DataFrame, components: DataFrame, tile_weight: int) -> D
     weights = members.groupBy("cell", "component_id").agg(F.sum("weight").alias("weight"))
     largest = F.max_by("component_id", F.struct("weight", "component_id")).alias("largest")
     squads = F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("squads")
-    members = skewed_join(members, weights.groupBy("cell").agg(largest, squads).where("squads > 0"), "cell")
+    members = _with_figures(members, weights.groupBy("cell").agg(largest, squads).where("squads > 0"))
 
     def placed(rows: DataFrame, parts: Column, squads: Column, probes: bool) -> DataFrame:
         places = rows.withColumn("part", F.explode(parts)).withColumn("squad", F.explode(squads))
