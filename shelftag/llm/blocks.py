@@ -149,9 +149,10 @@ class Counts:
 
     buckets: int
 
-    def report(self, block: int, hashes: np.ndarray) -> pa.Table:
-        """A block's own counts, as :data:`TALLY` parcels."""
-        keys, counts = count_values(self._keys(hashes))
+    def report(self, block: int, hashes: np.ndarray, uses: np.ndarray | None = None) -> pa.Table:
+        """A block's own counts, as :data:`TALLY` parcels. Each hash counts once, or as often as ``uses`` says."""
+        keys = self._keys(hashes)
+        keys, counts = count_values(keys) if uses is None else reduce_by_key(keys, uses, np.add)
         return pack(block, keys >> 32, keys=keys.astype(np.uint32), numbers=counts)
 
     @staticmethod

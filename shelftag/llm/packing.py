@@ -1,6 +1,6 @@
 """Packing documents into training sequences with their lexical neighbours.
 
-1. Each document is tokenised once and gets a *topic*, the least hash of its words. The more words two
+1. Each document is tokenised once and gets a *topic*, the least hash of its pairs of tokens. The more of them two
    documents share, the likelier they have the same topic.
 2. The topics are laid end to end and cut into shards of equal size, so a hot topic spans many shards.
 3. Each shard builds a BM25 inverted index, with document frequencies counted over the whole corpus.
@@ -20,18 +20,21 @@ from pyspark.sql import functions as F
 from shelftag.llm.arrays import offsets_of, use_small_pages
 from shelftag.llm.blocks import TALLY, Blocks, Counts, share
 from shelftag.llm.bm25 import Index, Postings
-from shelftag.llm.tables import id_and_text, stage
+from shelftag.llm.tables import id_and_text, spread, stage
 from shelftag.llm.texts import Texts
 from shelftag.llm.tokenizing import Encoder, Speller, id_type, read_vocabulary
-from shelftag.sizing import use_all_cores
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-SHARD_TOKENS = 1 << 21
+SHARD_TOKENS = 1 << 20
+# A shorter document takes up this much of a shard too, which bounds the documents that a query has to rank.
+MIN_TOKENS = 256
 TOPICS = 4096
 
 # Distinct chunks are encoded once in about this much text.
 _ENCODED_BYTES = 1 << 24
+# An odd number near 2 ** 32 divided by the golden ratio.
+_SCRAMBLER = np.uint32(0x9E3779B1)
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "relevance double, ids binary"
@@ -72,46 +75,53 @@ def pack_documents(
             encoder, done = encoder or Encoder(*tokenizer.value), 0
             for texts in Texts.of(batch["text"]).slices(_ENCODED_BYTES):
                 ids = encoder.encode(texts).framed(b"", dtype.type(end_id).tobytes())
-                yield _described(batch["doc_id"].slice(done, len(ids)), ids, speller(), dtype)
+                yield _described(batch["doc_id"].slice(done, len(ids)), ids, dtype)
                 done += len(ids)
 
-    schema = "doc_id bigint, ids binary, n_tokens bigint, n_words bigint, topic bigint"
-    tokenised = stage(use_all_cores(id_and_text(documents)).mapInArrow(tokenise, schema), "token-ids")
-    shards, n_documents, mean_words = _shards(tokenised, shard_tokens)
+    schema = "doc_id bigint, ids binary, n_tokens bigint, topic bigint"
+    tokenised = stage(spread(id_and_text(documents)).mapInArrow(tokenise, schema), "token-ids")
+    shards, n_documents, mean_tokens = _shards(tokenised, shard_tokens)
     counts = Counts(shards.count)
 
     def report_terms(shard: int, rows: pa.Table) -> pa.Table:
         postings = Postings.of(speller().words(Texts.of(rows["ids"])))
-        return counts.report(shard, np.repeat(postings.terms, np.diff(postings.offsets)))
+        return counts.report(shard, postings.terms, np.diff(postings.offsets))
 
     def pack(shard: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         ids = Texts.of(rows["ids"])
-        index = Index(speller().words(ids), lambda terms: counts.read(answers, terms), n_documents, mean_words)
-        return _pieces(shard, rows["doc_id"], ids.data.view(dtype), ids.sizes // dtype.itemsize, index, sequence_tokens)
+        sizes, postings = ids.sizes // dtype.itemsize, Postings.of(speller().words(ids))
+        index = Index(postings, counts.read(answers, postings.terms), n_documents, sizes / mean_tokens)
+        return _pieces(shard, rows["doc_id"], ids.data.view(dtype), sizes, index, sequence_tokens)
 
     return shards.receive(counts.total(shards.apply(report_terms, TALLY)), pack, _PIECES)
 
 
-def _described(doc_ids: pa.Array, ids: Texts, speller: Speller, dtype: np.dtype) -> pa.RecordBatch:
-    words = speller.words(ids)
-    topics, has_words = np.zeros(len(ids), np.int64), words.counts > 0
-    topics[has_words] = np.minimum.reduceat(words.hashes, words.offsets[:-1][has_words]) % TOPICS
-    columns = [doc_ids, ids.to_arrow(), ids.sizes // dtype.itemsize, words.counts, topics]
-    return pa.record_batch(columns, ["doc_id", "ids", "n_tokens", "n_words", "topic"])
+def _described(doc_ids: pa.Array, ids: Texts, dtype: np.dtype) -> pa.RecordBatch:
+    topics = [_topics(some.data.view(dtype), some.offsets // dtype.itemsize) for some in ids.slices()]
+    columns = [doc_ids, ids.to_arrow(), ids.sizes // dtype.itemsize, np.concatenate(topics, dtype=np.int64)]
+    return pa.record_batch(columns, ["doc_id", "ids", "n_tokens", "topic"])
+
+
+def _topics(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    following = np.roll(ids, -1)
+    following[offsets[1:] - 1] = 0
+    pairs = (ids * _SCRAMBLER + following) * _SCRAMBLER
+    return np.minimum.reduceat(pairs, offsets[:-1]) % TOPICS
 
 
 def _shards(tokenised: DataFrame, shard_tokens: int) -> tuple[Blocks, int, float]:
-    """The documents in shards, their number and their mean number of words. A row per topic is collected."""
-    totals = tokenised.groupBy("topic").agg(F.sum("n_tokens"), F.sum("n_words"), F.count("*")).toArrow()
-    topics, tokens, words, documents = (column.to_numpy() for column in totals.sort_by("topic").columns)
-    starts = offsets_of(tokens)
+    """The documents in shards, their number and their mean number of tokens. A row per topic is collected."""
+    room = F.greatest("n_tokens", F.lit(MIN_TOKENS))
+    totals = tokenised.groupBy("topic").agg(F.sum(room), F.sum("n_tokens"), F.count("*")).toArrow()
+    topics, sizes, tokens, documents = (column.to_numpy() for column in totals.sort_by("topic").columns)
+    starts = offsets_of(sizes)
     count = max(math.ceil(starts[-1] / shard_tokens), 1)
-    layout = tokenised.sparkSession.createDataFrame(pa.table({"topic": topics, "first": starts[:-1], "size": tokens}))
+    layout = tokenised.sparkSession.createDataFrame(pa.table({"topic": topics, "first": starts[:-1], "size": sizes}))
     place = F.col("first") + F.pmod(F.xxhash64("doc_id", "ids"), F.col("size"))
     shard = F.floor(place / max(math.ceil(starts[-1] / count), 1)).alias("block")
     rows = tokenised.join(F.broadcast(layout), "topic").select("doc_id", "ids", shard)
-    return Blocks(rows, count), int(documents.sum()), words.sum() / max(documents.sum(), 1)
+    return Blocks(rows, count), int(documents.sum()), tokens.sum() / max(documents.sum(), 1)
 
 
 def _fill_sequences(index: Index, sizes: list[int], capacity: int) -> Iterator[tuple[int, int, int, float]]:

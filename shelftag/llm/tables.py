@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftag.scratch import scratch_path
+from shelftag.sizing import use_all_cores
 from shelftag.sources.warehouse import CATALOG_PREFIX
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -24,6 +25,12 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
+def spread(documents: DataFrame) -> DataFrame:
+    """Share a small table out among the cores, unless it has a file for each already."""
+    has_few_files = len(documents.inputFiles()) < documents.sparkSession.sparkContext.defaultParallelism
+    return use_all_cores(documents) if has_few_files else documents
+
+
 def fold(folds: int) -> Column:
     """A document's fold: the CRC-32 of its id as text, modulo ``folds``. Null for a null id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
