@@ -63,7 +63,7 @@ def test_an_empty_table(spark):
     assert remove_repeated_windows(documents(spark, [])).collect() == []
 
 
-def test_the_job_shuffles_the_texts_once_and_digests_what_is_kept(spark, small):
+def test_the_last_passes_share_one_shuffle_and_the_job_digests_what_is_kept(spark, small):
     result = jobs.dedup_word_windows(spark, small)
     expected = brute_force(table(small, "documents", "doc_id", "text"), 13)
     assert_same_rows(result.collect(), [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in expected])
