@@ -76,9 +76,10 @@ def find_near_duplicates(
     found = _join_tiles(_first_tiles(cells, tile_weight), distinct, percent)
     links = stage(found.unionByName(_links_of_copies(linkable, distinct)), "links")
     components = connected_components(_to_least(links))
-    split = cells.where("tiles > 1")
+    split = stage(_with_component(cells.where("tiles > 1"), components), "split-cells")
     if not split.isEmpty():
-        late_links = stage(_join_tiles(_stray_tiles(split, components, tile_weight), distinct, percent), "links")
+        involved = distinct.join(split.select("doc_id"), "doc_id", "left_semi")
+        late_links = stage(_join_tiles(_stray_tiles(split, tile_weight), involved, percent), "links")
         if not late_links.isEmpty():
             links = links.unionByName(late_links)
             components = connected_components(components.union(_to_least(late_links)))
@@ -154,11 +155,11 @@ def _links_of_copies(sets: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def _cells(distinct: DataFrame, tile_weight: int) -> DataFrame:
     """The sets in each ``cell``, with the cell's number of ``tiles`` and the digest of its ``hub``."""
-    weight = (F.col("n_shingles") + GROUPS).alias("weight")
-    prefixes = distinct.select("doc_id", "digest", "typicality", weight, F.explode("prefix").alias("shingle"))
+    prefixes = distinct.select("doc_id", F.explode("prefix").alias("shingle"))
     holders = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("cell"), F.count("*").alias("sets"))
-    joined = skewed_join(prefixes, holders.where("sets > 1").drop("sets"), "shingle")
-    members = stage(joined.drop("shingle").distinct(), "cell-members")
+    joined = skewed_join(prefixes, holders.where("sets > 1").drop("sets"), "shingle").drop("shingle").distinct()
+    sets = distinct.select("doc_id", "digest", "typicality", (F.col("n_shingles") + GROUPS).alias("weight"))
+    members = stage(joined.join(sets, "doc_id"), "cell-members")
     tiles = F.least(F.ceil(F.sum("weight") / tile_weight), F.ceil(F.count("*") / 2)).alias("tiles")
     hub = F.max_by("digest", F.struct("typicality", "digest")).alias("hub")
     return stage(_with_figures(members, members.groupBy("cell").agg(tiles, hub)), "cells")
@@ -183,9 +184,8 @@ def _first_tiles(cells: DataFrame, tile_weight: int) -> DataFrame:
     return places.select(tile.alias("tile"), "digest", F.col("doc_id").alias("label"), F.lit(True).alias("probes"))
 
 
-def _stray_tiles(split: DataFrame, components: DataFrame, tile_weight: int) -> DataFrame:
+def _stray_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     """Each tile of a split cell, once with each tile-sized squad of the cell's strays."""
-    members = stage(_with_component(split, components), "split-cells")
     weights = members.groupBy("cell", "component_id").agg(F.sum("weight").alias("weight"))
     largest = F.max_by("component_id", F.struct("weight", "component_id")).alias("largest")
     squads = F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("squads")
