@@ -144,7 +144,7 @@ def _candidates(words: Words, repeats: np.ndarray, length: int, longer: int) ->
 
 
 def _without_spans(
-    rows: pa.Table, texts: Texts, words: Words, starts: np.ndarray, ends: np.ndarray, owners: np.ndarray
+    rows: pa.Table, texts: Texts, words: Words, starts: np.ndarray, ends: np.ndarray, text_of_span: np.ndarray
 ) -> pa.Table:
     kept = np.ones(len(words.hashes), bool)
     kept[ranges(starts, ends - starts)] = False
@@ -157,6 +157,6 @@ def _without_spans(
             "n_words": words.counts,
             "n_removed": words.counts - n_kept,
             "kept_text": pc.binary_join(pa.ListArray.from_arrays(offsets_of(n_kept), kept_words), " "),
-            "removed": span_lists(starts, ends, owners, words.offsets),
+            "removed": span_lists(starts, ends, text_of_span, words.offsets),
         }
     )

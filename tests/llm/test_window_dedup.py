@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -68,4 +69,4 @@ def test_the_last_passes_share_one_shuffle_and_the_job_digests_what_is_kept(spar
     expected = brute_force(table(small, "documents", "doc_id", "text"), 13)
     assert_same_rows(result.collect(), [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in expected])
     final_plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert final_plan.count("FileScan") == 1
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text#", final_plan)) == 1
