@@ -11,10 +11,9 @@ from shelftag.llm.packing import pack_documents
 from shelftag.llm.pseudonyms import pseudonymize
 from shelftag.llm.settings import default_tokenizer, pseudonym_key
 from shelftag.llm.suffix_dedup import remove_repeated_bytes
-from shelftag.llm.tables import fold, id_and_text, read_corpus_table
+from shelftag.llm.tables import fold, id_and_text, read_corpus_table, spread
 from shelftag.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from shelftag.llm.window_dedup import remove_repeated_windows
-from shelftag.sizing import use_all_cores
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -40,13 +39,13 @@ def predict_languages(spark: SparkSession, source: str) -> DataFrame:
     """Predict each document's language, with a third of the documents held out from training."""
     documents, held_out = read_corpus_table(spark, source, "documents"), fold(3).eqNullSafe(1)
     classifier = train_language_classifier(documents.where(~held_out))
-    predicted = identify_languages(classifier, use_all_cores(id_and_text(documents)))
+    predicted = identify_languages(classifier, spread(id_and_text(documents)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def pseudonymize_documents(spark: SparkSession, source: str) -> DataFrame:
     """Each document's text with pseudonyms for personal values, and the number and kinds of those."""
-    documents = use_all_cores(id_and_text(read_corpus_table(spark, source, "documents")))
+    documents = spread(id_and_text(read_corpus_table(spark, source, "documents")))
     rewritten = pseudonymize(documents, pseudonym_key(spark))
     return rewritten.select("doc_id", "text", F.size("pii_kinds").cast("bigint").alias("n_pseudonyms"), "pii_kinds")
 
