@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 # Write option that leaves a _SUCCESS file in a finished folder, whatever the cluster's default is.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 # What a write leaves in its folder: part files, partition folders, Spark's bookkeeping and inner outputs' marks.
-_OUTPUT_NAME = re.compile(r"\.?part-\d{5}|\w+=|\.?_(?:SUCCESS|temporary|started|committed)|\.spark-staging|\..+\.shelftag")
+_OUTPUT_NAME = re.compile(
+    r"\.?part-\d{5}|\w+=|\.?_(?:SUCCESS|temporary|started|committed)|\.spark-staging|\..+\.shelftag"
+)
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
