@@ -1,15 +1,17 @@
-"""Document fingerprints as Merkle trees: a root over sections over paragraphs.
+"""Document fingerprints as Merkle trees: a root over sections over paragraphs over phrases.
 
 A paragraph is a line with its line feed. A section ends with a blank line, and also after one paragraph
-in eight, chosen by its digest. So texts without blank lines have sections too, and an insertion shifts no
-boundary. Each node is the SHA-256 of its level's tag and its content or its children's digests.
+in eight, chosen by its digest. A phrase ends with a sentence, and also after one word in sixteen, chosen by
+the sum of its bytes. So texts without blank lines or punctuation have branches too, and an insertion shifts
+no boundary. Each node is the SHA-256 of its level's tag and its content or its children's digests.
 
-Equal roots mean equal texts. Where roots differ, only the sections that differ are opened, and their
-paragraphs locate the edit. A tree is an ordinary column, so versions can be compared without their texts.
+Equal roots mean equal texts. Where roots differ, only the sections and paragraphs that differ are opened, and
+their phrases locate the edit. A tree is an ordinary column, so versions can be compared without their texts.
 """
 
 import hashlib
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +19,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelftag.arrow import list_sizes
-from shelftag.llm.arrays import find, mix, offsets_of, owners, ranges, run_offsets, sum_parts, use_small_pages
+from shelftag.llm.arrays import (
+    count_values,
+    find,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    sum_parts,
+    use_small_pages,
+)
 from shelftag.llm.spans import SPANS, merge_spans, span_lists
-from shelftag.llm.texts import Texts, is_space
+from shelftag.llm.texts import Texts, is_space, word_spans
 
 PARAGRAPHS_PER_SECTION = 8
+WORDS_PER_PHRASE = 16
+# The marks that end a sentence before white space, and the full-width ones, which need none.
+SENTENCE_MARKS, WIDE_SENTENCE_MARKS = ".!?", "。！？"
 
 # The root is kept whole, in hex. The branches keep 64 bits of their digests, and sizes count code points.
 TREE = (
-    "struct<root: string, sections: array<struct<digest: bigint, "
-    "paragraphs: array<struct<digest: bigint, size: bigint>>>>>"
+    "struct<root: string, sections: array<struct<digest: bigint, paragraphs: array<struct<digest: bigint, "
+    "phrases: array<bigint>, sizes: array<int>>>>>>"
 )
 COMPARISON = f"struct<equal: boolean, likeness: double, removed: {SPANS}, added: {SPANS}>"
 
+_TREES_AT_ONCE = 512
+
 
 def merkle_tree(text: Column | str) -> Column:
     """The :data:`TREE` of a whole text. Null counts as the empty text, whose tree has no sections."""
@@ -42,16 +59,17 @@ def merkle_tree(text: Column | str) -> Column:
 
 
 def compare_trees(old: Column | str, new: Column | str) -> Column:
-    """The :data:`COMPARISON` of two trees. A null tree has no paragraphs and equals no tree.
+    """The :data:`COMPARISON` of two trees. A null tree has no phrases and equals no tree.
 
-    ``removed`` and ``added`` are the spans of code points, in the old and in the new text, of paragraphs
-    without a partner on the other side. Each paragraph has at most one partner, wherever it has moved.
+    ``removed`` and ``added`` are the spans of code points, in the old and in the new text, of phrases
+    without a partner on the other side. Each phrase has at most one partner, wherever it has moved.
     ``likeness`` is the share of both texts that lies outside these spans, and 1 for equal texts.
     """
 
     def compare(old_trees: pa.Array, new_trees: pa.Array) -> pa.Array:
         use_small_pages()
-        return _compare(_Forest.of(old_trees), _Forest.of(new_trees))
+        groups = (slice(first, first + _TREES_AT_ONCE) for first in range(0, len(old_trees) or 1, _TREES_AT_ONCE))
+        return pa.concat_arrays([_compare(_Forest.of(old_trees[some]), _Forest.of(new_trees[some])) for some in groups])
 
     return F.arrow_udf(compare, COMPARISON)(old, new)
 
@@ -65,60 +83,82 @@ def _shortened(digests: bytes) -> np.ndarray:
     return np.frombuffer(digests, "<i8")[::4]
 
 
+def _phrase_starts(texts: Texts, paragraph_starts: np.ndarray) -> np.ndarray:
+    """Where the phrases start. A paragraph's cuts depend on nothing outside it."""
+    starts, sizes = word_spans(texts)
+    lasts, running_sums = starts + sizes - 1, np.cumsum(texts.data, dtype=np.uint8)
+    byte_sums = running_sums[lasts] - running_sums[starts] + texts.data[starts]
+    ends_phrase = np.isin(texts.data[lasts], list(SENTENCE_MARKS.encode())) | (byte_sums % WORDS_PER_PHRASE == 0)
+    goes_on = np.diff(np.searchsorted(paragraph_starts, starts, side="right")) == 0
+
+    wide = np.flatnonzero(texts.data >> 4 == 0xE)
+    marks = np.array([int.from_bytes(mark.encode(), "little") for mark in WIDE_SENTENCE_MARKS], np.uint64)
+    after_marks = wide[np.isin(texts.octets()[wide] & 0xFFFFFF, marks)] + 3
+    return _united(paragraph_starts, starts[1:][ends_phrase[:-1] & goes_on], after_marks)
+
+
+def _united(*places: np.ndarray) -> np.ndarray:
+    return count_values(np.concatenate(places))[0]
+
+
 def _trees(texts: Texts) -> pa.Array:
-    paragraph_starts = np.union1d(np.flatnonzero(texts.data == 0x0A) + 1, texts.offsets)
-    paragraphs = _digests(b"P", texts.data.tobytes(), paragraph_starts)
+    paragraph_starts = _united(np.flatnonzero(texts.data == 0x0A) + 1, texts.offsets)
+    phrase_starts = _phrase_starts(texts, paragraph_starts)
+    phrases = _digests(b"L", texts.data.tobytes(), phrase_starts)
+    first_phrases = np.searchsorted(phrase_starts, paragraph_starts)
+    paragraphs = _digests(b"P", phrases, 32 * first_phrases)
     is_blank = np.logical_and.reduceat(is_space(texts.data), paragraph_starts[:-1])
     ends_section = is_blank | (_shortened(paragraphs) % PARAGRAPHS_PER_SECTION == 0)
 
     first_paragraphs = np.searchsorted(paragraph_starts, texts.offsets)
-    section_starts = np.union1d(np.flatnonzero(ends_section) + 1, first_paragraphs)
+    section_starts = _united(np.flatnonzero(ends_section) + 1, first_paragraphs)
     sections = _digests(b"S", paragraphs, 32 * section_starts)
     first_sections = np.searchsorted(section_starts, first_paragraphs)
     roots = _digests(b"D", sections, 32 * first_sections).hex(" ", 32).split()
 
-    sizes = sum_parts(texts.data & 0xC0 != 0x80, paragraph_starts)
-    leaves = pa.StructArray.from_arrays([_shortened(paragraphs), sizes], ["digest", "size"])
+    sizes = sum_parts(texts.data & 0xC0 != 0x80, phrase_starts).astype(np.int32)
+    leaves = [pa.ListArray.from_arrays(first_phrases, values) for values in (_shortened(phrases), sizes)]
+    twigs = pa.StructArray.from_arrays([_shortened(paragraphs), *leaves], ["digest", "phrases", "sizes"])
     branches = pa.StructArray.from_arrays(
-        [_shortened(sections), pa.ListArray.from_arrays(section_starts, leaves)], ["digest", "paragraphs"]
+        [_shortened(sections), pa.ListArray.from_arrays(section_starts, twigs)], ["digest", "paragraphs"]
     )
     return pa.StructArray.from_arrays(
         [pa.array(roots, pa.string()), pa.ListArray.from_arrays(first_sections, branches)], ["root", "sections"]
     )
 
 
+class _Level(NamedTuple):
+    """The nodes at one depth of many trees, each with the number of its parent and of its tree."""
+
+    digests: np.ndarray
+    parents: np.ndarray
+    trees: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Forest:
-    """A column of trees, level by level. Each node knows its tree, and each paragraph its section."""
+    """A column of trees: the roots, the levels from the sections down, and the sizes of the phrases."""
 
     roots: np.ndarray
-    sections: np.ndarray
-    section_trees: np.ndarray
-    paragraphs: np.ndarray
-    paragraph_sections: np.ndarray
+    levels: list[_Level]
     sizes: np.ndarray
 
     @classmethod
     def of(cls, trees: pa.Array) -> "_Forest":
         roots, section_lists = trees.flatten()
         sections, paragraph_lists = section_lists.flatten().flatten()
-        paragraphs, sizes = paragraph_lists.flatten().flatten()
-        return cls(
-            roots.to_numpy(zero_copy_only=False),
-            sections.to_numpy(),
-            owners(list_sizes(section_lists)),
-            paragraphs.to_numpy(),
-            owners(list_sizes(paragraph_lists)),
-            sizes.to_numpy(),
-        )
-
-    @property
-    def paragraph_trees(self) -> np.ndarray:
-        return self.section_trees[self.paragraph_sections]
+        paragraphs, phrase_lists, size_lists = paragraph_lists.flatten().flatten()
+        depths = (sections, section_lists), (paragraphs, paragraph_lists), (phrase_lists.flatten(), phrase_lists)
+        levels, tree_numbers = [], np.arange(len(trees))
+        for digests, lists in depths:
+            parents = owners(list_sizes(lists))
+            tree_numbers = tree_numbers[parents]
+            levels.append(_Level(digests.to_numpy(), parents, tree_numbers))
+        return cls(roots.to_numpy(zero_copy_only=False), levels, size_lists.flatten().to_numpy().astype(np.int64))
 
     def locate(self, chosen: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """For each tree, the spans of the chosen paragraphs, their size and the size of the text."""
-        trees, starts = self.paragraph_trees, offsets_of(self.sizes)
+        """For each tree, the spans of the chosen phrases, their size and the size of the text."""
+        trees, starts = self.levels[-1].trees, offsets_of(self.sizes)
         firsts = offsets_of(np.bincount(trees, minlength=len(self.roots)))
         spans = merge_spans(starts[:-1][chosen], starts[1:][chosen], trees[chosen])
         return span_lists(*spans, starts[firsts]), sum_parts(self.sizes * chosen, firsts), np.diff(starts[firsts])
@@ -126,24 +166,22 @@ class _Forest:
 
 def _compare(old: _Forest, new: _Forest) -> pa.Array:
     equal = (old.roots == new.roots) & old.roots.astype(bool)
-    sides = old, new
-    sections = _unpaired(*((side.sections, side.section_trees, ~equal[side.section_trees]) for side in sides))
-    paragraphs = _unpaired(
-        *((side.paragraphs, side.paragraph_trees, odd[side.paragraph_sections]) for side, odd in zip(sides, sections))
-    )
-    (removed, n_removed, old_sizes), (added, n_added, new_sizes) = map(_Forest.locate, sides, paragraphs)
+    differing = [~equal, ~equal]
+    for levels in zip(old.levels, new.levels):
+        differing = _unpaired(levels, differing)
+    (removed, n_removed, old_sizes), (added, n_added, new_sizes) = map(_Forest.locate, (old, new), differing)
     shared = old_sizes - n_removed + new_sizes - n_added
     likeness = np.where(equal, 1.0, shared / np.maximum(old_sizes + new_sizes, 1))
     return pa.StructArray.from_arrays([equal, likeness, removed, added], ["equal", "likeness", "removed", "added"])
 
 
-def _unpaired(*sides: tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[np.ndarray]:
-    """Given the digests, trees and opened nodes of two sides, which opened nodes have no partner."""
-    keys = [_numbered(digests[opened], trees[opened]) for digests, trees, opened in sides]
-    unpaired = [opened.copy() for _, _, opened in sides]
-    for nodes, own, other in zip(unpaired, keys, keys[::-1]):
+def _unpaired(sides: tuple[_Level, _Level], differing_parents: list[np.ndarray]) -> list[np.ndarray]:
+    """On each side, which children of differing parents have no partner among those of the other side."""
+    opened = [differs[side.parents] for side, differs in zip(sides, differing_parents)]
+    keys = [_numbered(side.digests[nodes], side.trees[nodes]) for side, nodes in zip(sides, opened)]
+    for nodes, own, other in zip(opened, keys, keys[::-1]):
         nodes[np.flatnonzero(nodes)] = find(own, other) < 0
-    return unpaired
+    return opened
 
 
 def _numbered(digests: np.ndarray, trees: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,10 +18,19 @@ def paragraphs(text):
     return re.findall(r"[^\n]*\n|[^\n]+", text or "")
 
 
+def phrases(text):
+    for paragraph in paragraphs(text):
+        neighbours = pairwise(re.finditer(r"[^\x20\x09-\x0D]+", paragraph))
+        cuts = {after.start() for word, after in neighbours if word[0][-1] in ".!?" or sum(word[0].encode()) % 16 == 0}
+        cuts |= {mark.end() for mark in re.finditer("[。！？]", paragraph)}
+        yield from (paragraph[start:end] for start, end in pairwise(sorted(cuts | {0, len(paragraph)})))
+
+
 def plain_root(text):
     sections = [b""]
     for paragraph in paragraphs(text):
-        digest = hashlib.sha256(b"P" + paragraph.encode()).digest()
+        leaves = b"".join(hashlib.sha256(b"L" + phrase.encode()).digest() for phrase in phrases(paragraph))
+        digest = hashlib.sha256(b"P" + leaves).digest()
         sections[-1] += digest
         if not words(paragraph) or digest[0] % 8 == 0:
             sections.append(b"")
@@ -48,14 +58,34 @@ def test_differing_branches_locate_the_edits_in_code_points(spark):
     assert not result.equal
 
 
-def test_likeness_is_the_share_of_paired_paragraphs(spark):
+def test_an_edit_within_a_paragraph_is_located_to_its_sentence(spark):
+    pairs = [("It rains. We stay in! Do you?", "It rains. We go out! Do you?")]
+    pairs += [("下雨了。我们在家！你呢？", "下雨了。我们出门！你呢？")]
+    located = [(one.removed, one.added) for one in compared(spark, pairs)]
+    assert located == [([(10, 22)], [(10, 21)]), ([(4, 9)], [(4, 9)])]
+
+
+def test_a_line_without_punctuation_stays_alike_after_an_insertion(spark):
+    chance = random.Random(1)
+    line, other = (" ".join(prose(chance, 2_000)) for _ in range(2))
+    inserted, unrelated = compared(spark, [(line, f"first {line}"), (line, other)])
+    assert 0.95 < inserted.likeness < 1 and unrelated.likeness < 0.01
+
+
+def test_a_paragraph_is_cut_alike_whatever_precedes_it(spark):
+    (result,) = compared(spark, [("Done.\n  next line", "Open\n  next line")])
+    assert (result.removed, result.added) == ([(0, 6)], [(0, 5)])
+
+
+def test_likeness_is_the_share_of_paired_phrases(spark):
     chance = random.Random(0)
     originals = [prose(chance, chance.randint(8, 80), "aé") for _ in range(60)]
     pairs = [("\n".join(lines), "\n".join(edited(chance, lines, chance.randint(0, 6)))) for lines in originals]
     pairs += [(one, other) for one in ODD_TEXTS for other in ODD_TEXTS] + [("a\n" * 90, "a\n" * 10)]
+    pairs += [(". ".join(lines), ". ".join(edited(chance, lines, 3))) for lines in originals * 80]
     for (old, new), result in zip(pairs, compared(spark, pairs), strict=True):
         old, new = old or "", new or ""
-        shared = len("".join((Counter(paragraphs(old)) & Counter(paragraphs(new))).elements()))
+        shared = len("".join((Counter(phrases(old)) & Counter(phrases(new))).elements()))
         assert result.equal == (old == new)
         assert result.likeness == pytest.approx(1 if old == new else 2 * shared / len(old + new))
 
