@@ -16,6 +16,7 @@ import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ FEWEST_WORDS = 6
 # The benchmark text that is broadcast at a time.
 PART_BYTES = 16 << 20
 
-_SLICE_BYTES, _CELLS_AT_ONCE = 1 << 21, 1 << 17
+_SLICE_BYTES, _HITS_AT_ONCE, _CELLS_AT_ONCE = 1 << 21, 1 << 18, 1 << 17
 _SPACE_FOR_PUNCTUATION = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256))
 _LEAKS = (
     "doc_id bigint, text_hash bigint, item_id bigint, score bigint, similarity double, "
@@ -122,6 +123,14 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for rows in stretches(offsets_of(sizes), _SLICE_BYTES))
 
 
+class _Candidates(NamedTuple):
+    """Passages to align, each with the number of its item and of its text."""
+
+    item: np.ndarray
+    row: np.ndarray
+    passages: Stretches
+
+
 @dataclass(frozen=True)
 class _Items:
     """A part of the benchmark. The seed ``seeds[i]`` starts at the words ``places[firsts[i]:firsts[i + 1]]``."""
@@ -144,29 +153,47 @@ class _Items:
         commonness = sum(log_uses[places + step] for step in range(seed_words)) + np.log(np.bincount(codes)[codes])
         bounds = run_offsets(item)
         rarest = np.lexsort([commonness, item])[ranges(bounds[:-1], np.ceil(SEED_SHARE * np.diff(bounds)).astype(int))]
-        chosen = rarest[np.argsort(grams[rarest])]
+        chosen = rarest[np.lexsort([rarest, grams[rarest]])]
+        # If an item repeats a seed, the passages of its first and last place cover those of the others.
+        repeats = run_offsets(grams[chosen], item[chosen])
+        chosen = chosen[np.union1d(repeats[:-1], repeats[1:] - 1)]
         firsts = run_offsets(grams[chosen])
         ids = items["item_id"].combine_chunks()
         return cls(ids, words.hashes, words.offsets, seed_words, grams[chosen[firsts[:-1]]], firsts, places[chosen])
 
-    def passages(self, words: Words) -> tuple[np.ndarray, np.ndarray, Stretches]:
-        """The item, the text and the words of each passage that a seed joins to an item.
+    def passages(self, words: Words) -> Iterator[_Candidates]:
+        """The passages that a seed joins to an item, for some items at a time.
 
-        A passage is where the item would lie around the seed, with half its length to spare on both sides.
-        Those of one item that overlap are united.
+        So memory stays bounded even if a seed is frequent both in the texts and in the benchmark.
         """
         seed = find(words.window_hashes(self.seed_words), self.seeds)
         hits = np.flatnonzero((seed >= 0) & words.starts_window(self.seed_words))
-        uses = np.diff(self.firsts)[seed[hits]]
-        places, hits = self.places[ranges(self.firsts[seed[hits]], uses)], np.repeat(hits, uses)
-        item = np.searchsorted(self.offsets, places, side="right") - 1
+        hits = hits[np.argsort(seed[hits])]
+        by_seed = run_offsets(seed[hits])
+        found = seed[hits[by_seed[:-1]]]
+        uses = np.diff(self.firsts)[found]
+        places = self.places[ranges(self.firsts[found], uses)]
+        order = np.argsort(places)
+        places, run = places[order], np.repeat(np.arange(len(found)), uses)[order]
+        item, n_hits = np.searchsorted(self.offsets, places, side="right") - 1, np.diff(by_seed)[run]
+        by_item = run_offsets(item)
+        for items in stretches(offsets_of(n_hits)[by_item], _HITS_AT_ONCE):
+            some = np.arange(by_item[items.start], by_item[items.stop])
+            joined = np.repeat(some, n_hits[some])
+            yield self._around(words, hits[ranges(by_seed[run[some]], n_hits[some])], item[joined], places[joined])
+
+    def _around(self, words: Words, hits: np.ndarray, item: np.ndarray, places: np.ndarray) -> _Candidates:
+        """A passage is where the item would lie around the seed, with half its length to spare on both sides.
+
+        Those of one item that overlap are united.
+        """
         row = np.searchsorted(words.offsets, hits, side="right") - 1
         sizes, origins = np.diff(self.offsets)[item], hits - (places - self.offsets[item])
         starts = np.maximum(origins - sizes // 2, words.offsets[row])
         ends = np.minimum(origins + sizes + sizes // 2, words.offsets[row + 1])
         order = np.lexsort([starts, item])
         starts, ends, pairs = merge_spans(starts[order], ends[order], (item << 32 | row)[order])
-        return pairs >> 32, pairs & 0xFFFFFFFF, Stretches(words.hashes, starts, ends - starts)
+        return _Candidates(pairs >> 32, pairs & 0xFFFFFFFF, Stretches(words.hashes, starts, ends - starts))
 
 
 def _corpus_counts(corpus: DataFrame, words: np.ndarray) -> np.ndarray:
@@ -191,14 +218,17 @@ def _search(corpus: DataFrame, part: _Items, min_similarity: float) -> DataFrame
     shared = share(corpus.sparkSession, part)
 
     def search(batch: pa.RecordBatch) -> pa.Table:
-        return pa.concat_tables(_leaks(rows, shared(), min_similarity) for rows in _slices(batch))
+        items, found = shared(), []
+        for rows in _slices(batch):
+            words = _words(rows["text"])
+            found.extend(_leaks(rows, words, items, some, min_similarity) for some in items.passages(words))
+        return pa.concat_tables(found)
 
     return for_each_batch(corpus, search, _LEAKS)
 
 
-def _leaks(rows: pa.RecordBatch, part: _Items, min_similarity: float) -> pa.Table:
-    words = _words(rows["text"])
-    item, row, passages = part.passages(words)
+def _leaks(rows: pa.RecordBatch, words: Words, part: _Items, joined: _Candidates, min_similarity: float) -> pa.Table:
+    item, row, passages = joined
     items = Stretches(part.words, part.offsets[item], np.diff(part.offsets)[item])
     scores, ends = _align_in_steps(items, passages)
     needed_words = np.minimum(np.clip(min_similarity * items.sizes, FEWEST_WORDS, ENOUGH_WORDS), items.sizes)

@@ -79,6 +79,16 @@ def test_awkward_rows_and_an_item_that_most_documents_hold(spark):
     assert_same_rows(remove_contaminated(rows, leaks).collect(), documents(spark, clean).collect())
 
 
+def test_seeds_that_are_frequent_in_both_tables(spark):
+    chance = random.Random(1)
+    opening = "which one of the following"
+    items = [(number, " ".join([opening, *prose(chance, 5, "klmnopqrstuvw")])) for number in range(1_500)]
+    items.append((-1, "ha " * 200))
+    rows = [(1, f"{opening} x " * 400), (2, "ha " * 50_000), (3, f"{opening} x " * 400 + items[1_400][1])]
+    leaks = find_leaks(documents(spark, rows), documents(spark, items, ITEMS), min_similarity=1)
+    assert sorted(leaks.select("doc_id", "item_id", "similarity").collect()) == [(2, -1, 1.0), (3, 1_400, 1.0)]
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, "a b c d")]), ([(1, "a b c d")], [])])
 def test_an_empty_table(spark, rows, items):
     assert find_leaks(documents(spark, rows), documents(spark, items, ITEMS)).collect() == []
