@@ -13,7 +13,7 @@ shuffled, and only Spark SQL functions are used.
 | ssn   | area, group and serial number can be issued       | nothing                        |
 | phone | it is North American, or + and 8 to 15 digits     | the start of the country code  |
 | ipv4  | each part is at most 255, without leading zeros   | the length of each part        |
-| date  | the calendar has it, in the years 1900 to 2099    | the layout                     |
+| date  | the calendar has it, in the years 1900 to 2099    | layout, and side of the 12th   |
 """
 
 import hashlib
@@ -31,16 +31,27 @@ Permutation = Callable[[Column, Column], Column]
 _FIRST_DAY = date(1900, 1, 1)
 # The years 1900 to 2099 have 17 * 4297 days.
 _DAY_BASES = (17, 4297)
+# A step stays on the wrong side of the 12th with a chance of at most 0.61, so no walk needs this many.
+_WALK_STEPS = 128
 _MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
 # Each way to write a date: its format, its pattern, and the pattern's groups for year, month and day.
+# The first that fits counts, so slashes are read month first where possible.
 _DATE_LAYOUTS = (
     ("yyyy-MM-dd", r"(\d{4})-(\d\d)-(\d\d)", (1, 2, 3)),
     ("yyyy/MM/dd", r"(\d{4})/(\d\d)/(\d\d)", (1, 2, 3)),
     ("dd.MM.yyyy", r"(\d\d)\.(\d\d)\.(\d{4})", (3, 2, 1)),
+    ("d.M.yyyy", r"(?<!\d\.)(\d\d?)\.(\d\d?)\.(\d{4})(?!\.\d)", (3, 2, 1)),
+    ("dd-MM-yyyy", r"(\d\d)-(0\d|1[0-2])-(\d{4})", (3, 2, 1)),
+    ("MM-dd-yyyy", r"(\d\d)-(1[3-9]|[23]\d)-(\d{4})", (3, 1, 2)),
     ("MM/dd/yyyy", r"(0\d|1[0-2])/(\d\d)/(\d{4})", (3, 1, 2)),
     ("dd/MM/yyyy", r"(1[3-9]|[23]\d)/(\d\d)/(\d{4})", (3, 2, 1)),
-    ("MMMM d, yyyy", rf"({'|'.join(_MONTHS)}) ([1-9]\d?), (\d{{4}})", (3, 1, 2)),
-    ("d MMMM yyyy", rf"([1-9]\d?) ({'|'.join(_MONTHS)}) (\d{{4}})", (3, 2, 1)),
+    ("M/d/yyyy", r"(0?\d|1[0-2])/(\d\d?)/(\d{4})", (3, 1, 2)),
+    ("d/M/yyyy", r"(1[3-9]|[23]\d)/(\d)/(\d{4})", (3, 2, 1)),
+    ("MMMM d, yyyy", rf"({'|'.join(_MONTHS)}) (\d\d?), (\d{{4}})", (3, 1, 2)),
+    ("d MMMM yyyy", rf"(\d\d?) ({'|'.join(_MONTHS)}) (\d{{4}})", (3, 2, 1)),
+    ("MMM d, yyyy", rf"({'|'.join(_SHORT_MONTHS)}) (\d\d?), (\d{{4}})", (3, 1, 2)),
+    ("d MMM yyyy", rf"(\d\d?) ({'|'.join(_SHORT_MONTHS)}) (\d{{4}})", (3, 2, 1)),
 )
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # The shapes of the values. Where two start at the same place, the earlier one counts.
@@ -64,9 +75,9 @@ def pseudonymize(documents: DataFrame, key: str, *, restore: bool = False) -> Da
     its validation stays as it is. A null text stays null and has no kinds. Each row is treated on its own,
     so ids do not matter.
 
-    With ``restore`` and the same key, pseudonyms are turned back. The exception is a date like 25/03/1990:
-    slashes are read month first where possible, and its pseudonym may allow that. The query plan holds a
-    digest of the key that works like the key, so guard plans and event logs as you guard the key.
+    With ``restore`` and the same key, pseudonyms are turned back. A date comes back as the same day, though
+    perhaps with other leading zeros or its month in full. The query plan holds a digest of the key that works
+    like the key, so guard plans and event logs as you guard the key.
     """
     if not key:
         raise ValueError("Pseudonyms need a key")
@@ -198,19 +209,33 @@ def _email(value: Column, permutation: Permutation) -> Column:
 
 
 def _date(value: Column, permutation: Permutation) -> Column:
+    """Permute the day until it is on its own side of the 12th again, so that day and month are read as before."""
+
     def parsed(pattern: str, groups: tuple[int, int, int]) -> Column:
         year, month, day = (F.regexp_extract(value, pattern, group) for group in groups)
-        number = F.coalesce(month.try_cast("bigint"), F.find_in_set(month, F.lit(",".join(_MONTHS))))
+        by_name = F.find_in_set(F.substring(month, 1, 3), F.lit(",".join(_SHORT_MONTHS)))
+        number = F.coalesce(month.try_cast("bigint"), by_name)
         return F.when(_is(value, pattern), F.concat_ws("-", year, number, day).try_cast("date"))
 
-    def written(ranks: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), (ranks[0] + ranks[1] * _DAY_BASES[0]).cast("int"))
+    def as_date(days: Column) -> Column:
+        return F.date_add(F.lit(_FIRST_DAY), days)
+
+    def step(days: Column) -> Column:
+        ranks = permutation(F.array(days % _DAY_BASES[0], F.floor(days / _DAY_BASES[0])), F.lit(list(_DAY_BASES)))
+        return let(ranks, lambda new: (new[0] + new[1] * _DAY_BASES[0]).cast("int"))
+
+    def written(days: Column) -> Column:
+        day = as_date(days)
         layouts = (F.when(_is(value, pattern), F.date_format(day, layout)) for layout, pattern, _ in _DATE_LAYOUTS)
         return F.coalesce(*layouts)
 
-    def moved(days: Column) -> Column:
-        ranks = permutation(F.array(days % _DAY_BASES[0], F.floor(days / _DAY_BASES[0])), F.lit(list(_DAY_BASES)))
-        return F.when(days.between(0, _DAY_BASES[0] * _DAY_BASES[1] - 1), let(ranks, written))
+    def moved(start: Column) -> Column:
+        def walk(days: Column, turn: Column) -> Column:
+            has_arrived = (turn > 1) & ((F.day(as_date(days)) > 12) == (F.day(as_date(start)) > 12))
+            return F.when(has_arrived, days).otherwise(step(days))
+
+        pseudonym = F.aggregate(F.sequence(F.lit(1), F.lit(_WALK_STEPS)), start, walk, written)
+        return F.when(start.between(0, _DAY_BASES[0] * _DAY_BASES[1] - 1), pseudonym)
 
     day = F.coalesce(*(parsed(pattern, groups) for _, pattern, groups in _DATE_LAYOUTS))
     return let(F.datediff(day, F.lit(_FIRST_DAY)), moved)

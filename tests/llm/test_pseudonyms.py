@@ -6,7 +6,7 @@ All personal values and keys here are made up for the test, or are published tes
 import ipaddress
 import itertools
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +55,9 @@ VALUES = {
     "2000-02-29": ("date", is_date("%Y-%m-%d")),
     "29.02.2000": ("date", is_date("%d.%m.%Y")),
     "02/29/2000": ("date", is_date("%m/%d/%Y")),
+    "29/02/2000": ("date", is_date("%d/%m/%Y")),
+    "29-02-2000": ("date", is_date("%d-%m-%Y")),
+    "02-29-2000": ("date", is_date("%m-%d-%Y")),
     "February 29, 2000": ("date", is_date("%B %d, %Y")),
     "31 December 2099": ("date", is_date("%d %B %Y")),
     "1900/01/01": ("date", is_date("%Y/%m/%d")),
@@ -67,6 +70,7 @@ NOT_PERSONAL = [
     "256.1.1.1 and 1.2.3.4.5",
     "1900-02-29 2021-13-01 1899-12-31 2100-01-01",
     "version 3.11, 42 items @ 7.50",
+    "builds 10.2.3.2004 and 1.2.2004.7, Feb 30, 2000, 0/5/1990",
     "9" * 50_000,
 ]
 
@@ -122,6 +126,32 @@ def test_the_key_restores_the_texts(spark, rewritten):
     assert [row.text for row in pseudonymize(rows, KEY, restore=True).collect()] == [row.before for row in rewritten]
 
 
+def rewrite(spark, texts, restore=False):
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    return [row.text for row in pseudonymize(rows, KEY, restore=restore).collect()]
+
+
+def test_dates_with_the_day_or_the_month_first_never_share_a_pseudonym(spark):
+    days = [date(1900, 1, 1) + timedelta(number) for number in range(0, 73_049, 53)]
+    texts = sorted({day.strftime(layout) for day in days for layout in ("%d/%m/%Y", "%m/%d/%Y")})
+    pseudonyms = rewrite(spark, texts)
+    assert len(set(pseudonyms)) == len(texts) and sum(old == new for old, new in zip(texts, pseudonyms)) < 3
+    assert rewrite(spark, pseudonyms, restore=True) == texts
+
+
+def test_short_ways_to_write_a_date_get_the_same_day_and_give_it_back(spark):
+    layouts = {"1990-03-05": "%Y-%m-%d", "3/5/1990": "%m/%d/%Y", "5.3.1990": "%d.%m.%Y"}
+    layouts |= {"Mar 5, 1990": "%b %d, %Y", "05 Mar 1990": "%d %b %Y"}
+
+    def days(texts):
+        short = [text.replace("March", "Mar") for text in texts]
+        return {datetime.strptime(text, layout) for text, layout in zip(short, layouts.values(), strict=True)}
+
+    pseudonyms = rewrite(spark, layouts)
+    assert len(days(pseudonyms)) == 1 and days(pseudonyms) != days(layouts)
+    assert days(rewrite(spark, pseudonyms, restore=True)) == {datetime(1990, 3, 5)}
+
+
 def test_an_empty_table_and_an_empty_key(spark):
     assert pseudonymize(documents(spark, []), KEY).collect() == []
     with pytest.raises(ValueError, match="key"):
