@@ -67,31 +67,43 @@ def _tile_recursively(points: np.ndarray, members: np.ndarray) -> np.ndarray:
     return np.concatenate([_tile_recursively(points, some) for some in slabs])
 
 
-def join_tile(
-    tokens: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, labels: np.ndarray, probes: np.ndarray, percent: int
-) -> Iterator[tuple[int, int, int]]:
-    """Yield verified links (set, other set, overlap) until no probe is similar to a set with another label.
+class Tile:
+    """Sets with their tree, to be joined at a similarity of ``percent``.
 
     Set ``i`` has ``sizes[i]`` tokens, of which only ``tokens[offsets[i]:offsets[i + 1]]`` can be shared.
-    Linked sets take the smaller of their ``labels``, in place. Sets with one label are connected already
-    and are not compared, which keeps the work for a large group of near copies close to linear.
     """
-    counts = np.diff(offsets)
-    cells = owners(counts) * np.int64(GROUPS) + tokens % GROUPS
-    points = np.bincount(cells, minlength=len(sizes) * GROUPS).astype(np.int32).reshape(-1, GROUPS)
-    tree = CountTree(points, sizes)
-    codes, distinct = encode(tokens)
-    last_holder, waiting = np.full(len(distinct), -1, np.int32), np.ones(len(sizes), bool)
-    for probe in probes.tolist():
-        waiting[probe] = False
-        others = tree.search(points[probe], sizes[probe], percent, waiting & (labels != labels[probe]))
+
+    def __init__(self, tokens: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, percent: int):
+        self._offsets, self._counts, self._sizes, self._percent = offsets, np.diff(offsets), sizes, percent
+        cells = owners(self._counts) * np.int64(GROUPS) + tokens % GROUPS
+        self._points = np.bincount(cells, minlength=len(sizes) * GROUPS).astype(np.int32).reshape(-1, GROUPS)
+        self._tree = CountTree(self._points, sizes)
+        self._codes, distinct = encode(tokens)
+        self._last_holder = np.full(len(distinct), -1, np.int32)
+
+    def partners(self, probe: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the ``wanted`` sets that the tree allows and that prove similar to the probe, and how similar."""
+        offsets, sizes = self._offsets, self._sizes
+        others = self._tree.search(self._points[probe], sizes[probe], self._percent, wanted)
         if not len(others):
-            continue
-        last_holder[codes[offsets[probe] : offsets[probe + 1]]] = probe
-        is_shared = last_holder[codes[ranges(offsets[others], counts[others])]] == probe
-        overlaps = sum_parts(is_shared, offsets_of(counts[others]))
-        linked = np.flatnonzero(is_similar(overlaps, sizes[probe], sizes[others], percent))
-        if len(linked):
-            joined, firsts = np.unique(labels[others[linked]], return_index=True)
-            labels[np.isin(labels, [labels[probe], *joined])] = min(labels[probe], joined[0])
-            yield from ((probe, others[link], overlaps[link]) for link in linked[firsts])
+            return others, np.zeros(0)
+        self._last_holder[self._codes[offsets[probe] : offsets[probe + 1]]] = probe
+        is_shared = self._last_holder[self._codes[ranges(offsets[others], self._counts[others])]] == probe
+        overlaps = sum_parts(is_shared, offsets_of(self._counts[others]))
+        linked = is_similar(overlaps, sizes[probe], sizes[others], self._percent)
+        return others[linked], (overlaps / (sizes[probe] + sizes[others] - overlaps))[linked]
+
+    def connect(self, labels: np.ndarray, probes: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Yield links (set, other set, similarity) until no probe is similar to a set with another label.
+
+        Linked sets take the smaller of their ``labels``, in place. Sets with one label are connected already
+        and are not compared, which keeps the work for a large group of near copies close to linear.
+        """
+        waiting = np.ones(len(labels), bool)
+        for probe in probes.tolist():
+            waiting[probe] = False
+            others, similarities = self.partners(probe, waiting & (labels != labels[probe]))
+            if len(others):
+                joined, firsts = np.unique(labels[others], return_index=True)
+                labels[np.isin(labels, [labels[probe], *joined])] = min(labels[probe], joined[0])
+                yield from ((probe, others[link], similarities[link]) for link in firsts)

@@ -12,6 +12,8 @@ such a way that no similar pair is parted:
 5. In a split cell, the sets outside its largest component then probe all of its tiles. No link is lost,
    and a group of near copies, however large, has few such strays.
 
+:func:`find_near_duplicates` takes these steps, and finds enough links to connect every component.
+:func:`find_similar_pairs` finds every link: from step 3 on, each part of a split cell meets each other part.
 Shingles count as equal if their 64-bit hashes are.
 """
 
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from shelftag.llm.arrays import GOLDEN, mix, offsets_of, ranges, run_offsets, sum_parts
 from shelftag.llm.blocks import BLOCK_BYTES, TALLY, Blocks, Counts, for_each_group
 from shelftag.llm.components import connected_components
-from shelftag.llm.count_tree import GROUPS, join_tile
+from shelftag.llm.count_tree import GROUPS, Tile
 from shelftag.llm.tables import stage
 from shelftag.llm.texts import Texts, Words
 from shelftag.operators.joins import skewed_join
@@ -38,6 +40,8 @@ TILE_WEIGHT = 1 << 17
 
 _SETS = "doc_id bigint, n_shingles bigint, digest binary, typicality double, prefix array<bigint>, shared binary"
 _LINKS = "doc_id bigint, other_id bigint, similarity double, least_id bigint"
+_LINKABLE = "digest IS NOT NULL AND doc_id IS NOT NULL"
+_PAIRS = "doc_id bigint, digest binary, other_id bigint, other_digest binary, similarity double"
 
 
 class NearDuplicates(NamedTuple):
@@ -49,6 +53,16 @@ class NearDuplicates(NamedTuple):
     links: DataFrame
 
 
+class SimilarPairs(NamedTuple):
+    """The result of :func:`find_similar_pairs`. A *class* is all rows with one and the same set of shingles."""
+
+    # For each input row: ``doc_id``, ``n_shingles``, ``class_id``, the smallest id of its class, and
+    # ``n_links``, the number of other rows that are similar to it, those of its class included.
+    members: DataFrame
+    # ``doc_id``, ``other_id`` and ``similarity`` for each two similar classes, with the smaller class id first.
+    pairs: DataFrame
+
+
 def find_near_duplicates(
     documents: DataFrame,
     *,
@@ -64,13 +78,9 @@ def find_near_duplicates(
     Rows with the same id are one node of the graph. A row with a null id links with nothing and has a null
     component. An empty table gives empty results, and other columns are ignored.
     """
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("A shingle has at least one word, and the similarity lies between 1 and 100 percent")
-    sets = stage(_shingle_sets(Blocks.of(documents, block_bytes), shingle_words, percent), "shingle-sets")
-    linkable = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-    # The other columns follow from the digest, so the least row is that of the smallest id.
-    least_row = F.min(F.struct("doc_id", "n_shingles", "typicality", "prefix", "shared")).alias("row")
-    distinct = stage(linkable.groupBy("digest").agg(least_row).select("digest", "row.*"), "distinct-sets")
+    sets = _stored_sets(documents, shingle_words, percent, block_bytes)
+    linkable = sets.where(_LINKABLE)
+    distinct = _distinct_sets(linkable)
     cells = _cells(distinct, tile_weight)
 
     found = _join_tiles(_first_tiles(cells, tile_weight), distinct, percent)
@@ -86,6 +96,38 @@ def find_near_duplicates(
     return NearDuplicates(_with_component(sets.select("doc_id", "n_shingles"), components), links.drop("least_id"))
 
 
+def find_similar_pairs(
+    documents: DataFrame,
+    *,
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = MIN_PERCENT,
+    block_bytes: int = BLOCK_BYTES,
+    tile_weight: int = TILE_WEIGHT,
+) -> SimilarPairs:
+    """Every link between different sets of shingles, which are those of :func:`find_near_duplicates`.
+
+    Exact copies are counted and not paired. Near copies are paired, so the result grows with the square of
+    their groups, though no task does. A row with a null id or without words is a class of its own and has no
+    links. A repeated row or id counts as often as it occurs. An empty table gives empty results, and other
+    columns are ignored.
+    """
+    sets = _stored_sets(documents, shingle_words, percent, block_bytes)
+    linkable = sets.where(_LINKABLE)
+    distinct = _distinct_sets(linkable)
+    pairs = stage(_pair_tiles(_facing_tiles(_cells(distinct, tile_weight), tile_weight), distinct, percent), "pairs")
+
+    figures = F.min("doc_id").alias("class_id"), F.count("*").alias("n_rows")
+    classes = stage(linkable.groupBy("digest").agg(*figures), "classes")
+    ends = pairs.select("digest", "other_digest").union(pairs.select("other_digest", "digest"))
+    partners = skewed_join(ends, classes, "digest").select(F.col("other_digest").alias("digest"), "n_rows")
+    in_reach = classes.unionByName(partners, allowMissingColumns=True).groupBy("digest")
+    counted = in_reach.agg(F.min("class_id").alias("class_id"), (F.sum("n_rows") - 1).alias("n_links"))
+    members = skewed_join(linkable.select("doc_id", "n_shingles", "digest"), stage(counted, "link-counts"), "digest")
+    loners = sets.where(~F.expr(_LINKABLE)).select("doc_id", "n_shingles", "doc_id", F.lit(0))
+    members = members.select("doc_id", "n_shingles", "class_id", "n_links").union(loners)
+    return SimilarPairs(members, pairs.select("doc_id", "other_id", "similarity"))
+
+
 def keep_one_of_each(documents: DataFrame, members: DataFrame) -> DataFrame:
     """Of each component, the document with the smallest id, with all its columns.
 
@@ -147,6 +189,18 @@ def _shingle_sets(blocks: Blocks, length: int, percent: int) -> DataFrame:
     return blocks.receive(counts.total(reports), describe, _SETS)
 
 
+def _stored_sets(documents: DataFrame, length: int, percent: int, block_bytes: int) -> DataFrame:
+    if length < 1 or not 0 < percent <= 100:
+        raise ValueError("A shingle has at least one word, and the similarity lies between 1 and 100 percent")
+    return stage(_shingle_sets(Blocks.of(documents, block_bytes), length, percent), "shingle-sets")
+
+
+def _distinct_sets(linkable: DataFrame) -> DataFrame:
+    # The other columns follow from the digest, so the least row is that of the smallest id.
+    least_row = F.min(F.struct("doc_id", "n_shingles", "typicality", "prefix", "shared")).alias("row")
+    return stage(linkable.groupBy("digest").agg(least_row).select("digest", "row.*"), "distinct-sets")
+
+
 def _links_of_copies(sets: DataFrame, distinct: DataFrame) -> DataFrame:
     originals = distinct.select("digest", F.col("doc_id").alias("other_id"))
     copies = skewed_join(sets.select("doc_id", "digest"), originals, "digest").where("doc_id <> other_id")
@@ -175,11 +229,25 @@ def _own_and_all(parts: str) -> tuple[Column, Column]:
     return F.array(F.pmod(F.xxhash64("cell", "digest"), F.col(parts))), F.sequence(F.lit(0), F.col(parts) - 1)
 
 
-def _first_tiles(cells: DataFrame, tile_weight: int) -> DataFrame:
+def _tile(cells: DataFrame, tile_weight: int, *parts: Column | str) -> Column:
+    """The bundle of a small cell, or the tile that the given parts of a split cell make."""
     bundles = math.ceil((cells.where("tiles = 1").agg(F.sum("weight")).first()[0] or 1) / tile_weight)
+    return F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("cell"), bundles)).otherwise(F.xxhash64("cell", *parts))
+
+
+def _facing_tiles(cells: DataFrame, tile_weight: int) -> DataFrame:
+    """A tile for each part of a cell, on ``side`` 0, and one for each two parts, on the sides -1 and 1."""
+    own_part, all_parts = _own_and_all("tiles")
+    places = cells.withColumn("own", own_part[0]).withColumn("other", F.explode(all_parts))
+    tile = _tile(cells, tile_weight, F.least("own", "other"), F.greatest("own", "other"))
+    side = F.signum(F.col("own") - F.col("other")).cast("int")
+    return places.select(tile.alias("tile"), "digest", side.alias("side")).distinct()
+
+
+def _first_tiles(cells: DataFrame, tile_weight: int) -> DataFrame:
     own_part, all_parts = _own_and_all("tiles")
     part = F.explode(F.when(F.col("digest") == F.col("hub"), all_parts).otherwise(own_part))
-    tile = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("cell"), bundles)).otherwise(F.xxhash64("cell", "part"))
+    tile = _tile(cells, tile_weight, "part")
     places = cells.withColumn("part", part)
     return places.select(tile.alias("tile"), "digest", F.col("doc_id").alias("label"), F.lit(True).alias("probes"))
 
@@ -201,16 +269,36 @@ def _stray_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     return placed(members, own_part, all_squads, False).unionByName(placed(strays, all_parts, own_squad, True))
 
 
+def _indexed(sets: pa.Table, percent: int) -> Tile:
+    shared = Texts.of(sets["shared"])
+    return Tile(shared.data.view(np.int64), shared.offsets // 8, sets["n_shingles"].to_numpy(), percent)
+
+
+def _pair_tiles(places: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """The similar sets that lie on side 0 or on opposite sides of a ``tile``, once for each two."""
+
+    def join(_: int, tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
+        index, sides, numbers = _indexed(tile, percent), tile["side"].to_numpy(), np.arange(tile.num_rows)
+        found = [index.partners(probe, (numbers > probe) & (sides == -sides[probe])) for probe in numbers]
+        one = np.repeat(numbers, [len(others) for others, _ in found])
+        other, similarity = map(np.concatenate, zip(*found))
+        ends = [tile[column].take(end) for end in (one, other) for column in ("doc_id", "digest")]
+        return pa.table([*ends, similarity], ["doc_id", "digest", "other_id", "other_digest", "similarity"])
+
+    sets = distinct.select("digest", "doc_id", "n_shingles", "shared")
+    return for_each_group(places.join(sets, "digest"), "tile", join, _PAIRS).distinct()
+
+
 def _join_tiles(places: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """The links within each ``tile``, with the least ``label`` that each is connected to there."""
 
     def join(_: int, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("typicality", "descending"), ("digest", "ascending"), ("probes", "ascending")])
-        shared, labels = Texts.of(tile["shared"]), tile["label"].to_numpy().copy()
-        ids, sizes, probes = (tile[column].to_numpy() for column in ("doc_id", "n_shingles", "probes"))
-        found = join_tile(shared.data.view(np.int64), shared.offsets // 8, sizes, labels, probes.nonzero()[0], percent)
-        one, other, overlap = np.array(list(found), np.int64).reshape(-1, 3).T
-        similarity = overlap / (sizes[one] + sizes[other] - overlap)
+        ids, labels = tile["doc_id"].to_numpy(), tile["label"].to_numpy().copy()
+        found = _indexed(tile, percent).connect(labels, np.flatnonzero(tile["probes"].to_numpy()))
+        links = np.array(list(found)).reshape(-1, 3).T
+        (one, other), similarity = links[:2].astype(np.int64), links[2]
         return pa.table({"doc_id": ids[one], "other_id": ids[other], "similarity": similarity, "least_id": labels[one]})
 
     sets = distinct.select("digest", "doc_id", "n_shingles", "typicality", "shared")

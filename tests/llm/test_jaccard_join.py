@@ -9,7 +9,7 @@ import pytest
 from shelftag.llm import jobs
 from shelftag.llm.components import connected_components
 from shelftag.llm.count_tree import CountTree, is_similar
-from shelftag.llm.jaccard_join import find_near_duplicates, keep_one_of_each
+from shelftag.llm.jaccard_join import find_near_duplicates, find_similar_pairs, keep_one_of_each
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import awkward_rows, documents, edited, lowered, prose, table, words
 from tests.warehouses import frame
@@ -67,14 +67,18 @@ def test_awkward_rows(spark):
     assert_same_rows(kept.select("doc_id").collect(), survivors)
 
 
-def test_no_link_is_lost_in_groups_that_span_many_tiles(spark):
+def drifting_copies():
     chance = random.Random(2)
     original = prose(chance, 100)
     drifted = [edited(chance, original, 5) for _ in range(40)]
     texts = [edited(chance, original, chance.randint(1, 6)) for _ in range(200)] + [original] * 50
     texts += [edited(chance, one, 1) for one in drifted * 2]
     chance.shuffle(texts)
-    rows = list(enumerate(map(" ".join, texts)))
+    return list(enumerate(map(" ".join, texts)))
+
+
+def test_no_link_is_lost_in_groups_that_span_many_tiles(spark):
+    rows = drifting_copies()
     members, links = find_near_duplicates(documents(spark, rows), tile_weight=6_000)
     assert_same_rows(members.collect(), brute_force(rows))
     for link in links.collect():
@@ -82,6 +86,28 @@ def test_no_link_is_lost_in_groups_that_span_many_tiles(spark):
         assert link.similarity == pytest.approx(len(one & other) / len(one | other)) and link.similarity >= 0.75
 
 
+@pytest.mark.parametrize("rows", [awkward_rows(), drifting_copies(), []], ids=["awkward", "split cells", "empty"])
+def test_every_pair_of_similar_classes_is_listed_and_every_link_counted(spark, rows):
+    sets = [(doc_id, frozenset(shingles(text))) for doc_id, text in rows]
+    classes = {}
+    for doc_id, own in sets:
+        if doc_id is not None and own:
+            classes.setdefault(own, []).append(doc_id)
+    expected_pairs, n_links = [], {own: len(ids) - 1 for own, ids in classes.items()}
+    for one, other in itertools.combinations(classes, 2):
+        shared = len(one & other)
+        if (similarity := shared / (len(one) + len(other) - shared)) >= 0.75:
+            expected_pairs.append((*sorted([min(classes[one]), min(classes[other])]), similarity))
+            n_links[one] += len(classes[other])
+            n_links[other] += len(classes[one])
+    expected = [(doc_id, len(own), doc_id, 0) for doc_id, own in sets if doc_id is None or not own]
+    expected += [(doc_id, len(own), min(ids), n_links[own]) for own, ids in classes.items() for doc_id in ids]
+    members, pairs = find_similar_pairs(documents(spark, rows), tile_weight=6_000)
+    assert_same_rows(members.collect(), expected)
+    assert_same_rows(pairs.collect(), expected_pairs)
+    assert bool(expected_pairs) == bool(rows)
+
+
 def test_exactly_three_quarters_is_enough(spark):
     rows = [(1, "a b c d e f g"), (2, "A B C D E F G h"), (3, "p q r s t u"), (4, "p q r s t u v")]
     members = find_near_duplicates(documents(spark, rows)).members
