@@ -29,6 +29,8 @@ SAMPLE_ROWS = 4096
 LANDMARKS = 256
 RIDGE = 0.01
 MAX_LANGUAGES = 256
+# The outputs add up to about 1 for a text like those learnt, and to about 0 for one in another script.
+FULL_SUPPORT = 0.5
 
 # An odd multiplier for each n-gram length: the first four primes of the xxHash32 function.
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
@@ -52,7 +54,7 @@ class LanguageClassifier:
         support = np.column_stack([np.maximum(fits, 0), np.zeros(len(fits))])
         has_letter = pc.match_substring_regex(texts, LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         best = np.where(has_letter, fits.argmax(axis=1) if self.languages else 0, len(self.languages))
-        score = support[np.arange(len(best)), best] / np.maximum(support.sum(axis=1), 1e-12)
+        score = support[np.arange(len(best)), best] / np.maximum(support.sum(axis=1), FULL_SUPPORT)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
 
@@ -60,7 +62,8 @@ class LanguageClassifier:
 def identify_languages(classifier: LanguageClassifier, documents: DataFrame) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row, from its whole ``text`` alone. Nothing is shuffled.
 
-    The score is the best language's share of all positive regression outputs, and of equally good
+    The score is the best language's share of all positive regression outputs, or of :data:`FULL_SUPPORT` if
+    they add up to less, so a text that resembles no learnt language scores low. Of equally good
     languages the first wins. A text that is null or has no letter is ``und`` with score 0, and so is every
     text if no language was learnt. All rows and columns stay, except that these two are replaced.
     """

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelftag.llm import jobs
+from shelftag.llm import jobs, stages
 from shelftag.llm.language_id import identify_languages, train_language_classifier
 from tests.llm.corpora import ODD_TEXTS, documents, fold, prose, table
 
@@ -73,6 +73,15 @@ def test_without_labels_everything_is_undetermined(spark):
     assert identify_languages(nothing, documents(spark, [])).collect() == []
 
 
+def test_texts_in_scripts_that_were_not_learnt_are_rejected(spark, small):
+    foreign = ["今天早上下雨了，我们待在家里。", "Σήμερα το πρωί έβρεχε και μείναμε στο σπίτι."]
+    foreign += ["Сегодня утром шёл дождь, и мы остались дома."]
+    known = table(small, "documents", "doc_id", "text", "lang")
+    rows = documents(spark, known + [(-1, text, None) for text in foreign], LABELLED)
+    kept = stages.keep_known_languages(spark, rows, small).select("doc_id").collect()
+    assert sorted(doc_id for (doc_id,) in kept) == sorted(doc_id for doc_id, _, _ in known)
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark, medium):
     truth = dict(table(medium, "documents", "doc_id", "lang"))
     rows = jobs.predict_languages(spark, medium).collect()
