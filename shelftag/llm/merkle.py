@@ -44,8 +44,9 @@ TREE = (
     "phrases: array<bigint>, sizes: array<int>>>>>>"
 )
 COMPARISON = f"struct<equal: boolean, likeness: double, removed: {SPANS}, added: {SPANS}>"
+VERSIONS = f"struct<root: string, others: array<struct<root: string, comparison: {COMPARISON}>>>"
 
-_TREES_AT_ONCE = 512
+_TREES_AT_ONCE, _SLICE_BYTES = 512, 1 << 20
 
 
 def merkle_tree(text: Column | str) -> Column:
@@ -53,7 +54,7 @@ def merkle_tree(text: Column | str) -> Column:
 
     def build(texts: pa.Array) -> pa.Array:
         use_small_pages()
-        return pa.concat_arrays([_trees(some) for some in Texts.of(texts).slices(1 << 20)])
+        return _build(texts)
 
     return F.arrow_udf(build, TREE)(text)
 
@@ -68,12 +69,47 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
 
     def compare(old_trees: pa.Array, new_trees: pa.Array) -> pa.Array:
         use_small_pages()
-        groups = (slice(first, first + _TREES_AT_ONCE) for first in range(0, len(old_trees) or 1, _TREES_AT_ONCE))
+        groups = _groups(len(old_trees))
         return pa.concat_arrays([_compare(_Forest.of(old_trees[some]), _Forest.of(new_trees[some])) for some in groups])
 
     return F.arrow_udf(compare, COMPARISON)(old, new)
 
 
+def compare_versions(text: Column | str, *others: Column | str) -> Column:
+    """As :data:`VERSIONS`, the root of a text and, for each of the others, its root and how it differs.
+
+    The result is that of :func:`merkle_tree` and :func:`compare_trees`, but the trees never become columns,
+    which saves memory where all texts are at hand. A null text counts as the empty one.
+    """
+    count = len(others)
+    if not count:
+        raise ValueError("There is no version to compare with")
+
+    def of_group(texts: pa.Array, *versions: pa.Array) -> pa.Array:
+        own, outcomes = _build(texts), []
+        forest, n_rows = _Forest.of(own), len(texts)
+        for trees in map(_build, versions):
+            fields = [trees.field("root"), _compare(forest, _Forest.of(trees))]
+            outcomes.append(pa.StructArray.from_arrays(fields, ["root", "comparison"]))
+        by_row = pa.concat_arrays(outcomes).take(np.add.outer(np.arange(n_rows), np.arange(count) * n_rows).ravel())
+        lists = pa.ListArray.from_arrays(np.arange(n_rows + 1) * count, by_row)
+        return pa.StructArray.from_arrays([own.field("root"), lists], ["root", "others"])
+
+    def compare(*columns: pa.Array) -> pa.Array:
+        use_small_pages()
+        return pa.concat_arrays([of_group(*(texts[some] for texts in columns)) for some in _groups(len(columns[0]))])
+
+    return F.arrow_udf(compare, VERSIONS)(text, *others)
+
+
+def _groups(n_rows: int) -> list[slice]:
+    return [slice(first, first + _TREES_AT_ONCE) for first in range(0, n_rows or 1, _TREES_AT_ONCE)]
+
+
+def _build(texts: pa.Array) -> pa.Array:
+    return pa.concat_arrays([_trees(some) for some in Texts.of(texts).slices(_SLICE_BYTES)])
+
+
 def _digests(tag: bytes, content: bytes, offsets: np.ndarray) -> bytes:
     bounds = offsets.tolist()
     return b"".join([hashlib.sha256(tag + content[start:end]).digest() for start, end in zip(bounds, bounds[1:])])

@@ -4,12 +4,12 @@ import hashlib
 import random
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelftag.llm.merkle import TREE, compare_trees, merkle_tree
+from shelftag.llm.merkle import TREE, compare_trees, compare_versions, merkle_tree
 from tests.llm.corpora import ODD_TEXTS, awkward_rows, documents, edited, prose, words
 from tests.warehouses import frame
 
@@ -90,6 +90,15 @@ def test_likeness_is_the_share_of_paired_phrases(spark):
         assert result.likeness == pytest.approx(1 if old == new else 2 * shared / len(old + new))
 
 
+def test_comparing_versions_at_once_gives_what_their_trees_give(spark):
+    texts = [text and text[:200] for text in ODD_TEXTS[:10]]
+    rows = frame(spark, "old string, one string, other string", list(product(texts, repeat=3))).coalesce(1)
+    old, *others = map(merkle_tree, rows.columns)
+    in_steps = F.struct(old["root"], F.array(*(F.struct(new["root"], compare_trees(old, new)) for new in others)))
+    assert all(one == other for one, other in rows.select(compare_versions(*rows.columns), in_steps).collect())
+    assert rows.limit(0).select(compare_versions("old", "one")).collect() == []
+
+
 def test_null_trees_and_an_empty_table(spark):
     comparison = compare_trees(F.lit(None).cast(TREE), merkle_tree("text"))
     assert documents(spark, [(1, "ab")]).select(comparison).first()[0] == (False, 0.0, [], [(0, 2)])
