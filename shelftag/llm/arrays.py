@@ -16,6 +16,11 @@ def use_small_pages() -> None:
     np._core.multiarray._set_madvise_hugepage(False)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A Python worker would keep it while it waits for its next task."""
+    pa.default_memory_pool().release_unused()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     mixed = values ^ (values >> 30)

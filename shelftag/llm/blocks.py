@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from shelftag.llm.arrays import count_values, look_up, reduce_by_key, run_offsets, use_small_pages
+from shelftag.llm.arrays import count_values, look_up, reduce_by_key, release_memory, run_offsets, use_small_pages
 from shelftag.llm.tables import id_and_text
 from shelftag.llm.texts import Texts
 from shelftag.sizing import task_count
@@ -73,6 +73,7 @@ def for_each_batch(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.Table],
         use_small_pages()
         for batch in batches:
             yield from work(batch).to_batches()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 

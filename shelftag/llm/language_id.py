@@ -18,7 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftag.llm.arrays import count_values, offsets_of, owners, starts_window, stretches, use_small_pages
+from shelftag.llm.arrays import (
+    count_values,
+    offsets_of,
+    owners,
+    release_memory,
+    starts_window,
+    stretches,
+    use_small_pages,
+)
 from shelftag.llm.blocks import for_each_batch, share
 from shelftag.llm.tables import stage
 from shelftag.llm.texts import Texts
@@ -71,7 +79,9 @@ def identify_languages(classifier: LanguageClassifier, documents: DataFrame) ->
 
     def predict(texts: pa.Array) -> pa.Array:
         use_small_pages()
-        return shared().predict(texts)
+        predictions = shared().predict(texts)
+        release_memory()
+        return predictions
 
     # Marked so that Spark does not copy the call into a later filter and score each text twice.
     prediction = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()

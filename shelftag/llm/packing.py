@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftag.llm.arrays import offsets_of, use_small_pages
+from shelftag.llm.arrays import offsets_of, release_memory, use_small_pages
 from shelftag.llm.blocks import TALLY, Blocks, Counts, share
 from shelftag.llm.bm25 import Index, Postings
 from shelftag.llm.tables import id_and_text, spread, stage
@@ -32,7 +32,7 @@ MIN_TOKENS = 256
 TOPICS = 4096
 
 # Distinct chunks are encoded once in about this much text.
-_ENCODED_BYTES = 1 << 24
+_ENCODED_BYTES = 1 << 23
 # An odd number near 2 ** 32 divided by the golden ratio.
 _SCRAMBLER = np.uint32(0x9E3779B1)
 _PIECES = (
@@ -77,6 +77,7 @@ def pack_documents(
                 ids = encoder.encode(texts).framed(b"", dtype.type(end_id).tobytes())
                 yield _described(batch["doc_id"].slice(done, len(ids)), ids, dtype)
                 done += len(ids)
+            release_memory()
 
     schema = "doc_id bigint, ids binary, n_tokens bigint, topic bigint"
     tokenised = stage(spread(id_and_text(documents)).mapInArrow(tokenise, schema), "token-ids")
