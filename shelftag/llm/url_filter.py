@@ -27,6 +27,7 @@ _BASE_CHANCE = 1 / 256
 _START, _END = "\x02", "\x03"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_DIGEST_BYTES = 16
 
 
 class Rule(NamedTuple):
@@ -46,9 +47,9 @@ def judge_urls(
     ``url``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict``, ``log_ratio`` and
     ``allow_chance``. The models allow a URL whose chance is at least ``min_chance``.
 
-    A null URL counts as an empty one. Without ``://``, host and path are empty. Of two equally long rules
-    the blocking one wins. Ids are only passed on, so they may be null or repeated. An empty table gives an
-    empty result, and other columns are ignored.
+    A null URL counts as an empty one, and a long one is read whole. Without ``://``, host and path are empty.
+    Of two equally long rules the blocking one wins. Ids are only passed on, so they may be null or repeated.
+    An empty table gives an empty result, and other columns are ignored.
     """
     urls = pages.select("page_id", "url", F.coalesce(F.col("url").cast("string"), F.lit("")).alias("text"))
     labelled = apply_rules(urls.select(F.col("text").alias("url")).distinct(), rules)
@@ -83,13 +84,15 @@ def score_urls(urls: DataFrame, order: int = CONTEXT_CHARACTERS) -> DataFrame:
     labels have URLs to learn from, nothing can be compared and the chance is 0.5.
     """
     held_out = F.crc32(F.col("url").cast("binary")) % CALIBRATION_FOLDS == 0
-    urls = stage(urls.select("url", "label", held_out.alias("held_out")), "urls")
+    # Each gram names its URL by a digest. With the URL itself, the work would grow with the square of its length.
+    digest = F.substring(F.unhex(F.sha2("url", 256)), 1, _DIGEST_BYTES)
+    urls = stage(urls.select("url", "label", held_out.alias("held_out"), digest.alias("digest")), "urls")
     framed = F.concat(F.lit(_START * order), F.translate("url", _UPPER, _LOWER), F.lit(_END))
     grams = urls.withColumn("gram", F.explode(F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{order + 1}}}))"))))
     uses = [F.count_if((F.col("label") == label) & ~F.col("held_out")).alias(label) for label in (ALLOW, BLOCK)]
     ratios = stage(_log_ratios(stage(grams.groupBy("gram").agg(*uses), "url-grams"), order), "url-model")
-    scored = skewed_join(grams, ratios, "gram", "left").groupBy(urls.columns)
-    scores = stage(scored.agg(F.avg("log_ratio").alias("log_ratio")), "url-scores")
+    scored = skewed_join(grams.select("digest", "gram"), ratios, "gram", "left").groupBy("digest")
+    scores = stage(urls.join(scored.agg(F.avg("log_ratio").alias("log_ratio")), "digest").drop("digest"), "url-scores")
     return scores.select("url", "log_ratio", (1 / (1 + F.exp(-_calibrated_log_odds(scores)))).alias("allow_chance"))
 
 

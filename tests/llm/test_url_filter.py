@@ -87,6 +87,17 @@ def test_the_ratio_is_witten_bell_and_carries_over_to_unlabelled_urls(spark):
     assert sum((said - allowed) ** 2 for said, allowed in unlabelled) < 0.04 * len(unlabelled)
 
 
+def test_a_url_of_a_million_characters_is_scored_whole_without_broadcasts(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    labelled = {ALLOW: [f"http://a.net/abab{n}" for n in range(5)], BLOCK: [f"http://a.net/xyxy{n}" for n in range(5)]}
+    long = "data:" + "ab" * 200_000 + "xy" * 300_000
+    examples = [(url, label) for label, urls in labelled.items() for url in urls]
+    rows, uses = frame(spark, "url string, label string", [*examples, (long, None)]), Counter(grams(long))
+    allow, block = (witten_bell(url for url in urls if zlib.crc32(url.encode()) % 5) for urls in labelled.values())
+    expected = sum(count * math.log(allow(gram) / block(gram)) for gram, count in uses.items()) / uses.total()
+    assert dict(score_urls(rows).select("url", "log_ratio").collect())[long] == pytest.approx(expected)
+
+
 def test_without_examples_of_both_kinds_the_models_allow(spark):
     pages = documents(spark, [(1, "http://a.com/de/"), (2, "http://a.net/de/")], PAGES)
     judged = judge_urls(pages, URL_RULES).select("page_id", "verdict", "allow_chance")
