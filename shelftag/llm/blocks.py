@@ -5,7 +5,7 @@ each would make shuffles many times larger than the corpus. So each block first
 and then sends them in *parcels*: one row per target, with each column as packed numbers. Spark groups
 the parcels by target. However hot a key is, it arrives once per block, as in a partial aggregate.
 
-A row's block depends only on its content, so a task that is run again sends the same parcels.
+What a block holds depends only on the table's content, so a task that is run again sends the same parcels.
 """
 
 import math
@@ -15,17 +15,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shelftag.llm.arrays import count_values, look_up, reduce_by_key, release_memory, run_offsets, use_small_pages
-from shelftag.llm.tables import id_and_text
+from shelftag.llm.tables import id_and_text, stage
 from shelftag.llm.texts import Texts
 from shelftag.sizing import task_count
 
 BLOCK_BYTES = 6 << 20
 # Blocks shrink to keep all cores busy, but not below this size.
 MIN_BLOCK_BYTES = 1 << 19
+# The repeats of one row may stay together as long as they fill no more than this share of a block.
+REPEATS_SHARE = 0.25
 # Stands for a null id inside tasks. No id is greater.
 NO_ID = np.iinfo(np.int64).max
 
@@ -39,12 +41,12 @@ class Blocks:
 
     @classmethod
     def of(cls, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
-        """Deal ``doc_id`` and ``text`` evenly into blocks, whatever their source, and copies too."""
-        rows = id_and_text(documents)
-        size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
+        """Deal ``doc_id`` and ``text`` evenly into blocks, whatever their source, copies and repeats too."""
+        row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
+        rows, size = draw_lots(id_and_text(documents), row_bytes, block_bytes)
         busy = min(task_count(rows.sparkSession), math.ceil(size / MIN_BLOCK_BYTES))
-        count = max(math.ceil(size / block_bytes), busy)
-        return cls(rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))), count)
+        count = max(math.ceil(size / block_bytes), busy, 1)
+        return cls(rows.select("doc_id", "text", F.pmod("lot", F.lit(count)).alias("block")), count)
 
     def apply(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``work(block, rows)`` for each block."""
@@ -57,6 +59,32 @@ class Blocks:
         return _for_each_pair(_grouped(self.rows, "block"), _grouped(parcels, "target"), work, schema)
 
 
+def draw_lots(rows: DataFrame, weight: Column, block_weight: int) -> tuple[DataFrame, int]:
+    """The rows with a ``lot``, a hash that deals them evenly into blocks, and their total ``weight``.
+
+    Equal rows draw the same lot, unless the repeats of some row would crowd a block. Then all are numbered first.
+    """
+    alike = rows.groupBy("doc_id", weight.alias("weight")).count()
+    total, heaviest_repeats = alike.selectExpr("sum(count * weight)", "max((count - 1) * weight)").first()
+    distinct = _number_repeats(rows) if (heaviest_repeats or 0) > REPEATS_SHARE * block_weight else rows
+    return distinct.select(*rows.columns, F.xxhash64(*distinct.columns).alias("lot")), total or 0
+
+
+def _number_repeats(rows: DataFrame) -> DataFrame:
+    """The same rows, with equal ones told apart by ``repeat``.
+
+    A window would pass them all through one task. So they are counted, and written anew in runs that are as
+    long as they are many.
+    """
+    counted = stage(rows.groupBy(rows.columns).count(), "counted-rows")
+    last, run_length = F.col("count") - 1, F.ceil(F.sqrt("count"))
+    runs = counted.where("count > 1").withColumn("first", F.explode(F.sequence(F.lit(1), last, run_length)))
+    runs = runs.repartition(task_count(rows.sparkSession), *runs.columns)
+    numbers = F.sequence("first", F.least(F.col("first") + run_length - 1, last))
+    repeats = runs.select(*rows.columns, F.explode(numbers).alias("repeat"))
+    return repeats.union(counted.select(*rows.columns, F.lit(0)))
+
+
 def share[T](spark: SparkSession, model: T) -> Callable[[], T]:
     """Broadcast a dataclass of bounded size, and return the function with which a task gets it.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftag.llm.arrays import offsets_of, release_memory, use_small_pages
-from shelftag.llm.blocks import TALLY, Blocks, Counts, share
+from shelftag.llm.blocks import TALLY, Blocks, Counts, draw_lots, share
 from shelftag.llm.bm25 import Index, Postings
 from shelftag.llm.tables import id_and_text, spread, stage
 from shelftag.llm.texts import Texts
@@ -119,9 +119,10 @@ def _shards(tokenised: DataFrame, shard_tokens: int) -> tuple[Blocks, int, float
     starts = offsets_of(sizes)
     count = max(math.ceil(starts[-1] / shard_tokens), 1)
     layout = tokenised.sparkSession.createDataFrame(pa.table({"topic": topics, "first": starts[:-1], "size": sizes}))
-    place = F.col("first") + F.pmod(F.xxhash64("doc_id", "ids"), F.col("size"))
+    drawn, _ = draw_lots(tokenised, room, shard_tokens)
+    place = F.col("first") + F.pmod("lot", "size")
     shard = F.floor(place / max(math.ceil(starts[-1] / count), 1)).alias("block")
-    rows = tokenised.join(F.broadcast(layout), "topic").select("doc_id", "ids", shard)
+    rows = drawn.join(F.broadcast(layout), "topic").select("doc_id", "ids", shard)
     return Blocks(rows, count), int(documents.sum()), tokens.sum() / max(documents.sum(), 1)
 
 

@@ -44,6 +44,18 @@ def test_copies_are_spread_over_the_blocks_and_a_hot_word_travels_once_from_each
     assert Counter(row.uses for row in found) == {4_500: 4_500, 1_500: 1_500, 1: 1_500}
 
 
+def test_the_repeats_of_a_row_are_spread_alike_under_any_partitioning(spark):
+    rows = [(number, f"text {number}") for number in range(1_000)]
+    rows += [(7, "once more")] * 1_000 + [(None, None)] * 999 + [(8, "twice")] * 2
+    dealt, again = (
+        Blocks.of(some, block_bytes=8_000).rows.collect()
+        for some in (documents(spark, rows), documents(spark, rows[::-1]).repartition(3))
+    )
+    assert Counter(dealt) == Counter(again) and Counter(row[:2] for row in dealt) == Counter(rows)
+    sizes = Counter(row.block for row in dealt)
+    assert len(sizes) > 5 and max(sizes.values()) < 1.3 * len(rows) / len(sizes)
+
+
 def test_the_jobs_run_from_the_command_line(spark, small, capsys):
     cli.main(["dedup_byte_strings", "--source", small, "--show", "1"], [jobs])
     assert "kept_sha256" in capsys.readouterr().out
