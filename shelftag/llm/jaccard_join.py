@@ -131,13 +131,16 @@ def find_similar_pairs(
 def keep_one_of_each(documents: DataFrame, members: DataFrame) -> DataFrame:
     """Of each component, the document with the smallest id, with all its columns.
 
-    Of several rows with that id, the one with the greatest text stays. Rows with a null id all stay.
+    Of several rows with that id, the one with the greatest text stays, and of those the one whose other columns
+    are greatest as text. Rows with a null id all stay.
     """
-    later = members.where("doc_id <> component_id").select("doc_id")
+    later = members.where("doc_id <> component_id").select("doc_id", "component_id").distinct()
     rows = documents.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("document"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("document.text")))
-    firsts = rows.join(later, "doc_id", "left_anti").withColumn("place", place).where("place = 1")
-    return firsts.select("document.*").union(documents.where("doc_id IS NULL"))
+    order = F.desc("document.text"), F.col("document").dropFields("text").cast("string").desc()
+    firsts = rows.withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy(*order)))
+    # Spark would move an anti join below the window, and shuffle all rows of a hot id before any is dropped.
+    kept = firsts.where("place = 1").join(later, "doc_id", "left").where("component_id IS NULL")
+    return kept.select("document.*").union(documents.where("doc_id IS NULL"))
 
 
 def _shingles(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:

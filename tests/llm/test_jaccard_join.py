@@ -67,6 +67,16 @@ def test_awkward_rows(spark):
     assert_same_rows(kept.select("doc_id").collect(), survivors)
 
 
+def test_a_hot_id_is_reduced_before_the_shuffle_and_other_columns_break_ties(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(1, "same", f"source {number:03}") for number in range(500)] + [(1, "less", "z"), (2, "same", "z")]
+    members = frame(spark, "doc_id bigint, component_id bigint", [(row[0], 1) for row in rows])
+    kept = keep_one_of_each(documents(spark, rows, "doc_id bigint, text string, origin string"), members)
+    assert [row[:3] for row in kept.collect()] == [(1, "same", "source 499")]
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[1]
+    assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("row_number(), 1, Partial")
+
+
 def drifting_copies():
     chance = random.Random(2)
     original = prose(chance, 100)
