@@ -88,7 +88,7 @@ def judge_contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     best = F.min_by(details, F.struct(-F.col("similarity"), "item_id", "start_word")).alias("best")
     by_row = leaks.distinct().groupBy(_leaked_row()).agg(F.count("*").alias("n_leaks"), best)
     rows = id_and_text(documents).select("doc_id", _row().alias("row"))
-    judged = rows.join(by_row, "row", "left")
+    judged = _join_by_row(rows, by_row, "left")
     contaminated = F.col("best").isNotNull().alias("contaminated")
     return judged.select("doc_id", contaminated, "n_leaks", "best.*").fillna(0, ["n_leaks", "score", "similarity"])
 
@@ -96,7 +96,12 @@ def judge_contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 def remove_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of ``documents`` without a leak, with all their columns."""
     rows = documents.select(F.struct("*").alias("document"), _row().alias("row"))
-    return rows.join(leaks.select(_leaked_row()).distinct(), "row", "left_anti").select("document.*")
+    return _join_by_row(rows, leaks.select(_leaked_row()).distinct(), "left_anti").select("document.*")
+
+
+def _join_by_row(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    # Against a stored table, unlike against an aggregate, Spark splits the repeats of a hot row among tasks.
+    return rows.join(stage(findings, "leaked-rows"), "row", how)
 
 
 def _text_hash() -> Column:

@@ -11,6 +11,7 @@ from shelftag.llm import jobs
 from shelftag.llm.alignment import Stretches, align
 from shelftag.llm.arrays import offsets_of
 from shelftag.llm.decontamination import find_leaks, judge_contamination, remove_contaminated
+from shelftag.llm.tables import stage
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
@@ -79,6 +80,19 @@ def test_awkward_rows_and_an_item_that_most_documents_hold(spark):
     assert_same_rows(remove_contaminated(rows, leaks).collect(), documents(spark, clean).collect())
 
 
+def test_the_repeats_of_a_hot_row_are_joined_by_several_tasks(spark, configure):
+    item = "which made-up river is longer than the other one"
+    clean = [(number, f"text {number}") for number in range(100)] + [(7, "once more")] * 50_000
+    rows = stage(documents(spark, [*clean, (-1, item)]).repartition(8), "documents")
+    leaks = find_leaks(rows, documents(spark, [(1, item)], ITEMS))
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1_000)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1_000)
+    for result, n_rows in (judge_contamination(rows, leaks), 50_101), (remove_contaminated(rows, leaks), 50_100):
+        assert result.toArrow().num_rows == n_rows
+        assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_seeds_that_are_frequent_in_both_tables(spark):
     chance = random.Random(1)
     opening = "which one of the following"
