@@ -9,6 +9,7 @@ Scores are ``presence @ landmarks.T @ coefficients``. The last two factors are m
 training, so scoring a batch of texts is a single matrix product. The model takes 1 MB per language.
 """
 
+import functools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -46,6 +47,8 @@ _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 _BATCH_BYTES, _BATCH_ROWS, _COLUMNS_AT_ONCE = 1 << 17, 128, 1 << 13
 _SAMPLE_ROWS_PER_TASK = 512
+# A longer text has its n-grams hashed stretch by stretch.
+_POSITIONS_AT_ONCE = 1 << 20
 LETTER = r"\p{L}"
 
 
@@ -125,9 +128,8 @@ class _Presence:
         framed = texts.framed(b" ", b" " * (longest - 1))
         quads = framed.octets().astype(np.uint32)[starts_window(framed.offsets, longest)]
         rows = owners(texts.sizes + 1).view(np.uint32) << _FEATURE_BITS
-        grams = quads & (np.uint32(0xFFFFFFFF) >> np.arange(24, -1, -8, dtype=np.uint32))[:, None]
-        grams *= _MULTIPLIERS[:, None]
-        cells, _ = count_values((grams >> 32 - _FEATURE_BITS | rows).ravel())
+        cuts = range(_POSITIONS_AT_ONCE, len(quads), _POSITIONS_AT_ONCE)
+        cells = functools.reduce(np.union1d, map(_cells, np.split(quads, cuts), np.split(rows, cuts)))
         row, feature = cells >> _FEATURE_BITS, cells & _FEATURES - 1
         features, _ = count_values(feature)
         column = np.empty(_FEATURES, np.int32)
@@ -142,6 +144,13 @@ class _Presence:
         return sum(self.matrix[:, some] @ rows_of(self.features[some]) for some in groups)
 
 
+def _cells(quads: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The distinct numbers of a row above a hashed n-gram, given the four bytes at each position."""
+    grams = quads & (np.uint32(0xFFFFFFFF) >> np.arange(24, -1, -8, dtype=np.uint32))[:, None]
+    grams *= _MULTIPLIERS[:, None]
+    return count_values((grams >> 32 - _FEATURE_BITS | rows).ravel())[0]
+
+
 def _column_groups(columns: int) -> list[slice]:
     return [slice(first, first + _COLUMNS_AT_ONCE) for first in range(0, columns or 1, _COLUMNS_AT_ONCE)]
 

@@ -1,6 +1,7 @@
 """The kernel classifier against kernel ridge regression written out, and on held-out documents."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,17 @@ def test_awkward_rows(spark, classifier):
             assert (row.lang_pred, row.score) == ("und", 0)
 
 
+def test_a_very_long_text_is_read_whole_in_little_memory(classifier):
+    first, last = (text for _, text, _ in labelled_rows(2, 1, 200)[:2])
+    short, long = (pa.array([f"{first} {'e ' * repeats}{last}"]) for repeats in (5, 5_000_000))
+    tracemalloc.start()
+    try:
+        assert classifier.predict(long) == classifier.predict(short)
+        assert tracemalloc.get_traced_memory()[1] < 20 * long.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_bounded_sample_depends_on_neither_ids_nor_partitions(spark):
     rows = documents(spark, labelled_rows(3, 150, 12), LABELLED)
     shuffled = rows.repartition(5).withColumn("doc_id", F.lit(7))
