@@ -73,6 +73,14 @@ def awkward_rows(seed: int = 0) -> list[tuple[int | None, str | None]]:
     return rows + rows[:4] + [(rows[5][0], rows[6][1]), (None, rows[7][1]), (None, alone), (None, alone), (999, alone)]
 
 
+def crowded_rows() -> list[tuple[int | None, str | None]]:
+    """A few rows that share a text, three of them repeated so often that they fill several blocks of 20,000 bytes."""
+    chance = random.Random(4)
+    shared, alone = (" ".join(prose(chance, 40)) for _ in range(2))
+    repeated = [(5, shared), (6, alone), (None, shared)] * 150
+    return [*repeated, (1, shared[:120]), (8, shared), (9, f"{shared} more"), (10, None)]
+
+
 def documents(spark: SparkSession, rows: list[tuple], schema: str = "doc_id bigint, text string") -> DataFrame:
     """The rows as a table that also has columns with clashing names."""
     return frame(spark, schema, rows).withColumns({name: F.lit("other") for name in CLASHING})

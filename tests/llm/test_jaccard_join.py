@@ -11,7 +11,7 @@ from shelftag.llm.components import connected_components
 from shelftag.llm.count_tree import CountTree, is_similar
 from shelftag.llm.jaccard_join import find_near_duplicates, find_similar_pairs, keep_one_of_each
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import awkward_rows, documents, edited, lowered, prose, table, words
+from tests.llm.corpora import awkward_rows, crowded_rows, documents, edited, lowered, prose, table, words
 from tests.warehouses import frame
 
 
@@ -67,6 +67,12 @@ def test_awkward_rows(spark):
     assert_same_rows(kept.select("doc_id").collect(), survivors)
 
 
+def test_the_repeats_of_a_row_stay_one_node_across_blocks(spark):
+    rows = crowded_rows()
+    members = find_near_duplicates(documents(spark, rows), block_bytes=20_000).members
+    assert_same_rows(members.collect(), brute_force(rows))
+
+
 def test_a_hot_id_is_reduced_before_the_shuffle_and_other_columns_break_ties(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = [(1, "same", f"source {number:03}") for number in range(500)] + [(1, "less", "z"), (2, "same", "z")]

@@ -13,7 +13,7 @@ from shelftag.llm.suffix_buckets import sort_suffixes
 from shelftag.llm.suffix_dedup import remove_repeated_bytes
 from shelftag.llm.texts import Texts
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import awkward_rows, documents, table
+from tests.llm.corpora import awkward_rows, crowded_rows, documents, table
 
 
 def brute_force(rows, length):
@@ -53,6 +53,13 @@ def test_awkward_rows(spark, length, hot_segments, block_bytes):
     assert_same_rows(found, list(brute_force(rows, length)))
 
 
+def test_the_repeats_of_a_row_take_nothing_from_each_other_across_blocks(spark):
+    rows = crowded_rows()
+    result = remove_repeated_bytes(documents(spark, rows), block_bytes=20_000)
+    found = [(*row[:3], len(row.removed), bytes(row.kept)) for row in result.collect()]
+    assert_same_rows(found, list(brute_force(rows, 50)))
+
+
 def test_matches_stay_within_documents_and_may_split_a_character(spark):
     rows = [(1, "abc"), (2, "def"), (3, "abcdef"), (4, "xyzé"), (5, "-xyzè-")]
     result = {row.doc_id: row for row in remove_repeated_bytes(documents(spark, rows), 4).collect()}

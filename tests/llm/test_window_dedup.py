@@ -10,7 +10,7 @@ import pytest
 from shelftag.llm import jobs
 from shelftag.llm.window_dedup import longest_repeats, remove_repeated_windows
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import awkward_rows, documents, prose, table, words
+from tests.llm.corpora import awkward_rows, crowded_rows, documents, prose, table, words
 
 
 def windows(text, length):
@@ -37,6 +37,12 @@ def test_awkward_rows_in_many_blocks(spark, window, first_length):
     assert_same_rows(found, list(brute_force(rows, window)))
 
 
+def test_the_repeats_of_a_row_take_nothing_from_each_other_across_blocks(spark):
+    rows = crowded_rows()
+    result = remove_repeated_windows(documents(spark, rows), block_bytes=20_000)
+    assert_same_rows([row[:4] for row in result.collect()], [row[:4] for row in brute_force(rows, 13)])
+
+
 def test_a_window_must_be_whole_and_from_a_smaller_id(spark):
     rows = [(2, "a b c d"), (1, "x a b c"), (3, "a b X a b"), (4, "p q r p q r"), (5, "b c\td\n\ne")]
     result = remove_repeated_windows(documents(spark, rows), 3)
