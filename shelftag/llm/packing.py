@@ -1,15 +1,19 @@
 """Packing documents into training sequences with their lexical neighbours.
 
-1. Each document is tokenised once and gets a *topic*, the least hash of its pairs of tokens. The more of them two
-   documents share, the likelier they have the same topic.
-2. The topics are laid end to end and cut into shards of equal size, so a hot topic spans many shards.
-3. Each shard builds a BM25 inverted index, with document frequencies counted over the whole corpus.
-4. A seed document opens a sequence, and its best unused neighbours fill it. The one that does not fit is
-   cut, and its rest is the seed of the next sequence. So only the last sequence of a shard has padding.
+1. Each document is tokenised once, and the documents are dealt into shards of equal size.
+2. Each shard builds a BM25 inverted index, with document frequencies counted over the whole corpus.
+3. A seed document opens a sequence, and its best unused neighbours in the whole corpus fill it. The one that does
+   not fit is cut, and its rest is the seed of the next sequence. So only the last sequence of a *chain* has padding.
+4. There are as many chains as shards, and each becomes a shard of the result. They grow side by side: in every
+   step all indexes are searched for the seeds of all chains, and the chains then choose in turn.
+
+The search is exact, so its work grows with the square of the corpus. Texts and indexes stay on the executors, but a
+few numbers for each document are collected.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftag.llm.arrays import offsets_of, release_memory, use_small_pages
-from shelftag.llm.blocks import TALLY, Blocks, Counts, draw_lots, share
+from shelftag.llm.blocks import TALLY, Blocks, Counts, draw_lots, for_each_group, ids_of, share
 from shelftag.llm.bm25 import Index, Postings
+from shelftag.llm.neighbours import INDEXED, Corpus, indexed
 from shelftag.llm.tables import id_and_text, spread, stage
 from shelftag.llm.texts import Texts
 from shelftag.llm.tokenizing import Encoder, Speller, id_type, read_vocabulary
@@ -27,14 +32,14 @@ from shelftag.llm.tokenizing import Encoder, Speller, id_type, read_vocabulary
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 SHARD_TOKENS = 1 << 20
-# A shorter document takes up this much of a shard too, which bounds the documents that a query has to rank.
+# A shorter document takes up this much of a shard too, which bounds the documents that are ranked at a time.
 MIN_TOKENS = 256
-TOPICS = 4096
 
 # Distinct chunks are encoded once in about this much text.
 _ENCODED_BYTES = 1 << 23
-# An odd number near 2 ** 32 divided by the golden ratio.
-_SCRAMBLER = np.uint32(0x9E3779B1)
+# The neighbours fetched in one step, for all seeds together. A seed that runs out of them is searched for again.
+_NEIGHBOURS_AT_ONCE = 1 << 16
+_PLACED = "doc_id bigint, ids binary, chain bigint, turn bigint, relevance double"
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "relevance double, ids binary"
@@ -53,7 +58,7 @@ def pack_documents(
 
     ``tokenizer_file`` is a byte-level BPE tokenizer in JSON, on the machine that runs this function.
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``,
-    ``sequence_id`` (the shard times 2 ** 32 plus a number within it), ``offset`` (gapless from 0),
+    ``sequence_id`` (the chain times 2 ** 32 plus a number within it), ``offset`` (gapless from 0),
     ``relevance`` (its BM25 score for the seed; 0 for the seed and for a filler) and ``ids`` (little-endian
     unsigned 32-bit numbers). The result does not depend on the order or partitioning of the input.
 
@@ -75,91 +80,125 @@ def pack_documents(
             encoder, done = encoder or Encoder(*tokenizer.value), 0
             for texts in Texts.of(batch["text"]).slices(_ENCODED_BYTES):
                 ids = encoder.encode(texts).framed(b"", dtype.type(end_id).tobytes())
-                yield _described(batch["doc_id"].slice(done, len(ids)), ids, dtype)
+                columns = [batch["doc_id"].slice(done, len(ids)), ids.to_arrow(), ids.sizes // dtype.itemsize]
+                yield pa.record_batch(columns, ["doc_id", "ids", "n_tokens"])
                 done += len(ids)
             release_memory()
 
-    schema = "doc_id bigint, ids binary, n_tokens bigint, topic bigint"
+    schema = "doc_id bigint, ids binary, n_tokens bigint"
     tokenised = stage(spread(id_and_text(documents)).mapInArrow(tokenise, schema), "token-ids")
     shards, n_documents, mean_tokens = _shards(tokenised, shard_tokens)
+    if not n_documents:
+        return documents.sparkSession.createDataFrame([], _PIECES)
     counts = Counts(shards.count)
 
     def report_terms(shard: int, rows: pa.Table) -> pa.Table:
         postings = Postings.of(speller().words(Texts.of(rows["ids"])))
         return counts.report(shard, postings.terms, np.diff(postings.offsets))
 
-    def pack(shard: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+    def build_index(shard: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = _in_order(rows)
         ids = Texts.of(rows["ids"])
         sizes, postings = ids.sizes // dtype.itemsize, Postings.of(speller().words(ids))
         index = Index(postings, counts.read(answers, postings.terms), n_documents, sizes / mean_tokens)
-        return _pieces(shard, rows["doc_id"], ids.data.view(dtype), sizes, index, sequence_tokens)
+        return indexed(shard, ids_of(rows), sizes, index)
 
-    return shards.receive(counts.total(shards.apply(report_terms, TALLY)), pack, _PIECES)
+    indexes = shards.receive(counts.total(shards.apply(report_terms, TALLY)), build_index, INDEXED)
+    with Corpus.open(indexes, shards.count) as corpus:
+        ranks = corpus.ranks
+        places = documents.sparkSession.sparkContext.broadcast(_grow_chains(corpus, shards.count, sequence_tokens))
 
+    def place(shard: int, rows: pa.Table) -> pa.Table:
+        rows, own = _in_order(rows), ranks.value[shard]
+        chain, turn, relevance = (column[own] for column in places.value)
+        placed = {"chain": chain.astype(np.int64), "turn": turn.astype(np.int64), "relevance": relevance.astype(float)}
+        return pa.table({"doc_id": rows["doc_id"], "ids": rows["ids"], **placed})
 
-def _described(doc_ids: pa.Array, ids: Texts, dtype: np.dtype) -> pa.RecordBatch:
-    topics = [_topics(some.data.view(dtype), some.offsets // dtype.itemsize) for some in ids.slices()]
-    columns = [doc_ids, ids.to_arrow(), ids.sizes // dtype.itemsize, np.concatenate(topics, dtype=np.int64)]
-    return pa.record_batch(columns, ["doc_id", "ids", "n_tokens", "topic"])
+    def cut(chain: int, rows: pa.Table) -> pa.Table:
+        return _pieces(chain, rows.sort_by("turn"), dtype, sequence_tokens)
 
+    return for_each_group(shards.apply(place, _PLACED), "chain", cut, _PIECES)
 
-def _topics(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    following = np.roll(ids, -1)
-    following[offsets[1:] - 1] = 0
-    pairs = (ids * _SCRAMBLER + following) * _SCRAMBLER
-    return np.minimum.reduceat(pairs, offsets[:-1]) % TOPICS
+
+def _in_order(rows: pa.Table) -> pa.Table:
+    return rows.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
 
 
 def _shards(tokenised: DataFrame, shard_tokens: int) -> tuple[Blocks, int, float]:
-    """The documents in shards, their number and their mean number of tokens. A row per topic is collected."""
-    room = F.greatest("n_tokens", F.lit(MIN_TOKENS))
-    totals = tokenised.groupBy("topic").agg(F.sum(room), F.sum("n_tokens"), F.count("*")).toArrow()
-    topics, sizes, tokens, documents = (column.to_numpy() for column in totals.sort_by("topic").columns)
-    starts = offsets_of(sizes)
-    count = max(math.ceil(starts[-1] / shard_tokens), 1)
-    layout = tokenised.sparkSession.createDataFrame(pa.table({"topic": topics, "first": starts[:-1], "size": sizes}))
-    drawn, _ = draw_lots(tokenised, room, shard_tokens)
-    place = F.col("first") + F.pmod("lot", "size")
-    shard = F.floor(place / max(math.ceil(starts[-1] / count), 1)).alias("block")
-    rows = drawn.join(F.broadcast(layout), "topic").select("doc_id", "ids", shard)
-    return Blocks(rows, count), int(documents.sum()), tokens.sum() / max(documents.sum(), 1)
-
-
-def _fill_sequences(index: Index, sizes: list[int], capacity: int) -> Iterator[tuple[int, int, int, float]]:
+    """The documents in shards, their number and their mean number of tokens."""
+    n_documents, mean_tokens = tokenised.agg(F.count("*"), F.avg("n_tokens")).first()
+    drawn, room = draw_lots(tokenised, F.greatest("n_tokens", F.lit(MIN_TOKENS)), shard_tokens)
+    count = max(math.ceil(room / shard_tokens), 1)
+    rows = drawn.select("doc_id", "ids", F.pmod("lot", F.lit(count)).alias("block"))
+    return Blocks(rows, count), n_documents, mean_tokens
+
+
+@dataclass
+class _Chain:
+    """A chain takes documents while it has ``room``. Its open sequence starts with ``seed`` and has ``filled`` ids."""
+
+    number: int
+    room: int
+    seed: int = 0
+    filled: int = 0
+
+
+def _grow_chains(corpus: Corpus, count: int, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By rank, each document's chain, the turn in which it was taken and its score for the seed that took it."""
+    sizes, n_taken = corpus.sizes, 0
+    used, homes, turns, relevance = (np.zeros(len(sizes), kind) for kind in (bool, np.uint32, np.uint32, np.float32))
+    unused = (rank for rank in range(len(sizes)) if not used[rank])
+    room = math.ceil(np.maximum(sizes, MIN_TOKENS).sum() / count)
+    chains = [_Chain(number, room) for number in range(count)]
+
+    def take(chain: _Chain, rank: int, score: float) -> None:
+        nonlocal n_taken
+        used[rank], homes[rank], turns[rank], relevance[rank] = True, chain.number, n_taken, score
+        n_taken, size = n_taken + 1, int(sizes[rank])
+        if not chain.filled or chain.filled + size >= capacity:
+            chain.seed = rank
+        chain.room, chain.filled = chain.room - max(size, MIN_TOKENS), (chain.filled + size) % capacity
+
+    while True:
+        for chain in chains:
+            while not chain.filled and chain.room > 0 and n_taken < len(sizes):
+                take(chain, next(unused), 0.0)
+        if n_taken == len(sizes):
+            return homes, turns, relevance
+        chains = [chain for chain in chains if chain.room > 0]
+        found = corpus.best_unused([chain.seed for chain in chains], used, math.ceil(_NEIGHBOURS_AT_ONCE / len(chains)))
+        for chain, ranks, scores in zip(chains, *found):
+            is_free = ~used[ranks]
+            for rank, score in zip(ranks[is_free].tolist(), scores[is_free]):
+                take(chain, rank, score)
+                if chain.seed == rank or chain.room <= 0:
+                    break
+
+
+def _fill_sequences(sizes: list[int], scores: list[float], capacity: int) -> Iterator[tuple[int, int, int, float]]:
     """Yield the document, start, length and relevance of each piece, in the order of the sequences."""
-    taken = np.zeros(len(sizes))
-    filled, seed, scores = 0, 0, None
-    for _ in sizes:
-        if filled and scores is None:
-            scores = index.scores(seed) + taken
-        row = int((scores if filled else taken).argmax())
-        relevance = scores[row] if filled else 0.0
-        taken[row] = -np.inf
-        if scores is not None:
-            scores[row] = -np.inf
+    filled = 0
+    for row, size in enumerate(sizes):
         start = 0
-        while start < sizes[row]:
-            if not filled:
-                seed, scores, relevance = row, None, 0.0
-            length = min(sizes[row] - start, capacity - filled)
-            yield row, start, length, relevance
+        while start < size:
+            length = min(size - start, capacity - filled)
+            yield row, start, length, scores[row] if filled else 0.0
             start, filled = start + length, (filled + length) % capacity
 
 
-def _pieces(
-    shard: int, doc_ids: pa.ChunkedArray, ids: np.ndarray, sizes: np.ndarray, index: Index, capacity: int
-) -> pa.Table:
-    rows, starts, lengths, relevance = map(np.array, zip(*_fill_sequences(index, sizes.tolist(), capacity)))
+def _pieces(chain: int, placed: pa.Table, dtype: np.dtype, capacity: int) -> pa.Table:
+    texts, scores = Texts.of(placed["ids"]), placed["relevance"].to_pylist()
+    ids, sizes = texts.data.view(dtype), texts.sizes // dtype.itemsize
+    rows, starts, lengths, relevance = map(np.array, zip(*_fill_sequences(sizes.tolist(), scores, capacity)))
     positions, firsts = offsets_of(lengths), offsets_of(sizes)[rows] + starts
     packed = np.concatenate([ids[first:end] for first, end in zip(firsts, firsts + lengths)], dtype="<u4")
     return pa.table(
         {
-            "doc_id": doc_ids.take(rows),
+            "doc_id": placed["doc_id"].take(rows),
             "start": starts,
             "length": lengths,
             "doc_tokens": sizes[rows],
-            "sequence_id": (shard << 32) + positions[:-1] // capacity,
+            "sequence_id": (chain << 32) + positions[:-1] // capacity,
             "offset": positions[:-1] % capacity,
             "relevance": relevance,
             "ids": Texts(packed.view(np.uint8), 4 * positions).to_arrow(),
