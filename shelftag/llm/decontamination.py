@@ -1,6 +1,7 @@
 """Finding benchmark items in training documents by rare seeds and local alignment.
 
-Texts are compared as lower-cased words, with ASCII punctuation taken as white space.
+Texts are compared as lower-cased words, with punctuation taken as white space. In scripts that are written without
+spaces, such as Chinese, Japanese and Thai, each character is a word.
 
 1. The items' words are counted over the whole corpus. An item's *seeds* are its rarer n-grams, judged by
    those counts and by how many items share them. Rarity is relative to the item, so an item that has
@@ -13,6 +14,7 @@ The corpus is never shuffled. The benchmark is broadcast in parts of bounded siz
 """
 
 import functools
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,6 +33,8 @@ from shelftag.llm.spans import merge_spans
 from shelftag.llm.tables import id_and_text, stage
 from shelftag.llm.texts import Texts, Words
 
+log = logging.getLogger(__name__)
+
 SEED_WORDS = 3
 # The share of an item's n-grams that are seeds.
 SEED_SHARE = 0.75
@@ -44,6 +48,12 @@ PART_BYTES = 16 << 20
 
 _SLICE_BYTES, _HITS_AT_ONCE, _CELLS_AT_ONCE = 1 << 21, 1 << 18, 1 << 17
 _SPACE_FOR_PUNCTUATION = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256))
+# Punctuation and white space beyond ASCII.
+_WIDE_SEPARATOR = r"[^\x00-\x7F\P{P}]|[^\x00-\x7F\P{Z}]|[\x{85}\x{200B}]"
+# A character of an unspaced script with its combining marks. The marks for long kana vowels belong to no script.
+_UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\x{FF70}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
+)
 _LEAKS = (
     "doc_id bigint, text_hash bigint, item_id bigint, score bigint, similarity double, "
     "start_word bigint, end_word bigint"
@@ -64,8 +74,9 @@ def find_leaks(
     ``similarity`` (its share of a verbatim copy's score) and the span from ``start_word`` up to ``end_word``.
     A passage is a leak from ``min_similarity`` on, within :data:`FEWEST_WORDS` and :data:`ENOUGH_WORDS`.
 
-    Null texts and items with fewer than ``seed_words`` words match nothing. Ids are only passed on, so they
-    may be null or repeated. If either table is empty there is no leak. Other columns are ignored.
+    Null texts and items with fewer than ``seed_words`` words match nothing; a warning gives the number of such
+    items. Ids are only passed on, so they may be null or repeated. If either table is empty there is no leak. Other
+    columns are ignored.
     """
     rows = id_and_text(documents).withColumn("text_hash", _text_hash())
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct()
@@ -118,7 +129,8 @@ def _leaked_row() -> Column:
 
 
 def _words(texts: pa.Array | pa.ChunkedArray) -> Words:
-    lowered = Texts.of(pc.utf8_lower(texts))
+    separated = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " ")
+    lowered = Texts.of(pc.replace_substring_regex(separated, _UNSPACED, r" \0 "))
     plain = lowered.data.tobytes().translate(_SPACE_FOR_PUNCTUATION)
     return Words.of(Texts(np.frombuffer(plain, np.uint8), lowered.offsets))
 
@@ -151,6 +163,8 @@ class _Items:
     @classmethod
     def of(cls, items: pa.Table, corpus: DataFrame, seed_words: int) -> "_Items":
         words = _words(items["text"])
+        if seedless := np.count_nonzero(words.counts < seed_words):
+            log.warning("%d benchmark items have fewer than %d words and cannot be found", seedless, seed_words)
         places = np.flatnonzero(words.starts_window(seed_words))
         grams, item = words.window_hashes(seed_words)[places], words.rows()[places]
         log_uses = np.log1p(_corpus_counts(corpus, words.hashes))

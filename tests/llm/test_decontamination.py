@@ -68,6 +68,22 @@ def test_verbatim_edited_and_partial_copies_are_found(spark, part_bytes):
     ]
 
 
+def test_items_without_ascii_spaces_are_found(spark):
+    # The questions and the texts around them are made up for the test.
+    items = ["哪一条河流比另外一条更长并且流经三个省份", "どちらの川がもう一方より長いですか", "แม่น้ำสายใดยาวกว่ากัน", "où—est\xa0la«rivière»"]
+    rows = [(number, f"前言{item}结束") for number, item in enumerate(items)]
+    rows += [(4, "问：哪一条河流，比另外一条更短，并且流经三个省份？"), (5, "这里有一条河流和许多别的东西")]
+    leaks = find_leaks(documents(spark, rows), documents(spark, list(enumerate(items)), ITEMS))
+    found = sorted(leaks.select("doc_id", "item_id", "similarity").collect())
+    assert found == [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 0, 37 / 40)]
+
+
+def test_items_without_a_seed_are_counted_in_a_warning(spark, caplog):
+    items = [(1, "one"), (2, "two words"), (3, "河流"), (4, "three words here"), (5, "一条河")]
+    find_leaks(documents(spark, [(1, "some text")]), documents(spark, items, ITEMS))
+    assert [record.args[0] for record in caplog.records if "cannot be found" in record.msg] == [3]
+
+
 def test_awkward_rows_and_an_item_that_most_documents_hold(spark):
     item = "which made-up river is longer than the other one"
     dirty = [(number, f"{number} {item}") for number in range(50)] + [(None, item), (100, item), (100, item)]
