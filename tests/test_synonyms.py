@@ -83,6 +83,15 @@ def test_the_approximate_search_compares_a_small_share_of_all_pairs(spark, small
     assert share < most
 
 
+def test_the_approximate_search_misses_about_three_in_a_hundred_neighbours(spark):
+    vectors = random_vectors(10_000)
+    units = {word: vector / np.linalg.norm(vector) for word, vector in vectors if any(vector)}
+    matrix = np.array(list(units.values()))
+    third_best = {word: np.partition(matrix @ unit, -4)[-4] for word, unit in units.items()}
+    rows = approximate_nearest_words(frame(spark, TABLES["word_vectors"], vectors)).collect()
+    assert sum(row.similarity >= third_best[row.word] - 1e-6 for row in rows) >= 0.96 * 3 * len(units)
+
+
 def test_augmenting_searches_only_words_in_use_or_reads_a_stored_table(spark, small, tmp_path, monkeypatch):
     augmentation.nearest_synonyms(spark, small).write.parquet(f"{tmp_path}/synonyms")
     searches = []
