@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftag.llm.decontamination import find_leaks, judge_contamination
+from shelftag.llm.fill_in_middle import fill_in_middle, restored_text
 from shelftag.llm.jaccard_join import find_near_duplicates
 from shelftag.llm.language_id import identify_languages, train_language_classifier
 from shelftag.llm.lm_scoring import score_texts, train_language_model
 from shelftag.llm.packing import pack_documents
+from shelftag.llm.periodic_runs import find_periodic_runs, most_repeated_run
 from shelftag.llm.pseudonyms import pseudonymize
+from shelftag.llm.quality import judge_quality
 from shelftag.llm.settings import default_tokenizer, pseudonym_key
 from shelftag.llm.suffix_dedup import remove_repeated_bytes
 from shelftag.llm.tables import fold, id_and_text, read_corpus_table, spread
@@ -94,3 +97,43 @@ def pack_sequences(spark: SparkSession, source: str, *, tokenizer: str | None =
     pieces = pack_documents(read_corpus_table(spark, source, "documents"), tokenizer or default_tokenizer())
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "relevance")
+
+
+def rearrange_for_infilling(spark: SparkSession, source: str) -> DataFrame:
+    """Where each document is cut between lines, with digests of its new text and of what is restored from that."""
+    return fill_in_middle(spread(id_and_text(read_corpus_table(spark, source, "documents")))).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("fim_text", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("fim_text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def report_periodic_runs(spark: SparkSession, source: str) -> DataFrame:
+    """How often and where each document repeats itself, and a digest of its text without the repeats."""
+    return summarise_runs(spread(read_corpus_table(spark, source, "documents")))
+
+
+def summarise_runs(documents: DataFrame) -> DataFrame:
+    """Per row: its number of runs, the most repeated one, and digests of all runs and of the collapsed text."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    found = find_periodic_runs(id_and_text(documents)).withColumn("best", most_repeated_run(F.col("runs")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def predict_quality(spark: SparkSession, source: str, *, keep_share: float | None = None) -> DataFrame:
+    """Score each document's quality as the table ``labels`` marks it, with a third of the labels held out."""
+    documents, held_out = read_corpus_table(spark, source, "documents"), fold(3).eqNullSafe(1)
+    labels = read_corpus_table(spark, source, "labels").where(~held_out)
+    judged = judge_quality(documents, labels, keep_share=keep_share)
+    return judged.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")

@@ -14,7 +14,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """``documents``, ``pages`` or ``benchmark`` from a folder or from ``catalog:<database>``."""
+    """``documents``, ``pages``, ``labels`` or ``benchmark`` from a folder or from ``catalog:<database>``."""
     if source.startswith(CATALOG_PREFIX):
         return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
     return spark.read.parquet(f"{source}/{name}.parquet")
