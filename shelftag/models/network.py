@@ -9,6 +9,8 @@ import numpy as np
 
 POINT_SIZE = 128
 NORM_EPSILON = 1e-5
+# The tensors that follow a gradient. The mean and variance of the distances are measured instead.
+LEARNT = ("projection", "projection_bias", "prototypes", "norm_scale", "norm_shift", "head", "head_bias")
 
 Tensors = dict[str, np.ndarray]
 
@@ -44,6 +46,12 @@ def initial_tensors(width: int, projected: bool, label_shares: np.ndarray, rando
     return tensors
 
 
+def shaped_like(tensors: Tensors, numbers: np.ndarray) -> Tensors:
+    """Views of numbers that lie end to end, one for each tensor."""
+    pieces = np.split(numbers, np.cumsum([tensor.size for tensor in tensors.values()]))
+    return {name: piece.reshape(tensor.shape) for (name, tensor), piece in zip(tensors.items(), pieces)}
+
+
 def points(tensors: Tensors, encodings: np.ndarray) -> np.ndarray:
     """The representation of each encoding."""
     if "projection" not in tensors:

@@ -1,20 +1,23 @@
 """Distributed training of the prototype classifier by synchronous mini-batch descent.
 
-In each epoch the examples are dealt anew into a fixed number of global mini-batches, by the seed and their keys.
-A step is one pass over the cached examples, in which tasks add up the gradient of one mini-batch; the first
-step of an epoch also measures the model that the epoch before left. Only these sums leave the executors.
-Partitions and Arrow batches decide who adds which terms, so they change the model by rounding at most.
+The examples are hashed into *slots* and cached slot by slot. Each epoch deals the slots anew into a fixed number of
+global mini-batches. A step selects its slots in the JVM, which skips the other blocks of the cache by their ranges,
+and tasks add up the gradient of these rows. Only the first step of an epoch reads all rows, because it also measures
+the model that the epoch before left. So an epoch sends a row to Python at most twice, however many steps it has.
+
+Only sums leave the executors. Partitions and Arrow batches decide who adds which terms, so they change the model by
+rounding at most.
 """
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel, TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftag.arrow import to_matrix
@@ -26,6 +29,7 @@ from shelftag.models import network
 from shelftag.models.classifier import Classifier
 from shelftag.models.encoders import TrainableEncoder
 from shelftag.models.network import Tensors
+from shelftag.models.sums import TASK_RESULT, add_results, task_result
 from shelftag.models.tally import Measures, Tally
 from shelftag.operators.grouping import aggregate
 from shelftag.sizing import task_count
@@ -42,11 +46,10 @@ PRIOR_SQUARES = 25.0
 
 ROWS_PER_TASK = 4_000
 ROWS_AT_ONCE = 1_024
-# A task adds up the results of at most 32 others, level by level, until at most 8 are left to collect.
-FAN_IN = 32
-MAX_COLLECTED = 8
+# Spark skips blocks of a cache only for lists of up to ten values.
+SLOTS_PER_BATCH = 8
 
-_TASK_RESULT = "task int, tallies binary, gradients binary"
+Parts = dict[int, tuple[int, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -77,56 +80,69 @@ def train_epochs(
     """
     if min(epochs, steps, len(labels)) < 1:
         raise ValueError("Training takes at least one epoch, one step and one label")
-    flags = unpack_flags("truth") if dict(examples.dtypes)["truth"] == "int" else elements("truth", len(labels))
-    positives = array_of(f"sum({flag})" for flag in flags)
-    parts = aggregate(examples, ["part"], "count(*) AS n", f"{positives} AS positives").collect()
+    examples = with_truth_list(examples)
+    parts = count_parts(examples, len(labels))
     runs = [_start_run(encoder, tuple(labels), part, parts, seed) for part in held_out]
-    n_tasks = min(sum(part.n for part in parts) // ROWS_PER_TASK + 1, task_count(examples.sparkSession))
-    dealt = examples.withColumns({"lot": F.expr(draw(seed, "batches", "key")), "truth": F.expr(array_of(flags))})
-    dealt = dealt.repartition(n_tasks, "lot").sortWithinPartitions("lot")
-    cached = dealt.select("lot", "part", "truth", encoder.features(dealt).alias("features"))
-    cached.persist(StorageLevel.MEMORY_AND_DISK)
+    n_tasks = min(sum(n for n, _ in parts.values()) // ROWS_PER_TASK + 1, task_count(examples.sparkSession))
+    cached = _in_slots(examples, encoder, seed, steps, n_tasks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         runs = [run.standardised(train) for run, (train, _) in zip(runs, _Pass(runs).over(cached, n_tasks)[0])]
         optimisers = [_Adagrad(run.classifier, steps) for run in runs]
         for number in range(epochs * steps + 1):
             epoch, step = divmod(number, steps)
-            batch = _MiniBatch(seed, epoch, step, steps) if epoch < epochs else None
-            tallies, gradients = _Pass(runs, batch, measures=epoch > 0 and step == 0).over(cached, n_tasks)
+            slots = _mini_batches(seed, epoch, steps)[step] if epoch < epochs else []
+            tallies, gradients = _Pass(runs, slots, measures=epoch > 0 and step == 0).over(cached, n_tasks)
             if epoch > 0 and step == 0:
                 yield [run.measured(epoch - 1, *pair) for run, pair in zip(runs, tallies)]
             moves = map(_Adagrad.step, optimisers, (run.classifier.tensors for run in runs), gradients)
-            runs = list(map(_Run.with_tensors, runs, moves))
+            runs = list(map(Run.with_tensors, runs, moves))
     finally:
         cached.unpersist()
 
 
-@dataclass(frozen=True)
-class _MiniBatch:
-    seed: int
-    epoch: int
-    step: int
-    steps: int
+def with_truth_list(examples: DataFrame) -> DataFrame:
+    """The examples with their ``truth`` as an array, also if it was the mask of the nine drink labels."""
+    is_mask = dict(examples.dtypes)["truth"] == "int"
+    return examples.withColumn("truth", F.expr(array_of(unpack_flags("truth")))) if is_mask else examples
+
+
+def count_parts(examples: DataFrame, n_labels: int) -> Parts:
+    """For each ``part``, its number of rows and of positives per label."""
+    positives = array_of(f"sum({flag})" for flag in elements("truth", n_labels))
+    counts = aggregate(examples, ["part"], "count(*)", f"{positives} AS positives").collect()
+    return {part: (n_rows, np.array(positives)) for part, n_rows, positives in counts}
+
 
-    def holds(self, lots: pa.Array) -> np.ndarray:
-        """Which of the examples with these lots belong to it."""
-        multiplier = np.random.default_rng([self.seed, self.epoch]).integers(1 << 63, dtype=np.uint64) | 1
-        return (lots.to_numpy().view(np.uint64) * multiplier >> 32) % self.steps == self.step
+def _in_slots(examples: DataFrame, encoder: TrainableEncoder, seed: int, steps: int, n_tasks: int) -> DataFrame:
+    """The encoded examples, with a share of every ``slot`` in each task.
+
+    A slot is a text, because Spark would compile a filter on numbers anew for each step.
+    """
+    dealt = examples.withColumn("lot", F.expr(draw(seed, "batches", "key")))
+    dealt = dealt.withColumn("slot", F.pmod("lot", F.lit(steps * SLOTS_PER_BATCH)).cast("string"))
+    dealt = dealt.repartition(n_tasks, "lot").sortWithinPartitions("slot", "lot")
+    return dealt.select("slot", "part", "truth", encoder.features(dealt).alias("features"))
+
+
+def _mini_batches(seed: int, epoch: int, steps: int) -> list[list[str]]:
+    """The slots of each step of an epoch."""
+    slots = np.random.default_rng([seed, epoch]).permutation(steps * SLOTS_PER_BATCH)
+    return slots.astype(str).reshape(steps, -1).tolist()
 
 
 @dataclass(frozen=True, eq=False)
-class _Run:
+class Run:
     """One classifier in training."""
 
     classifier: Classifier
     held_out: int
     label_weights: np.ndarray
 
-    def with_tensors(self, tensors: Tensors) -> "_Run":
+    def with_tensors(self, tensors: Tensors) -> "Run":
         """The run after a change to its tensors."""
         return replace(self, classifier=replace(self.classifier, tensors=tensors))
 
-    def standardised(self, train: Tally) -> "_Run":
+    def standardised(self, train: Tally) -> "Run":
         """The run with its first distances centred, so that it starts out answering each label's share."""
         mean, variance = train.distance_moments()
         return self.with_tensors({**self.classifier.tensors, "norm_mean": mean[None], "norm_var": 1 + variance[None]})
@@ -164,20 +180,13 @@ class _Run:
         return Epoch(number, replace(self.classifier, tensors=tensors), *measures)
 
 
-def _start_run(encoder: TrainableEncoder, labels: tuple[str, ...], held_out: int, parts: list[Row], seed: int) -> _Run:
-    used = [part for part in parts if part.part != held_out]
-    n_rows = sum(part.n for part in used)
-    positives = sum((np.array(part.positives) for part in used), np.zeros(len(labels)))
+def _start_run(encoder: TrainableEncoder, labels: tuple[str, ...], held_out: int, parts: Parts, seed: int) -> Run:
+    used = [counts for part, counts in parts.items() if part != held_out]
+    n_rows, positives = map(sum, zip((0, np.zeros(len(labels))), *used))
     shares = (positives + 1) / (n_rows + 2)
     tensors = network.initial_tensors(encoder.width, encoder.needs_projection, shares, np.random.default_rng(seed))
     classifier = Classifier(encoder, {**encoder.initial_tensors(), **tensors}, labels)
-    return _Run(classifier, held_out, positives / max(n_rows, 1))
-
-
-def _shaped_like(tensors: Tensors, numbers: np.ndarray) -> Tensors:
-    """Views of numbers that lie end to end, one for each tensor."""
-    pieces = np.split(numbers, np.cumsum([tensor.size for tensor in tensors.values()]))
-    return {name: piece.reshape(tensor.shape) for (name, tensor), piece in zip(tensors.items(), pieces)}
+    return Run(classifier, held_out, positives / max(n_rows, 1))
 
 
 class _Adagrad:
@@ -191,7 +200,7 @@ class _Adagrad:
     def step(self, tensors: Tensors, gradients: np.ndarray) -> Tensors:
         """The tensors after a step against a mini-batch's summed gradient."""
         moved = {}
-        for name, gradient in _shaped_like(tensors, gradients).items():
+        for name, gradient in network.shaped_like(tensors, gradients).items():
             rate = NETWORK_LEARNING_RATE
             if name in self._encoder.tensor_shapes():
                 rate = self._encoder.learning_rate
@@ -204,21 +213,20 @@ class _Adagrad:
 
 @dataclass(frozen=True)
 class _Pass:
-    """One pass over the examples, which measures the runs, sums the gradient of a mini-batch, or both."""
+    """One pass over the examples, which measures the runs, sums the gradient of some ``slots``, or both."""
 
-    runs: Sequence[_Run]
-    batch: _MiniBatch | None = None
+    runs: Sequence[Run]
+    slots: Sequence[str] = ()
     measures: bool = True
 
+    def rows_of(self, examples: DataFrame) -> DataFrame:
+        """The examples that this pass needs."""
+        return examples if self.measures else examples.where(f"slot IN {tuple(self.slots)}")
+
     def over(self, examples: DataFrame, n_tasks: int) -> tuple[list[list[Tally]], np.ndarray]:
         """Per run: its tallies on training and held-out rows, and its gradient."""
-        results, n_results = examples.mapInArrow(self._visit, _TASK_RESULT), n_tasks
-        while n_results > MAX_COLLECTED:
-            bundles = results.withColumn("bundle", F.expr(f"task DIV {FAN_IN}")).groupBy("bundle")
-            results, n_results = bundles.applyInArrow(_sum_bundle, _TASK_RESULT), math.ceil(n_results / FAN_IN)
-        collected, (tallies, gradients) = results.toArrow(), self._zeros()
-        if collected.num_rows:
-            tallies.flat, gradients.flat = _sum_results(collected)
+        tallies, gradients = self._zeros()
+        add_results(self.rows_of(examples).mapInArrow(self._visit, TASK_RESULT), n_tasks, tallies, gradients)
         return [[Tally(sums) for sums in pair] for pair in tallies], gradients
 
     def _zeros(self) -> tuple[np.ndarray, np.ndarray]:
@@ -228,27 +236,12 @@ class _Pass:
 
     def _visit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies, gradients = self._zeros()
-        sums = [_shaped_like(run.classifier.tensors, numbers) for run, numbers in zip(self.runs, gradients)]
+        sums = [network.shaped_like(run.classifier.tensors, own) for run, own in zip(self.runs, gradients)]
         for rows in (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE)):
             if self.measures:
                 tallies += [run.tally(rows) for run in self.runs]
-            if self.batch:
-                members = rows.filter(self.batch.holds(rows["lot"]))
+            if self.slots:
+                members = rows.filter(pc.is_in(rows["slot"], pa.array(self.slots)))
                 for run, own_sums in zip(self.runs, sums):
                     run.add_gradient(own_sums, members)
-        yield from _task_result(TaskContext.get().partitionId(), tallies, gradients).to_batches()
-
-
-def _sum_bundle(results: pa.Table) -> pa.Table:
-    return _task_result(results["bundle"][0].as_py(), *_sum_results(results))
-
-
-def _task_result(task: int, tallies: np.ndarray, gradients: np.ndarray) -> pa.Table:
-    tasks = pa.array([task], pa.int32())
-    return pa.table({"task": tasks, "tallies": [tallies.tobytes()], "gradients": [gradients.tobytes()]})
-
-
-def _sum_results(results: pa.Table) -> list[np.ndarray]:
-    """Add up in task order, so that rounding does not depend on which task finished first."""
-    ordered = results.sort_by("task")
-    return [sum(np.frombuffer(cell.as_buffer()) for cell in ordered[name]) for name in ("tallies", "gradients")]
+        yield from task_result(TaskContext.get().partitionId(), tallies, gradients).to_batches()

@@ -11,7 +11,7 @@ from shelftag.labels import SCORES
 from shelftag.models.encoders import NgramBag
 from shelftag.models.store import load_classifier
 from shelftag.models.tally import Measures
-from shelftag.models.training import train_epochs
+from shelftag.models.training import _in_slots, _mini_batches, _Pass, train_epochs
 from shelftag.operators.candidates import with_text
 from shelftag.operators.metrics import multilabel_measures, scored_outcomes
 from shelftag.operators.sampling import split_three_ways
@@ -175,6 +175,36 @@ def test_partitions_and_arrow_batches_change_only_the_rounding(spark, large, mon
         assert np.allclose(trained(examples, tasks, batch_rows), expected, rtol=0, atol=1e-8)
 
 
+@pytest.mark.parametrize("steps", [1, 6])
+def test_an_epoch_sends_a_row_to_python_at_most_twice(spark, small, monkeypatch, steps):
+    n_sent, visit = spark.sparkContext.accumulator(0), _Pass._visit
+
+    def counted(one_pass, batches):
+        batches = list(batches)
+        n_sent.add(sum(map(len, batches)))
+        yield from visit(one_pass, batches)
+
+    monkeypatch.setattr(_Pass, "_visit", counted)
+    sheet, n_rows = with_truth(with_text(read_table(spark, small, "reviewed_stores"))), len(sheet_truth(small))
+    examples = sheet.selectExpr("*", "row_id AS key", "0 AS part")
+    first, second = (n_sent.value for _ in train_epochs(examples, NgramBag(), [1], epochs=2, steps=steps))
+    assert n_rows <= second - first < 2 * n_rows
+
+
+def test_the_batches_of_an_epoch_share_out_the_rows_and_skip_the_rest_of_the_cache(spark, configure):
+    configure("spark.sql.inMemoryColumnarStorage.batchSize", 10)
+    configure("spark.sql.adaptive.enabled", False)
+    examples = spark.range(8_000).selectExpr("id AS key", "0 AS part", "0 AS truth", "'a' AS name", "'b' AS storetype")
+    cached, sizes = _in_slots(examples, NgramBag(), seed=1, steps=4, n_tasks=2).persist(), []
+    for slots in _mini_batches(seed=1, epoch=0, steps=4):
+        rows = _Pass([], slots, measures=False).rows_of(cached)
+        sizes.append(len(rows.collect()))
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < 1.2 * sizes[-1]
+    cached.unpersist()
+    assert sum(sizes) == 8_000 and max(sizes) < 2_200 and _mini_batches(1, 0, 4) != _mini_batches(1, 1, 4)
+
+
 def test_the_full_support_set_meets_its_bounds(spark, large):
     rows, truth = training.few_shot_classifier(spark, large).collect(), sheet_truth(large)
     support, query = having(rows, role="support"), having(rows, role="query")
