@@ -8,7 +8,7 @@ table of hashed n-gram embeddings. Nothing else about training depends on the am
 import functools
 import logging
 import statistics
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +21,10 @@ from shelftag.labels import KEYS, LABELS, SCORES
 from shelftag.models.classifier import with_scores_by_part
 from shelftag.models.encoders import NGRAM_BUCKETS, NGRAM_WIDTH, NgramBag, TrainableEncoder
 from shelftag.models.pretrained import text_vectors, with_stored_vectors
+from shelftag.models.small_batches import BATCH_SIZE, LANE_ROWS, LEARNING_RATE, Schedule, SmallBatchTraining
 from shelftag.models.store import load_classifier, load_pretrained_encoder, save_classifier
 from shelftag.models.tally import Measures
-from shelftag.models.training import EPOCHS, STEPS_PER_EPOCH, train_epochs
+from shelftag.models.training import EPOCHS, STEPS_PER_EPOCH, Epoch, train_epochs
 from shelftag.operators import augmentation, label_matrix, products, sampling
 from shelftag.operators.candidates import with_text
 from shelftag.operators.grouping import aggregate
@@ -227,6 +228,37 @@ def finetune_text_encoder(
     return scored.select("row_id", *IDENTITY, "split", *SCORES)
 
 
+def continue_training_saved_model(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    model: str | None = None,
+    splits: str | None = None,
+    epochs: int = EPOCHS,
+    batch_size: int = BATCH_SIZE,
+    learning_rate: float = LEARNING_RATE,
+    lane_rows: int = LANE_ROWS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Adapt a saved classifier to the reviewed sheet, with one Adam update for every small batch.
+
+    Training starts from the weights of ``model``, by default the warehouse's, and leaves its embeddings as they
+    are. The batches of up to ``lane_rows`` rows are learnt in turn, and such lanes side by side. The scoring jobs
+    take ``output/model`` in the place of the starting model. The result scores every row.
+    """
+    adapted = f"{output or scratch_path(spark, 'classifier')}/model"
+    schedule = Schedule(epochs, batch_size, learning_rate, lane_rows, seed)
+    start = load_classifier(spark, model or source)
+    rows = _split_files(spark, splits) if splits else _split_sheet(spark, source, seed)
+    training = SmallBatchTraining(_examples(rows, ["row_id"]), start, schedule)
+    _save_best_epoch(spark, training.epochs(), epochs, adapted)
+    scored = load_classifier(spark, adapted).with_scores(use_all_cores(rows))
+    report_quality(scored.where("split = 'test'"), "Test rows")
+    n_updates = F.lit(training.n_updates).cast("bigint").alias("n_updates")
+    return scored.select("row_id", *IDENTITY, "split", n_updates, *SCORES)
+
+
 def train_on_product_labels(
     spark: SparkSession,
     source: str,
@@ -270,17 +302,8 @@ def fit_best_epoch(
 
     If no epoch qualifies, as without validation rows, the last one is saved. Test rows are not read.
     """
-    examples = rows.where("split IN ('train', 'valid')").withColumns(
-        {"key": F.struct(*key), "part": F.expr("CAST(split = 'valid' AS int)")}
-    )
-    history: History = []
-    for (epoch,) in train_epochs(examples, encoder, [1], epochs, seed, steps, labels):
-        history.append((epoch.train, epoch.valid))
-        best = best_epoch(history)
-        if epoch.number == (epochs - 1 if best is None else best):
-            save_classifier(rows.sparkSession, epoch.classifier, model)
-            log.info("Saved epoch %d to %s", epoch.number, model)
-    return history
+    trained = train_epochs(_examples(rows, key), encoder, [1], epochs, seed, steps, labels)
+    return _save_best_epoch(rows.sparkSession, (epoch for (epoch,) in trained), epochs, model)
 
 
 def best_epoch(history: History) -> int | None:
@@ -289,6 +312,23 @@ def best_epoch(history: History) -> int | None:
     return accuracies.index(max(accuracies)) if any(accuracies) else None
 
 
+def _examples(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The training rows as ``part`` 0 and the validation rows as part 1."""
+    columns = {"key": F.struct(*key), "part": F.expr("CAST(split = 'valid' AS int)")}
+    return rows.where("split IN ('train', 'valid')").withColumns(columns)
+
+
+def _save_best_epoch(spark: SparkSession, trained: Iterable[Epoch], epochs: int, model: str) -> History:
+    history: History = []
+    for epoch in trained:
+        history.append((epoch.train, epoch.valid))
+        best = best_epoch(history)
+        if epoch.number == (epochs - 1 if best is None else best):
+            save_classifier(spark, epoch.classifier, model)
+            log.info("Saved epoch %d to %s", epoch.number, model)
+    return history
+
+
 def _split_sheet(spark: SparkSession, source: str, seed: int) -> DataFrame:
     sheet = sampling.split_three_ways(read_table(spark, source, "reviewed_stores"), "row_id", seed)
     return with_truth(with_text(sheet))
