@@ -7,7 +7,6 @@ candidates leave the task.
 
 import logging
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftag.arrow import list_sizes, to_matrix
-from shelftag.functions.draws import SEED, draw_below, draw_share
+from shelftag.arrow import list_sizes
+from shelftag.functions.draws import SEED, draw, draw_below
 from shelftag.functions.wide import number_array
 from shelftag.operators.grouping import top_per_group
+from shelftag.operators.vector_cells import CellTree, unit_rows
+from shelftag.scratch import checkpoint
 from shelftag.sizing import task_count
 
 log = logging.getLogger(__name__)
@@ -28,11 +29,8 @@ MIN_BLOCK_WORDS = 2_048
 MAX_BLOCK_WORDS = 32_768
 QUERIES_PER_PRODUCT = 256
 
-# The approximate search makes this many cells for each square root of the vocabulary's size.
-CELLS_PER_ROOT = 4
-# It learns them, and how many of them a word has to visit, from samples of about these sizes.
-SAMPLED_WORDS_PER_CELL = 12
-TRIAL_WORDS = 512
+# The approximate search learns how far to look from this many words. They and their neighbours are collected.
+TRIAL_WORDS = 1_024
 TARGET_RECALL = 0.97
 
 _VISITS = "array<struct<region: int, cells: array<int>>>"
@@ -67,67 +65,60 @@ def approximate_nearest_words(
 ) -> DataFrame:
     """Like :func:`nearest_words`, but each word is compared only with the cells closest to it.
 
-    The vocabulary is clustered into small cells, and those into regions. A word is sent once to each region
-    in which it visits cells. An exact search for a few hundred trial words shows how many cells a word has to
-    visit to reach ``recall``. The method is the same at every size. Similarities have nine decimals, so they
-    never rise with the position.
+    The vocabulary is clustered into regions, and those into small cells (see :class:`CellTree`). A word looks for
+    cells in its closest regions only, and is sent once to each region in which it visits any. An exact search for
+    :data:`TRIAL_WORDS` words shows how many regions and cells it takes to reach ``recall``. The method is the same at
+    every size. Similarities have nine decimals, so they never rise with the position.
     """
     known = _non_zero(vectors)
     n_known = known.count()
-    if not n_known:
+    if n_known < 2:
         return nearest_words(known, k=k)
-    n_cells = CELLS_PER_ROOT * math.isqrt(n_known)
-    sample = _sample(known, n_cells * SAMPLED_WORDS_PER_CELL / n_known, seed, "cells")
-    sample = _unit_rows(sample.toArrow().sort_by("word")["vector"])
-    centres = _cell_centres(sample, min(n_cells, len(sample) // (k + 1) + 1), k + 1, seed)
-    regions = _closest_cells(centres, _cell_centres(centres, math.isqrt(len(centres)), 1, seed), 1)[:, 0]
-    cells = _Cells(centres, regions)
-    trial_words = _sample(known, TRIAL_WORDS / n_known, seed, "trial")
-    reach = _cells_to_visit(_search_all(trial_words, known, TRIAL_WORDS, n_known, k), known, centres, recall)
-
-    def in_regions(rows: DataFrame, count: int) -> tuple[DataFrame, np.ndarray]:
-        def visits(column: pa.Array) -> pa.Array:
-            return cells.visits(_unit_rows(column), count)
-
-        loads = np.bincount(cells.visits(sample, count).flatten().field("region"), minlength=regions.max() + 1)
-        placed = rows.select("word", "vector", F.inline_outer(F.arrow_udf(visits, _VISITS)("vector")))
-        return placed, loads * n_known / len(sample)
-
-    members = np.bincount(_closest_cells(sample, centres, 1)[:, 0], minlength=len(centres))
-    share = members[_closest_cells(sample, centres, reach)].sum() / len(sample) ** 2
-    log.info("A word visits %d of %d cells; the share of pairs compared is about %.3f", reach, len(centres), share)
     # Among words with one and the same vector, none beyond the first k + 1 can be anyone's neighbour.
-    candidates, candidate_loads = in_regions(top_per_group(known, ["vector"], ["word"], k + 1), 1)
-    queries, query_loads = in_regions(known, reach)
-    nearest = _search_regions(queries, candidates, query_loads, candidate_loads, k)
+    eligible = checkpoint(top_per_group(known, ["vector"], ["word"], k + 1).drop("position"))
+    tree = CellTree.fit(eligible, k + 1, seed)
+    trial, neighbours = _trial_pairs(eligible, n_known, k, seed)
+    beam, reach = tree.width_for(trial, neighbours, recall)
+
+    def in_regions(rows: DataFrame, *width: int) -> DataFrame:
+        def visits(column: pa.Array) -> pa.Array:
+            return _visits(tree, unit_rows(column), *width)
+
+        return rows.select("word", "vector", F.inline_outer(F.arrow_udf(visits, _VISITS)("vector")))
+
+    share = tree.sizes[tree.nearby(trial, beam, reach)[1]].sum() / (len(trial) * n_known)
+    message = "A word visits %d of %d cells in up to %d of %d regions; the share of pairs compared is about %.3f"
+    log.info(message, reach, len(tree.cells), beam, len(tree.regions), share)
+    members = np.add.reduceat(tree.sizes, tree.firsts[:-1])
+    visited = np.bincount(_visits(tree, trial, beam, reach).flatten().field("region"), minlength=len(members))
+    # A region that few trial words visit is taken to have as many visitors per member as the average one.
+    visitors = np.maximum(visited, visited.sum() * members / members.sum()) * n_known / len(trial)
+    nearest = _search_regions(in_regions(known, beam, reach), in_regions(eligible, 1, 1), visitors, members, k)
     return nearest.withColumn("similarity", F.col("rounded")).select(_RESULT)
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """The centre of each cell, and the number of its region."""
+def _trial_pairs(words: DataFrame, n_words: int, k: int, seed: int) -> list[np.ndarray]:
+    """The unit vectors of the trial words and of their true neighbours, with a row for each such pair."""
+    trial = checkpoint(words.orderBy(F.expr(draw(seed, "trial", "word"))).limit(TRIAL_WORDS))
+    pairs = _search_all(trial, words, TRIAL_WORDS, n_words, k)
+    pairs = pairs.join(trial, "word").join(words.toDF("synonym", "other"), "synonym")
+    return [unit_rows(column) for column in pairs.select("vector", "other").toArrow().columns]
 
-    centres: np.ndarray
-    regions: np.ndarray
 
-    def visits(self, units: np.ndarray, count: int) -> pa.Array:
-        """Each vector's ``count`` closest cells, by region."""
-        closest = _closest_cells(units, self.centres, count)
-        closest = np.take_along_axis(closest, self.regions[closest].argsort(axis=1), axis=1)
-        is_first = np.diff(self.regions[closest], prepend=-1) != 0
-        cells = pa.ListArray.from_arrays(np.append(np.flatnonzero(is_first), closest.size), closest.ravel())
-        visits = pa.StructArray.from_arrays([self.regions[closest[is_first]], cells], ["region", "cells"])
-        return pa.ListArray.from_arrays(np.append(0, is_first.sum(axis=1).cumsum()), visits)
+def _visits(tree: CellTree, units: np.ndarray, beam: int, reach: int) -> pa.Array:
+    """Each vector's closest cells, by region."""
+    rows, cells = tree.nearby(units, beam, reach)
+    regions = tree.region_of(cells)
+    firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(regions, prepend=-1))
+    by_region = pa.ListArray.from_arrays(np.append(firsts, len(cells)), cells)
+    visits = pa.StructArray.from_arrays([regions[firsts], by_region], ["region", "cells"])
+    return pa.ListArray.from_arrays(np.searchsorted(rows[firsts], np.arange(len(units) + 1)), visits)
 
 
 def _non_zero(vectors: DataFrame) -> DataFrame:
     return vectors.select("word", "vector").where("exists(vector, number -> number <> 0)")
 
 
-def _sample(words: DataFrame, share: float, seed: int, purpose: str) -> DataFrame:
-    return words.where(F.expr(draw_share(seed, purpose, "word")) < share)
-
-
 def _search_all(
     queries: DataFrame, candidates: DataFrame, n_queries: int, n_candidates: int, k: int
 ) -> DataFrame:
@@ -181,7 +172,7 @@ def _best_in_block(rows: pa.Table, k: int) -> pa.Table:
     # One more than k is kept because a word may find itself.
     best, similarity = np.zeros((len(queries), k + 1), int), np.full((len(queries), k + 1), -np.inf)
     if len(queries) and len(candidates):
-        query_units, candidate_units = _unit_rows(queries["vector"]), _unit_rows(candidates["vector"])
+        query_units, candidate_units = unit_rows(queries["vector"]), unit_rows(candidates["vector"])
         visitors = _rows_by_cell(queries)
         for cell, members in _rows_by_cell(candidates).items():
             units, waiting = candidate_units[members], visitors.get(cell, ())
@@ -223,40 +214,3 @@ def _greatest_columns(values: np.ndarray, count: int) -> np.ndarray:
         columns.append(values.argmax(axis=1))
         values[np.arange(len(values)), columns[-1]] = -np.inf
     return np.stack(columns, axis=1)
-
-
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = to_matrix(vectors)
-    # Scaling first keeps the squares of very large and very small numbers in range.
-    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _cell_centres(sample: np.ndarray, n_cells: int, min_members: int, seed: int) -> np.ndarray:
-    """Spherical k-means. Thin cells are dissolved, so a word's own cell has enough neighbours."""
-    starts = np.unique(sample.round(9), axis=0)
-    centres = starts[np.random.default_rng(seed).permutation(len(starts))[:n_cells]]
-    for _ in range(5):
-        sums = centres / 2
-        np.add.at(sums, _closest_cells(sample, centres, 1)[:, 0], sample)
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    members = np.bincount(_closest_cells(sample, centres, 1)[:, 0], minlength=len(centres))
-    return centres[members >= min_members] if members.max() >= min_members else centres[:1]
-
-
-def _closest_cells(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    parts = np.array_split(units, len(units) // QUERIES_PER_PRODUCT + 1)
-    closest = [np.argpartition(-part @ centres.T, count - 1, axis=1)[:, :count].copy() for part in parts]
-    return np.concatenate(closest).astype(np.int32)
-
-
-def _cells_to_visit(trial: DataFrame, known: DataFrame, centres: np.ndarray, recall: float) -> int:
-    """How many of a word's closest cells hold the share ``recall`` of its true neighbours."""
-    pairs = trial.join(known, "word").join(known.toDF("synonym", "other"), "synonym")
-    pairs = pairs.select("vector", "other").toArrow()
-    if not pairs.num_rows:
-        return 1
-    closeness = _unit_rows(pairs["vector"]) @ centres.T
-    homes = _closest_cells(_unit_rows(pairs["other"]), centres, 1)
-    needed = (closeness >= np.take_along_axis(closeness, homes, axis=1)).sum(axis=1)
-    return int(np.quantile(needed, recall, method="higher"))

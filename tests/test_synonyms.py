@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from shelftag.operators.synonyms import approximate_nearest_words, nearest_words
+from shelftag.operators.vector_cells import CellTree
 from shelftag.operators.word_vectors import learn_word_vectors
 from shelftag.plans import augmentation
 from shelftag.schemas import TABLES
@@ -83,6 +84,30 @@ def test_the_approximate_search_compares_a_small_share_of_all_pairs(spark, small
     assert share < most
 
 
+def test_the_share_of_pairs_falls_as_the_vocabulary_grows(spark, caplog):
+    caplog.set_level(logging.INFO, "shelftag")
+    for count in 2_000, 8_000, 48_000:
+        approximate_nearest_words(frame(spark, TABLES["word_vectors"], random_vectors(count)))
+    shares = [record.args[-1] for record in caplog.records if "share of pairs" in record.msg]
+    assert shares[2] < 0.85 * shares[1] and shares[1] < 0.85 * shares[0]
+
+
+def test_the_tree_keeps_within_its_bounds_and_is_the_same_under_any_partitioning(spark, monkeypatch):
+    monkeypatch.setattr("shelftag.operators.vector_cells.MAX_CENTRE_NUMBERS", 32 * 50)
+    vectors = random_vectors(6_000)[:-1]
+    words = frame(spark, TABLES["word_vectors"], vectors)
+    tree, again = (CellTree.fit(words.repartition(tasks), 4, seed=1) for tasks in (1, 5))
+    assert (tree.cells == again.cells).all() and 40 <= len(tree.cells) <= 50 + len(tree.regions) / 2
+    assert tree.sizes.sum() == pytest.approx(6_000)
+
+    units = np.array([vector / np.linalg.norm(vector) for _, vector in vectors])
+    ranks = np.argsort(np.argsort(-units @ tree.regions.T))[:, tree.region_of(np.arange(len(tree.cells)))]
+    homes = np.where(ranks == 0, units @ tree.cells.T, -np.inf).argmax(axis=1)
+    assert (tree.nearby(units, 1, 1)[1] == homes).all() and np.bincount(homes).min() >= 4
+    rows, cells = tree.nearby(units, 3, 1_000)
+    assert (np.stack([rows, cells]) == np.nonzero(ranks < 3)).all()
+
+
 def test_the_approximate_search_misses_about_three_in_a_hundred_neighbours(spark):
     vectors = random_vectors(10_000)
     units = {word: vector / np.linalg.norm(vector) for word, vector in vectors if any(vector)}
