@@ -7,9 +7,10 @@ longest dictionary term that starts there, or else one character. Other characte
 import itertools
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,21 +53,21 @@ class Segmenter:
 
     def segment(self, rows: DataFrame, text: str = "name") -> DataFrame:
         """Add ``words``: all words of the text, in order. Null text gives null."""
-        return self._with_words(rows, text).drop("_text", "known")
+        return self._with_words(rows, text).drop("_text", "_stop_words")
 
     def split_at_terms(self, rows: DataFrame, text: str = "name") -> DataFrame:
         """Like :meth:`segment`, but the Han characters between two terms stay together."""
-        return self._with_words(rows, text, whole_gaps=True).drop("_text", "known")
+        return self._with_words(rows, text, whole_gaps=True).drop("_text", "_stop_words")
 
     def cut(self, rows: DataFrame, text: str = "name") -> DataFrame:
         """Add ``words`` of the cleaned text, without stop words unless no word would remain."""
-        is_stop = self._compiled.is_stop_word if self._compiled else "array_contains(known[word], 'stop')"
+        is_stop = self._compiled.is_stop_word if self._compiled else "array_contains(_stop_words, word)"
         kept = F.expr(f"filter(words, word -> ({is_stop}) IS NOT TRUE)")
         return (
             self._with_words(rows, clean_name(text))
             .withColumn("_kept", kept)
             .withColumn("words", F.expr("if(size(_kept) > 0, _kept, words)"))
-            .drop("_text", "_kept", "known")
+            .drop("_text", "_kept", "_stop_words")
         )
 
     def _with_words(self, rows: DataFrame, text: str, whole_gaps: bool = False) -> DataFrame:
@@ -79,27 +80,34 @@ class Segmenter:
         kinds = aggregate(self._terms, ["term"], "collect_set(kind)").toDF("word", "value")
         lengths = sorted(length for (length,) in kinds.selectExpr("length(word)").distinct().collect())
         rows = with_contained_words(rows, "_text", kinds, ALPHANUMERIC + HAN, lengths or [1])
-        return rows.withColumn("words", F.expr(_cut_by_known_terms(whole_gaps)))
-
-
-def _cut_by_known_terms(whole_gaps: bool) -> str:
-    """The words of ``_text``, by walking through each Han run with the few terms in the row's ``known``.
-
-    The walk copies the run and puts spaces around each word that it finds.
-    """
-    fitting = "(term, kinds) -> array_contains(kinds, 'keep') AND startswith(walk.rest, term)"
-    # Of terms that start at the same place, the longest is the greatest.
-    longest = f"array_max(map_keys(map_filter(known, {fitting})))"
-    single = "left(walk.rest, 1)" if whole_gaps else "concat(left(walk.rest, 1), ' ')"
-    walked = f"""aggregate(
-        sequence(1, length(run)),
-        named_struct('done', '', 'rest', run),
-        (walk, unused) -> if(walk.rest = '', walk, transform(array({longest}), found -> named_struct(
-            'done', concat(walk.done, coalesce(concat(' ', found, ' '), {single})),
-            'rest', substring(walk.rest, coalesce(length(found), 1) + 1)))[0]),
-        walk -> array_remove(split(walk.done, ' '), ''))"""
-    runs = f"regexp_extract_all(_text, r'{_LATIN_WORD}|[{HAN}]+', 0)"
-    return f"flatten(transform({runs}, run -> if(ascii(run) < 128, array(run), {walked})))"
+        of_kind = "map_keys(map_filter(known, (term, kinds) -> array_contains(kinds, '{}')))".format
+
+        def cut_runs(runs: pa.Array, terms: pa.Array) -> pa.Array:
+            words = (_cut_at_terms(*row, whole_gaps) for row in zip(runs.to_pylist(), terms.to_pylist()))
+            return pa.array(words, pa.list_(pa.string()))
+
+        runs = F.regexp_extract_all("_text", F.lit(f"{_LATIN_WORD}|[{HAN}]+"), 0)
+        words = F.arrow_udf(cut_runs, "array<string>").asNondeterministic()(runs, F.expr(of_kind("keep")))
+        return rows.withColumns({"words": words, "_stop_words": F.expr(of_kind("stop"))}).drop("known")
+
+
+def _cut_at_terms(runs: list[str] | None, terms: list[str], whole_gaps: bool) -> list[str] | None:
+    """The words of a text's runs of Latin or Han characters, given the few terms that occur in it."""
+    listed, lengths = set(terms), sorted({len(term) for term in terms}, reverse=True)
+
+    def words(run: str) -> Iterator[str]:
+        gap_start = at = 0
+        while at < len(run):
+            term = next((run[at : at + n] for n in lengths if run[at : at + n] in listed), "")
+            if not term and whole_gaps:
+                at += 1
+                continue
+            yield run[gap_start:at]
+            yield term or run[at]
+            gap_start = at = at + (len(term) or 1)
+        yield run[gap_start:]
+
+    return runs and [word for run in runs for word in ([run] if run.isascii() else words(run)) if word]
 
 
 class _Compiled(NamedTuple):

@@ -8,10 +8,16 @@ distinct gap is then cut once, along its likeliest path. Words may have any leng
 """
 
 import math
+from collections import deque
+from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftag.arrow import list_sizes
 from shelftag.functions.text import HAN, substrings
 from shelftag.functions.wide import array_of
 from shelftag.operators.grouping import aggregate
@@ -32,6 +38,7 @@ UNSEEN_WORD_SHARE = 0.05
 _EDGE = "_"
 # Strings up to this length are counted wherever they occur, and longer ones where their start is promising.
 _FIRST_LEVEL = 4
+_PLACES_PER_STRETCH = 256
 
 
 class StatisticalSegmenter:
@@ -72,11 +79,15 @@ class StatisticalSegmenter:
         costs = checkpoint(self._costs())
         lengths = sorted(length for (length,) in costs.selectExpr("length(word)").distinct().collect()) or [1]
         priced = with_contained_words(self._gaps, "gap", costs, HAN, lengths)
-        cuts = priced.selectExpr("gap", _cheapest_cut(lengths))
+
+        def cut_gaps(gaps: pa.Array, known: pa.Array) -> pa.Array:
+            cuts = (cheapest_cut(gap, dict(units)) for gap, units in zip(gaps.to_pylist(), known.to_pylist()))
+            return pa.array(cuts, pa.list_(pa.string()))
+
+        cuts = priced.select("gap", F.arrow_udf(cut_gaps, "array<string>")("gap", "known"))
         rows = self._dictionary.split_at_terms(use_all_cores(self._corpus), self._text)
         rows = with_known_words(rows, "words", "words", checkpoint(cuts.toDF("word", "value")))
-        words = "flatten(transform(words, piece -> coalesce(known[piece], array(piece))))"
-        return rows.withColumn("words", F.expr(words)).drop("known")
+        return rows.withColumn("words", F.arrow_udf(_spliced, "array<string>")("words", "known")).drop("known")
 
     def _costs(self) -> DataFrame:
         """``word`` and ``value``: minus the log chance of a unit as a word of its own.
@@ -119,14 +130,25 @@ def _frequent_grams(gaps: DataFrame, min_count: int) -> DataFrame:
         stems = level.where(f"length(word) = {length} AND is_open AND NOT ({stutters})").select("word")
         if stems.isEmpty():
             return grams.drop("is_open")
-        pattern = rf"(?=(.[{HAN}]{{{length + 1},{2 * length}}}.))"
-        tails = padded.selectExpr("n", f"explode(regexp_extract_all(text, r'{pattern}', 1)) AS tail")
+        tails = _tails(padded, length)
         tails = skewed_join(tails.withColumn("word", F.substring("tail", 2, length)), stems, "word")
         windows = f"explode(transform(sequence({length + 3}, length(tail)), size -> left(tail, size))) AS window"
         level, length = checkpoint(_statistics(tails.selectExpr("n", windows), min_count)), 2 * length
         grams = grams.union(level)
 
 
+def _tails(padded: DataFrame, length: int) -> DataFrame:
+    """From each place, the ``tail`` of more than ``length`` and up to twice as many characters, with both neighbours.
+
+    A long text is first cut into overlapping stretches, so that no row holds the tails of all its places.
+    """
+    places = max(length, _PLACES_PER_STRETCH)
+    stretch = f"(?=(.{{{length + 3},{places + 2 * length + 1}}})).{{1,{places}}}"
+    tail = f"(?=(.[{HAN}]{{{length + 1},{2 * length}}}.))"
+    stretches = padded.selectExpr("n", f"explode(regexp_extract_all(text, r'{stretch}', 1)) AS text")
+    return stretches.selectExpr("n", f"explode(slice(regexp_extract_all(text, r'{tail}', 1), 1, {places})) AS tail")
+
+
 def _statistics(windows: DataFrame, min_count: int) -> DataFrame:
     """The figures of the strings in ``window``, where each has one neighbour on either side.
 
@@ -152,40 +174,36 @@ def _statistics(windows: DataFrame, min_count: int) -> DataFrame:
     return frequent.selectExpr("word", "n_uses", "ln(n_uses) - repeats / n_uses AS freedom", "is_open")
 
 
-def _cheapest_cut(lengths: list[int]) -> str:
-    """The words of ``gap`` on its cheapest path, given the costs in ``known`` of units of these lengths.
+def cheapest_cut(gap: str, costs: Mapping[str, Sequence[float]]) -> list[str]:
+    """The words of a gap on its cheapest path; of equally cheap last words, the longest.
 
-    For each position so far, ``paths`` has the cost of the best path up to it and the ``start`` of that path's
-    last word. ``open`` is the best path that ends inside an unseen word.
+    ``costs`` has each known word's cost and, for each character, its costs alone and as the first, an inner and the
+    last one of an unseen word. The search remembers only as many path costs as the longest word has characters, the
+    best path that ends inside an unseen word, and one back pointer per place. So its work is linear in the gap.
     """
-
-    def path(cost: str, start: str) -> str:
-        return f"named_struct('cost', {cost}, 'start', {start})"
-
-    never, path_type = "double('inf')", "struct<cost: double, start: int>"
-    as_first, as_inner, as_last = (f"known[substring(gap, at, 1)][{place}]" for place in (1, 2, 3))
-    by_known_unit = [
-        path(
-            f"coalesce(get(best.paths, at - {n}).cost + known[substring(gap, at - {n - 1}, {n})][0], {never})",
-            f"at - {n}",
-        )
-        for n in lengths
-    ]
-    closed = path(f"best.open.cost + {as_last}", "best.open.start")
-    continued = path(f"best.open.cost + {as_inner}", "best.open.start")
-    opened = path(f"best.paths[at - 1].cost + {as_first} + {-math.log(UNSEEN_WORD_SHARE)}D", "at - 1")
-    start = f"named_struct('paths', array({path('0D', '0')}), 'open', {path(never, '0')})"
-    previous = "best.paths[back.at].start"
-    return f"""aggregate(
-        sequence(1, length(gap)),
-        CAST({start} AS struct<paths: array<{path_type}>, open: {path_type}>),
-        (best, at) -> named_struct(
-            'paths', concat(best.paths, array(least({", ".join(by_known_unit)}, {closed}))),
-            'open', least({continued}, {opened})),
-        best -> aggregate(
-            best.paths,
-            named_struct('at', length(gap), 'words', CAST(array() AS array<string>)),
-            (back, unused) -> if(back.at = 0, back, named_struct(
-                'at', {previous},
-                'words', concat(array(substring(gap, {previous} + 1, back.at - {previous})), back.words))),
-            back -> back.words))"""
+    lengths, opening = sorted({len(unit) for unit in costs}), -math.log(UNSEEN_WORD_SHARE)
+    recent, starts = deque([0.0], maxlen=lengths[-1]), [0]
+    open_cost, open_start = math.inf, 0
+    for end, character in enumerate(gap, 1):
+        _, as_first, as_inner, as_last = costs[character]
+        best = open_cost + as_last, open_start
+        for length in lengths:
+            if length <= end and (known := costs.get(gap[end - length : end])):
+                best = min(best, (recent[-length] + known[0], end - length))
+        open_cost, open_start = min((open_cost + as_inner, open_start), (recent[-1] + as_first + opening, end - 1))
+        recent.append(best[0])
+        starts.append(best[1])
+    words, end = [], len(gap)
+    while end:
+        words.append(gap[starts[end] : end])
+        end = starts[end]
+    return words[::-1]
+
+
+def _spliced(texts: pa.Array, known: pa.Array) -> pa.Array:
+    """Lists of pieces, with each piece that a map of ``known`` has replaced by its words there."""
+    pieces = texts.flatten()
+    uncut = pa.ListArray.from_arrays(np.arange(len(pieces) + 1), pieces)
+    cuts = pc.coalesce(known.items.cast(uncut.type).take(pc.index_in(pieces, known.keys)), uncut)
+    offsets = np.r_[0, list_sizes(cuts).cumsum()][np.r_[0, list_sizes(texts).cumsum()]]
+    return pa.ListArray.from_arrays(offsets, cuts.flatten(), mask=texts.is_null())

@@ -1,5 +1,7 @@
 """Cleaning, dictionary segmentation, statistical segmentation and word lists."""
 
+import itertools
+import math
 import random
 import re
 
@@ -10,7 +12,7 @@ from pyspark.errors import AnalysisException
 
 from shelftag.functions.text import clean_name
 from shelftag.operators.segmentation import Segmenter, longest_match_pattern
-from shelftag.operators.word_discovery import StatisticalSegmenter
+from shelftag.operators.word_discovery import UNSEEN_WORD_SHARE, StatisticalSegmenter, _tails, cheapest_cut
 from shelftag.plans import names
 from tests.comparison import assert_same_rows
 from tests.warehouses import altered_copy, frame, table_rows, write_warehouse
@@ -115,6 +117,36 @@ def test_planted_words_of_any_length_are_listed_and_kept_whole(spark, tmp_path):
     assert names.words_missing_from_dictionary(spark, source, min_count=100).collect() == []
 
 
+@given(st.text("abc", min_size=1, max_size=8), st.sets(st.text("abc", min_size=2, max_size=5)), st.randoms())
+def test_no_way_to_cut_a_gap_is_cheaper(gap, words, chance):
+    costs = {unit: [chance.uniform(0, 9) for _ in range(4)] for unit in ["a", "b", "c", *sorted(words)]}
+
+    def cost(word):
+        unseen = costs[word[0]][1] + sum(costs[inner][2] for inner in word[1:-1]) + costs[word[-1]][3]
+        return min(costs.get(word, [math.inf])[0], unseen - math.log(UNSEEN_WORD_SHARE) if word[1:] else math.inf)
+
+    bounds = ((0, *cuts, len(gap)) for n in range(len(gap)) for cuts in itertools.combinations(range(1, len(gap)), n))
+    least = min(sum(cost(gap[start:end]) for start, end in itertools.pairwise(some)) for some in bounds)
+    found = cheapest_cut(gap, costs)
+    assert "".join(found) == gap and sum(map(cost, found)) == pytest.approx(least)
+
+
+def test_a_long_gap_has_each_tail_once(spark):
+    text = "_" + "".join(map(chr, range(0x5000, 0x5300))) + "_"
+    tails = _tails(frame(spark, "n int, text string", [(1, text), (1, "_短_")]), 4)
+    assert sorted(row.tail for row in tails.collect()) == [text[at : at + 10] for at in range(len(text) - 6)]
+
+
+@pytest.mark.parametrize("compiled_terms", [20_000, 0], ids=["compiled", "looked up"])
+def test_runs_of_100_000_characters_are_cut_whole(spark, monkeypatch, compiled_terms):
+    monkeypatch.setattr("shelftag.operators.segmentation.MAX_COMPILED_TERMS", compiled_terms)
+    chance = random.Random(0)
+    words = [chr(0x5000 + 2 * at) + chr(0x5001 + 2 * at) for at in range(2_000)]
+    runs = [chance.choices(words, k=50_000), [chance.choice([word, "超市"]) for word in chance.choices(words, k=50_000)]]
+    segmenter = StatisticalSegmenter(Segmenter(terms(spark, keep=["超市"])), texts(spark, map("".join, runs)))
+    assert sorted(row.words for row in segmenter.segmented_corpus().collect()) == sorted(runs)
+
+
 def test_a_dictionary_of_300_000_terms_needs_no_pattern_per_row(spark):
     def character(number):
         return f"decode(unhex(hex({number} + 20480)), 'UTF-16BE')"
