@@ -24,6 +24,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def bytes_per_scan_task(spark: SparkSession) -> int:
+    """The most that one task reads of a file that can be split."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All of ``rows``, or ``None`` if there are more than ``max_rows``. Never a part of them."""
     table = rows.limit(max_rows + 1).toArrow()

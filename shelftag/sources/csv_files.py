@@ -4,19 +4,23 @@ Quotes are doubled, a backslash is an ordinary character and outer spaces stay.
 cell and '' is a pair of quotes. Arrays are stored as JSON.
 """
 
+import csv
 import functools
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType
 
+from shelftag.functions.wide import array_of, number_array
+from shelftag.sizing import bytes_per_scan_task, estimated_bytes
 from shelftag.sources import files
+from shelftag.sources.csv_records import LINE_SCAN, Dialect, read_records, with_origin
 
 log = logging.getLogger(__name__)
 
-# A file with line feeds inside its cells cannot be split, so every export comes in bounded shards.
+# Most readers cannot split a file with line feeds inside its cells, so every export comes in bounded shards.
 ROWS_PER_FILE = 1_000_000
 
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -77,10 +81,51 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
     """Read the declared columns by name from files or folders of shards.
 
     Each path may order its columns as it likes and may have further ones; the shards of one folder
-    must agree. A missing column is an error. A cell that does not fit its type is null.
+    must agree. A missing column is an error. A cell that does not fit its type is null. A path with a file
+    that is too large for one task is read by :func:`read_csv_in_blocks`, which gives the same rows.
     """
-    parts = [_read_by_name(spark, path, schema) for path in as_paths(paths)]
-    return functools.reduce(DataFrame.union, parts)
+
+    def read(path: str) -> DataFrame:
+        return (read_csv_in_blocks if _has_large_file(spark, path) else _read_by_name)(spark, path, schema)
+
+    return functools.reduce(DataFrame.union, map(read, as_paths(paths)))
+
+
+def read_csv_in_blocks(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the declared columns by name, with a task for each block of a file, also if cells hold line feeds.
+
+    A missing column or a broken quote is an error before this returns. A record with more or fewer fields than
+    its header is one when it is read.
+    """
+    dialect = Dialect(skips_spaces=False)
+    records, headers = read_records(with_origin(spark.read.options(**LINE_SCAN).text(path)), dialect)
+    places, widths = column_places(headers or {"": path}, schema.names, dialect)
+    misfit = "raise_error(concat(file_path, ' has another number of fields than its header in line ', line_no))"
+    fits = f"if(size(fields) = {number_array(widths, 'int')}[header_no], true, {misfit})"
+
+    def cell(place: int) -> Column:
+        field = F.expr(f"get(fields, places[{place}])")
+        quoted = F.rtrim(field)
+        inner = F.replace(F.substring(quoted, 2, F.length(quoted) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & quoted.endswith('"'), inner).when(field != "", field)
+
+    # Behind a generator, a record is split once, however many of its fields are used.
+    fields = F.explode_outer(F.array(dialect.fields(F.col("record"))))
+    split = records.select("file_path", "line_no", "header_no", places.alias("places"), fields.alias("fields"))
+    cells = [cell(place).alias(name) for place, name in enumerate(schema.names)]
+    return _typed(split.where(fits).select(cells), schema)
+
+
+def column_places(headers: Mapping[str, str], names: Sequence[str], dialect: Dialect) -> tuple[Column, list[int]]:
+    """For the records of these headers, where the named columns are, from 0; and each header's number of columns."""
+    layouts, widths = [], []
+    for header, file_path in headers.items():
+        present = next(csv.reader([header], skipinitialspace=dialect.skips_spaces), [])
+        if missing := [name for name in names if name not in present]:
+            raise ValueError(f"{file_path} lacks the columns {missing}")
+        layouts.append(number_array(map(present.index, names), "int"))
+        widths.append(len(present))
+    return F.expr(f"CAST({array_of(layouts)} AS array<array<int>>)[header_no]"), widths
 
 
 def count_rows_per_shard(spark: SparkSession, path: str) -> DataFrame:
@@ -109,6 +154,11 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     )
 
 
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    listed, limit = spark.read.format("binaryFile").load(path), bytes_per_scan_task(spark)
+    return estimated_bytes(listed) > limit and not listed.select("length").where(F.col("length") > limit).isEmpty()
+
+
 def _read_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     reader = _reader(spark)
     header = reader.csv(path).columns

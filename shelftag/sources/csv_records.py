@@ -1,9 +1,10 @@
 """The records of CSV files whose quoted fields may span lines, read in blocks by many tasks.
 
 Spark's CSV source reads such a file in a single task, cannot number its lines and lets a quote that is never
-closed swallow the rest. Here a line ends a record if the file has an even number of quotes up to it. A first
-scan counts the lines and quotes of each block, which tells a second scan how each block starts. Only the few
-records that reach across a boundary are shuffled.
+closed swallow the rest. A quote opens a field only at the field's start and is ordinary text elsewhere, so what a
+line means depends on whether it starts inside a quoted field. A first scan follows each block from both of these
+states. Chaining its outcomes tells a second scan how each block really starts. Only the few records that reach
+across a boundary are shuffled.
 """
 
 import itertools
@@ -13,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftag.scratch import checkpoint
@@ -23,27 +24,63 @@ LINE_SCAN = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False, "lineSep"
 # The most blocks in one load. Their starting points are broadcast.
 MAX_BLOCKS = 2_000_000
 
-# A quoted field, or a bare one. Text may follow the closing quote only if the field stays within its line.
-_FIELD = r' *+(?>(?:"[^"\n]*+")++[^,"\n]*+(?!")|(?:"[^"]*+")++ *+|(?!")[^,\n]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_BLOCK_COUNTS = "file_path string, block bigint, lines bigint, even_lines bigint, is_open boolean, header string"
-_PIECES = "file_path string, record_no bigint, line_no bigint, record string, is_whole boolean"
+_BLOCK_ENDS = "file_path string, block bigint, header string, ends array<array<bigint>>"
+_PIECES = "file_path string, record_no bigint, line_no bigint, record string, is_whole boolean, header_no bigint"
+
+
+class Dialect(NamedTuple):
+    """Whether spaces before a field, and so before its opening quote, are skipped."""
+
+    skips_spaces: bool
+
+    def fields(self, record: Column) -> Column:
+        """A record's fields as they are written, quotes included."""
+        pattern = rf'\G{" *+" * self.skips_spaces}((?:"[^"]*+")*+[^,]*+),'
+        return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(pattern), 1)
+
+    def is_well_quoted(self, record: Column) -> Column:
+        """Text may follow a closing quote only if the field stays within its line."""
+        field = " *+" * self.skips_spaces + r'(?>(?:"[^"\n]*+")++[^,"\n]*+(?!")|(?:"[^"]*+")++ *+|(?!")[^,\n]*+)'
+        return ~record.contains('"') | record.rlike(rf"\A{field}(?:,{field})*+\z")
+
+    def leaves_open(self, lines: pa.Array) -> list[np.ndarray]:
+        """Whether each line ends inside a quoted field: if it starts outside one, and if it starts inside one."""
+        spaces, quoted = " *" * self.skips_spaces, r'"(?:[^"]|"")*'
+        field = rf'{spaces}(?:{quoted}"(?:[^,"][^,]*)?|[^,"{" " * self.skips_spaces}][^,]*)?'
+        pattern, raw = rf"\A(?:{field},)*{spaces}{quoted}\z", lines.cast(pa.binary())
+        starts = raw, pc.binary_join_element_wise(b'"', raw, b"")
+        return [np.asarray(pc.match_substring_regex(start, pattern)) for start in starts]
 
 
 class _Place(NamedTuple):
-    """A place between two lines: the lines and whole records before it, and whether a quote is open."""
+    """A place between two lines: the lines and whole records before it, and whether a quoted field is open."""
 
     lines: int = 0
     records: int = 0
     is_open: bool = False
 
-    def record_ends(self, lines: pa.Array) -> np.ndarray:
-        """Which of the following lines end a record."""
-        return (pc.count_substring(lines, '"').to_numpy().cumsum() + self.is_open) % 2 == 0
 
-    def after(self, record_ends: np.ndarray) -> "_Place":
-        """The place after those lines."""
-        return _Place(self.lines + len(record_ends), self.records + int(record_ends.sum()), not record_ends[-1])
+class _Stretch:
+    """Consecutive lines of a block, which can be followed from any place."""
+
+    def __init__(self, lines: pa.Array, dialect: Dialect):
+        self.lines = lines
+        self._from_outside, self._from_inside = dialect.leaves_open(lines)
+        self._is_empty = np.asarray(pc.is_in(lines, pa.array(["", "\r"])))
+
+    def follow(self, start: _Place) -> tuple[np.ndarray, np.ndarray, _Place]:
+        """Which lines belong to a record, which of them end theirs, and the place after the last line.
+
+        A line keeps the state, swaps it or sets it. So the state after a line is the last one set, swapped as
+        often as the lines since then did.
+        """
+        swapped = np.cumsum(self._from_outside & ~self._from_inside) % 2 == 1
+        numbers = np.arange(1, len(self.lines) + 1)
+        last_set = np.maximum.accumulate(np.where(self._from_outside == self._from_inside, numbers, 0))
+        is_open = np.append(start.is_open, self._from_outside ^ swapped)[last_set] ^ swapped
+        ends = ~is_open & ~self._is_empty
+        end = _Place(start.lines + len(ends), start.records + int(ends.sum()), bool(is_open[-1]))
+        return is_open | ends, ends, end
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -51,66 +88,66 @@ def with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path AS file_path", "_metadata.file_block_start AS block", "value AS line")
 
 
-def read_records(lines: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+def read_records(lines: DataFrame, dialect: Dialect) -> tuple[DataFrame, dict[str, str]]:
     """The records in lines that :func:`with_origin` marked, and each distinct header with a file that has it.
 
-    A record has its ``file_path``, the ``line_no`` where it starts and the ``header_no`` of its file's header.
-    Headers and empty lines are no records. The lines are stored once, and broken quoting is an error, before
-    this returns.
+    A record has its ``file_path``, its ``record_no`` there from 1, the ``line_no`` where it starts and the
+    ``header_no`` of its file's header. Headers and empty lines are no records. The lines are stored once, and broken
+    quoting is an error, before this returns.
     """
-    starts, headers = _block_starts(lines)
+    starts, headers = _block_starts(lines, dialect)
     shared = lines.sparkSession.sparkContext.broadcast(starts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file_path, block), stretches in _blocks(batches):
+        for (file_path, block), stretches in _blocks(batches, dialect):
             *start, header_no = shared.value[file_path, block]
             place = _Place(*start)
-            for _, some in stretches:
-                ends = place.record_ends(some)
-                yield _pieces(file_path, header_no, place, some, ends)
-                place = place.after(ends)
+            for _, stretch in stretches:
+                pieces, place = _pieces(stretch, place)
+                path, header = (pa.repeat(value, len(pieces["record"])) for value in (file_path, header_no))
+                yield pa.record_batch({"file_path": path, **pieces, "header_no": header})
 
-    pieces = checkpoint(lines.mapInArrow(cut, f"{_PIECES}, header_no bigint"))
+    pieces = checkpoint(lines.mapInArrow(cut, _PIECES))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "record")))["record"]
     mended = pieces.where("NOT is_whole").groupBy("file_path", "header_no", "record_no")
     mended = mended.agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("record"))
     without_return = F.expr(r"if(endswith(record, '\r'), left(record, length(record) - 1), record)")
     records = pieces.where("is_whole").select(mended.columns).union(mended).withColumn("record", without_return)
 
-    broken = records.where(F.col("record").contains('"') & ~F.col("record").rlike(_WELL_QUOTED))
+    broken = records.where(~dialect.is_well_quoted(F.col("record")))
     first_broken = broken.agg(F.min(F.struct("file_path", "line_no"))).first()[0]
     if first_broken:
         raise ValueError("{} has a misplaced or unclosed quote in line {}".format(*first_broken))
-    return records.where("record_no > 0 AND record <> ''").drop("record_no"), headers
+    return records.where("record_no > 0"), headers
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> itertools.groupby:
+def _blocks(batches: Iterator[pa.RecordBatch], dialect: Dialect) -> itertools.groupby:
     """A task's lines by file and block. A task reads each of its blocks from start to end."""
 
-    def stretches() -> Iterator[tuple[tuple[str, int], pa.Array]]:
+    def stretches() -> Iterator[tuple[tuple[str, int], _Stretch]]:
         for batch in batches:
             paths, blocks = batch["file_path"], batch["block"]
             changes = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(blocks[1:], blocks[:-1]))
             firsts = [place + 1 for place in pc.indices_nonzero(changes).to_pylist()]
             for first, end in itertools.pairwise([0, *firsts, len(batch)]):
-                yield (paths[first].as_py(), blocks[first].as_py()), batch["line"][first:end]
+                yield (paths[first].as_py(), blocks[first].as_py()), _Stretch(batch["line"][first:end], dialect)
 
     return itertools.groupby(stretches(), key=lambda stretch: stretch[0])
 
 
-def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (file_path, block), stretches in _blocks(batches):
-        place, header = _Place(), ""
-        for _, some in stretches:
-            header = some[0].as_py() if block == place.lines == 0 else header
-            place = place.after(place.record_ends(some))
-        names = ["file_path", "block", "lines", "even_lines", "is_open", "header"]
-        yield pa.record_batch([[value] for value in (file_path, block, *place, header.removesuffix("\r"))], names)
+def _block_starts(lines: DataFrame, dialect: Dialect) -> tuple[dict[tuple[str, int], tuple], dict[str, str]]:
+    """For each block, the place where it starts and its header's number; and the headers."""
 
+    def follow_both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file_path, block), stretches in _blocks(batches, dialect):
+            places, header = [_Place(is_open=False), _Place(is_open=True)], ""
+            for _, stretch in stretches:
+                header = stretch.lines[0].as_py().removesuffix("\r") if block == places[0].lines == 0 else header
+                places = [stretch.follow(place)[-1] for place in places]
+            ends = [list(map(int, place)) for place in places]
+            yield pa.RecordBatch.from_pylist([{"file_path": file_path, "block": block, "header": header, "ends": ends}])
 
-def _block_starts(lines: DataFrame) -> tuple[dict[tuple[str, int], tuple], dict[str, str]]:
-    """For each block, the place where it starts and its header's number; and the headers."""
-    blocks = lines.mapInArrow(_count_blocks, _BLOCK_COUNTS).orderBy("file_path", "block").take(MAX_BLOCKS + 1)
+    blocks = lines.mapInArrow(follow_both_ways, _BLOCK_ENDS).orderBy("file_path", "block").take(MAX_BLOCKS + 1)
     if len(blocks) > MAX_BLOCKS:
         raise ValueError(f"These files have more than {MAX_BLOCKS} blocks; load them in several parts")
     starts, headers, numbers = {}, {}, {}
@@ -119,25 +156,24 @@ def _block_starts(lines: DataFrame) -> tuple[dict[tuple[str, int], tuple], dict[
         place, header_no = _Place(), numbers.setdefault(first.header, len(numbers))
         for block in (first, *further):
             starts[file_path, block.block] = (*place, header_no)
-            ended = block.lines - block.even_lines if place.is_open else block.even_lines
-            place = _Place(place.lines + block.lines, place.records + ended, place.is_open != block.is_open)
+            n_lines, n_records, is_open = block.ends[place.is_open]
+            place = _Place(place.lines + n_lines, place.records + n_records, bool(is_open))
         if place.is_open:
             raise ValueError(f"{file_path} has a quote that is never closed")
     return starts, headers
 
 
-def _pieces(file_path: str, header_no: int, place: _Place, lines: pa.Array, ends: np.ndarray) -> pa.RecordBatch:
-    """The lines joined into records. The first and the last may be only a part of theirs."""
+def _pieces(stretch: _Stretch, start: _Place) -> tuple[dict, _Place]:
+    """The lines joined into records, and the place after them. The first and the last may be only a part of theirs."""
+    belongs, ends, end = stretch.follow(start)
+    lines, ends = stretch.lines.filter(belongs), ends[belongs]
     bounds = np.union1d(np.flatnonzero(ends) + 1, [0, len(lines)])
     is_whole = ends[bounds[1:] - 1]
-    is_whole[0] &= not place.is_open
-    return pa.record_batch(
-        {
-            "file_path": pa.repeat(file_path, len(is_whole)),
-            "record_no": place.records + np.arange(len(is_whole)),
-            "line_no": place.lines + bounds[:-1] + 1,
-            "record": pc.binary_join(pa.ListArray.from_arrays(bounds, lines), "\n"),
-            "is_whole": is_whole,
-            "header_no": np.full(len(is_whole), header_no),
-        }
-    )
+    is_whole[:1] &= not start.is_open
+    pieces = {
+        "record_no": start.records + np.arange(len(is_whole)),
+        "line_no": start.lines + np.flatnonzero(belongs)[bounds[:-1]] + 1,
+        "record": pc.binary_join(pa.ListArray.from_arrays(bounds, lines), "\n"),
+        "is_whole": is_whole,
+    }
+    return pieces, end

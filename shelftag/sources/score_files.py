@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from shelftag.labels import SCORES
 from shelftag.schemas import IDENTITY, SCORE_FILE, TABLES
-from shelftag.sources.csv_files import read_csv
+from shelftag.sources.csv_files import read_csv_in_blocks
 from shelftag.sources.warehouse import read_table
 
 ScoreFiles = Mapping[str, str]
@@ -25,7 +25,7 @@ def read_scores(
 ) -> DataFrame:
     """The rows of ``score_files`` in the layout of ``model_scores`` or, without any, that table of ``source``.
 
-    An absent file or column is an error.
+    Each file is read by as many tasks as it has blocks. An absent file or column is an error.
     """
     if not score_files and not source:
         raise ValueError("Name a source or score files")
@@ -47,5 +47,5 @@ def _read_file(spark: SparkSession, model: str, path: str, columns: Sequence[str
     if len(names) != len(SCORE_FILE):
         raise ValueError(f"Name nine or twelve columns for the model {model}, not {len(columns)}")
     schema = StructType([StructField(name, field.dataType) for name, field in zip(names, SCORE_FILE)])
-    rows = read_csv(spark, path, schema).toDF(*SCORE_FILE.names)
+    rows = read_csv_in_blocks(spark, path, schema).toDF(*SCORE_FILE.names)
     return rows.withColumn("model", F.lit(model)).select(TABLES["model_scores"].names)

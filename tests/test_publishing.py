@@ -135,10 +135,10 @@ def test_a_relative_lake_folder_lies_under_the_working_folder(spark, tmp_path):
         ("b.csv.gz", gzip.compress(HEADER.encode() * 99)[:40]),
         ("absent.csv", None),
         ("b.csv", f'{HEADER}\n1,"open,b{ZEROS}\n2,a,b{ZEROS}\n'.encode()),
-        ("b.csv", f'{HEADER}\n1,5" nail,b{ZEROS}\n2,7" nail,b{ZEROS}\n'.encode()),
+        ("b.csv", f'{HEADER}\n1,5" nail,b{ZEROS}\n2,"open,b{ZEROS}\n'.encode()),
         ("b.csv", f'{HEADER}\n1,"open,b{ZEROS}\n2,"open too,b{ZEROS}\n'.encode()),
     ],
-    ids=["column missing", "cut short", "absent", "quote never closed", "two stray quotes", "two open quotes"],
+    ids=["column missing", "cut short", "absent", "quote never closed", "stray and open quote", "two open quotes"],
 )
 def test_nothing_is_written_if_a_file_cannot_be_read(spark, tmp_path, database, name, content):
     good, lake = deliver(tmp_path, "a.csv", f"1,a,b{ZEROS}"), tmp_path / "lake"
