@@ -43,3 +43,17 @@ QUERY_SERVING_TABLE = f"""
 """
 
 PUBLISH_VOTE_FILE = VOTE_TWO_MODELS
+
+AUDITED_TAG_LINES = f"""
+    WITH records AS (
+        SELECT *, [{each_label("pred_{key}")}] AS flags,
+               len(regexp_extract_all(line || ',', ' *("(?:[^"]|"")*"|[^,]*),'))::INTEGER AS n_fields
+        FROM ({PARSED_TAG_LINES}) JOIN tag_file_lines USING (file_name, line_no)
+    )
+    SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS record_no,
+           id, name, storetype, n_fields,
+           if(n_fields <> 12, ['field_count'], []) || if(id = '', ['no_id'], [])
+           || if(len(list_filter(flags, lambda flag: flag IN (0, 1))) < 9, ['bad_flag'], [])
+           || if(id <> '' AND count(DISTINCT flags) OVER (PARTITION BY id) > 1, ['conflict'], []) AS findings
+    FROM records
+"""
