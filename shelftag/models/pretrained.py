@@ -11,21 +11,23 @@ from typing import ClassVar, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftag.arrow import from_matrix, to_matrix
 from shelftag.functions.text import digest
 from shelftag.functions.tokens import WINDOW_SIZE, token_window
-from shelftag.models.classifier import in_blocks
+from shelftag.functions.wide import elements, named
+from shelftag.labels import SCORES
+from shelftag.models.classifier import Classifier, in_blocks
 from shelftag.models.encoders import RowGradients, TokenWindow
 from shelftag.models.network import Tensors
+from shelftag.models.transformer import TEXT_PAIR, Transformer, read_encoder_file
 from shelftag.operators.joins import skewed_join
+from shelftag.scratch import scratch_path
 from shelftag.sizing import use_all_cores
+from shelftag.sources.files import export_parquet
 
-# The largest file that is sent to the executors.
-MAX_ENCODER_BYTES = 1 << 30
 ACTIVATIONS = ("none", "tanh")
 
 
@@ -56,45 +58,28 @@ class TokenEmbeddings:
 
 @dataclass(frozen=True, eq=False)
 class OnnxLayers:
-    """A transformer exported to ONNX, whose first output has a state for each of ``n_tokens`` tokens.
+    """A transformer, as frozen layers.
 
-    The states lie end to end if the last layer has that many ``inputs``, and are otherwise averaged over the
+    Its states lie end to end if the last layer has that many ``inputs``, and are otherwise averaged over the
     tokens that are no padding.
     """
 
-    model: Broadcast
-    tokenizer_json: Broadcast
-    n_tokens: int
+    transformer: Transformer
     inputs: int
 
     def prepare(self) -> str:
         """The texts as they are, for the model's own tokenizer."""
-        return "array(coalesce(name, ''), coalesce(storetype, ''))"
+        return TEXT_PAIR
 
     def open(self) -> Callable[[pa.Array], np.ndarray]:
-        """Start a single-threaded session; Spark already runs one task per core."""
-        import onnxruntime
-        import tokenizers
-
-        tokenizer = tokenizers.Tokenizer.from_str(self.tokenizer_json.value.decode())
-        tokenizer.enable_truncation(self.n_tokens)
-        tokenizer.enable_padding(**{**(tokenizer.padding or {}), "length": self.n_tokens})
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(self.model.value, options)
-        fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+        """Start the transformer's session."""
+        run = self.transformer.open()
 
         def encode(texts: pa.Array) -> np.ndarray:
-            pairs = tokenizer.encode_batch(list(map(tuple, texts.to_pylist())))
-            tokens = {
-                name: np.array([getattr(pair, field) for pair in pairs], np.int64)
-                for name, field in fields.items()
-            }
-            states = session.run(None, {one.name: tokens[one.name] for one in session.get_inputs()})[0]
+            states, mask = run(texts)
             if states[0].size == self.inputs:
                 return states.reshape(len(states), -1).astype(float)
-            mask = tokens["attention_mask"][:, :, None]
-            return (states * mask).sum(axis=1) / mask.sum(axis=1).clip(min=1)
+            return (states * mask[:, :, None]).sum(axis=1) / mask.sum(axis=1, keepdims=True).clip(min=1)
 
         return encode
 
@@ -121,14 +106,9 @@ class PretrainedEncoder:
 
         The latter has ``weight`` and ``bias``, and may have an ``activation`` and ``n_tokens``, by default 14.
         """
-        model, tokenizer, last_layer = (
-            _read_bytes(spark, f"{folder}/{name}")
-            for name in ("model.onnx", "tokenizer.json", "last_layer.npz")
-        )
-        share = spark.sparkContext.broadcast
-        with np.load(io.BytesIO(last_layer)) as layer:
+        with np.load(io.BytesIO(read_encoder_file(spark, f"{folder}/last_layer.npz"))) as layer:
             weight, n_tokens = layer["weight"], int(layer.get("n_tokens", WINDOW_SIZE))
-            frozen = OnnxLayers(share(model), share(tokenizer), n_tokens, weight.shape[1])
+            frozen = OnnxLayers(Transformer.from_folder(spark, folder, n_tokens), weight.shape[1])
             return cls(frozen, weight, layer["bias"], str(layer.get("activation", "none")))
 
     @property
@@ -198,9 +178,11 @@ def with_stored_vectors(rows: DataFrame, vectors: DataFrame, column: str = "vect
     return joined.withColumn(column, F.coalesce(column, missing)).drop("_digest")
 
 
-def _read_bytes(spark: SparkSession, path: str) -> bytes:
-    file = spark.read.format("binaryFile").load(path)
-    found = file.where(F.col("length") <= MAX_ENCODER_BYTES).select("content").first()
-    if found is None:
-        raise ValueError(f"{path} is empty or larger than {MAX_ENCODER_BYTES} bytes")
-    return bytes(found.content)
+def with_scores_once_per_text(classifier: Classifier, rows: DataFrame) -> DataFrame:
+    """Add the nine scores to a batch table. A pretrained encoder is costly, so it sees only the distinct texts."""
+    if not isinstance(classifier.encoder, PretrainedEncoder) or "vector" in rows.columns:
+        return classifier.with_scores(rows)
+    texts = classifier.with_scores(use_all_cores(rows.select("name", "storetype").distinct()))
+    packed = texts.select("name", "storetype", F.array(*SCORES).alias("scores"))
+    scored = with_stored_vectors(rows, export_parquet(packed, scratch_path(rows.sparkSession, "text-scores")), "scores")
+    return scored.selectExpr("*", *named(elements("scores"), SCORES)).drop("scores")

@@ -7,13 +7,15 @@ was tuned on a pretrained encoder also needs the location of that ``encoder``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftag.functions.tokens import TEXT_PLACES, attention_mask, token_count
+from shelftag.functions.tokens import TEXT_PLACES, WINDOW_SIZE, attention_mask, token_count
 from shelftag.functions.wide import array_of, elements, named
 from shelftag.labels import KEYS, label_columns
+from shelftag.models.attention_encoder import save_attention_encoder
 from shelftag.models.classifier import mean_points, normalised_distances
 from shelftag.models.encoders import TokenWindow
-from shelftag.models.pretrained import text_vectors, with_stored_vectors
+from shelftag.models.pretrained import text_vectors, with_scores_once_per_text, with_stored_vectors
 from shelftag.models.store import load_classifier, load_pretrained_encoder
+from shelftag.models.transformer import Transformer, with_token_states
 from shelftag.operators.candidates import distinct_texts, multi_source_stores, with_text
 from shelftag.operators.metrics import multilabel_measures, scored_outcomes
 from shelftag.operators.sheet import with_truth
@@ -91,7 +93,7 @@ def score_candidate_stores(
     stores = use_all_cores(drop_blank_text(stores, "Stores to score").distinct())
     if vectors:
         stores = with_stored_vectors(stores, spark.read.parquet(vectors))
-    scored = classifier.with_scores(stores).select(SCORE_FILE.names)
+    scored = with_scores_once_per_text(classifier, stores).select(SCORE_FILE.names)
     return export_csv(scored, output or scratch_path(spark, "scores"))
 
 
@@ -109,7 +111,7 @@ def evaluate_saved_model(
     ``sheet_file`` is a CSV with the sheet's texts and flags to measure on instead, such as the test split.
     """
     classifier = load_classifier(spark, model or source, encoder)
-    scored = checkpoint(classifier.with_scores(_usable_sheet(spark, source, sheet_file)))
+    scored = checkpoint(with_scores_once_per_text(classifier, _usable_sheet(spark, source, sheet_file)))
     write_csv(with_tags(scored).select(TAGS.names), output or scratch_path(spark, "predictions"))
     return multilabel_measures(scored_outcomes(scored))
 
@@ -135,6 +137,27 @@ def embed_with_pretrained_encoder(
     return with_stored_vectors(stores.distinct(), vectors, "embedding")
 
 
+def encode_tokens_in_context(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    encoder: str | None = None,
+    window: int = WINDOW_SIZE,
+) -> DataFrame:
+    """Give every token of each distinct name and type its state in context, from a pretrained transformer.
+
+    ``encoder`` is a folder with ``model.onnx`` and ``tokenizer.json``. Without one, a small attention layer is made
+    from the warehouse's classifier and saved in that form. A pair is cut or padded to ``window`` tokens, and the
+    states of the padding are left out. With an ``output``, the result is also stored there as Parquet.
+    """
+    if encoder is None:
+        encoder = scratch_path(spark, "attention-encoder")
+        save_attention_encoder(spark, load_classifier(spark, source), encoder)
+    states = with_token_states(_candidate_texts(spark, source), Transformer.from_folder(spark, encoder, window))
+    return export_parquet(states, output) if output else states
+
+
 def _candidate_texts(spark: SparkSession, source: str) -> DataFrame:
     return use_all_cores(distinct_texts(read_table(spark, source, "candidate_stores")))
 

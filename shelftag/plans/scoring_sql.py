@@ -138,3 +138,37 @@ EVALUATE_SAVED_MODEL = f"""
     FROM (SELECT 'saved' AS model)
     LEFT JOIN ({multilabel_measures(_SAVED_MODEL_CELLS, "model")}) USING (model)
 """
+
+ENCODE_TOKENS_IN_CONTEXT = f"""
+    WITH layer AS (
+        SELECT any_value(w) AS w, list(vals[1:w] ORDER BY row_no) FILTER (row_no < 3 * w) AS matrices,
+               any_value(vals) FILTER (row_no = 3 * w) AS places
+        FROM (SELECT *, len(vals) // 14 AS w FROM model_weights WHERE tensor = 'projection')
+    ),
+    inputs AS (
+        SELECT name, storetype, place, w, matrices,
+               list_transform(range(w * place, w * (place + 1)), lambda i: encoding[i + 1] + places[i + 1]) AS x
+        FROM (SELECT *, unnest(range(list_sum(attention_mask)::BIGINT)) AS place FROM {_windows(_CANDIDATES)}), layer
+    ),
+    tokens AS (
+        SELECT name, storetype, place, x, qkv[1:w] AS q, qkv[w + 1:2 * w] AS k, qkv[2 * w + 1:3 * w] AS v
+        FROM (SELECT *, list_transform(matrices, lambda one: 4 * list_dot_product(one, x)) AS qkv FROM inputs)
+    ),
+    attended AS (
+        SELECT name, storetype, own.place, own.x,
+               list(exp(list_dot_product(own.q, other.k) / sqrt(len(own.q))) ORDER BY other.place) AS weights,
+               list(other.v ORDER BY other.place) AS offers
+        FROM tokens AS own JOIN tokens AS other USING (name, storetype)
+        GROUP BY ALL
+    ),
+    states AS (
+        SELECT name, storetype, place,
+               list_transform(x, lambda number, i:
+                   number + list_dot_product(weights, list_transform(offers, lambda one: one[i])) / list_sum(weights)
+               ) AS state
+        FROM attended
+    )
+    SELECT name, storetype, count(*)::INTEGER AS n_tokens, flatten(list(state ORDER BY place)) AS states
+    FROM states
+    GROUP BY name, storetype
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftag.labels import PREDS, SCORES
+from shelftag.models.pretrained import with_scores_once_per_text
 from shelftag.models.store import load_classifier
 from shelftag.models.training import EPOCHS
 from shelftag.operators.candidates import multi_source_stores, one_text_per_store, with_text
@@ -155,7 +156,7 @@ class TaggingRun:
     def score(self) -> DataFrame:
         """Write the reloaded classifier's scores to ``output/scores``."""
         classifier = load_classifier(self.spark, self.model, self.encoder)
-        write_csv(classifier.with_scores(use_all_cores(self.scoring_input())), f"{self.output}/scores")
+        write_csv(with_scores_once_per_text(classifier, use_all_cores(self.scoring_input())), f"{self.output}/scores")
         return self.scores()
 
     def vote(self) -> DataFrame:

@@ -1,10 +1,14 @@
 """Running and fine-tuning a pretrained encoder."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from shelftag.labels import SCORES
-from shelftag.models.pretrained import with_stored_vectors
+from shelftag.models import network
+from shelftag.models.classifier import BLOCK_ROWS, Classifier
+from shelftag.models.pretrained import with_scores_once_per_text, with_stored_vectors
 from shelftag.models.store import load_classifier, load_pretrained_encoder
 from shelftag.plans.scoring import (
     embed_store_text,
@@ -77,3 +81,20 @@ def test_a_text_without_a_stored_vector_is_an_error(spark):
     vectors = frame(spark, "name string, storetype string, vector array<float>", [("茶", None, [1.0])])
     with pytest.raises(Exception, match="No stored vector for 茶"):
         with_stored_vectors(rows, vectors).collect()
+
+
+def test_a_chain_s_name_passes_through_the_frozen_layers_once(spark, odd):
+    encoder, n_encoded = load_pretrained_encoder(spark, odd), spark.sparkContext.accumulator(0)
+
+    class Counted:
+        prepare = encoder.frozen.prepare
+
+        def open(self):
+            return lambda texts: n_encoded.add(len(texts)) or encoder.frozen.open()(texts)
+
+    head = network.initial_tensors(encoder.width, False, np.full(9, 0.5), np.random.default_rng(0))
+    classifier = Classifier(replace(encoder, frozen=Counted()), encoder.initial_tensors() | head)
+    stores = spark.range(5_000).selectExpr("id", "if(id % 2 = 0, '茶', '好运') AS name", "'店' AS storetype")
+    scored = with_scores_once_per_text(classifier, stores).collect()
+    assert n_encoded.value <= 2 * BLOCK_ROWS
+    assert_same_rows(scored, classifier.with_scores(stores).collect())
