@@ -27,12 +27,16 @@ def stream_score_stores(
     output: str,
     *,
     model: str,
+    encoder: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Score multi-source candidates with a saved classifier as their Parquet files arrive."""
+    """Score multi-source candidates with a saved classifier as their Parquet files arrive.
+
+    A model that was tuned on a pretrained encoder also needs the location of that ``encoder``.
+    """
     arriving = inbox_reader(spark, files_per_batch).schema(TABLES["candidate_stores"]).parquet(inbox)
-    scored = load_classifier(spark, model).with_scores(with_text(multi_source_stores(arriving)))
+    scored = load_classifier(spark, model, encoder).with_scores(with_text(multi_source_stores(arriving)))
     run_stream(scored.writeStream.format("parquet").option("path", f"{output}/table"), output, every)
     return spark.read.schema(SCORE_FILE).parquet(f"{output}/table")
 

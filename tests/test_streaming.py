@@ -10,7 +10,9 @@ import pytest
 from shelftag.labels import KEYS
 from shelftag.operators.products import store_masks
 from shelftag.operators.voting import VOTERS, vote
+from shelftag.plans.scoring import score_candidate_stores
 from shelftag.plans.scoring_sql import SCORED_CANDIDATE_ROWS
+from shelftag.plans.training import finetune_text_encoder
 from shelftag.sources.keyed_table import KeyedTable
 from shelftag.sources.warehouse import read_table, read_tables
 from shelftag.streaming import jobs
@@ -52,6 +54,14 @@ def test_scores(spark, odd, run_with_stops):
     assert_matches_sql(run_with_stops("candidate_stores", start), odd, SCORED_CANDIDATE_ROWS)
 
 
+def test_a_tuned_model_scores_a_stream(spark, odd, tmp_path):
+    finetune_text_encoder(spark, odd, str(tmp_path), epochs=1)
+    read_table(spark, odd, "candidate_stores").write.parquet(f"{tmp_path}/inbox")
+    tuned = {"model": f"{tmp_path}/model", "encoder": odd}
+    streamed = jobs.stream_score_stores(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", **tuned)
+    assert_same_rows(streamed.distinct().collect(), score_candidate_stores(spark, odd, **tuned).collect())
+
+
 @pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["broadcast", "salted"])
 def test_store_labels(spark, odd, run_with_stops, configure, monkeypatch, threshold):
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
