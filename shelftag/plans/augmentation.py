@@ -113,6 +113,7 @@ def with_words_and_synonyms(
     if synonym_table:
         return augmentation.with_synonyms(segmented, spark.read.parquet(synonym_table))
     table = spark.read.parquet(vectors) if vectors else read_table(spark, source, "word_vectors")
+    segmented = checkpoint(segmented)
     return augmentation.with_synonyms(segmented, synonyms.nearest_words(table, _words_in_use(segmented)))
 
 
