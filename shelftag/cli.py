@@ -80,13 +80,19 @@ def build_parser(modules: Sequence[types.ModuleType] = _JOB_MODULES) -> argparse
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = _JOB_MODULES) -> None:
-    """Run one of the jobs in ``modules``."""
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[types.ModuleType] = _JOB_MODULES,
+    defaults: Mapping[str, str] | None = None,
+) -> None:
+    """Run one of the jobs in ``modules``. ``defaults`` fill in the settings that the session lacks."""
     options = vars(build_parser(modules).parse_args(arguments))
     name, save_to, show, settings = (options.pop(key) for key in ("job", "save_to", "show", "conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelftag").setLevel(logging.INFO)
     spark = start_session(f"shelftag {name}", dict(setting.split("=", 1) for setting in settings))
+    for key, value in (defaults or {}).items():
+        spark.conf.set(key, spark.conf.get(key, value))
     result = jobs(modules)[name](spark, **options)
     if result is None:
         return
