@@ -25,16 +25,18 @@ class Stretches(NamedTuple):
         return Stretches(self.words[::-1], len(self.words) - self.starts - self.sizes, self.sizes)
 
 
-def align(items: Stretches, passages: Stretches) -> tuple[np.ndarray, np.ndarray]:
+def align(items: Stretches, passages: Stretches, gains: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The score of each pair's best local alignment, and the words of the passage up to its earliest end.
 
     The score matrices of all pairs lie side by side and are filled row by row, one row per word of the
-    item. With a linear gap cost, the gaps within a row are a running maximum.
+    item. With a linear gap cost, the gaps within a row are a running maximum. ``gains`` has what a match of
+    each of the items' words scores, from 0 to :data:`MATCH`, which is the default.
     """
+    gains = np.full(len(items.words), MATCH) if gains is None else gains
     order = np.argsort(-items.sizes, kind="stable")
     items, passages = items.take(order), passages.take(order)
     offsets, pair = offsets_of(passages.sizes), owners(passages.sizes)
-    words, item_starts = passages.words[ranges(passages.starts, passages.sizes)], items.starts[pair]
+    words = passages.words[ranges(passages.starts, passages.sizes)]
     longest = int(items.sizes.max(initial=0))
     # The step between two pairs is higher than any score, so no gap reaches across.
     ramp = np.arange(len(words)) * -GAP + pair * np.int64(MATCH * longest)
@@ -45,7 +47,9 @@ def align(items: Stretches, passages: Stretches) -> tuple[np.ndarray, np.ndarray
         above = row[:width]
         diagonal = np.roll(above, 1)
         diagonal[offsets[:active]] = 0
-        diagonal += np.where(words[:width] == items.words[item_starts[:width] + place], MATCH, MISMATCH)
+        current = items.starts[:active] + place
+        word, gain = (np.repeat(of_words[current], passages.sizes[:active]) for of_words in (items.words, gains))
+        diagonal += np.where(words[:width] == word, gain, MISMATCH)
         row = np.maximum(np.maximum(diagonal, above + GAP), 0)
         row = np.maximum.accumulate(row + ramp[:width]) - ramp[:width]
         np.maximum(best[:width], row, out=best[:width])

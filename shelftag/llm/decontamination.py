@@ -3,11 +3,13 @@
 Texts are compared as lower-cased words, with punctuation taken as white space. In scripts that are written without
 spaces, such as Chinese, Japanese and Thai, each character is a word.
 
-1. The items' words are counted over the whole corpus. An item's *seeds* are its rarer n-grams, judged by
-   those counts and by how many items share them. Rarity is relative to the item, so an item that has
-   leaked a million times keeps its seeds.
-2. Each occurrence of a seed joins the passage around it to the seed's item.
-3. Smith-Waterman alignment scores each passage against its item: 2 for a shared word, and -1 for a
+1. Wording that many items share, such as an instruction, is no item's own. It neither seeds nor scores.
+2. The items' words are counted over the whole corpus. An item's *seeds* are the rarer of its word pairs, with no word
+   or one word between them. An alignment gains only from matches that close together, so however regular its edits
+   are, a copy keeps such pairs. Rarity is judged among a few neighbouring pairs, so every part of an item has seeds,
+   also if its words are common or it has leaked a million times.
+3. Where enough seeds of one item occur close together, the passage around them is joined to that item.
+4. Smith-Waterman alignment scores each passage against its item: 2 for a shared word, and -1 for a
    changed, added or dropped one.
 
 The corpus is never shuffled. The benchmark is broadcast in parts of bounded size, one after the other.
@@ -27,7 +29,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftag.llm.alignment import MATCH, Stretches, align
-from shelftag.llm.arrays import count_values, encode, find, look_up, offsets_of, ranges, run_offsets, stretches
+from shelftag.llm.arrays import (
+    GOLDEN,
+    count_values,
+    encode,
+    find,
+    look_up,
+    mix,
+    offsets_of,
+    ranges,
+    run_offsets,
+    stretches,
+    sum_parts,
+)
 from shelftag.llm.blocks import for_each_batch, share
 from shelftag.llm.spans import merge_spans
 from shelftag.llm.tables import id_and_text, stage
@@ -35,9 +49,13 @@ from shelftag.llm.texts import Texts, Words
 
 log = logging.getLogger(__name__)
 
-SEED_WORDS = 3
-# The share of an item's n-grams that are seeds.
-SEED_SHARE = 0.75
+# Of every four neighbouring pairs, the rarer half are seeds.
+SEED_STRETCH = 4
+SEED_SHARE = 0.5
+# A passage needs a seed for every this many words that make a leak. A verbatim run of those words always has them.
+WORDS_PER_HIT = 4
+# A run of FEWEST_WORDS words that this many differently worded items have is not their own.
+SHARING_ITEMS = 10
 MIN_SIMILARITY = 0.5
 # The score of this many words in a row always makes a leak, however long the item is.
 ENOUGH_WORDS = 13
@@ -65,7 +83,8 @@ def find_leaks(
     benchmark: DataFrame,
     *,
     min_similarity: float = MIN_SIMILARITY,
-    seed_words: int = SEED_WORDS,
+    seed_share: float = SEED_SHARE,
+    sharing_items: int = SHARING_ITEMS,
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """One row for each passage of ``documents`` that copies an item (``item_id``, ``text``) of ``benchmark``.
@@ -73,19 +92,25 @@ def find_leaks(
     Returns ``doc_id`` and ``text_hash``, which together name the row, ``item_id``, the alignment's ``score``,
     ``similarity`` (its share of a verbatim copy's score) and the span from ``start_word`` up to ``end_word``.
     A passage is a leak from ``min_similarity`` on, within :data:`FEWEST_WORDS` and :data:`ENOUGH_WORDS`.
+    Only an item's own words count. If it has fewer than :data:`FEWEST_WORDS`, the shared words nearest to them make
+    up that number, and if it has none, all count. Verbatim leaks are always found and edited ones nearly always; with
+    a ``seed_share`` of 1, every pair is a seed. An item of one or two words matches wherever they occur, and a warning
+    gives the number of such items.
 
-    Null texts and items with fewer than ``seed_words`` words match nothing; a warning gives the number of such
-    items. Ids are only passed on, so they may be null or repeated. If either table is empty there is no leak. Other
-    columns are ignored.
+    Null and wordless texts and items match nothing, and very long ones are searched whole. Ids are only passed on, so
+    they may be null or repeated. If either table is empty there is no leak. Other columns are ignored.
     """
+    if not SEED_SHARE <= seed_share <= 1:
+        raise ValueError(f"The share of seeds lies between {SEED_SHARE} and 1, or verbatim leaks could be missed")
     rows = id_and_text(documents).withColumn("text_hash", _text_hash())
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1) / part_bytes)
-    part_no = F.pmod(F.xxhash64("item_id", "text"), parts)
-    found = []
+    items = items.where("text IS NOT NULL").withColumn("part", F.pmod(F.xxhash64("item_id", "text"), parts))
+    shared_runs, found = _shared_runs(items, sharing_items), []
     for part in range(parts):
-        table = items.where(F.col("text").isNotNull() & (part_no == part)).toArrow()
-        found.append(stage(_search(rows, _Items.of(table, rows, seed_words), min_similarity), "leaks"))
+        table, runs = (some.where(F.col("part") == part).toArrow() for some in (items, shared_runs))
+        sought = _Items.of(table, runs["run"].to_numpy().view(np.uint64), rows, seed_share, min_similarity)
+        found.append(stage(_search(rows, sought), "leaks"))
     return functools.reduce(DataFrame.unionByName, found)
 
 
@@ -148,48 +173,109 @@ class _Candidates(NamedTuple):
     passages: Stretches
 
 
+def _shared_runs(items: DataFrame, sharing_items: int) -> DataFrame:
+    """For each ``part``, the hash of each of its ``run`` of words that many items of the whole benchmark have."""
+
+    def runs_of(batch: pa.RecordBatch) -> pa.Table:
+        words = _words(batch["text"])
+        places = np.flatnonzero(words.starts_window(FEWEST_WORDS))
+        wordings = sum_parts(mix(words.hashes + _numbered(words.counts).view(np.uint64)), words.offsets)
+        item, runs = words.rows()[places], words.window_hashes(FEWEST_WORDS)[places].view(np.int64)
+        return pa.table({"part": batch["part"].take(item), "run": runs, "wording": wordings[item].view(np.int64)})
+
+    runs = for_each_batch(items, runs_of, "part bigint, run bigint, wording bigint")
+    shared = runs.groupBy("run").agg(F.count_distinct("wording").alias("items"), F.collect_set("part").alias("parts"))
+    return stage(shared.where(F.col("items") >= sharing_items).selectExpr("explode(parts) AS part", "run"), "runs")
+
+
+def _numbered(sizes: np.ndarray) -> np.ndarray:
+    """For each element of consecutive parts of these sizes, its place within its part."""
+    return ranges(np.zeros_like(sizes), sizes)
+
+
+def _own_words(words: Words, shared_runs: np.ndarray) -> np.ndarray:
+    """Which words of the items count."""
+    starts = np.flatnonzero(np.isin(words.window_hashes(FEWEST_WORDS), shared_runs) & words.starts_window(FEWEST_WORDS))
+    is_own, item = np.ones(len(words.hashes), bool), words.rows()
+    is_own[ranges(starts, np.full(len(starts), FEWEST_WORDS))] = False
+    apart = len(is_own)
+    places = np.arange(apart) + item.astype(np.int64) * apart
+    own = np.r_[-np.inf, places[is_own], np.inf]
+    after = np.searchsorted(own, places)
+    distance = np.minimum(own[after] - places, places - own[after - 1])
+    is_own[np.lexsort([distance, item])[_numbered(words.counts) < FEWEST_WORDS]] = True
+    return is_own | (distance >= apart)
+
+
+def _pairs(words: Words, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, a hash of it and the word ``distance`` later, and whether its text has that one."""
+    return words.hashes * GOLDEN + np.roll(words.hashes, -distance), words.starts_window(distance + 1)
+
+
+def _seed_places(words: Words, is_own: np.ndarray, log_uses: np.ndarray, distance: int, share: float) -> np.ndarray:
+    """Where the rarer pairs of each stretch start. Only an item of a single word is paired with itself."""
+    hashes, fits = _pairs(words, distance)
+    wanted = is_own | np.roll(is_own, -distance) if distance else np.repeat(words.counts == 1, words.counts)
+    places = np.flatnonzero(fits & wanted)
+    item, (codes, _) = words.rows()[places], encode(hashes[places])
+    commonness = log_uses[places] + log_uses[places + distance] + np.log(np.bincount(codes)[codes])
+    stretch = _numbered(np.diff(run_offsets(item))) // SEED_STRETCH
+    bounds = run_offsets(item, stretch)
+    rarer = ranges(bounds[:-1], np.ceil(share * np.diff(bounds)).astype(int))
+    return places[np.lexsort([commonness, stretch, item])[rarer]]
+
+
 @dataclass(frozen=True)
 class _Items:
-    """A part of the benchmark. The seed ``seeds[i]`` starts at the words ``places[firsts[i]:firsts[i + 1]]``."""
+    """A part of the benchmark. The seed ``seeds[i]`` starts at the words ``places[firsts[i]:firsts[i + 1]]``.
+
+    A match of a word scores its ``gains``, and the score of an item's ``needed_words`` in a row makes a leak.
+    """
 
     ids: pa.Array
     words: np.ndarray
     offsets: np.ndarray
-    seed_words: int
+    gains: np.ndarray
+    needed_words: np.ndarray
+    distances: tuple[int, ...]
     seeds: np.ndarray
     firsts: np.ndarray
     places: np.ndarray
 
     @classmethod
-    def of(cls, items: pa.Table, corpus: DataFrame, seed_words: int) -> "_Items":
+    def of(
+        cls, items: pa.Table, shared_runs: np.ndarray, corpus: DataFrame, seed_share: float, min_similarity: float
+    ) -> "_Items":
         words = _words(items["text"])
-        if seedless := np.count_nonzero(words.counts < seed_words):
-            log.warning("%d benchmark items have fewer than %d words and cannot be found", seedless, seed_words)
-        places = np.flatnonzero(words.starts_window(seed_words))
-        grams, item = words.window_hashes(seed_words)[places], words.rows()[places]
-        log_uses = np.log1p(_corpus_counts(corpus, words.hashes))
-        codes, _ = encode(grams)
-        commonness = sum(log_uses[places + step] for step in range(seed_words)) + np.log(np.bincount(codes)[codes])
-        bounds = run_offsets(item)
-        rarest = np.lexsort([commonness, item])[ranges(bounds[:-1], np.ceil(SEED_SHARE * np.diff(bounds)).astype(int))]
-        chosen = rarest[np.lexsort([rarest, grams[rarest]])]
+        if n_short := np.isin(words.counts, [1, 2]).sum():
+            log.warning("%d benchmark items have only one or two words, and match wherever those occur", n_short)
+        is_own, log_uses = _own_words(words, shared_runs), np.log1p(_corpus_counts(corpus, words.hashes))
+        n_own, distances = sum_parts(is_own, words.offsets), (0, 1, 2) if 1 in words.counts else (1, 2)
+        needed_words = np.minimum(np.clip(min_similarity * n_own, FEWEST_WORDS, ENOUGH_WORDS), n_own)
+
+        chosen = [_seed_places(words, is_own, log_uses, distance, seed_share) for distance in distances]
+        seeds = np.concatenate([_pairs(words, distance)[0][some] for distance, some in zip(distances, chosen)])
+        places = np.concatenate(chosen)
+        order = np.lexsort([places, seeds])
         # If an item repeats a seed, the passages of its first and last place cover those of the others.
-        repeats = run_offsets(grams[chosen], item[chosen])
-        chosen = chosen[np.union1d(repeats[:-1], repeats[1:] - 1)]
-        firsts = run_offsets(grams[chosen])
-        ids = items["item_id"].combine_chunks()
-        return cls(ids, words.hashes, words.offsets, seed_words, grams[chosen[firsts[:-1]]], firsts, places[chosen])
+        repeats = run_offsets(seeds[order], words.rows()[places[order]])
+        order = order[np.union1d(repeats[:-1], repeats[1:] - 1)]
+        firsts = run_offsets(seeds[order])
+        texts = items["item_id"].combine_chunks(), words.hashes, words.offsets, is_own * np.int8(MATCH), needed_words
+        return cls(*texts, distances, seeds[order[firsts[:-1]]], firsts, places[order])
 
     def passages(self, words: Words) -> Iterator[_Candidates]:
-        """The passages that a seed joins to an item, for some items at a time.
+        """The passages that seeds join to an item, for some items at a time.
 
-        So memory stays bounded even if a seed is frequent both in the texts and in the benchmark.
+        So memory stays bounded even if a seed is frequent both in the texts and in the benchmark. A seed also fits a
+        pair at the other distance, where a word was added or dropped.
         """
-        seed = find(words.window_hashes(self.seed_words), self.seeds)
-        hits = np.flatnonzero((seed >= 0) & words.starts_window(self.seed_words))
+        hashes, fits = map(np.concatenate, zip(*(_pairs(words, distance) for distance in self.distances)))
+        seed = find(hashes, self.seeds)
+        hits = np.flatnonzero((seed >= 0) & fits)
         hits = hits[np.argsort(seed[hits])]
         by_seed = run_offsets(seed[hits])
-        found = seed[hits[by_seed[:-1]]]
+        found, hits = seed[hits[by_seed[:-1]]], hits % max(len(words.hashes), 1)
         uses = np.diff(self.firsts)[found]
         places = self.places[ranges(self.firsts[found], uses)]
         order = np.argsort(places)
@@ -204,15 +290,19 @@ class _Items:
     def _around(self, words: Words, hits: np.ndarray, item: np.ndarray, places: np.ndarray) -> _Candidates:
         """A passage is where the item would lie around the seed, with half its length to spare on both sides.
 
-        Those of one item that overlap are united.
+        Those of one item that overlap are united, and kept if they have enough seeds.
         """
         row = np.searchsorted(words.offsets, hits, side="right") - 1
         sizes, origins = np.diff(self.offsets)[item], hits - (places - self.offsets[item])
         starts = np.maximum(origins - sizes // 2, words.offsets[row])
         ends = np.minimum(origins + sizes + sizes // 2, words.offsets[row + 1])
         order = np.lexsort([starts, item])
+        seeded = item[order] << 32 | starts[order]
         starts, ends, pairs = merge_spans(starts[order], ends[order], (item << 32 | row)[order])
-        return _Candidates(pairs >> 32, pairs & 0xFFFFFFFF, Stretches(words.hashes, starts, ends - starts))
+        item, row = pairs >> 32, pairs & 0xFFFFFFFF
+        n_hits = np.diff(np.searchsorted(seeded, item << 32 | starts), append=len(seeded))
+        kept = n_hits >= self.needed_words[item] // WORDS_PER_HIT
+        return _Candidates(item[kept], row[kept], Stretches(words.hashes, starts, ends - starts).take(kept))
 
 
 def _corpus_counts(corpus: DataFrame, words: np.ndarray) -> np.ndarray:
@@ -233,28 +323,29 @@ def _corpus_counts(corpus: DataFrame, words: np.ndarray) -> np.ndarray:
     return look_up(words.view(np.int64), used.to_numpy(), uses.to_numpy(), 0)
 
 
-def _search(corpus: DataFrame, part: _Items, min_similarity: float) -> DataFrame:
+def _search(corpus: DataFrame, part: _Items) -> DataFrame:
     shared = share(corpus.sparkSession, part)
 
     def search(batch: pa.RecordBatch) -> pa.Table:
         items, found = shared(), []
         for rows in _slices(batch):
             words = _words(rows["text"])
-            found.extend(_leaks(rows, words, items, some, min_similarity) for some in items.passages(words))
+            found.extend(_leaks(rows, words, items, some) for some in items.passages(words))
         return pa.concat_tables(found)
 
     return for_each_batch(corpus, search, _LEAKS)
 
 
-def _leaks(rows: pa.RecordBatch, words: Words, part: _Items, joined: _Candidates, min_similarity: float) -> pa.Table:
+def _leaks(rows: pa.RecordBatch, words: Words, part: _Items, joined: _Candidates) -> pa.Table:
     item, row, passages = joined
     items = Stretches(part.words, part.offsets[item], np.diff(part.offsets)[item])
-    scores, ends = _align_in_steps(items, passages)
-    needed_words = np.minimum(np.clip(min_similarity * items.sizes, FEWEST_WORDS, ENOUGH_WORDS), items.sizes)
-    leaks = np.flatnonzero(scores >= MATCH * needed_words)
+    scores, ends = _align_in_steps(items, passages, part.gains)
+    leaks = np.flatnonzero(scores >= MATCH * part.needed_words[item])
+    leaked = items.take(leaks)
+    verbatim_scores = sum_parts(part.gains[ranges(*leaked[1:])].astype(np.int64), offsets_of(leaked.sizes))
     # Aligning backwards from its end shows where an alignment starts.
     heads = Stretches(passages.words, passages.starts, ends).take(leaks)
-    _, lengths = _align_in_steps(items.take(leaks).backwards(), heads.backwards())
+    _, lengths = _align_in_steps(leaked.backwards(), heads.backwards(), part.gains[::-1])
     end_words = heads.starts + heads.sizes - words.offsets[row[leaks]]
     return pa.table(
         {
@@ -262,13 +353,13 @@ def _leaks(rows: pa.RecordBatch, words: Words, part: _Items, joined: _Candidates
             "text_hash": rows["text_hash"].take(row[leaks]),
             "item_id": part.ids.take(item[leaks]),
             "score": scores[leaks],
-            "similarity": scores[leaks] / (MATCH * items.sizes[leaks]),
+            "similarity": scores[leaks] / verbatim_scores,
             "start_word": end_words - lengths,
             "end_word": end_words,
         }
     )
 
 
-def _align_in_steps(items: Stretches, passages: Stretches) -> tuple[np.ndarray, ...]:
+def _align_in_steps(items: Stretches, passages: Stretches, gains: np.ndarray) -> tuple[np.ndarray, ...]:
     steps = stretches(offsets_of(passages.sizes), _CELLS_AT_ONCE)
-    return tuple(map(np.concatenate, zip(*(align(items.take(some), passages.take(some)) for some in steps))))
+    return tuple(map(np.concatenate, zip(*(align(items.take(some), passages.take(some), gains) for some in steps))))

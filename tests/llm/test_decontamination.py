@@ -1,5 +1,6 @@
 """Vectorised alignment against the textbook recurrence, and planted leaks. The items are made up."""
 
+import itertools
 import random
 
 import numpy as np
@@ -78,10 +79,81 @@ def test_items_without_ascii_spaces_are_found(spark):
     assert found == [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 0, 37 / 40)]
 
 
-def test_items_without_a_seed_are_counted_in_a_warning(spark, caplog):
-    items = [(1, "one"), (2, "two words"), (3, "河流"), (4, "three words here"), (5, "一条河")]
-    find_leaks(documents(spark, [(1, "some text")]), documents(spark, items, ITEMS))
-    assert [record.args[0] for record in caplog.records if "cannot be found" in record.msg] == [3]
+def test_short_items_are_found_and_counted_in_a_warning(spark, caplog):
+    items = [(1, "one"), (2, "two words"), (3, "河流"), (4, "three words here"), (5, "一条河"), (6, "?")]
+    rows = [(1, "just ONE."), (2, "two, words here"), (3, "一条河流"), (4, "two more words: none?"), (5, items[3][1])]
+    leaks = find_leaks(documents(spark, rows), documents(spark, items, ITEMS))
+    assert sorted(leaks.select("doc_id", "item_id").collect()) == [(1, 1), (2, 2), (3, 3), (3, 5), (5, 4)]
+    assert [record.args[0] for record in caplog.records if "one or two words" in record.msg] == [3]
+
+
+def skewed_words(chance, count):
+    return [f"w{int(5_000 ** chance.random())}" for _ in range(count)]
+
+
+def with_edits(chance, item, kind, period):
+    """A copy with an edit at every ``period``-th word or, for random edits, at about as many."""
+    copy, phase = [], chance.randrange(period)
+    for place, word in enumerate(item):
+        edits = {"changed": skewed_words(chance, 1), "added": [word, *skewed_words(chance, 1)], "dropped": []}
+        is_edited = chance.randrange(period) == 0 if kind == "random" else place % period == phase
+        copy += edits.get(kind, chance.choice(list(edits.values()))) if is_edited else [word]
+    return copy
+
+
+@pytest.mark.parametrize("seed_share, least_recall", [(0.5, 0.9), (1, 1)])
+def test_recall_against_aligning_every_document_with_every_item(spark, seed_share, least_recall):
+    chance = random.Random(3)
+    items = [skewed_words(chance, chance.randint(12, 80)) for _ in range(25)]
+    patterns = list(itertools.product(["changed", "added", "dropped", "random"], [2, 3, 4, 6])) + [("added", 1)]
+    copies = [with_edits(chance, item, *pattern) for pattern in patterns for item in items]
+    texts = [skewed_words(chance, 10) + copy + skewed_words(chance, 10) for copy in copies]
+    expected, numbered = set(), stretches([[int(word[1:]) for word in text] for text in texts])
+    for item_id, item in enumerate(items):
+        scores, _ = align(stretches([[int(word[1:]) for word in item]] * len(texts)), numbered)
+        expected |= {(int(doc_id), item_id) for doc_id in np.flatnonzero(scores >= min(len(item), 26))}
+
+    rows, benchmark = (list(enumerate(map(" ".join, some))) for some in (texts, items))
+    leaks = find_leaks(documents(spark, rows), documents(spark, benchmark, ITEMS), seed_share=seed_share)
+    found = set(leaks.select("doc_id", "item_id").collect())
+    assert found <= expected
+    for number, pattern in enumerate(patterns):
+        wanted = {leak for leak in expected if leak[0] // len(items) == number}
+        assert len(found & wanted) >= least_recall * len(wanted) > 0, pattern
+
+
+def test_every_verbatim_run_that_makes_a_leak_is_found_however_common_its_words(spark):
+    chance = random.Random(4)
+    items = [sorted(set(skewed_words(chance, count)), key=lambda word: int(word[1:])) for count in range(9, 70, 2)]
+    items = [[f"{word}x{number}" for word in item] for number, item in enumerate(items)]
+    runs = [
+        (number, " ".join(item[start : start + length]))
+        for number, item in enumerate(items)
+        for length in [min(max(-(-len(item) // 2), 6), 13)]
+        for start in range(len(item) - length + 1)
+    ]
+    common = [(-1, " and also ".join(item[:18] * 20)) for item in items]
+    benchmark = documents(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    leaks = find_leaks(documents(spark, runs + common), benchmark).select("doc_id", "item_id").collect()
+    assert sorted(leaks) == [(number, number) for number, _ in runs]
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 20, 2_500], ids=["one part", "several parts"])
+def test_an_instruction_that_many_items_share_is_no_leak(spark, part_bytes):
+    chance = random.Random(5)
+    instruction, questions = prose(chance, 18), [prose(chance, 16, "klmnopqrstuvw") for _ in range(12)]
+    items = [instruction + question[:8] + instruction[:9] + question[8:] for question in questions]
+    items.append([*instruction, "seven"])
+    texts = [instruction, items[1], questions[2], [*instruction, *questions[3][:4]], ["seven"], items[-1]]
+    rows, benchmark = (list(enumerate(map(" ".join, some))) for some in (texts, items))
+    leaks = find_leaks(documents(spark, rows), documents(spark, benchmark, ITEMS), part_bytes=part_bytes)
+    assert sorted(leaks.select("doc_id", "item_id", "similarity").collect()) == [(1, 1, 1), (2, 2, 23 / 32), (5, 12, 1)]
+
+
+def test_an_item_under_many_ids_keeps_its_own_words(spark):
+    item = "which made-up river is longer than the other one"
+    items = [(number, item + "!" * number) for number in range(12)]
+    assert find_leaks(documents(spark, [(1, item)]), documents(spark, items, ITEMS)).count() == 12
 
 
 def test_awkward_rows_and_an_item_that_most_documents_hold(spark):
@@ -89,7 +161,7 @@ def test_awkward_rows_and_an_item_that_most_documents_hold(spark):
     dirty = [(number, f"{number} {item}") for number in range(50)] + [(None, item), (100, item), (100, item)]
     clean = [(doc_id, text) for text in ODD_TEXTS for doc_id in (None, 100)] + [(7, item[:25]), (8, item[25:])]
     rows = documents(spark, dirty + clean)
-    leaks = find_leaks(rows, documents(spark, [(2, item), (1, item), (1, item), (3, None), (None, "one")], ITEMS))
+    leaks = find_leaks(rows, documents(spark, [(2, item), (1, item), (1, item), (3, None), (None, "absent")], ITEMS))
     judged = judge_contamination(rows, leaks).select("doc_id", "contaminated", "n_leaks", "item_id", "similarity")
     expected = [(row[0], True, 2, 1, 1.0) for row in dirty] + [(row[0], False, 0, None, 0.0) for row in clean]
     assert_same_rows(judged.collect(), expected)
