@@ -1,7 +1,7 @@
 """The command line of the corpus jobs: ``python -m shelftag.llm <job> --source ...``."""
 
 from shelftag.cli import main
-from shelftag.llm import jobs
+from shelftag.llm import jobs, settings
 
 if __name__ == "__main__":
-    main(modules=[jobs])
+    main(modules=[jobs], defaults=settings.COMMAND_LINE)

@@ -5,29 +5,36 @@ of its kind. So a pseudonym passes the same validation, equal values get equal p
 whatever their separators, and different values never share one. No table of values is kept, nothing is
 shuffled, and only Spark SQL functions are used.
 
-| Kind  | Valid if                                          | What stays                     |
-| ----- | ------------------------------------------------- | ------------------------------ |
-| email | it has a mailbox and a dotted domain              | all but the mailbox's A-Z, 0-9 |
-| iban  | the modulo-97 check holds                         | the country and other letters  |
-| card  | it has 13 to 19 digits and the Luhn check holds   | the first digit                |
-| ssn   | area, group and serial number can be issued       | nothing                        |
-| phone | it is North American, or + and 8 to 15 digits     | the start of the country code  |
-| ipv4  | each part is at most 255, without leading zeros   | the length of each part        |
-| date  | the calendar has it, in the years 1900 to 2099    | layout, and side of the 12th   |
+Every place where a shape starts gives a candidate, so candidates may overlap. Each is validated, and the valid ones
+are then taken from left to right, so a number that fails its check hides no value that it overlaps. A pseudonym leaves
+the checks of the candidates around it as they were, which lets the same choice be made again to restore it.
+
+| Kind  | Valid if                                          | What stays                                      |
+| ----- | ------------------------------------------------- | ----------------------------------------------- |
+| email | it has a mailbox and a dotted domain              | the domain; each character's script and case    |
+| iban  | the modulo-97 check holds                         | the country and other letters                   |
+| card  | it has 13 to 19 digits and the Luhn check holds   | two digits; the Luhn sum of each group of four  |
+| ssn   | area, group and serial number can be issued       | nothing                                         |
+| phone | it is North American, or + and 8 to 15 digits     | the start of the country code                   |
+| ipv4  | each part is at most 255, without leading zeros   | the length of each part                         |
+| date  | the calendar has it, in the years 1900 to 2099    | layout, and side of the 12th                    |
 """
 
 import hashlib
 from collections.abc import Callable
 from datetime import date
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftag.functions.wide import number_array
 from shelftag.llm.feistel import let, permute
 
 # Takes digits and their bases, and returns the permuted digits.
 Permutation = Callable[[Column, Column], Column]
 
+_NUMBERS_PER_LIST = 256
 _FIRST_DAY = date(1900, 1, 1)
 # The years 1900 to 2099 have 17 * 4297 days.
 _DAY_BASES = (17, 4297)
@@ -54,13 +61,67 @@ _DATE_LAYOUTS = (
     ("d MMM yyyy", rf"(\d\d?) ({'|'.join(_SHORT_MONTHS)}) (\d{{4}})", (3, 2, 1)),
 )
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+# The countries whose IBANs have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_SPACED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z\d]{{4}}){{{(length - 5) // 4}}} [A-Z\d]{{{(length - 1) % 4 + 1}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+# In a longer row of groups, a card does not start with a year or with digits that no bank's cards start with.
+_SPACED_CARD = r"(?!(?:[01]\d|2[01])\d\d(?:[ -]\d{4}){4}(?!\d))\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3}(?![-./]\d))?"
+_SHORT_CARD_CHARACTERS = 19
+# An international number ends with the group of digits that makes it complete: with its tenth digit in Denmark,
+# Norway, Cuba and Singapore, and with its eleventh elsewhere.
+_NEXT_DIGIT = r"(?:[ ()-]{0,2}\d)"
+_INTERNATIONAL = (
+    rf"\+(?:(?:45|47|53|65){_NEXT_DIGIT}{{8}}\d{{0,5}}|[1-9]{_NEXT_DIGIT}{{10}}\d{{0,4}}|[1-9]{_NEXT_DIGIT}{{7,9}})"
+)
+# A mailbox is written wholly in scripts without spaces or wholly in others, or it would take in the words before it.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\p{IsThai}]"
+_SPACED = rf"[[\p{{L}}\p{{M}}\d._%+-]&&[^{_UNSPACED}]]"
+_MAILBOX = rf"(?<!{_SPACED}){_SPACED}{{1,64}}+|(?=\P{{ASCII}})(?<!{_UNSPACED}){_UNSPACED}{{1,64}}+"
+# The first and last code points of the ranges within which a mailbox's characters change.
+_ALPHABETS = {
+    "ASCII": [(0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A)],
+    "Latin": [(0xC0, 0xD6), (0xD8, 0xDE), (0xDF, 0xF6), (0xF8, 0xFF), (0x100, 0x24F)],
+    "Greek": [(0x391, 0x3A1), (0x3A3, 0x3A9), (0x3AC, 0x3CE)],
+    "Cyrillic": [(0x400, 0x42F), (0x430, 0x45F)],
+    "Armenian": [(0x531, 0x556), (0x561, 0x586)],
+    "Hebrew": [(0x5D0, 0x5EA)],
+    "Arabic": [(0x621, 0x63A), (0x641, 0x64A)],
+    "Devanagari": [(0x905, 0x939)],
+    "Thai": [(0xE01, 0xE2E)],
+    "Georgian": [(0x10D0, 0x10F0)],
+    "Kana": [(0x3041, 0x3096), (0x30A1, 0x30FA)],
+    "Han": [(0x4E00, 0x9FA5)],
+    "Hangul": [(0xAC00, 0xD7A3)],
+}
 # The shapes of the values. Where two start at the same place, the earlier one counts.
 PATTERNS = {
-    "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]{1,64}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
-    "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
+    "email": rf"(?=[^\s@]{{1,64}}+@)(?:{_MAILBOX})@(?:[A-Za-z\d-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}",
+    "iban": rf"(?=[A-Z]{{2}}\d\d)(?:[A-Z\d]{{15,34}}|{_SPACED_IBAN})",
+    "card": rf"(?=\d)(?:\d{{13,19}}|{_SPACED_CARD}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}})",
     "ssn": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
-    "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ ()-]{0,2}\d){7,14}",
+    "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|" + _INTERNATIONAL,
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "date": "|".join(pattern for _, pattern, _ in _DATE_LAYOUTS),
 }
@@ -71,9 +132,10 @@ _ANY_VALUE = rf"(?<!\p{{Alnum}})(?:{'|'.join(PATTERNS.values())})(?:(?!\p{{Alnum
 def pseudonymize(documents: DataFrame, key: str, *, restore: bool = False) -> DataFrame:
     """Replace the personal values in ``text``, and list their kinds in order in ``pii_kinds``.
 
-    All rows and other columns stay, except that an existing ``pii_kinds`` is replaced. A value that fails
-    its validation stays as it is. A null text stays null and has no kinds. Each row is treated on its own,
-    so ids do not matter.
+    All rows and other columns stay, except that an existing ``pii_kinds`` is replaced, so an empty table stays empty.
+    A value that fails its validation stays as it is, and one that did not change is not listed. A null text stays null
+    and has no kinds, and a very long one is searched whole, in linear time. Each row is treated on its own, so ids do
+    not matter.
 
     With ``restore`` and the same key, pseudonyms are turned back. A date comes back as the same day, though
     perhaps with other leading zeros or its month in full. The query plan holds a digest of the key that works
@@ -83,17 +145,13 @@ def pseudonymize(documents: DataFrame, key: str, *, restore: bool = False) -> Da
         raise ValueError("Pseudonyms need a key")
     secret = hashlib.sha256(key.encode()).hexdigest()
     text = F.col("text").cast("string")
-
-    def rewritten(found: Column) -> Column:
-        between = F.split(text, _ANY_VALUE)
-        parts = F.zip_with(between, found, lambda plain, value: F.concat_ws("", plain, value["pseudonym"]))
-        return _outcome(F.array_join(parts, ""), F.array_compact(found["kind"]))
-
-    found = F.transform(
-        F.regexp_extract_all(text, F.lit(_ANY_VALUE), 0), lambda value: _replacement(value, secret, restore)
-    )
+    # After a space, the first segment is never a candidate's.
+    padded, start = F.concat(F.lit(" "), text), f"(?=({_ANY_VALUE}))"
+    values = F.array_prepend(F.regexp_extract_all(padded, F.lit(start), 1), "")
+    found = F.zip_with(F.split(padded, start), values, lambda segment, one: _candidate(segment, one, secret, restore))
     # Every value has a digit or an at sign, and most texts have neither.
-    outcome = F.when(text.rlike(r"[\d@]"), let(found, rewritten)).otherwise(_outcome(text, F.array()))
+    outcome = F.when(text.rlike(r"[\d@]"), let(let(found, _with_cards_first), _rewritten))
+    outcome = outcome.otherwise(_outcome(text, F.array()))
     both = documents.withColumn("text", outcome)
     return both.withColumns({"text": F.col("text.text"), "pii_kinds": F.col("text.kinds")})
 
@@ -102,20 +160,82 @@ def _outcome(text: Column, kinds: Column) -> Column:
     return F.struct(text.alias("text"), kinds.cast("array<string>").alias("kinds"))
 
 
+def _candidate(segment: Column, match: Column, secret: str, restore: bool) -> Column:
+    """The ``segment`` of text from a match up to the next one, and the ``value`` that it starts with, if it is valid.
+
+    A short group after a spaced card's sixteen digits belongs to it only if they are not valid without it.
+    """
+    has_tail = (F.length(match) > _SHORT_CARD_CHARACTERS) & _is(match, _SPACED_CARD)
+    readings = F.array_compact(F.array(F.when(has_tail, F.left(match, F.lit(_SHORT_CARD_CHARACTERS))), match))
+    valid = F.array_compact(F.transform(readings, lambda value: _replacement(value, secret, restore)))
+    return F.struct(segment.alias("segment"), F.get(valid, 0).alias("value"))
+
+
 def _replacement(value: Column, secret: str, restore: bool) -> Column:
-    """The ``kind`` and ``pseudonym`` of a value; null and the value itself if it is not valid."""
+    """The ``kind``, ``old`` text and ``new`` text of a value; null if it is not valid."""
 
     def replaced(kind: str) -> Column:
         def permutation(digits: Column, bases: Column) -> Column:
             return permute(digits, bases, F.lit(f"{secret}|{kind}"), backwards=restore)
 
-        return let(_RECIPES[kind](value, permutation), lambda new: F.when(new.isNotNull(), labelled(kind, new)))
+        def labelled(new: Column) -> Column:
+            return F.when(new.isNotNull(), F.struct(F.lit(kind).alias("kind"), value.alias("old"), new.alias("new")))
+
+        return let(_RECIPES[kind](value, permutation), labelled)
+
+    return F.coalesce(*(F.when(_is(value, pattern), replaced(kind)) for kind, pattern in PATTERNS.items()))
+
+
+def _with_cards_first(candidates: Column) -> Column:
+    """Two bare numbers and a card's first group are no phone number, unless a card also starts after them."""
+
+    def judged(one: Column, place: Column) -> Column:
+        within, after = (F.get(candidates, place + step)["value"]["kind"].eqNullSafe("card") for step in (1, 2))
+        gives_way = within & ~after & _is(one["segment"], r"\d{3} \d{3} ")
+        return one.withField("value", F.when(~gives_way, one["value"]))
+
+    return F.transform(candidates, judged)
+
 
-    def labelled(kind: str | None, pseudonym: Column) -> Column:
-        return F.struct(F.lit(kind).cast("string").alias("kind"), pseudonym.alias("pseudonym"))
+def _rewritten(candidates: Column) -> Column:
+    """The text in which each valid value is replaced, unless it starts inside one that is."""
 
-    by_kind = [F.when(_is(value, pattern), replaced(kind)) for kind, pattern in PATTERNS.items()]
-    return F.coalesce(*by_kind, labelled(None, value))
+    def reach(one: Column, covered: Column) -> Column:
+        """How far beyond a segment's start the replaced text goes."""
+        return F.when(covered > 0, covered).otherwise(F.coalesce(F.length(one["value"]["old"]), F.lit(0)))
+
+    def overhang(one: Column, covered: Column) -> Column:
+        return F.greatest(reach(one, covered) - F.length(one["segment"]), F.lit(0))
+
+    def piece(one: Column, covered: Column) -> Column:
+        value, rest = F.when(covered == 0, one["value"]), F.substr(one["segment"], reach(one, covered) + 1)
+        kind = F.when(value["new"] != value["old"], value["kind"])
+        return F.struct(F.concat_ws("", value["new"], rest).alias("text"), kind.alias("kind"))
+
+    def joined(pieces: Column) -> Column:
+        return _outcome(F.substr(F.array_join(pieces["text"], ""), F.lit(2)), F.array_compact(pieces["kind"]))
+
+    return let(F.zip_with(candidates, _running(candidates, overhang), piece), joined)
+
+
+def _running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """For each value, the number that ``step(value, number)`` made of those before it, starting from 0.
+
+    Appending copies an array, so the numbers are gathered in short lists, which are joined at the end.
+    """
+
+    def state(number: Column, recent: Column, earlier: Column) -> Column:
+        fields = F.struct(number, recent, earlier)
+        return fields.cast("struct<number: int, recent: array<int>, earlier: array<array<int>>>")
+
+    def advance(before: Column, value: Column) -> Column:
+        is_full, number = F.size(before["recent"]) >= _NUMBERS_PER_LIST, before["number"]
+        recent = F.when(is_full, F.array(number)).otherwise(F.array_append(before["recent"], number))
+        earlier = F.when(is_full, F.array_append(before["earlier"], before["recent"])).otherwise(before["earlier"])
+        return state(step(value, number), recent, earlier)
+
+    start = state(F.lit(0), F.array(), F.array())
+    return F.aggregate(values, start, advance, lambda last: F.concat(F.flatten(last["earlier"]), last["recent"]))
 
 
 def _is(value: Column, pattern: str) -> Column:
@@ -139,17 +259,36 @@ def _decimal(digits: Column, kept: Column | int, permutation: Permutation) -> Co
     return F.concat(F.slice(digits, 1, kept), changed)
 
 
+def _doubled(digit: Column) -> Column:
+    return F.when(digit > 4, 2 * digit - 9).otherwise(2 * digit)
+
+
 def _with_luhn_digit(body: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 1, digit).when(digit > 4, 2 * digit - 9).otherwise(2 * digit)
+        return F.when(place % 2 == 1, digit).otherwise(_doubled(digit))
 
     total = F.aggregate(F.transform(F.reverse(body), weighted), F.lit(0).cast("bigint"), lambda a, b: a + b)
     return F.array_append(body, F.pmod(-total, 10))
 
 
 def _card(value: Column, permutation: Permutation) -> Column:
+    """Each group's fourth digit makes up for the change of the others, so any four groups check as they did."""
+
+    def lead(digits: Column, place: Column) -> Column:
+        return _doubled(digits[place - 3]) + digits[place - 2] + _doubled(digits[place - 1])
+
+    def other_body(old: Column) -> Column:
+        def digit(new: Column, place: Column) -> Column:
+            balanced = F.pmod(old[place] + lead(old, place) - lead(new, place), 10)
+            return F.when(place % 4 == 3, balanced).otherwise(new[place])
+
+        bases = F.transform(old, lambda _, place: F.when((place < 2) | (place % 4 == 3), 1).otherwise(10))
+        moved = permutation(F.zip_with(old, bases, lambda number, base: number % base), bases)
+        issued = F.concat(F.slice(old, 1, 2), F.slice(moved, 3, F.size(old)))
+        return let(issued, lambda new: F.transform(new, lambda _, place: digit(new, place)))
+
     body = _numbers(value, r"\d(?!$)")
-    pseudonym = _filled(value, let(_decimal(body, 1, permutation), _with_luhn_digit))
+    pseudonym = _filled(value, let(let(body, other_body), _with_luhn_digit))
     return F.when(_with_luhn_digit(body) == _numbers(value), pseudonym)
 
 
@@ -188,9 +327,10 @@ def _within_ranges(numbers: Column, ranges: list[range], permutation: Permutatio
     """Numbers permuted together, each within the one of the ascending ranges that holds it."""
 
     def of_range(measure: Callable[[range], int]) -> Column:
-        return F.transform(numbers, lambda n: F.coalesce(*(F.when(n < some.stop, measure(some)) for some in ranges)))
+        stops, measures = (F.expr(number_array(map(one, ranges), "int")) for one in (attrgetter("stop"), measure))
+        return F.transform(numbers, lambda number: measures[F.size(F.filter(stops, lambda stop: stop <= number))])
 
-    lowest = of_range(lambda some: some.start)
+    lowest = of_range(attrgetter("start"))
     ranks = permutation(F.zip_with(numbers, lowest, lambda number, low: number - low), of_range(len))
     return F.zip_with(ranks, lowest, lambda rank, low: rank + low)
 
@@ -201,10 +341,11 @@ def _ipv4(value: Column, permutation: Permutation) -> Column:
 
 
 def _email(value: Column, permutation: Permutation) -> Column:
-    in_mailbox = r"\p{Alnum}(?=.*@)"
+    alphabets = [range(first, last + 1) for script in _ALPHABETS.values() for first, last in script]
+    in_mailbox = f"[{''.join(f'{chr(some[0])}-{chr(some[-1])}' for some in alphabets)}](?=.*@)"
     codes = F.transform(F.regexp_extract_all(value, F.lit(in_mailbox), 0), lambda symbol: F.ascii(symbol))
-    classes = [range(ord(first), ord(last) + 1) for first, last in ("09", "AZ", "az")]
-    symbols = F.transform(_within_ranges(codes, classes, permutation), lambda code: F.char(code))
+    new_codes = let(codes, lambda old: _within_ranges(old, alphabets, permutation))
+    symbols = F.transform(new_codes, lambda code: F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE"))
     return _filled(value, symbols, in_mailbox)
 
 

@@ -1,4 +1,4 @@
-"""What the corpus jobs take from their surroundings: the key for pseudonyms and the tokenizer."""
+"""What the corpus jobs take from their surroundings: the key for pseudonyms, the languages and the tokenizer."""
 
 import logging
 import os
@@ -9,13 +9,21 @@ TOKENIZER_NAME = "byte_bpe_50k.json"
 # Spark hides the values of settings with "secret" in their name.
 KEY_SETTING = "spark.shelftag.pseudonym.secret"
 TRIAL_KEY = "public key for trials"
+TRIAL_SETTING = "spark.shelftag.pseudonym.allowTrialKey"
+# The languages that the pipeline keeps, with commas between them, and the table from which it learns all languages.
+LANGUAGES_SETTING = "spark.shelftag.corpus.languages"
+LANGUAGE_TABLE_SETTING = "spark.shelftag.corpus.languageTable"
+# What the command lines set, unless they are told otherwise.
+COMMAND_LINE = {TRIAL_SETTING: "false"}
 
 log = logging.getLogger(__name__)
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key in the setting :data:`KEY_SETTING` or, with a warning, a public one."""
+    """The key in the setting :data:`KEY_SETTING` or, unless :data:`TRIAL_SETTING` forbids it, a public one."""
     key = spark.conf.get(KEY_SETTING, None)
+    if not key and spark.conf.get(TRIAL_SETTING, "true") != "true":
+        raise RuntimeError(f"Set {KEY_SETTING}, or set {TRIAL_SETTING} to true for a public key that protects nothing")
     if not key:
         log.warning("%s is not set, so anyone can undo these pseudonyms", KEY_SETTING)
     return key or TRIAL_KEY

@@ -5,6 +5,7 @@ All personal values and keys here are made up for the test, or are published tes
 
 import ipaddress
 import itertools
+import random
 import re
 from datetime import date, datetime, timedelta
 
@@ -36,7 +37,9 @@ def is_date(layout):
 
 
 def shape(text):
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", text)))
+    for alphabet in "0-9", "A-Z", "a-z", "À-Ö", "ß-ö", "ø-ÿ", "а-џ", "一-龥":
+        text = re.sub(f"[{alphabet}]", alphabet[0], text)
+    return text
 
 
 # Each value with its kind and a test that its pseudonym has to pass.
@@ -44,6 +47,13 @@ VALUES = {
     "4111111111111111": ("card", lambda new: passes_luhn(new) and new[0] == "4"),
     "4111-1111-1111-1111": ("card", passes_luhn),
     "3782 822463 10005": ("card", passes_luhn),
+    "6205 5000 0000 0000 004": ("card", passes_luhn),
+    "6205500000000000004": ("card", passes_luhn),
+    "BE68 5390 0754 7034": ("iban", passes_modulo_97),
+    "иван@example.com": ("email", lambda new: new.endswith("@example.com")),
+    "张三@example.com": ("email", lambda new: new.endswith("@example.com")),
+    "+44 20 7946 0958": ("phone", lambda new: new.startswith("+44 ")),
+    "+45 32 12 34 56": ("phone", lambda new: new.startswith("+45 ")),
     "GB82 WEST 1234 5698 7654 32": ("iban", passes_modulo_97),
     "DE89370400440532013000": ("iban", passes_modulo_97),
     "667-01-0001": ("ssn", re.compile(r"(?!000|666|9)\d+-(?!00)\d+-(?!0000)").match),
@@ -109,6 +119,7 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_format(rewritten, value)
 def test_equal_values_stay_linked_across_documents_and_layouts(rewritten):
     new = {value: pseudonym(rewritten, value) for value in VALUES}
     assert new["4111-1111-1111-1111"].replace("-", "") == new["4111111111111111"]
+    assert new["6205 5000 0000 0000 004"].replace(" ", "") == new["6205500000000000004"]
     assert re.sub(r"\D", "", new["+1 (555) 555-0199"]) == "1" + new["555.555.0199"].replace(".", "")
     assert new["29.02.2000"].split(".")[::-1] == new["2000-02-29"].split("-")
     together, again, long, with_time = (row.text for row in rewritten[-4:])
@@ -131,6 +142,52 @@ def rewrite(spark, texts, restore=False):
     return [row.text for row in pseudonymize(rows, KEY, restore=restore).collect()]
 
 
+def test_neighbouring_numbers_and_words_neither_hide_nor_change_a_value(spark):
+    settings_of = {
+        "4111 1111 1111 1111": [*(f"paid in {year} {{}} ok" for year in range(2020, 2030)), "100 200 {}", "{} 123"],
+        "BE68 5390 0754 7034": ["iban {} 100 EUR", "{} 1000 2000", "AB12 {} BANK"],
+        "+44 20 7946 0958": ["{} now", "{} 24 hours"],
+        "2020-01-15": ["1111 2222 3333 {}"],
+        "jo@example.com": ["请联系{}。"],
+    }
+    cases = [(value, setting) for value, own in settings_of.items() for setting in ["{}", *own]]
+    texts = [setting.format(value) for value, setting in cases]
+    new = dict(zip(cases, rewrite(spark, texts)))
+    for value, setting in cases:
+        assert new[value, setting] == setting.format(new[value, "{}"]) != setting.format(value)
+    assert rewrite(spark, new.values(), restore=True) == texts
+
+
+def cards_among(groups):
+    """The places of the groups that make cards, found from the left by trying every start and both lengths."""
+    start = 0
+    while start + 4 <= len(groups):
+        sizes = [len(group) for group in groups[start : start + 5]]
+        may_start = sizes[:4] == [4] * 4 and (groups[start] >= "22" or sizes != [4] * 5)
+        ends = [start + 4] + [start + 5] * (sizes[-1] < 4) if may_start else []
+        if end := next((end for end in ends if passes_luhn("".join(groups[start:end]))), None):
+            yield slice(start, end)
+        start = end or start + 1
+
+
+def test_cards_in_rows_of_numbers_are_those_that_a_plain_search_finds(spark):
+    chance = random.Random(0)
+    widths = [chance.choices([2, 4, 5], [1, 12, 1], k=count) for count in [9] * 400 + [3_000]]
+    rows = [["".join(chance.choices("0123456789", k=width)) for width in some] for some in widths]
+    texts, cards = [" ".join(row) for row in rows], [" ".join(row[card]) for row in rows for card in cards_among(row)]
+    new = dict(zip(texts + cards, rewrite(spark, texts + cards)))
+    for text, row in zip(texts, rows):
+        for card in list(cards_among(row)):
+            row[card] = new[" ".join(row[card])].split()
+        assert new[text] == " ".join(row)
+    assert len(cards) > 200 and all(new[card] != card for card in cards)
+    assert rewrite(spark, [new[text] for text in texts], restore=True) == texts
+
+
+def test_a_mailbox_that_cannot_change_is_not_counted(spark):
+    assert pseudonymize(frame(spark, "text string", [("_@example.com",)]), KEY).collect() == [("_@example.com", [])]
+
+
 def test_dates_with_the_day_or_the_month_first_never_share_a_pseudonym(spark):
     days = [date(1900, 1, 1) + timedelta(number) for number in range(0, 73_049, 53)]
     texts = sorted({day.strftime(layout) for day in days for layout in ("%d/%m/%Y", "%m/%d/%Y")})
@@ -158,6 +215,15 @@ def test_an_empty_table_and_an_empty_key(spark):
         pseudonymize(documents(spark, []), "")
 
 
+def test_the_command_line_takes_the_trial_key_only_if_asked_to(spark, configure):
+    for setting in settings.COMMAND_LINE.items():
+        configure(*setting)
+    with pytest.raises(RuntimeError, match=settings.KEY_SETTING):
+        settings.pseudonym_key(spark)
+    configure(settings.TRIAL_SETTING, "true")
+    assert settings.pseudonym_key(spark) == settings.TRIAL_KEY
+
+
 def test_the_job_runs_no_python_and_leaves_no_contact_behind(spark, small, configure):
     configure(settings.KEY_SETTING, KEY)
     assert settings.pseudonym_key(spark) == KEY
