@@ -5,8 +5,10 @@ such a way that no similar pair is parted:
 
 1. Shingles are counted over the corpus. A set with too many shingles of its own can be similar to none.
    Equal sets are represented by the one with the smallest id.
-2. With the rarest shingles first, similar sets share one in their *prefixes*. Each set joins the *cell* of
-   the smallest id that has such a shingle, so similar sets always share a cell.
+2. With the rarest shingles first, similar sets share one in their *prefixes*, and only the shingles from the first
+   shared one on can overlap. That bounds the size of the partners that a set can reach through each shingle. It joins
+   the shingle's *cell* only if the smallest set that reaches its own size there is within that bound. So similar sets
+   always share a cell, and pages that merely share a template do not.
 3. Small cells are bundled into tiles. A large one is split into tiles that all get its most typical set.
 4. Each tile is joined through its tree (see :mod:`shelftag.llm.count_tree`), and the links are connected.
 5. In a split cell, the sets outside its largest component then probe all of its tiles. No link is lost,
@@ -76,12 +78,13 @@ def find_near_duplicates(
     Words are the longest runs without ASCII white space, with A to Z in lower case. A text with fewer words
     than a shingle has their sequence as its only one. A null or wordless text has none and links with nothing.
     Rows with the same id are one node of the graph. A row with a null id links with nothing and has a null
-    component. An empty table gives empty results, and other columns are ignored.
+    component. A very long text is one set like any other, in one task. An empty table gives empty results, and
+    other columns are ignored.
     """
     sets = _stored_sets(documents, shingle_words, percent, block_bytes)
     linkable = sets.where(_LINKABLE)
     distinct = _distinct_sets(linkable)
-    cells = _cells(distinct, tile_weight)
+    cells = _cells(distinct, percent, tile_weight)
 
     found = _join_tiles(_first_tiles(cells, tile_weight), distinct, percent)
     links = stage(found.unionByName(_links_of_copies(linkable, distinct)), "links")
@@ -114,7 +117,8 @@ def find_similar_pairs(
     sets = _stored_sets(documents, shingle_words, percent, block_bytes)
     linkable = sets.where(_LINKABLE)
     distinct = _distinct_sets(linkable)
-    pairs = stage(_pair_tiles(_facing_tiles(_cells(distinct, tile_weight), tile_weight), distinct, percent), "pairs")
+    places = _facing_tiles(_cells(distinct, percent, tile_weight), tile_weight)
+    pairs = stage(_pair_tiles(places, distinct, percent), "pairs")
 
     figures = F.min("doc_id").alias("class_id"), F.count("*").alias("n_rows")
     classes = stage(linkable.groupBy("digest").agg(*figures), "classes")
@@ -210,11 +214,16 @@ def _links_of_copies(sets: DataFrame, distinct: DataFrame) -> DataFrame:
     return copies.select("doc_id", "other_id", F.lit(1.0).alias("similarity"), F.col("other_id").alias("least_id"))
 
 
-def _cells(distinct: DataFrame, tile_weight: int) -> DataFrame:
+def _cells(distinct: DataFrame, percent: int, tile_weight: int) -> DataFrame:
     """The sets in each ``cell``, with the cell's number of ``tiles`` and the digest of its ``hub``."""
-    prefixes = distinct.select("doc_id", F.explode("prefix").alias("shingle"))
-    holders = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("cell"), F.count("*").alias("sets"))
-    joined = skewed_join(prefixes, holders.where("sets > 1").drop("sets"), "shingle").drop("shingle").distinct()
+    shingles = distinct.selectExpr("doc_id", "n_shingles", "size(prefix) AS n", "posexplode(prefix) AS (at, shingle)")
+    overlap = f"(n - 1 - at + (n_shingles * {percent} + 99) DIV 100)"
+    prefixes = shingles.withColumn("reach", F.expr(f"{overlap} * {100 + percent} DIV {percent} - n_shingles"))
+    # The smaller of two similar sets reaches its own size too. A cell is named by the size and hash of the least such.
+    host = F.expr("if(reach >= n_shingles, shiftleft(n_shingles, 32) | shiftrightunsigned(xxhash64(doc_id), 32), NULL)")
+    holders = prefixes.groupBy("shingle").agg(F.min(host).alias("cell"), F.count("*").alias("sets"))
+    hosted = skewed_join(prefixes, holders.where("sets > 1 AND cell IS NOT NULL").drop("sets"), "shingle")
+    joined = hosted.where("reach >= shiftright(cell, 32)").select("doc_id", "cell").distinct()
     sets = distinct.select("doc_id", "digest", "typicality", (F.col("n_shingles") + GROUPS).alias("weight"))
     members = stage(joined.join(sets, "doc_id"), "cell-members")
     tiles = F.least(F.ceil(F.sum("weight") / tile_weight), F.ceil(F.count("*") / 2)).alias("tiles")

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from shelftag.llm import jobs
+from shelftag.llm import jaccard_join, jobs
 from shelftag.llm.components import connected_components
 from shelftag.llm.count_tree import CountTree, is_similar
 from shelftag.llm.jaccard_join import find_near_duplicates, find_similar_pairs, keep_one_of_each
@@ -124,6 +124,28 @@ def test_every_pair_of_similar_classes_is_listed_and_every_link_counted(spark, r
     assert bool(expected_pairs) == bool(rows)
 
 
+def templated_pages(count, fewest_own_words):
+    chance = random.Random(count)
+    template = prose(random.Random(0), 160)
+    own = ([f"{page}-{at}" for at in range(chance.randint(fewest_own_words, 52))] for page in range(count))
+    return [(page, " ".join(template + some)) for page, some in enumerate(own)]
+
+
+def test_pages_of_one_template_are_placed_about_once_each_and_lose_no_link(spark, monkeypatch):
+    join_tiles, placements = jaccard_join._join_tiles, []
+
+    def counted(places, *others):
+        placements[-1] += places.count()
+        return join_tiles(places, *others)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", counted)
+    for rows in templated_pages(200, 27), templated_pages(200, 15), templated_pages(400, 15):
+        placements.append(0)
+        members = find_near_duplicates(documents(spark, rows), tile_weight=6_000).members
+        assert_same_rows(members.collect(), brute_force(rows))
+    assert placements[0] == 0 and 0 < placements[1] < 200 and placements[2] < 2.4 * placements[1]
+
+
 def test_exactly_three_quarters_is_enough(spark):
     rows = [(1, "a b c d e f g"), (2, "A B C D E F G h"), (3, "p q r s t u"), (4, "p q r s t u v")]
     members = find_near_duplicates(documents(spark, rows)).members
