@@ -1,5 +1,6 @@
 """NumPy helpers for hashes, runs and ragged arrays, for code that runs inside tasks."""
 
+import contextlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,8 +13,12 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def use_small_pages() -> None:
-    """Stop NumPy from asking for huge pages, which cost more to hand out than short-lived arrays gain."""
-    np._core.multiarray._set_madvise_hugepage(False)
+    """Stop NumPy from asking for huge pages, which cost more to hand out than short-lived arrays gain.
+
+    The switch is private. Where a version of NumPy lacks it, only speed is lost.
+    """
+    with contextlib.suppress(AttributeError):
+        np._core.multiarray._set_madvise_hugepage(False)
 
 
 def release_memory() -> None:

@@ -8,6 +8,7 @@ from shelftag.llm.fill_in_middle import fill_in_middle, restored_text
 from shelftag.llm.jaccard_join import find_near_duplicates
 from shelftag.llm.language_id import identify_languages, train_language_classifier
 from shelftag.llm.lm_scoring import score_texts, train_language_model
+from shelftag.llm.merkle import compare_versions, merkle_tree
 from shelftag.llm.packing import pack_documents
 from shelftag.llm.periodic_runs import find_periodic_runs, most_repeated_run
 from shelftag.llm.pseudonyms import pseudonymize
@@ -53,6 +54,28 @@ def pseudonymize_documents(spark: SparkSession, source: str) -> DataFrame:
     return rewritten.select("doc_id", "text", F.size("pii_kinds").cast("bigint").alias("n_pseudonyms"), "pii_kinds")
 
 
+def fingerprint_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's Merkle tree, and its root as the ``fingerprint`` that equal texts share."""
+    documents = spread(id_and_text(read_corpus_table(spark, source, "documents")))
+    trees = documents.select("doc_id", merkle_tree("text").alias("tree"))
+    return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
+
+
+def compare_fingerprints(rows: DataFrame) -> DataFrame:
+    """The fingerprints of each ``text`` and its ``edited`` version, and its likeness to that and to ``next_text``."""
+    changed, following = (F.col("versions.others")[place] for place in range(2))
+    return rows.withColumn("versions", compare_versions("text", "edited", "next_text")).select(
+        "doc_id",
+        F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.col("versions.root").alias("fingerprint"),
+        changed["root"].alias("edited_fingerprint"),
+        changed["comparison"]["likeness"].alias("near_edited"),
+        following["comparison"]["likeness"].alias("near_next"),
+        F.get(changed["comparison"]["removed"], 0)["start"].alias("first_edit"),
+    )
+
+
 def dedup_word_windows(spark: SparkSession, source: str) -> DataFrame:
     """How many words each document loses to repeated 13-word windows, and a digest of the rest."""
     cleaned = remove_repeated_windows(read_corpus_table(spark, source, "documents"))

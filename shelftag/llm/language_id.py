@@ -76,7 +76,8 @@ def identify_languages(classifier: LanguageClassifier, documents: DataFrame) ->
     The score is the best language's share of all positive regression outputs, or of :data:`FULL_SUPPORT` if
     they add up to less, so a text that resembles no learnt language scores low. Of equally good
     languages the first wins. A text that is null or has no letter is ``und`` with score 0, and so is every
-    text if no language was learnt. All rows and columns stay, except that these two are replaced.
+    text if no language was learnt. All rows and columns stay, except that these two are replaced, so an
+    empty table stays empty.
     """
     shared = share(documents.sparkSession, classifier)
 

@@ -79,7 +79,8 @@ def compare_versions(text: Column | str, *others: Column | str) -> Column:
     """As :data:`VERSIONS`, the root of a text and, for each of the others, its root and how it differs.
 
     The result is that of :func:`merkle_tree` and :func:`compare_trees`, but the trees never become columns,
-    which saves memory where all texts are at hand. A null text counts as the empty one.
+    which saves memory where all texts are at hand. A null text counts as the empty one, and a very long one is read
+    whole. This is a function of columns, so ids, repeated rows, other columns and empty tables do not matter.
     """
     count = len(others)
     if not count:

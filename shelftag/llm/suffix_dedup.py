@@ -76,8 +76,8 @@ def remove_repeated_bytes(
     Strings are judged on the input and never reach from one document into another.
 
     A null text is empty, and a text shorter than ``length`` loses nothing. Rows with the same id take
-    nothing from each other. A row with a null id neither loses bytes nor makes others lose them. An
-    empty table gives an empty result, and other columns are ignored.
+    nothing from each other. A row with a null id neither loses bytes nor makes others lose them. A very
+    long text is handled whole, in one task. An empty table gives an empty result, and other columns are ignored.
     """
     if length < 2:
         raise ValueError("A match has at least two bytes")

@@ -41,8 +41,8 @@ def remove_repeated_windows(
     joined by one space) and ``removed`` (spans of word numbers). Windows are judged on the input.
 
     A null text has no words, and a text shorter than the window loses none. Rows with the same id take
-    nothing from each other. A row with a null id neither loses words nor makes others lose them. An
-    empty table gives an empty result, and other columns are ignored.
+    nothing from each other. A row with a null id neither loses words nor makes others lose them. A very
+    long text is handled whole, in one task. An empty table gives an empty result, and other columns are ignored.
     """
     if min(window, first_length) < 1:
         raise ValueError("A window has at least one word")

@@ -9,6 +9,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from shelftag.llm import jobs
 from shelftag.llm.merkle import TREE, compare_trees, compare_versions, merkle_tree
 from tests.llm.corpora import ODD_TEXTS, awkward_rows, documents, edited, prose, words
 from tests.warehouses import frame
@@ -103,3 +104,16 @@ def test_null_trees_and_an_empty_table(spark):
     comparison = compare_trees(F.lit(None).cast(TREE), merkle_tree("text"))
     assert documents(spark, [(1, "ab")]).select(comparison).first()[0] == (False, 0.0, [], [(0, 2)])
     assert documents(spark, []).select(comparison).collect() == []
+
+
+def test_the_jobs_fingerprint_a_table_and_compare_versions(spark, tmp_path):
+    rows = awkward_rows()
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    roots = jobs.fingerprint_documents(spark, str(tmp_path)).select("doc_id", "fingerprint").collect()
+    assert Counter(map(tuple, roots)) == Counter((doc_id, plain_root(text)) for doc_id, text in rows)
+
+    old, new = "Kept.\nOld.", "Kept.\nNew."
+    versions = documents(spark, [(1, old, new, "Other.")], "doc_id int, text string, edited string, next_text string")
+    digest = hashlib.sha256(new.encode()).hexdigest()
+    (compared,) = jobs.compare_fingerprints(versions).collect()
+    assert compared == (1, 10, digest, plain_root(old), plain_root(new), pytest.approx(0.6), 0, 6)
