@@ -1,19 +1,22 @@
 """Packing documents into training sequences with their lexical neighbours.
 
-1. Each document is tokenised once, and the documents are dealt into shards of equal size.
-2. Each shard builds a BM25 inverted index, with document frequencies counted over the whole corpus.
-3. A seed document opens a sequence, and its best unused neighbours in the whole corpus fill it. The one that does
-   not fit is cut, and its rest is the seed of the next sequence. So only the last sequence of a *chain* has padding.
-4. There are as many chains as shards, and each becomes a shard of the result. They grow side by side: in every
-   step all indexes are searched for the seeds of all chains, and the chains then choose in turn.
-
-The search is exact, so its work grows with the square of the corpus. Texts and indexes stay on the executors, but a
-few numbers for each document are collected.
+1. Each document is tokenised once. The full windows of a long one are sequences by themselves. The rest of every
+   document is *unused* until it lies in a window.
+2. The documents are dealt into shards of equal size, from the shortest to the longest. Each shard stores a BM25
+   inverted index, with document frequencies counted over the whole corpus.
+3. In each round, about a shard's worth of the shortest unused documents become seeds: they have the most room to
+   fill and the cheapest queries. All shards are searched for their best unused neighbours.
+4. The seeds then choose in turn. Each opens a window and greedily fills it with its best neighbours that are still
+   unused. The last of them is cut, and its rest stays unused, so only the very last window has padding. A seed whose
+   list runs out waits for the next round. If many do, that round has fewer seeds with longer lists.
+
+Indexes, lists and what is left of each document stay in Spark, and every round ends in a stored table. Only a round's
+queries are broadcast. The search is exact, so its work grows with the square of the corpus.
 """
 
-import math
+import functools
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -21,25 +24,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftag.llm.arrays import offsets_of, release_memory, use_small_pages
-from shelftag.llm.blocks import TALLY, Blocks, Counts, draw_lots, for_each_group, ids_of, share
+from shelftag.functions.wide import number_array
+from shelftag.llm.arrays import encode, offsets_of, owners, ranges, release_memory, use_small_pages
+from shelftag.llm.blocks import TALLY, Blocks, Counts, draw_lots, for_each_group, pack, parcel_schema, share, unpack
 from shelftag.llm.bm25 import Index, Postings
-from shelftag.llm.neighbours import INDEXED, Corpus, indexed
+from shelftag.llm.neighbours import LEFT_TYPE, Neighbours, Seeds, ShardedIndex
 from shelftag.llm.tables import id_and_text, spread, stage
 from shelftag.llm.texts import Texts
 from shelftag.llm.tokenizing import Encoder, Speller, id_type, read_vocabulary
 
+log = logging.getLogger(__name__)
+
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 22
 # A shorter document takes up this much of a shard too, which bounds the documents that are ranked at a time.
-MIN_TOKENS = 256
+MIN_TOKENS = 512
 
 # Distinct chunks are encoded once in about this much text.
 _ENCODED_BYTES = 1 << 23
-# The neighbours fetched in one step, for all seeds together. A seed that runs out of them is searched for again.
-_NEIGHBOURS_AT_ONCE = 1 << 16
-_PLACED = "doc_id bigint, ids binary, chain bigint, turn bigint, relevance double"
+# The neighbours fetched in one round, for all seeds together.
+_NEIGHBOURS_AT_ONCE = 1 << 20
+_MAX_SEED_SHARDS = 4_096
+# Documents are ordered by length in classes, of which this many make a doubling.
+_LENGTH_STEPS = 8
+# A whole shard is one row, so Parquet must check after every row whether its group of rows is full.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": 1}
+
+# A piece in a window. ``left`` is what its document had left before it.
+_CLAIM = np.dtype("i8, i8, i4, i4, i4, f4")
+_CLAIM.names = "key", "sequence_id", "offset", "length", "left", "relevance"
+_CLAIMS = parcel_schema("claims")
+# For each document of a shard, its tokens and those that it has left; and the room that the unused ones take up.
+_STOCK = "shard bigint, sizes binary, left binary, unused_room bigint"
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "relevance double, ids binary"
@@ -54,153 +71,187 @@ def pack_documents(
     end_id: int = END_ID,
     shard_tokens: int = SHARD_TOKENS,
 ) -> DataFrame:
-    """Pack every row's token ids, followed by ``end_id``, into sequences of at most ``sequence_tokens``.
+    """Pack every row's token ids, followed by ``end_id``, into sequences of ``sequence_tokens``; the last may be short.
 
     ``tokenizer_file`` is a byte-level BPE tokenizer in JSON, on the machine that runs this function.
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``,
-    ``sequence_id`` (the chain times 2 ** 32 plus a number within it), ``offset`` (gapless from 0),
-    ``relevance`` (its BM25 score for the seed; 0 for the seed and for a filler) and ``ids`` (little-endian
-    unsigned 32-bit numbers). The result does not depend on the order or partitioning of the input.
+    ``sequence_id`` (rising, with gaps, in the order in which windows were filled), ``offset`` (gapless from 0),
+    ``relevance`` (its BM25 score for the seed; 0 for the seed itself) and ``ids`` (little-endian unsigned 32-bit
+    numbers). The result does not depend on the order or partitioning of the input.
 
-    A null text is empty and consists of ``end_id`` alone. Of equally good neighbours the smallest id comes
-    first. Each row is packed, also if its id is null or repeated. An empty table gives an empty result, and
-    other columns are ignored.
+    A null text is empty and consists of ``end_id`` alone. A very long text is tokenised and indexed whole, in one
+    task. Equally good neighbours are taken in an order that hashes of the rows fix. Each row is packed, also if its
+    id is null or repeated. An empty table gives an empty result, and other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     vocabulary = read_vocabulary(definition)
     if sequence_tokens < 1 or not 0 <= end_id < len(vocabulary):
         raise ValueError("A sequence has at least one token, and the end id must be in the vocabulary")
     speller, dtype = share(documents.sparkSession, Speller.of(vocabulary)), np.dtype(id_type(len(vocabulary)))
-    tokenizer = documents.sparkSession.sparkContext.broadcast((definition, vocabulary))
-
-    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        use_small_pages()
-        encoder = None
-        for batch in batches:
-            encoder, done = encoder or Encoder(*tokenizer.value), 0
-            for texts in Texts.of(batch["text"]).slices(_ENCODED_BYTES):
-                ids = encoder.encode(texts).framed(b"", dtype.type(end_id).tobytes())
-                columns = [batch["doc_id"].slice(done, len(ids)), ids.to_arrow(), ids.sizes // dtype.itemsize]
-                yield pa.record_batch(columns, ["doc_id", "ids", "n_tokens"])
-                done += len(ids)
-            release_memory()
-
-    schema = "doc_id bigint, ids binary, n_tokens bigint"
-    tokenised = stage(spread(id_and_text(documents)).mapInArrow(tokenise, schema), "token-ids")
-    shards, n_documents, mean_tokens = _shards(tokenised, shard_tokens)
+    tokenised = stage(_tokenised(spread(id_and_text(documents)), definition, vocabulary, end_id), "token-ids")
+    n_documents, n_tokens = tokenised.agg(F.count("*"), F.sum("n_tokens")).first()
     if not n_documents:
         return documents.sparkSession.createDataFrame([], _PIECES)
+    shards = _shards(tokenised, shard_tokens)
     counts = Counts(shards.count)
 
     def report_terms(shard: int, rows: pa.Table) -> pa.Table:
         postings = Postings.of(speller().words(Texts.of(rows["ids"])))
-        return counts.report(shard, postings.terms, np.diff(postings.offsets))
+        return counts.report(shard, postings.hashes, np.diff(postings.offsets))
 
     def build_index(shard: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = _in_order(rows)
-        ids = Texts.of(rows["ids"])
+        ids = Texts.of(_in_order(rows)["ids"])
         sizes, postings = ids.sizes // dtype.itemsize, Postings.of(speller().words(ids))
-        index = Index(postings, counts.read(answers, postings.terms), n_documents, sizes / mean_tokens)
-        return indexed(shard, ids_of(rows), sizes, index)
+        index = Index.of(postings, counts.read(answers, postings.hashes), n_documents, sizes / (n_tokens / n_documents))
+        return pa.table({**_stock(shard, sizes, sizes % sequence_tokens), "index": [index.to_bytes()]})
+
+    indexes = shards.receive(counts.total(shards.apply(report_terms, TALLY)), build_index, f"{_STOCK}, index binary")
+    indexes = stage(indexes, "indexes", **_LARGE_ROWS)
+    sharded = ShardedIndex(shards.count, indexes.selectExpr("max(length(sizes)) DIV 8").first()[0])
 
-    indexes = shards.receive(counts.total(shards.apply(report_terms, TALLY)), build_index, INDEXED)
-    with Corpus.open(indexes, shards.count) as corpus:
-        ranks = corpus.ranks
-        places = documents.sparkSession.sparkContext.broadcast(_grow_chains(corpus, shards.count, sequence_tokens))
+    def cut(shard: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
+        return _pieces(shard, _in_order(rows), unpack(parcels, "claims", _CLAIM), sharded, dtype, sequence_tokens)
 
-    def place(shard: int, rows: pa.Table) -> pa.Table:
-        rows, own = _in_order(rows), ranks.value[shard]
-        chain, turn, relevance = (column[own] for column in places.value)
-        placed = {"chain": chain.astype(np.int64), "turn": turn.astype(np.int64), "relevance": relevance.astype(float)}
-        return pa.table({"doc_id": rows["doc_id"], "ids": rows["ids"], **placed})
+    rounds = _rounds(indexes, sharded, sequence_tokens, shard_tokens)
+    no_claims = indexes.selectExpr("shard AS target", "X'' AS claims")
+    return shards.receive(functools.reduce(DataFrame.union, rounds, no_claims), cut, _PIECES)
 
-    def cut(chain: int, rows: pa.Table) -> pa.Table:
-        return _pieces(chain, rows.sort_by("turn"), dtype, sequence_tokens)
 
-    return for_each_group(shards.apply(place, _PLACED), "chain", cut, _PIECES)
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """A row for each ``sequence_id``, with the ``ids`` of its pieces end to end and the ``offsets`` of their starts."""
+    ordered = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
+    return ordered.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+
+
+def _tokenised(documents: DataFrame, definition: str, vocabulary: list[bytes], end_id: int) -> DataFrame:
+    tokenizer = documents.sparkSession.sparkContext.broadcast((definition, vocabulary))
+    end = id_type(len(vocabulary))(end_id)
+
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_small_pages()
+        encoder = None
+        for batch in batches:
+            encoder, done = encoder or Encoder(*tokenizer.value), 0
+            for texts in Texts.of(batch["text"]).slices(_ENCODED_BYTES):
+                ids = encoder.encode(texts).framed(b"", end.tobytes())
+                columns = [batch["doc_id"].slice(done, len(ids)), ids.to_arrow(), ids.sizes // end.itemsize]
+                yield pa.record_batch(columns, ["doc_id", "ids", "n_tokens"])
+                done += len(ids)
+            release_memory()
+
+    return documents.mapInArrow(tokenise, "doc_id bigint, ids binary, n_tokens bigint")
 
 
 def _in_order(rows: pa.Table) -> pa.Table:
     return rows.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
 
 
-def _shards(tokenised: DataFrame, shard_tokens: int) -> tuple[Blocks, int, float]:
-    """The documents in shards, their number and their mean number of tokens."""
-    n_documents, mean_tokens = tokenised.agg(F.count("*"), F.avg("n_tokens")).first()
-    drawn, room = draw_lots(tokenised, F.greatest("n_tokens", F.lit(MIN_TOKENS)), shard_tokens)
-    count = max(math.ceil(room / shard_tokens), 1)
-    rows = drawn.select("doc_id", "ids", F.pmod("lot", F.lit(count)).alias("block"))
-    return Blocks(rows, count), n_documents, mean_tokens
-
-
-@dataclass
-class _Chain:
-    """A chain takes documents while it has ``room``. Its open sequence starts with ``seed`` and has ``filled`` ids."""
-
-    number: int
-    room: int
-    seed: int = 0
-    filled: int = 0
-
-
-def _grow_chains(corpus: Corpus, count: int, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By rank, each document's chain, the turn in which it was taken and its score for the seed that took it."""
-    sizes, n_taken = corpus.sizes, 0
-    used, homes, turns, relevance = (np.zeros(len(sizes), kind) for kind in (bool, np.uint32, np.uint32, np.float32))
-    unused = (rank for rank in range(len(sizes)) if not used[rank])
-    room = math.ceil(np.maximum(sizes, MIN_TOKENS).sum() / count)
-    chains = [_Chain(number, room) for number in range(count)]
-
-    def take(chain: _Chain, rank: int, score: float) -> None:
-        nonlocal n_taken
-        used[rank], homes[rank], turns[rank], relevance[rank] = True, chain.number, n_taken, score
-        n_taken, size = n_taken + 1, int(sizes[rank])
-        if not chain.filled or chain.filled + size >= capacity:
-            chain.seed = rank
-        chain.room, chain.filled = chain.room - max(size, MIN_TOKENS), (chain.filled + size) % capacity
-
-    while True:
-        for chain in chains:
-            while not chain.filled and chain.room > 0 and n_taken < len(sizes):
-                take(chain, next(unused), 0.0)
-        if n_taken == len(sizes):
-            return homes, turns, relevance
-        chains = [chain for chain in chains if chain.room > 0]
-        found = corpus.best_unused([chain.seed for chain in chains], used, math.ceil(_NEIGHBOURS_AT_ONCE / len(chains)))
-        for chain, ranks, scores in zip(chains, *found):
-            is_free = ~used[ranks]
-            for rank, score in zip(ranks[is_free].tolist(), scores[is_free]):
-                take(chain, rank, score)
-                if chain.seed == rank or chain.room <= 0:
-                    break
-
-
-def _fill_sequences(sizes: list[int], scores: list[float], capacity: int) -> Iterator[tuple[int, int, int, float]]:
-    """Yield the document, start, length and relevance of each piece, in the order of the sequences."""
-    filled = 0
-    for row, size in enumerate(sizes):
-        start = 0
-        while start < size:
-            length = min(size - start, capacity - filled)
-            yield row, start, length, scores[row] if filled else 0.0
-            start, filled = start + length, (filled + length) % capacity
-
-
-def _pieces(chain: int, placed: pa.Table, dtype: np.dtype, capacity: int) -> pa.Table:
-    texts, scores = Texts.of(placed["ids"]), placed["relevance"].to_pylist()
+def _shards(tokenised: DataFrame, shard_tokens: int) -> Blocks:
+    """The documents in shards by rising length. Only the room of each class of lengths is collected.
+
+    The classes lie end to end, and a document's lot gives its place in its class. So one length may fill many shards.
+    """
+    room, length_class = F.greatest("n_tokens", F.lit(MIN_TOKENS)), F.floor(F.log2("n_tokens") * _LENGTH_STEPS)
+    drawn, total = draw_lots(tokenised, room, shard_tokens)
+    count = -(-total // shard_tokens)
+    widths = np.bincount(*tokenised.groupBy(length_class).agg(F.sum(room)).toArrow().columns) * count / total
+    start, width = (F.expr(number_array(some))[length_class] for some in (widths.cumsum() - widths, widths))
+    shard = F.least(F.floor(start + width * F.pmod("lot", F.lit(1 << 40)) / (1 << 40)), F.lit(count - 1))
+    return Blocks(drawn.select("doc_id", "ids", shard.alias("block")), count)
+
+
+def _stock(shard: int, sizes: np.ndarray, left: np.ndarray) -> dict[str, list]:
+    room = int(sizes[left > 0].clip(min=MIN_TOKENS).sum())
+    return {"shard": [shard], "sizes": [sizes.tobytes()], "left": [LEFT_TYPE(left).tobytes()], "unused_room": [room]}
+
+
+def _rounds(indexes: DataFrame, sharded: ShardedIndex, capacity: int, seed_room: int) -> Iterator[DataFrame]:
+    """Fill windows until no document is unused, and yield each round's ``claims`` by ``target`` shard."""
+    stock, round_no = indexes.drop("index").where("unused_room > 0"), 0
+    earlier_seeds, most_seeds = np.zeros(0, np.int64), _NEIGHBOURS_AT_ONCE
+    while leading := stock.select("shard", "unused_room").orderBy("shard").take(_MAX_SEED_SHARDS):
+        numbers, rooms = zip(*leading)
+        last = numbers[np.searchsorted(np.cumsum(rooms)[:-1], seed_room)]
+        shards = indexes.select("shard", "index").where(f"shard >= {numbers[0]}").join(stock.drop("sizes"), "shard")
+        seeds = sharded.unused(shards.where(f"shard <= {last}"))
+        n_waiting = np.isin(earlier_seeds, seeds.keys).sum()
+        most_seeds = max(len(earlier_seeds) // 4, 1) if 2 * n_waiting > len(earlier_seeds) else 2 * most_seeds
+        seeds = seeds.first(most_seeds)
+        log.info("Round %d has %d seeds; %d of the last one's had to wait", round_no, len(seeds.keys), n_waiting)
+        after = stage(_round(shards, stock, sharded, seeds, capacity, (sharded.n_shards + round_no) << 32), "round")
+        yield after.selectExpr("shard AS target", "claims")
+        stock, round_no, earlier_seeds = after.drop("claims").where("unused_room > 0"), round_no + 1, seeds.keys
+
+
+def _round(
+    shards: DataFrame, stock: DataFrame, sharded: ShardedIndex, seeds: Seeds, capacity: int, first_sequence: int
+) -> DataFrame:
+    """The stock after the seeds have chosen, with each shard's new ``claims``."""
+    seed_keys, seed_left = seeds.keys, seeds.left
+    # A lone seed gets a list that cannot run out, so the rounds come to an end.
+    depth = max(max(_NEIGHBOURS_AT_ONCE, capacity) // len(seed_keys), 2)
+
+    def settle(_: int, lists: pa.Table) -> pa.Table:
+        neighbours = sharded.neighbours(lists, seed_keys)
+        claims = np.array(list(_fill_windows(seed_keys, seed_left, neighbours, capacity)), _CLAIM)
+        claims["sequence_id"] += first_sequence
+        return pack(0, claims["key"] // sharded.stride, claims=claims)
+
+    def book(shard: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
+        claims, left = unpack(parcels, "claims", _CLAIM), unpack(rows, "left", LEFT_TYPE).copy()
+        np.subtract.at(left, claims["key"] % sharded.stride, claims["length"])
+        return pa.table({**_stock(shard, unpack(rows, "sizes", np.int64), left), "claims": [claims.tobytes()]})
+
+    lists = sharded.search(shards, seeds, min(depth, sharded.n_shards * sharded.stride + 1))
+    claims = for_each_group(lists, "task", settle, _CLAIMS)
+    by_shard = Blocks(stock.withColumnRenamed("shard", "block"), sharded.n_shards)
+    return by_shard.receive(claims, book, f"{_STOCK}, claims binary")
+
+
+def _fill_windows(seed_keys: np.ndarray, seed_left: np.ndarray, found: Neighbours, capacity: int) -> Iterator[tuple]:
+    """The claims of the seeds, which choose in turn. A window is numbered like its seed."""
+    codes, keys = encode(np.concatenate([seed_keys, found.keys.ravel()]))
+    stock = np.zeros(len(keys), np.int64)
+    stock[codes] = np.concatenate([seed_left, found.left.ravel()])
+    left, keys = stock.tolist(), keys.to_numpy()
+    for seed, candidates in enumerate(codes[len(seed_keys) :].reshape(found.keys.shape)):
+        if not left[seed]:
+            continue
+        window, filled = [(seed, 0, left[seed], 0.0)], left[seed]
+        for other, score in zip(candidates, found.scores[seed]):
+            if left[other] and other != seed:
+                window.append((other, filled, min(left[other], capacity - filled), score))
+                filled += left[other]
+            if filled >= capacity:
+                break
+        has_seen_all = found.keys[seed, -1] < 0
+        if filled >= capacity or has_seen_all:
+            for document, offset, length, score in window:
+                yield keys[document], seed, offset, length, left[document], score
+                left[document] -= length
+
+
+def _pieces(
+    shard: int, documents: pa.Table, claims: np.ndarray, sharded: ShardedIndex, dtype: np.dtype, capacity: int
+) -> pa.Table:
+    """The full windows of a shard's documents, and then the pieces that were claimed."""
+    texts = Texts.of(documents["ids"])
     ids, sizes = texts.data.view(dtype), texts.sizes // dtype.itemsize
-    rows, starts, lengths, relevance = map(np.array, zip(*_fill_sequences(sizes.tolist(), scores, capacity)))
-    positions, firsts = offsets_of(lengths), offsets_of(sizes)[rows] + starts
+    whole, claimed = owners(sizes // capacity), claims["key"] % sharded.stride
+    rows, zeros = np.append(whole, claimed), np.zeros(len(whole), np.int64)
+    starts = np.append(capacity * ranges(np.zeros_like(sizes), sizes // capacity), sizes[claimed] - claims["left"])
+    lengths, firsts = np.append(zeros + capacity, claims["length"]), offsets_of(sizes)[rows] + starts
     packed = np.concatenate([ids[first:end] for first, end in zip(firsts, firsts + lengths)], dtype="<u4")
     return pa.table(
         {
-            "doc_id": placed["doc_id"].take(rows),
+            "doc_id": documents["doc_id"].take(rows),
             "start": starts,
             "length": lengths,
             "doc_tokens": sizes[rows],
-            "sequence_id": (chain << 32) + positions[:-1] // capacity,
-            "offset": positions[:-1] % capacity,
-            "relevance": relevance,
-            "ids": Texts(packed.view(np.uint8), 4 * positions).to_arrow(),
+            "sequence_id": np.append((shard << 32) + np.arange(len(whole)), claims["sequence_id"]),
+            "offset": np.append(zeros, claims["offset"]),
+            "relevance": np.append(zeros, claims["relevance"]),
+            "ids": Texts(packed.view(np.uint8), 4 * offsets_of(lengths)).to_arrow(),
         }
     )

@@ -36,7 +36,7 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, **options: int) -> DataFrame:
     """Compute ``rows`` once and continue from a Parquet table in the shared folder.
 
     Unlike a checkpoint, the table is compressed, is read column by column and has a known size. It
@@ -45,7 +45,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
     with _releasing_shuffles(spark):
-        rows.write.options(**{"compression": "zstd", "parquet.block.size": 16 << 20}).parquet(path)
+        rows.write.options(**{"compression": "zstd", "parquet.block.size": 16 << 20}, **options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
