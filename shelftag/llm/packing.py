@@ -11,7 +11,7 @@
    list runs out waits for the next round. If many do, that round has fewer seeds with longer lists.
 
 Indexes, lists and what is left of each document stay in Spark, and every round ends in a stored table. Only a round's
-queries are broadcast. The search is exact, so its work grows with the square of the corpus.
+queries are collected. The search is exact, so its work grows with the square of the corpus.
 """
 
 import functools
@@ -29,7 +29,7 @@ from shelftag.llm.arrays import encode, offsets_of, owners, ranges, release_memo
 from shelftag.llm.blocks import TALLY, Blocks, Counts, draw_lots, for_each_group, pack, parcel_schema, share, unpack
 from shelftag.llm.bm25 import Index, Postings
 from shelftag.llm.neighbours import LEFT_TYPE, Neighbours, Seeds, ShardedIndex
-from shelftag.llm.tables import id_and_text, spread, stage
+from shelftag.llm.tables import id_and_text, setting, spread, stage
 from shelftag.llm.texts import Texts
 from shelftag.llm.tokenizing import Encoder, Speller, id_type, read_vocabulary
 
@@ -44,12 +44,15 @@ MIN_TOKENS = 512
 # Distinct chunks are encoded once in about this much text.
 _ENCODED_BYTES = 1 << 23
 # The neighbours fetched in one round, for all seeds together.
-_NEIGHBOURS_AT_ONCE = 1 << 20
+_NEIGHBOURS_AT_ONCE = 1 << 19
 _MAX_SEED_SHARDS = 4_096
 # Documents are ordered by length in classes, of which this many make a doubling.
 _LENGTH_STEPS = 8
-# A whole shard is one row, so Parquet must check after every row whether its group of rows is full.
+# A whole shard is one row, so Parquet's groups of rows and Arrow's batches must be able to end after any row.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": 1}
+_SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
+# Up to this size, what the documents have left is sent to their indexes. Beyond it, both are shuffled.
+_MAX_BROADCAST_BYTES = 32 << 20
 
 # A piece in a window. ``left`` is what its document had left before it.
 _CLAIM = np.dtype("i8, i8, i4, i4, i4, f4")
@@ -112,7 +115,8 @@ def pack_documents(
     def cut(shard: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         return _pieces(shard, _in_order(rows), unpack(parcels, "claims", _CLAIM), sharded, dtype, sequence_tokens)
 
-    rounds = _rounds(indexes, sharded, sequence_tokens, shard_tokens)
+    with setting(documents.sparkSession, *_SMALL_BATCHES):
+        rounds = list(_rounds(indexes, sharded, sequence_tokens, shard_tokens))
     no_claims = indexes.selectExpr("shard AS target", "X'' AS claims")
     return shards.receive(functools.reduce(DataFrame.union, rounds, no_claims), cut, _PIECES)
 
@@ -170,10 +174,12 @@ def _rounds(indexes: DataFrame, sharded: ShardedIndex, capacity: int, seed_room:
     """Fill windows until no document is unused, and yield each round's ``claims`` by ``target`` shard."""
     stock, round_no = indexes.drop("index").where("unused_room > 0"), 0
     earlier_seeds, most_seeds = np.zeros(0, np.int64), _NEIGHBOURS_AT_ONCE
+    is_small = sharded.n_shards * sharded.stride * np.dtype(LEFT_TYPE).itemsize <= _MAX_BROADCAST_BYTES
     while leading := stock.select("shard", "unused_room").orderBy("shard").take(_MAX_SEED_SHARDS):
         numbers, rooms = zip(*leading)
-        last = numbers[np.searchsorted(np.cumsum(rooms)[:-1], seed_room)]
-        shards = indexes.select("shard", "index").where(f"shard >= {numbers[0]}").join(stock.drop("sizes"), "shard")
+        last = numbers[np.searchsorted(np.cumsum(rooms)[:-1], 0.75 * seed_room)]
+        left = stock.select("shard", "left").hint("broadcast" if is_small else "shuffle_hash")
+        shards = indexes.select("shard", "index").where(f"shard >= {numbers[0]}").join(left, "shard")
         seeds = sharded.unused(shards.where(f"shard <= {last}"))
         n_waiting = np.isin(earlier_seeds, seeds.keys).sum()
         most_seeds = max(len(earlier_seeds) // 4, 1) if 2 * n_waiting > len(earlier_seeds) else 2 * most_seeds

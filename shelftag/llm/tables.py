@@ -44,16 +44,17 @@ def stage(rows: DataFrame, purpose: str, **options: int) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    with _releasing_shuffles(spark):
+    with setting(spark, _RELEASE_SHUFFLES, True):
         rows.write.options(**{"compression": "zstd", "parquet.block.size": 16 << 20}, **options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, True)
+def setting(spark: SparkSession, key: str, value: bool | int) -> Iterator[None]:
+    """Change a setting of the session for the jobs that run meanwhile."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(key, before)
