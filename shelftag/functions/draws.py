@@ -4,6 +4,8 @@ A draw is a hash of the seed, its purpose and the row's key. Unlike ``rand`` it
 partitioning and after any retry, and draws with different purposes are independent.
 """
 
+import numpy as np
+
 SEED = 2023
 
 
@@ -20,3 +22,16 @@ def draw_below(limit: str | int, seed: int, purpose: str, *keys: str) -> str:
 def draw_share(seed: int, purpose: str, *keys: str) -> str:
     """A double from 0 up to, but not including, 1."""
     return f"({draw_below(1 << 53, seed, purpose, *keys)} / {1 << 53})"
+
+
+def redraw(lot: str, seed: int, turn: int) -> str:
+    """For each turn, a new unsigned 32-bit number from an earlier draw, by multiply-shift hashing.
+
+    It is the upper half of the draw times an odd number, modulo 2 ** 64. The product is put together from parts,
+    because Spark does not let it overflow.
+    """
+    factor = int(np.random.default_rng([seed, turn]).integers(1 << 63, dtype=np.uint64)) | 1
+    half = 0xFFFFFFFF
+    high, low = f"shiftright({lot}, 32)", f"({lot} & {half}L)"
+    carry = f"shiftright({low} * {factor >> 16 & 0xFFFF} + shiftright({low} * {factor & 0xFFFF}, 16), 16)"
+    return f"((({high} * {factor & half}L & {half}L) + ({low} * {factor >> 32}L & {half}L) + {carry}) & {half}L)"

@@ -1,9 +1,10 @@
 """Distributed training of the prototype classifier by synchronous mini-batch descent.
 
-The examples are hashed into *slots* and cached slot by slot. Each epoch deals the slots anew into a fixed number of
-global mini-batches. A step selects its slots in the JVM, which skips the other blocks of the cache by their ranges,
-and tasks add up the gradient of these rows. Only the first step of an epoch reads all rows, because it also measures
-the model that the epoch before left. So an epoch sends a row to Python at most twice, however many steps it has.
+In each epoch the examples are dealt anew into a fixed number of global mini-batches, by the seed and their keys.
+A step selects its mini-batch in the JVM, and tasks add up the gradient of these rows. Only the first step of an epoch
+reads all rows, because it also measures the model that the epoch before left. So an epoch sends a row to Python at
+most twice, however many steps it has. An epoch of many steps also caches its rows batch by batch, so that each step
+skips the cached blocks of the others unread.
 
 Only sums leave the executors. Partitions and Arrow batches decide who adds which terms, so they change the model by
 rounding at most.
@@ -11,17 +12,17 @@ rounding at most.
 
 import logging
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftag.arrow import to_matrix
-from shelftag.functions.draws import SEED, draw
+from shelftag.functions.draws import SEED, draw, redraw
 from shelftag.functions.flags import unpack_flags
 from shelftag.functions.wide import array_of, elements
 from shelftag.labels import KEYS
@@ -46,8 +47,8 @@ PRIOR_SQUARES = 25.0
 
 ROWS_PER_TASK = 4_000
 ROWS_AT_ONCE = 1_024
-# Spark skips blocks of a cache only for lists of up to ten values.
-SLOTS_PER_BATCH = 8
+# From this many steps on, sorting an epoch's rows by mini-batch costs less than filtering all of them in each step.
+SORTED_FROM_STEPS = 5
 
 Parts = dict[int, tuple[int, np.ndarray]]
 
@@ -84,20 +85,18 @@ def train_epochs(
     parts = count_parts(examples, len(labels))
     runs = [_start_run(encoder, tuple(labels), part, parts, seed) for part in held_out]
     n_tasks = min(sum(n for n, _ in parts.values()) // ROWS_PER_TASK + 1, task_count(examples.sparkSession))
-    cached = _in_slots(examples, encoder, seed, steps, n_tasks).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        runs = [run.standardised(train) for run, (train, _) in zip(runs, _Pass(runs).over(cached, n_tasks)[0])]
+    with _cached(_dealt(examples, encoder, seed, epochs, steps, n_tasks)) as dealt:
+        runs = [run.standardised(train) for run, (train, _) in zip(runs, _Pass(runs).over(dealt, n_tasks)[0])]
         optimisers = [_Adagrad(run.classifier, steps) for run in runs]
-        for number in range(epochs * steps + 1):
-            epoch, step = divmod(number, steps)
-            slots = _mini_batches(seed, epoch, steps)[step] if epoch < epochs else []
-            tallies, gradients = _Pass(runs, slots, measures=epoch > 0 and step == 0).over(cached, n_tasks)
-            if epoch > 0 and step == 0:
-                yield [run.measured(epoch - 1, *pair) for run, pair in zip(runs, tallies)]
-            moves = map(_Adagrad.step, optimisers, (run.classifier.tensors for run in runs), gradients)
-            runs = list(map(Run.with_tensors, runs, moves))
-    finally:
-        cached.unpersist()
+        for epoch in range(epochs):
+            with _laid_out(dealt, epoch, steps) as rows:
+                for step in range(steps):
+                    tallies, gradients = _Pass(runs, step, measures=epoch > 0 and step == 0).over(rows, n_tasks)
+                    if epoch > 0 and step == 0:
+                        yield [run.measured(epoch - 1, *pair) for run, pair in zip(runs, tallies)]
+                    moves = map(_Adagrad.step, optimisers, (run.classifier.tensors for run in runs), gradients)
+                    runs = list(map(Run.with_tensors, runs, moves))
+        yield [run.measured(epochs - 1, *pair) for run, pair in zip(runs, _Pass(runs).over(dealt, n_tasks)[0])]
 
 
 def with_truth_list(examples: DataFrame) -> DataFrame:
@@ -113,21 +112,26 @@ def count_parts(examples: DataFrame, n_labels: int) -> Parts:
     return {part: (n_rows, np.array(positives)) for part, n_rows, positives in counts}
 
 
-def _in_slots(examples: DataFrame, encoder: TrainableEncoder, seed: int, steps: int, n_tasks: int) -> DataFrame:
-    """The encoded examples, with a share of every ``slot`` in each task.
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        rows.unpersist()
+
 
-    A slot is a text, because Spark would compile a filter on numbers anew for each step.
-    """
+def _dealt(examples: DataFrame, encoder: TrainableEncoder, seed: int, epochs: int, steps: int, tasks: int) -> DataFrame:
+    """The encoded examples, with a column for each epoch that says in which step they are learnt."""
     dealt = examples.withColumn("lot", F.expr(draw(seed, "batches", "key")))
-    dealt = dealt.withColumn("slot", F.pmod("lot", F.lit(steps * SLOTS_PER_BATCH)).cast("string"))
-    dealt = dealt.repartition(n_tasks, "lot").sortWithinPartitions("slot", "lot")
-    return dealt.select("slot", "part", "truth", encoder.features(dealt).alias("features"))
+    dealt = dealt.repartition(tasks, "lot").sortWithinPartitions("lot")
+    turns = [F.expr(f"int({redraw('lot', seed, epoch)} % {steps}) AS step_{epoch}") for epoch in range(epochs)]
+    return dealt.select("lot", "part", "truth", encoder.features(dealt).alias("features"), *turns)
 
 
-def _mini_batches(seed: int, epoch: int, steps: int) -> list[list[str]]:
-    """The slots of each step of an epoch."""
-    slots = np.random.default_rng([seed, epoch]).permutation(steps * SLOTS_PER_BATCH)
-    return slots.astype(str).reshape(steps, -1).tolist()
+def _laid_out(dealt: DataFrame, epoch: int, steps: int) -> AbstractContextManager[DataFrame]:
+    """The examples with their ``step`` in this epoch. They stay in their tasks, so nothing is shuffled."""
+    rows = dealt.selectExpr("lot", "part", "truth", "features", f"step_{epoch} AS step")
+    return _cached(rows.sortWithinPartitions("step", "lot")) if steps >= SORTED_FROM_STEPS else nullcontext(rows)
 
 
 @dataclass(frozen=True, eq=False)
@@ -213,15 +217,17 @@ class _Adagrad:
 
 @dataclass(frozen=True)
 class _Pass:
-    """One pass over the examples, which measures the runs, sums the gradient of some ``slots``, or both."""
+    """One pass over the examples, which measures the runs, sums the gradient of a ``step``, or both."""
 
     runs: Sequence[Run]
-    slots: Sequence[str] = ()
+    step: int | None = None
     measures: bool = True
 
     def rows_of(self, examples: DataFrame) -> DataFrame:
         """The examples that this pass needs."""
-        return examples if self.measures else examples.where(f"slot IN {tuple(self.slots)}")
+        in_batch = "false" if self.step is None else f"step = {self.step}"
+        rows = examples if self.measures else examples.where(in_batch)
+        return rows.selectExpr("part", "truth", "features", f"{in_batch} AS in_batch")
 
     def over(self, examples: DataFrame, n_tasks: int) -> tuple[list[list[Tally]], np.ndarray]:
         """Per run: its tallies on training and held-out rows, and its gradient."""
@@ -240,8 +246,7 @@ class _Pass:
         for rows in (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE)):
             if self.measures:
                 tallies += [run.tally(rows) for run in self.runs]
-            if self.slots:
-                members = rows.filter(pc.is_in(rows["slot"], pa.array(self.slots)))
-                for run, own_sums in zip(self.runs, sums):
-                    run.add_gradient(own_sums, members)
+            members = rows.filter(rows["in_batch"])
+            for run, own_sums in zip(self.runs, sums):
+                run.add_gradient(own_sums, members)
         yield from task_result(TaskContext.get().partitionId(), tallies, gradients).to_batches()

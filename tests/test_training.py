@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelftag.functions.draws import redraw
 from shelftag.labels import SCORES
 from shelftag.models.encoders import NgramBag
 from shelftag.models.store import load_classifier
 from shelftag.models.tally import Measures
-from shelftag.models.training import _in_slots, _mini_batches, _Pass, train_epochs
+from shelftag.models.training import _dealt, _laid_out, _Pass, train_epochs
 from shelftag.operators.candidates import with_text
 from shelftag.operators.metrics import multilabel_measures, scored_outcomes
 from shelftag.operators.sampling import split_three_ways
@@ -195,14 +196,20 @@ def test_the_batches_of_an_epoch_share_out_the_rows_and_skip_the_rest_of_the_cac
     configure("spark.sql.inMemoryColumnarStorage.batchSize", 10)
     configure("spark.sql.adaptive.enabled", False)
     examples = spark.range(8_000).selectExpr("id AS key", "0 AS part", "0 AS truth", "'a' AS name", "'b' AS storetype")
-    cached, sizes = _in_slots(examples, NgramBag(), seed=1, steps=4, n_tasks=2).persist(), []
-    for slots in _mini_batches(seed=1, epoch=0, steps=4):
-        rows = _Pass([], slots, measures=False).rows_of(cached)
-        sizes.append(len(rows.collect()))
-        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-        assert scan.metrics().apply("numOutputRows").value() < 1.2 * sizes[-1]
-    cached.unpersist()
-    assert sum(sizes) == 8_000 and max(sizes) < 2_200 and _mini_batches(1, 0, 4) != _mini_batches(1, 1, 4)
+    dealt, sizes = _dealt(examples, NgramBag(), seed=1, epochs=2, steps=8, tasks=2), []
+    with _laid_out(dealt, epoch=1, steps=8) as cached:
+        for step in range(8):
+            rows = _Pass([], step, measures=False).rows_of(cached)
+            sizes.append(len(rows.collect()))
+            scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+            assert scan.metrics().apply("numOutputRows").value() < 1.1 * sizes[-1]
+    assert sum(sizes) == 8_000 and max(sizes) < 1_100 and dealt.where("step_0 = step_1").count() < 1_100
+
+
+def test_a_redraw_is_the_upper_half_of_a_wrapping_product(spark):
+    factor = int(np.random.default_rng([1, 2]).integers(1 << 63, dtype=np.uint64)) | 1
+    lots = spark.range(500).selectExpr("explode(array(xxhash64(id), shiftleft(-1L, 63), -1L)) AS lot")
+    assert all(new == lot * factor % 2**64 >> 32 for lot, new in lots.selectExpr("lot", redraw("lot", 1, 2)).collect())
 
 
 def test_the_full_support_set_meets_its_bounds(spark, large):
