@@ -42,7 +42,7 @@ SHARD_TOKENS = 1 << 22
 MIN_TOKENS = 512
 
 # Distinct chunks are encoded once in about this much text.
-_ENCODED_BYTES = 1 << 23
+_ENCODED_BYTES = 1 << 22
 # The neighbours fetched in one round, for all seeds together.
 _NEIGHBOURS_AT_ONCE = 1 << 19
 _MAX_SEED_SHARDS = 4_096
@@ -50,7 +50,7 @@ _MAX_SEED_SHARDS = 4_096
 _LENGTH_STEPS = 8
 # A whole shard is one row, so Parquet's groups of rows and Arrow's batches must be able to end after any row.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": 1}
-_SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
+_BATCH_BYTES, _INDEX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 # Up to this size, what the documents have left is sent to their indexes. Beyond it, both are shuffled.
 _MAX_BROADCAST_BYTES = 32 << 20
 
@@ -91,7 +91,8 @@ def pack_documents(
     if sequence_tokens < 1 or not 0 <= end_id < len(vocabulary):
         raise ValueError("A sequence has at least one token, and the end id must be in the vocabulary")
     speller, dtype = share(documents.sparkSession, Speller.of(vocabulary)), np.dtype(id_type(len(vocabulary)))
-    tokenised = stage(_tokenised(spread(id_and_text(documents)), definition, vocabulary, end_id), "token-ids")
+    with setting(documents.sparkSession, _BATCH_BYTES, _ENCODED_BYTES):
+        tokenised = stage(_tokenised(spread(id_and_text(documents)), definition, vocabulary, end_id), "token-ids")
     n_documents, n_tokens = tokenised.agg(F.count("*"), F.sum("n_tokens")).first()
     if not n_documents:
         return documents.sparkSession.createDataFrame([], _PIECES)
@@ -115,7 +116,7 @@ def pack_documents(
     def cut(shard: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         return _pieces(shard, _in_order(rows), unpack(parcels, "claims", _CLAIM), sharded, dtype, sequence_tokens)
 
-    with setting(documents.sparkSession, *_SMALL_BATCHES):
+    with setting(documents.sparkSession, _BATCH_BYTES, _INDEX_BATCH_BYTES):
         rounds = list(_rounds(indexes, sharded, sequence_tokens, shard_tokens))
     no_claims = indexes.selectExpr("shard AS target", "X'' AS claims")
     return shards.receive(functools.reduce(DataFrame.union, rounds, no_claims), cut, _PIECES)
