@@ -4,6 +4,7 @@ Several operators need a corpus-wide figure for every word or window of every te
 each would make shuffles many times larger than the corpus. So each block first reduces its own keys,
 and then sends them in *parcels*: one row per target, with each column as packed numbers. Spark groups
 the parcels by target. However hot a key is, it arrives once per block, as in a partial aggregate.
+Between very many blocks, parcels travel in two steps; see :class:`Route`.
 
 What a block holds depends only on the table's content, so a task that is run again sends the same parcels.
 """
@@ -14,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shelftag.llm.arrays import count_values, look_up, reduce_by_key, release_memory, run_offsets, use_small_pages
+from shelftag.llm.parcels import crate, pack, parcel_schema, parcels_per_crate, senders, uncrate, unpack
+from shelftag.llm.settings import DIRECT_PLACES_SETTING
 from shelftag.llm.tables import id_and_text, stage
 from shelftag.llm.texts import Texts
 from shelftag.sizing import task_count
@@ -28,6 +30,8 @@ BLOCK_BYTES = 6 << 20
 MIN_BLOCK_BYTES = 1 << 19
 # The repeats of one row may stay together as long as they fill no more than this share of a block.
 REPEATS_SHARE = 0.25
+# Up to this many targets, the parcels of a block are large enough to be rows of their own.
+DIRECT_PLACES = 1 << 15
 # Stands for a null id inside tasks. No id is greater.
 NO_ID = np.iinfo(np.int64).max
 
@@ -48,6 +52,11 @@ class Blocks:
         count = max(math.ceil(size / block_bytes), busy, 1)
         return cls(rows.select("doc_id", "text", F.pmod("lot", F.lit(count)).alias("block")), count)
 
+    @property
+    def route(self) -> "Route":
+        """The route to as many buckets as there are blocks."""
+        return Route.to(self.rows.sparkSession, self.count)
+
     def apply(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``work(block, rows)`` for each block."""
         return for_each_group(self.rows, "block", work, schema)
@@ -134,34 +143,44 @@ def ids_of(rows: pa.Table) -> np.ndarray:
     return rows["doc_id"].fill_null(NO_ID).to_numpy()
 
 
-def parcel_schema(*columns: str) -> str:
-    """The schema of parcels with these packed columns."""
-    return ", ".join(["target bigint", "source bigint", *(f"{name} binary" for name in columns)])
+@dataclass(frozen=True)
+class Route:
+    """How parcels travel to ``places`` targets and back.
+
+    Sent directly, the parcels between n places are up to n ** 2 rows, which in the end hold one record each. So
+    between many places they travel in crates, by way of *relays*. The sources form districts of ``width``, about the
+    root of n, and each district has that many relays. Each relay serves every ``width``-th target, and so handles about
+    as much as one source sends. That makes 2 * n ** 1.5 rows, for the price of a second shuffle. Either way, a target
+    gets the same records from the same senders.
+    """
 
+    places: int
+    # 0 for a direct route.
+    width: int = 0
 
-def pack(source: int, targets: np.ndarray, **columns: np.ndarray | Texts) -> pa.Table:
-    """Records as parcels, one for each target that occurs."""
-    order = np.sort(targets.astype(np.int64) << 32 | np.arange(len(targets))) & 0xFFFFFFFF
-    runs = run_offsets(targets[order])
-    parcels = {"target": targets[order[runs[:-1]]].astype(np.int64), "source": np.full(len(runs) - 1, source)}
-    for name, column in columns.items():
-        if isinstance(column, Texts):
-            ordered = Texts.of(column.to_arrow().take(order))
-            parcels[name] = Texts(ordered.data, ordered.offsets[runs]).to_arrow()
-        else:
-            parcels[name] = Texts(column[order].view(np.uint8), runs * column.itemsize).to_arrow()
-    return pa.table(parcels)
+    @classmethod
+    def to(cls, spark: SparkSession, places: int) -> "Route":
+        """The direct route, unless there are more places than :data:`DIRECT_PLACES_SETTING` allows for that."""
+        is_direct = places <= int(spark.conf.get(DIRECT_PLACES_SETTING, str(DIRECT_PLACES)))
+        return cls(places, 0 if is_direct else math.ceil(math.sqrt(places)))
 
+    def pack(self, source: int, targets: np.ndarray, **columns: np.ndarray | Texts) -> pa.Table:
+        """A source's records as rows for :meth:`deliver`."""
+        parcels = pack(source, targets, **columns)
+        if not self.width:
+            return parcels
+        relays = source - source % self.width + parcels["target"].to_numpy() % self.width
+        return crate(source, relays, parcels, "target")
 
-def unpack(parcels: pa.Table, column: str, dtype: type) -> np.ndarray:
-    """One column of all records in the parcels."""
-    return Texts.of(parcels[column]).data.view(dtype)
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """What the sources have packed, in rows that are addressed to their final ``target``."""
 
+        def forward(relay: int, crates: pa.Table) -> pa.Table:
+            parcels = uncrate(crates, "target")
+            sources = np.repeat(crates["source"].to_numpy(), parcels_per_crate(crates))
+            return crate(relay, parcels["target"].to_numpy(), parcels.append_column("source", [sources]), "source")
 
-def senders(parcels: pa.Table, column: str, dtype: type) -> np.ndarray:
-    """The source of each record that :func:`unpack` returns."""
-    sizes = pc.binary_length(parcels[column]).to_numpy() // np.dtype(dtype).itemsize
-    return np.repeat(parcels["source"].to_numpy(), sizes)
+        return for_each_group(sent, "target", forward, sent.schema.simpleString()) if self.width else sent
 
 
 TALLY = parcel_schema("keys", "numbers")
@@ -176,18 +195,17 @@ class Counts:
     blocks see the same count, which is all that a lossless filter needs.
     """
 
-    buckets: int
+    route: Route
 
     def report(self, block: int, hashes: np.ndarray, uses: np.ndarray | None = None) -> pa.Table:
         """A block's own counts, as :data:`TALLY` parcels. Each hash counts once, or as often as ``uses`` says."""
         keys = self._keys(hashes)
         keys, counts = count_values(keys) if uses is None else reduce_by_key(keys, uses, np.add)
-        return pack(block, keys >> 32, keys=keys.astype(np.uint32), numbers=counts)
+        return self.route.pack(block, keys >> 32, keys=keys.astype(np.uint32), numbers=counts)
 
-    @staticmethod
-    def total(reports: DataFrame) -> DataFrame:
+    def total(self, reports: DataFrame) -> DataFrame:
         """Parcels that tell each block the count of those of its hashes that occur more than once."""
-        return _answer(reports, np.uint32, np.add, lambda total: total > 1)
+        return _answer(self.route, reports, np.uint32, np.add, lambda total: total > 1)
 
     def read(self, answers: pa.Table, hashes: np.ndarray) -> np.ndarray:
         """The corpus-wide count of hashes that the block has reported."""
@@ -196,24 +214,23 @@ class Counts:
         return look_up(self._keys(hashes), repeated, unpack(answers, "numbers", np.int64), 1)
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        return bucket_of(hashes, self.buckets) << 32 | hashes & 0xFFFFFFFF
+        return bucket_of(hashes, self.route.places) << 32 | hashes & 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
 class FirstIds:
     """The smallest ``doc_id`` that has each 64-bit hash in the whole corpus."""
 
-    buckets: int
+    route: Route
 
     def report(self, block: int, hashes: np.ndarray, ids: np.ndarray) -> pa.Table:
         """A block's own smallest ids, as :data:`TALLY` parcels."""
         keys, firsts = reduce_by_key(hashes, ids, np.minimum)
-        return pack(block, bucket_of(keys, self.buckets), keys=keys, numbers=firsts)
+        return self.route.pack(block, bucket_of(keys, self.route.places), keys=keys, numbers=firsts)
 
-    @staticmethod
-    def total(reports: DataFrame) -> DataFrame:
+    def total(self, reports: DataFrame) -> DataFrame:
         """Parcels that tell each block the smallest id for each of its hashes."""
-        return _answer(reports, np.uint64, np.minimum, lambda first: first < NO_ID)
+        return _answer(self.route, reports, np.uint64, np.minimum, lambda first: first < NO_ID)
 
     @staticmethod
     def read(answers: pa.Table, hashes: np.ndarray) -> np.ndarray:
@@ -225,14 +242,14 @@ class FirstIds:
 class Lookup:
     """The values that a table of any size has for the 64-bit hashes of each block."""
 
-    buckets: int
+    route: Route
 
     REQUESTS = parcel_schema("keys")
 
     def request(self, block: int, hashes: np.ndarray) -> pa.Table:
         """A block's distinct hashes, as :attr:`REQUESTS` parcels."""
         keys, _ = count_values(hashes)
-        return pack(block, bucket_of(keys, self.buckets), keys=keys)
+        return self.route.pack(block, bucket_of(keys, self.route.places), keys=keys)
 
     def answer(self, requests: DataFrame, table: DataFrame) -> DataFrame:
         """Parcels with the ``value`` that ``table`` has for each requested ``key``, or 0."""
@@ -240,11 +257,12 @@ class Lookup:
         def answer(bucket: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
             keys = unpack(parcels, "keys", np.int64)
             values = look_up(keys, rows["key"].to_numpy(), rows["value"].to_numpy(), 0.0)
-            return pack(bucket, senders(parcels, "keys", np.int64), keys=keys, numbers=values)
+            return self.route.pack(bucket, senders(parcels, "keys", np.int64), keys=keys, numbers=values)
 
-        bucket = F.shiftright(F.shiftrightunsigned("key", 32) * self.buckets, 32)
+        bucket = F.shiftright(F.shiftrightunsigned("key", 32) * self.route.places, 32)
         rows = table.select("key", F.col("value").cast("double"), bucket.alias("bucket"))
-        return _for_each_pair(_grouped(rows, "bucket"), _grouped(requests, "target"), answer, TALLY)
+        asked = _grouped(self.route.deliver(requests), "target")
+        return self.route.deliver(_for_each_pair(_grouped(rows, "bucket"), asked, answer, TALLY))
 
     @staticmethod
     def read(answers: pa.Table, hashes: np.ndarray) -> np.ndarray:
@@ -257,7 +275,7 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes >> 32) * np.uint64(buckets) >> 32
 
 
-def _answer(reports: DataFrame, key_type: type, reduce: np.ufunc, matters: Callable) -> DataFrame:
+def _answer(route: Route, reports: DataFrame, key_type: type, reduce: np.ufunc, matters: Callable) -> DataFrame:
     def answer(bucket: int, parcels: pa.Table) -> pa.Table:
         keys, numbers = unpack(parcels, "keys", key_type), unpack(parcels, "numbers", np.int64)
         order = np.argsort(keys)
@@ -265,6 +283,6 @@ def _answer(reports: DataFrame, key_type: type, reduce: np.ufunc, matters: Calla
         totals = np.empty_like(numbers)
         totals[order] = np.repeat(reduce.reduceat(numbers[order], runs[:-1]), np.diff(runs))
         told = matters(totals)
-        return pack(bucket, senders(parcels, "keys", key_type)[told], keys=keys[told], numbers=totals[told])
+        return route.pack(bucket, senders(parcels, "keys", key_type)[told], keys=keys[told], numbers=totals[told])
 
-    return for_each_group(reports, "target", answer, TALLY)
+    return route.deliver(for_each_group(route.deliver(reports), "target", answer, TALLY))

@@ -166,7 +166,7 @@ def _shingles(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _shingle_sets(blocks: Blocks, length: int, percent: int) -> DataFrame:
     """Each row's set. Unless it can be similar to none, it has a ``digest``, a ``prefix`` and ``shared`` shingles."""
-    counts = Counts(blocks.count)
+    counts = Counts(blocks.route)
 
     def describe(_: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, row = _shingles(rows, length)

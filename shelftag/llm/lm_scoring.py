@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftag.llm.arrays import count_values, mix, offsets_of, reduce_by_key, sum_parts
-from shelftag.llm.blocks import BLOCK_BYTES, Blocks, Lookup, for_each_batch, for_each_group
+from shelftag.llm.blocks import BLOCK_BYTES, Blocks, Lookup, Route, for_each_batch, for_each_group
 from shelftag.llm.context_tree import Level, code_lengths, grams_of
 from shelftag.llm.tables import id_and_text, stage
 from shelftag.llm.texts import Texts, Words
@@ -84,7 +84,8 @@ def score_texts(model: LanguageModel, documents: DataFrame, *, block_bytes: int
     are ignored.
     """
     blocks = Blocks.of(documents, block_bytes)
-    lookup = Lookup(max(blocks.count, (model.grams.count() + model.n_types) // KEYS_PER_BUCKET + 1))
+    buckets = max(blocks.count, (model.grams.count() + model.n_types) // KEYS_PER_BUCKET + 1)
+    lookup = Lookup(Route.to(documents.sparkSession, buckets))
     depth, n_texts = model.depth, model.n_texts
     log_mass = math.log10(model.n_tokens + SMOOTHING * (model.n_types + 1))
 

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from shelftag.functions.wide import number_array
 from shelftag.llm.arrays import encode, offsets_of, owners, ranges, release_memory, use_small_pages
-from shelftag.llm.blocks import TALLY, Blocks, Counts, draw_lots, for_each_group, pack, parcel_schema, share, unpack
+from shelftag.llm.blocks import TALLY, Blocks, Counts, draw_lots, for_each_group, share
 from shelftag.llm.bm25 import Index, Postings
 from shelftag.llm.neighbours import LEFT_TYPE, Neighbours, Seeds, ShardedIndex
+from shelftag.llm.parcels import pack, parcel_schema, unpack
 from shelftag.llm.tables import id_and_text, setting, spread, stage
 from shelftag.llm.texts import Texts
 from shelftag.llm.tokenizing import Encoder, Speller, id_type, read_vocabulary
@@ -97,7 +98,7 @@ def pack_documents(
     if not n_documents:
         return documents.sparkSession.createDataFrame([], _PIECES)
     shards = _shards(tokenised, shard_tokens)
-    counts = Counts(shards.count)
+    counts = Counts(shards.route)
 
     def report_terms(shard: int, rows: pa.Table) -> pa.Table:
         postings = Postings.of(speller().words(Texts.of(rows["ids"])))

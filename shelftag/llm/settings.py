@@ -13,6 +13,8 @@ TRIAL_SETTING = "spark.shelftag.pseudonym.allowTrialKey"
 # The languages that the pipeline keeps, with commas between them, and the table from which it learns all languages.
 LANGUAGES_SETTING = "spark.shelftag.corpus.languages"
 LANGUAGE_TABLE_SETTING = "spark.shelftag.corpus.languageTable"
+# The most blocks or shards to which parcels are sent directly. Beyond that they go by relays, with the same result.
+DIRECT_PLACES_SETTING = "spark.shelftag.corpus.directPlaces"
 # What the command lines set, unless they are told otherwise.
 COMMAND_LINE = {TRIAL_SETTING: "false"}
 

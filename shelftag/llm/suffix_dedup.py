@@ -21,20 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelftag.llm.arrays import GOLDEN, encode, mix, offsets_of, owners, ranges, run_offsets, starts_window
-from shelftag.llm.blocks import (
-    BLOCK_BYTES,
-    NO_ID,
-    TALLY,
-    Blocks,
-    Counts,
-    bucket_of,
-    for_each_group,
-    ids_of,
-    pack,
-    parcel_schema,
-    senders,
-    unpack,
-)
+from shelftag.llm.blocks import BLOCK_BYTES, NO_ID, TALLY, Blocks, Counts, Route, bucket_of, for_each_group, ids_of
+from shelftag.llm.parcels import parcel_schema, senders, unpack
 from shelftag.llm.spans import SPANS, merge_spans, span_lists
 from shelftag.llm.suffix_buckets import sort_suffixes
 from shelftag.llm.texts import Texts
@@ -82,7 +70,7 @@ def remove_repeated_bytes(
     if length < 2:
         raise ValueError("A match has at least two bytes")
     blocks = Blocks.of(documents, block_bytes)
-    counts, shards = Counts(blocks.count), SHARDS_PER_BLOCK * blocks.count
+    counts, shards = Counts(blocks.route), Route.to(documents.sparkSession, SHARDS_PER_BLOCK * blocks.count)
 
     def count_anchors(block: int, rows: pa.Table) -> pa.Table:
         return counts.report(block, _segments(Texts.of(_in_order(rows)["text"]), length).anchors)
@@ -98,13 +86,16 @@ def remove_repeated_bytes(
         singles, single_copies = _distinct(texts, _single_suffixes(texts, hot, length), length)
         to_sort = [_to_shards(block, some, texts, ids_of(rows), length, shards) for some in (shared, singles)]
         copies = np.hstack([shared_copies, hot_copies, single_copies])
-        return pa.concat_tables([*to_sort, _note_of_copies(block, *copies)])
+        return pa.concat_tables([*to_sort, _note_of_copies(block, *copies, shards)])
+
+    def sort_shard(shard: int, parcels: pa.Table) -> pa.Table:
+        return _sort_shard(shard, parcels, length, shards)
 
     def remove(_: int, rows: pa.Table, findings: pa.Table) -> pa.Table:
         return _without_repeats(_in_order(rows), findings, length)
 
     segments = blocks.receive(counts.total(blocks.apply(count_anchors, TALLY)), send_segments, _SEGMENTS)
-    findings = for_each_group(segments, "target", lambda shard, sent: _sort_shard(shard, sent, length), _FINDINGS)
+    findings = shards.deliver(for_each_group(shards.deliver(segments), "target", sort_shard, _FINDINGS))
     return blocks.receive(
         findings, remove, f"doc_id bigint, n_bytes bigint, n_removed bigint, removed {SPANS}, kept binary"
     )
@@ -159,21 +150,23 @@ def _distinct(texts: Texts, segments: _Segments, length: int) -> tuple[_Segments
     return segments.take(~is_copy), np.stack([segments.starts, segments.counts, originals])[:, is_copy]
 
 
-def _to_shards(block: int, segments: _Segments, texts: Texts, ids: np.ndarray, length: int, shards: int) -> pa.Table:
-    return pack(
+def _to_shards(block: int, segments: _Segments, texts: Texts, ids: np.ndarray, length: int, shards: Route) -> pa.Table:
+    return shards.pack(
         block,
-        bucket_of(segments.anchors, shards),
+        bucket_of(segments.anchors, shards.places),
         **_runs(segments.starts, segments.counts, np.full_like(segments.starts, _NO_ORIGINAL)),
         ids=ids[_row_at(texts, segments.starts)],
         bytes=texts.cut(segments.starts, segments.counts + length - 1),
     )
 
 
-def _note_of_copies(block: int, starts: np.ndarray, counts: np.ndarray, originals: np.ndarray) -> pa.Table:
+def _note_of_copies(
+    block: int, starts: np.ndarray, counts: np.ndarray, originals: np.ndarray, shards: Route
+) -> pa.Table:
     """Segments without bytes, which a shard hands back to their block unread."""
     nothing = Texts(np.zeros(0, np.uint8), np.zeros(len(starts) + 1, np.int64))
     shard = np.full_like(starts, SHARDS_PER_BLOCK * block)
-    return pack(block, shard, **_runs(starts, counts, originals), ids=np.zeros_like(starts), bytes=nothing)
+    return shards.pack(block, shard, **_runs(starts, counts, originals), ids=np.zeros_like(starts), bytes=nothing)
 
 
 def _runs(starts: np.ndarray, counts: np.ndarray, originals: np.ndarray) -> dict[str, np.ndarray]:
@@ -184,11 +177,11 @@ def _unpack_runs(parcels: pa.Table) -> list[np.ndarray]:
     return [unpack(parcels, column, np.int32) for column in ("starts", "counts", "originals")]
 
 
-def _sort_shard(shard: int, parcels: pa.Table, length: int) -> pa.Table:
+def _sort_shard(shard: int, parcels: pa.Table, length: int, shards: Route) -> pa.Table:
     """Tell each block which runs of its suffixes are repeats, and return its note of copies."""
     starts, counts, originals = _unpack_runs(parcels)
     blocks, is_copy = senders(parcels, "starts", np.int32), originals != _NO_ORIGINAL
-    notes = pack(shard, blocks[is_copy], **_runs(starts[is_copy], counts[is_copy], originals[is_copy]))
+    notes = shards.pack(shard, blocks[is_copy], **_runs(starts[is_copy], counts[is_copy], originals[is_copy]))
     starts, counts, blocks = starts[~is_copy], counts[~is_copy], blocks[~is_copy]
 
     codes, distinct = encode(Texts(unpack(parcels, "bytes", np.uint8), offsets_of(counts + length - 1)).to_arrow())
@@ -202,7 +195,7 @@ def _sort_shard(shard: int, parcels: pa.Table, length: int) -> pa.Table:
 
     repeats = ranges(starts, counts)[is_repeat]
     firsts, ends, segment = merge_spans(repeats, repeats + 1, segment[is_repeat])
-    found = pack(shard, blocks[segment], **_runs(firsts, ends - firsts, np.full_like(firsts, _NO_ORIGINAL)))
+    found = shards.pack(shard, blocks[segment], **_runs(firsts, ends - firsts, np.full_like(firsts, _NO_ORIGINAL)))
     return pa.concat_tables([found, notes])
 
 

@@ -47,7 +47,7 @@ def remove_repeated_windows(
     if min(window, first_length) < 1:
         raise ValueError("A window has at least one word")
     blocks = Blocks.of(documents, block_bytes)
-    counts, first_ids = Counts(blocks.count), FirstIds(blocks.count)
+    counts, first_ids = Counts(blocks.route), FirstIds(blocks.route)
     for length, repeated in _levels(blocks, min(first_length, window)):
         if 2 * length >= window:
             break
@@ -80,7 +80,7 @@ def longest_repeats(
     tried at which one of its windows occurs again, in the same or another row.
     """
     blocks = Blocks.of(documents, block_bytes)
-    counts = Counts(blocks.count)
+    counts = Counts(blocks.route)
     marked = (repeated.withColumn("length", F.lit(length)) for length, repeated in _levels(blocks, first_length))
     levels = functools.reduce(DataFrame.unionByName, marked)
 
@@ -110,7 +110,7 @@ def _levels(blocks: Blocks, length: int) -> Iterator[tuple[int, DataFrame]]:
 
 def _first_level(blocks: Blocks, length: int) -> DataFrame:
     """For each block, which of all its windows of this length repeat."""
-    counts = Counts(blocks.count)
+    counts = Counts(blocks.route)
 
     def report(block: int, rows: pa.Table) -> pa.Table:
         words = Words.of(Texts.of(rows["text"]))
@@ -121,7 +121,7 @@ def _first_level(blocks: Blocks, length: int) -> DataFrame:
 
 def _doubled(blocks: Blocks, repeated: DataFrame, length: int) -> DataFrame:
     """From the windows that repeat at ``length``, those that do at twice that length."""
-    counts = Counts(blocks.count)
+    counts = Counts(blocks.route)
 
     def report(block: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
         words = Words.of(Texts.of(rows["text"] if answers.num_rows else rows["text"][:0]))

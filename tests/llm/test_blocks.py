@@ -27,7 +27,7 @@ def test_windows_have_equal_hashes_exactly_if_their_words_are_equal(texts, lengt
 def test_copies_are_spread_over_the_blocks_and_a_hot_word_travels_once_from_each(spark):
     rows = [(number, "hot hot copy" if number % 2 else f"hot word{number}") for number in range(3_000)]
     blocks = Blocks.of(documents(spark, rows), block_bytes=10_000)
-    counts = Counts(blocks.count)
+    counts = Counts(blocks.route)
     sizes = Counter(row.block for row in blocks.rows.collect())
     assert len(sizes) == blocks.count > 5 and max(sizes.values()) < 1.3 * len(rows) / blocks.count
 
