@@ -47,6 +47,19 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(classifi
     assert predicted.field("score").to_numpy() == pytest.approx(fits.max(axis=1) / fits.clip(0).sum(axis=1), abs=0.05)
 
 
+def test_with_few_landmarks_it_is_ridge_regression_within_their_span(spark):
+    (_, training, languages), (_, texts, _) = zip(*labelled_rows(0, 20, 20)), zip(*labelled_rows(1, 10, 20))
+    rows = documents(spark, labelled_rows(0, 20, 20), LABELLED)
+    drawn = rows.orderBy(F.pmod(F.xxhash64("text"), 1 << 52)).collect()
+    landmarks = [text for one in ALPHABETS for text in [row.text for row in drawn if row.lang == one][:3]]
+    features, targets = kernel(training, landmarks), np.equal.outer(languages, list(ALPHABETS))
+    coefficients = np.linalg.solve(features.T @ features + 2 * kernel(landmarks, landmarks), features.T @ targets)
+    fits = (kernel(texts, landmarks) @ coefficients).clip(0)
+    predicted = train_language_classifier(rows, landmarks=9, ridge=2).predict(pa.array(texts))
+    assert predicted.field("lang_pred").to_pylist() == [list(ALPHABETS)[best] for best in fits.argmax(axis=1)]
+    assert predicted.field("score").to_numpy() == pytest.approx(fits.max(axis=1) / fits.sum(axis=1), abs=0.02)
+
+
 def test_awkward_rows(spark, classifier):
     late_evidence = "e " * 100_000 + labelled_rows(2, 1, 200)[1][1]
     rows = documents(spark, [(None, text) for text in [*ODD_TEXTS, *ODD_TEXTS, late_evidence]])

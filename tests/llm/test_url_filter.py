@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -110,3 +111,17 @@ def test_an_empty_table_without_rules(spark):
 
 def test_the_job_judges_every_page(spark, small):
     assert_same_rows(jobs.filter_urls(spark, small).select("page_id").collect(), table(small, "pages", "page_id"))
+
+
+def test_the_job_follows_the_longest_rule_and_else_the_models(spark, small):
+    urls = dict(table(small, "pages", "page_id", "url"))
+    for row in jobs.filter_urls(spark, small).collect():
+        host, path = re.match(r"([^/?#]*)([^?#]*)", (urls[row.page_id] or "").partition("://")[2]).groups()
+        fitting = {
+            rule_host + rule_path: verdict
+            for verdict, rule_host, rule_path in ((rule.verdict, rule.host, rule.path) for rule in URL_RULES)
+            if f".{lowered(host)}".endswith(f".{rule_host}") and path.startswith(rule_path)
+        }
+        longest = max(fitting, key=len, default=None)
+        verdict = fitting.get(longest, ALLOW if row.allow_chance >= 0.5 else BLOCK)
+        assert (row.host, row.path, row.rule, row.verdict) == (lowered(host), path, longest, verdict)
