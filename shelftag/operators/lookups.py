@@ -1,6 +1,7 @@
 """Looking up the words of each text in a word table of any size."""
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from shelftag.sizing import collect_if_small
 
 MAX_SHIPPED_WORDS = 200_000
 MAX_SHIPPED_BYTES = 32 << 20
+# A longer word is looked for only where its first characters, this many, occur.
+ANCHOR_LENGTH = 32
 
 
 def with_known_words(rows: DataFrame, text: str, words: str, table: DataFrame) -> DataFrame:
@@ -47,11 +50,43 @@ def with_known_words(rows: DataFrame, text: str, words: str, table: DataFrame) -
 
 
 def with_contained_words(
-    rows: DataFrame, text: str, table: DataFrame, characters: str, lengths: Iterable[int]
+    rows: DataFrame, text: str, table: DataFrame, characters: str, lengths: Sequence[int]
 ) -> DataFrame:
     """Add ``known`` for the table's words, of the given lengths, that occur anywhere in the text."""
-    stretches = ", ".join(substrings(text, length, characters) for length in lengths)
-    return with_known_words(rows, text, f"concat({stretches})", table)
+    long = "array()"
+    if max(lengths) > ANCHOR_LENGTH:
+        sought = table.selectExpr("word", "length(word) AS length").where(f"length > {ANCHOR_LENGTH}")
+        rows, long = with_stretches(rows, text, sought, characters), "map_keys(_stretches)"
+    rows = rows.withColumn("_sought", F.expr(f"struct({text} AS text, CAST({long} AS array<string>) AS long)"))
+    short = (substrings("_sought.text", length, characters) for length in lengths if length <= ANCHOR_LENGTH)
+    words = f"concat({', '.join([*short, '_sought.long'])})"
+    return with_known_words(rows.drop("_stretches"), "_sought", words, table).drop("_sought")
+
+
+def with_stretches(rows: DataFrame, text: str, sought: DataFrame, characters: str, margin: int = 0) -> DataFrame:
+    """Add ``_stretches``: what the text holds where a long word may start, each with its number of places.
+
+    Wherever a ``word`` of ``sought`` has its first :data:`ANCHOR_LENGTH` characters, the stretch of its ``length`` is
+    cut out, with ``margin`` more on either side, as far as the text goes. Cutting at every place would cost the
+    length of the text times that of the word.
+    """
+
+    def stretches_of(whole: str | None, lengths: dict[str, list[int]]) -> Counter[str]:
+        return Counter(
+            whole[max(at - margin, 0) : at + length + margin]
+            for at in range(len(whole) if lengths else 0)
+            for length in lengths.get(whole[at : at + ANCHOR_LENGTH], ())
+        )
+
+    def cut_out(texts: pa.Array, known: pa.Array) -> pa.Array:
+        found = map(stretches_of, texts.to_pylist(), map(dict, known.to_pylist()))
+        return pa.array([list(some.items()) for some in found], pa.map_(pa.string(), pa.int64()))
+
+    anchors = sought.selectExpr(f"left(word, {ANCHOR_LENGTH}) AS word", "length")
+    anchors = aggregate(anchors, ["word"], "sort_array(collect_set(length)) AS value")
+    anchored = with_known_words(rows, text, substrings(text, ANCHOR_LENGTH, characters), anchors)
+    stretches = F.arrow_udf(cut_out, "map<string, bigint>").asNondeterministic()
+    return anchored.withColumn("_stretches", stretches(text, "known")).drop("known")
 
 
 def _lookup_function(table: pa.Table, known_type: MapType):

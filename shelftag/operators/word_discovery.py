@@ -4,11 +4,12 @@ Dictionary terms are cut out first and are never split. In the *gaps* between th
 for a word if it is frequent, if its characters stick together (pointwise mutual information) and if
 varied neighbours occur on both sides (branching entropy; Jin and Tanaka-Ishii, 2006). Words too rare
 for that are recognised by how readily their characters begin, continue and end the known words. Each
-distinct gap is then cut once, along its likeliest path. Words may have any length.
+distinct gap is then cut once, along its likeliest path. Words may have any length; long ones are counted by
+their 64-bit hashes.
 """
 
 import math
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -19,13 +20,14 @@ from pyspark.sql import functions as F
 
 from shelftag.arrow import list_sizes
 from shelftag.functions.text import HAN, substrings
-from shelftag.functions.wide import array_of
+from shelftag.functions.wide import array_of, number_array
 from shelftag.operators.grouping import aggregate
 from shelftag.operators.joins import skewed_join
-from shelftag.operators.lookups import with_contained_words, with_known_words
+from shelftag.operators.lookups import ANCHOR_LENGTH, with_contained_words, with_known_words, with_stretches
 from shelftag.operators.segmentation import Segmenter
-from shelftag.scratch import checkpoint
+from shelftag.scratch import checkpoint, scratch_path
 from shelftag.sizing import task_count, use_all_cores
+from shelftag.sources.files import export_parquet
 
 # A string with fewer uses is not taken for a word.
 MIN_COUNT = 5
@@ -38,7 +40,8 @@ UNSEEN_WORD_SHARE = 0.05
 _EDGE = "_"
 # Strings up to this length are counted wherever they occur, and longer ones where their start is promising.
 _FIRST_LEVEL = 4
-_PLACES_PER_STRETCH = 256
+# An entropy below this is only rounding.
+_NO_FREEDOM = 1e-12
 
 
 class StatisticalSegmenter:
@@ -60,25 +63,31 @@ class StatisticalSegmenter:
         self._n_characters = self._gaps.agg(F.expr("sum(n * length(gap))")).first()[0] or 1
 
     def new_words(self) -> DataFrame:
-        """``word`` and ``n_uses`` of the free n-grams that beat chance however they are split in two."""
+        """``word`` and ``n_uses`` of the free n-grams that beat chance however they are split in two.
+
+        A half that always goes on in the same way may be unlisted. It has the uses of the next longer one.
+        """
+
+        def uses(side: str, longest_first: str) -> str:
+            return f"greatest(n_uses, max(if({side}, n_half, 0)) OVER (PARTITION BY word ORDER BY {longest_first}))"
+
+        head, tail = "true, size, left(word, size)", "false, length(word) - size, right(word, size)"
         halves = (
             self._grams.where(f"length(word) > 1 AND freedom >= {MIN_FREEDOM}")
-            .selectExpr("word", "n_uses", "explode(sequence(1, length(word) - 1)) AS cut")
-            .selectExpr("*", "explode(array(left(word, cut), substring(word, cut + 1))) AS half")
-        )
-        splits = aggregate(
-            skewed_join(halves, self._grams.selectExpr("word AS half", "n_uses AS n_half"), "half"),
-            ["word", "n_uses", "cut"],
-            f"ln(n_uses) + ln({self._n_characters}) - sum(ln(n_half)) AS cohesion",
+            .selectExpr("word", "n_uses", f"explode({number_array(_lengths(self._grams), 'int')}) AS size")
+            .where("size < length(word)")
+            .selectExpr("word", "n_uses", f"stack(2, {head}, {tail}) AS (is_head, cut, half)")
         )
+        chance = f"ln({uses('is_head', 'cut DESC')}) + ln({uses('NOT is_head', 'cut')})"
+        splits = skewed_join(halves, self._grams.selectExpr("word AS half", "n_uses AS n_half"), "half")
+        splits = splits.withColumn("cohesion", F.expr(f"ln(n_uses) + ln({self._n_characters}) - ({chance})"))
         weakest = aggregate(splits, ["word", "n_uses"], "min(cohesion) AS cohesion")
         return weakest.where(F.col("cohesion") >= MIN_COHESION).drop("cohesion")
 
     def segmented_corpus(self) -> DataFrame:
         """The corpus with ``words``. Put end to end, they are a text's letters, digits and Han."""
         costs = checkpoint(self._costs())
-        lengths = sorted(length for (length,) in costs.selectExpr("length(word)").distinct().collect()) or [1]
-        priced = with_contained_words(self._gaps, "gap", costs, HAN, lengths)
+        priced = with_contained_words(self._gaps, "gap", costs, HAN, _lengths(costs))
 
         def cut_gaps(gaps: pa.Array, known: pa.Array) -> pa.Array:
             cuts = (cheapest_cut(gap, dict(units)) for gap, units in zip(gaps.to_pylist(), known.to_pylist()))
@@ -99,12 +108,13 @@ class StatisticalSegmenter:
         words = new_words.union(self._dictionary.terms().withColumn("n_uses", F.lit(0)))
         places = (
             words.union(self._grams.where("length(word) = 1").drop("freedom"))
-            .selectExpr("*", "posexplode(split(word, '')) AS (at, character)")
+            .selectExpr("word", "n_uses", "length(word) AS size")
+            .selectExpr("n_uses", "size", "posexplode(split(word, '')) AS (at, character)")
             .selectExpr(
                 "character",
                 "n_uses",
-                """CASE WHEN length(word) = 1 THEN 'anywhere' WHEN at = 0 THEN 'first'
-                        WHEN at = length(word) - 1 THEN 'last' ELSE 'inner' END AS place""",
+                """CASE WHEN size = 1 THEN 'anywhere' WHEN at = 0 THEN 'first'
+                        WHEN at = size - 1 THEN 'last' ELSE 'inner' END AS place""",
             )
         )
         n_alone = "greatest(sum(if(place = 'anywhere', n_uses, -n_uses)), 1)"
@@ -115,6 +125,11 @@ class StatisticalSegmenter:
         return word_costs.union(aggregate(places, ["character"], array_of(costs)))
 
 
+def _lengths(words: DataFrame) -> list[int]:
+    """The distinct lengths of ``word``, always with 1."""
+    return sorted({1, *(length for (length,) in words.selectExpr("length(word)").distinct().collect())})
+
+
 def _frequent_grams(gaps: DataFrame, min_count: int) -> DataFrame:
     """Characters and frequent n-grams with their uses and ``freedom``, grown level by level until none is left.
 
@@ -130,23 +145,50 @@ def _frequent_grams(gaps: DataFrame, min_count: int) -> DataFrame:
         stems = level.where(f"length(word) = {length} AND is_open AND NOT ({stutters})").select("word")
         if stems.isEmpty():
             return grams.drop("is_open")
-        tails = _tails(padded, length)
-        tails = skewed_join(tails.withColumn("word", F.substring("tail", 2, length)), stems, "word")
-        windows = f"explode(transform(sequence({length + 3}, length(tail)), size -> left(tail, size))) AS window"
-        level, length = checkpoint(_statistics(tails.selectExpr("n", windows), min_count)), 2 * length
+        extensions = _short_extensions if length < ANCHOR_LENGTH else _long_extensions
+        level, length = checkpoint(extensions(padded, stems, length, min_count)), 2 * length
         grams = grams.union(level)
 
 
-def _tails(padded: DataFrame, length: int) -> DataFrame:
-    """From each place, the ``tail`` of more than ``length`` and up to twice as many characters, with both neighbours.
+def _short_extensions(padded: DataFrame, stems: DataFrame, length: int, min_count: int) -> DataFrame:
+    """The figures of all frequent strings that extend a stem of ``length`` characters to at most twice as many."""
+    tails = _starting_with(_tails(padded, length), stems, length)
+    windows = f"explode(transform(sequence({length + 3}, length(tail)), size -> left(tail, size))) AS window"
+    return _statistics(tails.selectExpr("n", windows), min_count)
 
-    A long text is first cut into overlapping stretches, so that no row holds the tails of all its places.
+
+def _long_extensions(padded: DataFrame, stems: DataFrame, length: int, min_count: int) -> DataFrame:
+    """The same for long stems, but only of the strings that can be words or the next stems.
+
+    Spelling out every start of a tail would take the square of its length. So the starts are counted by a running
+    hash, and only those that are kept are cut from a tail.
     """
-    places = max(length, _PLACES_PER_STRETCH)
-    stretch = f"(?=(.{{{length + 3},{places + 2 * length + 1}}})).{{1,{places}}}"
+    texts, sought = padded.where(f"length(text) > {length + 2}"), stems.withColumn("length", F.lit(2 * length))
+    found = with_stretches(texts, "text", sought, HAN, margin=1).selectExpr("n", "explode(_stretches) AS (tail, times)")
+    tails = aggregate(_starting_with(found, stems, length), ["tail"], "sum(n * times) AS n", "xxhash64(tail) AS id")
+    # A checkpoint would keep the optimizer's size estimate, which the joins multiply from level to level.
+    tails = export_parquet(tails, scratch_path(tails.sparkSession, "tails"))
+    characters = "posexplode(split(substring(tail, 2), '')) AS (size, next)"
+    earlier = "PARTITION BY id ORDER BY size ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    starts = (
+        tails.selectExpr("id", "n", "left(tail, 1) AS previous", characters)
+        .withColumn("word", F.expr(f"hex(bit_xor(xxhash64(size, next)) OVER ({earlier}))"))
+        .where(f"size > {length}")
+    )
+    figures = _statistics(starts.selectExpr("n", "concat(previous, word, next) AS window"), min_count)
+    examples = aggregate(starts, ["word"], "min(id) AS id", "min(size) AS size")
+    kept = figures.join(examples, "word").where(f"freedom > {_NO_FREEDOM} OR size = {2 * length}")
+    return kept.join(tails, "id").withColumn("word", F.expr("substring(tail, 2, size)")).select(figures.columns)
+
+
+def _tails(padded: DataFrame, length: int) -> DataFrame:
+    """From each place, the ``tail`` of more than ``length`` and up to twice as many characters, and both neighbours."""
     tail = f"(?=(.[{HAN}]{{{length + 1},{2 * length}}}.))"
-    stretches = padded.selectExpr("n", f"explode(regexp_extract_all(text, r'{stretch}', 1)) AS text")
-    return stretches.selectExpr("n", f"explode(slice(regexp_extract_all(text, r'{tail}', 1), 1, {places})) AS tail")
+    return padded.selectExpr("n", f"explode(regexp_extract_all(text, r'{tail}', 1)) AS tail")
+
+
+def _starting_with(tails: DataFrame, stems: DataFrame, length: int) -> DataFrame:
+    return skewed_join(tails.withColumn("word", F.substring("tail", 2, length)), stems, "word")
 
 
 def _statistics(windows: DataFrame, min_count: int) -> DataFrame:
@@ -181,13 +223,15 @@ def cheapest_cut(gap: str, costs: Mapping[str, Sequence[float]]) -> list[str]:
     last one of an unseen word. The search remembers only as many path costs as the longest word has characters, the
     best path that ends inside an unseen word, and one back pointer per place. So its work is linear in the gap.
     """
-    lengths, opening = sorted({len(unit) for unit in costs}), -math.log(UNSEEN_WORD_SHARE)
-    recent, starts = deque([0.0], maxlen=lengths[-1]), [0]
+    lengths_ending_in, opening = defaultdict(set), -math.log(UNSEEN_WORD_SHARE)
+    for unit in costs:
+        lengths_ending_in[unit[-1]].add(len(unit))
+    recent, starts = deque([0.0], maxlen=max(map(len, costs))), [0]
     open_cost, open_start = math.inf, 0
     for end, character in enumerate(gap, 1):
         _, as_first, as_inner, as_last = costs[character]
         best = open_cost + as_last, open_start
-        for length in lengths:
+        for length in lengths_ending_in[character]:
             if length <= end and (known := costs.get(gap[end - length : end])):
                 best = min(best, (recent[-length] + known[0], end - length))
         open_cost, open_start = min((open_cost + as_inner, open_start), (recent[-1] + as_first + opening, end - 1))

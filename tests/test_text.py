@@ -4,15 +4,25 @@ import itertools
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from shelftag.functions.text import clean_name
+from shelftag.functions.text import HAN, clean_name
+from shelftag.operators.lookups import with_contained_words
 from shelftag.operators.segmentation import Segmenter, longest_match_pattern
-from shelftag.operators.word_discovery import UNSEEN_WORD_SHARE, StatisticalSegmenter, _tails, cheapest_cut
+from shelftag.operators.word_discovery import (
+    MIN_COHESION,
+    MIN_COUNT,
+    MIN_FREEDOM,
+    UNSEEN_WORD_SHARE,
+    StatisticalSegmenter,
+    _tails,
+    cheapest_cut,
+)
 from shelftag.plans import names
 from tests.comparison import assert_same_rows
 from tests.warehouses import altered_copy, frame, table_rows, write_warehouse
@@ -147,6 +157,60 @@ def test_runs_of_100_000_characters_are_cut_whole(spark, monkeypatch, compiled_t
     assert sorted(row.words for row in segmenter.segmented_corpus().collect()) == sorted(runs)
 
 
+def random_han(chance, length):
+    return "".join(chr(chance.randrange(0x5000, 0x6000)) for _ in range(length))
+
+
+def brute_force_words(gaps):
+    neighbours = defaultdict(list)
+    for number, gap in enumerate(gaps):
+        padded = [number, *gap, number]
+        for start, end in itertools.combinations(range(len(gap) + 1), 2):
+            neighbours[gap[start:end]].append((padded[start], padded[end + 1]))
+
+    def entropy(side):
+        return -sum(n / len(side) * math.log(n / len(side)) for n in Counter(side).values())
+
+    def cohesion(word):
+        by_chance = max(len(neighbours[word[:cut]]) * len(neighbours[word[cut:]]) for cut in range(1, len(word)))
+        return math.log(len(neighbours[word]) * sum(map(len, gaps)) / by_chance)
+
+    frequent = {word: uses for word, uses in neighbours.items() if len(word) > 1 and len(uses) >= MIN_COUNT}
+    free = [word for word, uses in frequent.items() if min(map(entropy, zip(*uses))) >= MIN_FREEDOM]
+    return {word: len(frequent[word]) for word in free if cohesion(word) >= MIN_COHESION}
+
+
+def test_short_and_long_new_words_are_those_of_brute_force(spark):
+    chance = random.Random(0)
+    *words, loose = (random_han(chance, length) for length in (2, 9, 31, 32, 33, 64, 65, 80))
+    # The overlapping halves of the last string are so frequent that they meet by chance.
+    pieces = [*[loose] * 5, *[loose[:45], loose[35:]] * 150, *(words[-1][:50] + words[1] for _ in range(6))]
+    gaps = {random_han(chance, 1) + piece + random_han(chance, 1) for piece in pieces}
+    gaps |= {"".join(chance.sample(words, 2)) for _ in range(40)}
+    found = dict(StatisticalSegmenter(Segmenter(terms(spark)), texts(spark, gaps)).new_words().collect())
+    assert found == brute_force_words(gaps) and found.keys() > set(words) and loose not in found
+
+
+def test_a_recurring_passage_of_20_000_characters_is_one_word(spark):
+    passage = random_han(random.Random(0), 20_000)
+    run = [piece for separator in "一丁七万丈" for piece in (passage, separator)]
+    segmenter = StatisticalSegmenter(Segmenter(terms(spark)), texts(spark, ["".join(run)]))
+    assert segmenter.segmented_corpus().first().words == run
+
+
+@pytest.mark.parametrize("shipped_words", [0, 100], ids=["joined", "shipped"])
+def test_long_words_are_found_wherever_they_occur(spark, monkeypatch, shipped_words):
+    monkeypatch.setattr("shelftag.operators.lookups.MAX_SHIPPED_WORDS", shipped_words)
+    long = random_han(random.Random(0), 90)
+    words = [long[:2], long[:32], long[:33], long, long[40:], long[:60] + "茶", "哈" * 40]
+    samples = [None, "", long, long[:89], long[1:] + "a" + long[:32], "哈" * 39, "哈" * 500]
+    table = frame(spark, "word string, value int", [(word, len(word)) for word in words])
+    found = with_contained_words(texts(spark, samples), "name", table, HAN, list(map(len, words)))
+    assert {row.name: row.known for row in found.collect()} == {
+        text: {word: len(word) for word in words if word in (text or "")} for text in samples
+    }
+
+
 def test_a_dictionary_of_300_000_terms_needs_no_pattern_per_row(spark):
     def character(number):
         return f"decode(unhex(hex({number} + 20480)), 'UTF-16BE')"
