@@ -11,13 +11,14 @@ rounding at most.
 """
 
 import logging
+import pickle
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import StorageLevel, TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ from shelftag.models.network import Tensors
 from shelftag.models.sums import TASK_RESULT, add_results, task_result
 from shelftag.models.tally import Measures, Tally
 from shelftag.operators.grouping import aggregate
+from shelftag.scratch import checkpoint
 from shelftag.sizing import task_count
 
 log = logging.getLogger(__name__)
@@ -85,7 +87,8 @@ def train_epochs(
     parts = count_parts(examples, len(labels))
     runs = [_start_run(encoder, tuple(labels), part, parts, seed) for part in held_out]
     n_tasks = min(sum(n for n, _ in parts.values()) // ROWS_PER_TASK + 1, task_count(examples.sparkSession))
-    with _cached(_dealt(examples, encoder, seed, epochs, steps, n_tasks)) as dealt:
+    # Behind a checkpoint, no step plans the examples anew, and a lost part of the cache is only read again.
+    with _cached(checkpoint(_dealt(examples, encoder, seed, epochs, steps, n_tasks))) as dealt:
         runs = [run.standardised(train) for run, (train, _) in zip(runs, _Pass(runs).over(dealt, n_tasks)[0])]
         optimisers = [_Adagrad(run.classifier, steps) for run in runs]
         for epoch in range(epochs):
@@ -232,7 +235,11 @@ class _Pass:
     def over(self, examples: DataFrame, n_tasks: int) -> tuple[list[list[Tally]], np.ndarray]:
         """Per run: its tallies on training and held-out rows, and its gradient."""
         tallies, gradients = self._zeros()
-        add_results(self.rows_of(examples).mapInArrow(self._visit, TASK_RESULT), n_tasks, tallies, gradients)
+        # The models have a fixed size. As a broadcast they stay out of the plan, and reach the JVM sooner.
+        visit = examples.sparkSession.sparkContext.broadcast(cloudpickle.dumps(self._visit))
+        results = self.rows_of(examples).mapInArrow(lambda batches: pickle.loads(visit.value)(batches), TASK_RESULT)
+        add_results(results, n_tasks, tallies, gradients)
+        visit.destroy()
         return [[Tally(sums) for sums in pair] for pair in tallies], gradients
 
     def _zeros(self) -> tuple[np.ndarray, np.ndarray]:
