@@ -23,6 +23,59 @@ def list_sizes(lists: pa.Array) -> np.ndarray:
     return (sizes.fill_null(0) if sizes.null_count else sizes).to_numpy()
 
 
-def sum_per_list(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Add up consecutive runs of matrix rows. No run may be empty."""
-    return np.add.reduceat(rows, sizes.cumsum() - sizes)
+def to_packed(lists: pa.Array, dtype: np.dtype | type) -> pa.Array:
+    """Each list of numbers as one binary value, which Spark copies whole instead of number by number."""
+    numbers = pc.list_flatten(lists).to_numpy().astype(dtype)
+    offsets = np.append(0, list_sizes(lists).cumsum(dtype=np.int64)) * numbers.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
+
+
+def is_packed(values: pa.Array) -> bool:
+    """Whether a column holds the values of :func:`to_packed` rather than lists."""
+    return values.type in (pa.binary(), pa.large_binary())
+
+
+def from_packed(values: pa.Array, dtype: np.dtype | type) -> pa.Array:
+    """The lists that :func:`to_packed` was given. A column of lists stays as it is."""
+    if not is_packed(values):
+        return values
+    _, offsets, content = values.buffers()
+    offsets = np.frombuffer(offsets, "i4" if values.type == pa.binary() else "i8", values.offset + len(values) + 1)
+    offsets = offsets[values.offset :].astype(np.int64) >> np.dtype(dtype).itemsize.bit_length() - 1
+    return pa.LargeListArray.from_arrays(pa.array(offsets), np.frombuffer(content or b"", dtype, offsets[-1]))
+
+
+def to_cell(column: pa.Array) -> pa.Array:
+    """A whole column of a batch as a single binary value."""
+    batch, content = pa.record_batch([column], ["column"]), pa.BufferOutputStream()
+    with pa.ipc.new_stream(content, batch.schema) as stream:
+        stream.write(batch)
+    return pa.array([content.getvalue().to_pybytes()])
+
+
+def from_cell(cell: pa.Scalar) -> pa.Array:
+    """The column that :func:`to_cell` was given."""
+    return pa.ipc.open_stream(cell.as_py()).read_next_batch()[0]
+
+
+def sum_per_list(table: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """For each list of row numbers, the sum of those rows of a matrix. Equally long lists are added side by side."""
+    rows, sizes = lists.flatten().to_numpy(), list_sizes(lists)
+    order = np.argsort(sizes.astype(np.min_scalar_type(sizes.max())), kind="stable")
+    starts, sums = sizes.cumsum() - sizes, np.empty((len(sizes), table.shape[1]))
+    for alike in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
+        places = np.arange(sizes[alike[0]])[:, None] + starts[alike]
+        sums[alike] = table.take(rows.take(places), axis=0).sum(axis=0)
+    return sums
+
+
+def add_to_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray, repeats: np.ndarray | int = 1) -> None:
+    """Add each row of ``values`` to the next ``repeats`` of the numbered ``rows`` of ``totals``."""
+    rows, width = rows.astype(np.intp), values.shape[1]
+    # A complex number holds two columns, which halves the scattered writes.
+    pairs, sums = np.zeros((len(values), width + width % 2)), np.zeros(((width + 1) // 2, len(totals)), complex)
+    pairs[:, :width] = values
+    for own_sums, pair in zip(sums, pairs.view(complex).T):
+        np.add.at(own_sums, rows, pair.repeat(repeats))
+    totals += sums.T.copy().view(float)[:, :width]

@@ -30,8 +30,16 @@ def redraw(lot: str, seed: int, turn: int) -> str:
     It is the upper half of the draw times an odd number, modulo 2 ** 64. The product is put together from parts,
     because Spark does not let it overflow.
     """
-    factor = int(np.random.default_rng([seed, turn]).integers(1 << 63, dtype=np.uint64)) | 1
-    half = 0xFFFFFFFF
+    factor, half = _factor(seed, turn), 0xFFFFFFFF
     high, low = f"shiftright({lot}, 32)", f"({lot} & {half}L)"
     carry = f"shiftright({low} * {factor >> 16 & 0xFFFF} + shiftright({low} * {factor & 0xFFFF}, 16), 16)"
     return f"((({high} * {factor & half}L & {half}L) + ({low} * {factor >> 32}L & {half}L) + {carry}) & {half}L)"
+
+
+def redraw_batch(lots: np.ndarray, seed: int, turn: int) -> np.ndarray:
+    """The numbers of :func:`redraw`, inside a task."""
+    return lots.view(np.uint64) * np.uint64(_factor(seed, turn)) >> 32
+
+
+def _factor(seed: int, turn: int) -> int:
+    return int(np.random.default_rng([seed, turn]).integers(1 << 63, dtype=np.uint64)) | 1

@@ -8,7 +8,7 @@ PAD, CLS, SEP, UNK = SPECIAL_TOKENS = ("[PAD]", "[CLS]", "[SEP]", "[UNK]")
 
 def token_count(*texts: str) -> str:
     """How many tokens the texts have together."""
-    return " + ".join(f"length({_squeezed(text)})" for text in texts)
+    return " + ".join(f"length({squeezed(text)})" for text in texts)
 
 
 def token_window(name: str, storetype: str) -> str:
@@ -37,17 +37,18 @@ def ngram_bags(name: str, storetype: str, buckets: int) -> str:
 
     def bag(text: str, salt: int) -> str:
         ngrams = (
-            f"concat(split({_squeezed(text)}, ''), "
-            f"regexp_extract_all({_squeezed(text)}, '(?s)(?=(..)).', 1))"
+            f"concat(split({squeezed(text)}, ''), "
+            f"regexp_extract_all({squeezed(text)}, '(?s)(?=(..)).', 1))"
         )
         return f"transform({ngrams}, ngram -> pmod(hash({salt}, ngram), {int(buckets)}))"
 
     return f"array({bag(name, 0)}, {bag(storetype, 1)})"
 
 
-def _squeezed(text: str) -> str:
+def squeezed(text: str) -> str:
+    """The text without its spaces, which are no tokens."""
     return f"replace({text}, ' ', '')"
 
 
 def _first_tokens(text: str, count: str) -> str:
-    return f"array_remove(split(left({_squeezed(text)}, {count}), ''), '')"
+    return f"array_remove(split(left({squeezed(text)}, {count}), ''), '')"

@@ -13,15 +13,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftag.arrow import from_matrix, list_sizes, sum_per_list, to_matrix
-from shelftag.functions.tokens import SPECIAL_TOKENS, UNK, WINDOW_SIZE, ngram_bags, token_window
+from shelftag.arrow import (
+    add_to_rows,
+    from_matrix,
+    from_packed,
+    is_packed,
+    list_sizes,
+    sum_per_list,
+    to_matrix,
+    to_packed,
+)
+from shelftag.functions.tokens import SPECIAL_TOKENS, UNK, WINDOW_SIZE, ngram_bags, squeezed, token_window
 from shelftag.models.network import Tensors
+from shelftag.models.ngrams import ngram_buckets
 from shelftag.sizing import collect_if_small
 
 # Every token but the special ones is one code point, so a vocabulary cannot be larger than this.
 MAX_TOKENS = 0x110000 + len(SPECIAL_TOKENS)
 
 NGRAM_BUCKETS, NGRAM_WIDTH = 8_192, 12
+_TEXTS = ["name", "storetype"]
 
 # For each tensor, the rows that a batch touches and their gradient.
 RowGradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
@@ -43,6 +54,9 @@ class Encoder(Protocol):
     def features(self, rows: DataFrame) -> Column:
         """The input of :meth:`encode` for rows with a ``name`` and a ``storetype``."""
 
+    def compact_features(self, rows: DataFrame) -> Column:
+        """The same input in the form that is cheapest to keep and to read again, as training does in every epoch."""
+
     def encode(self, tensors: Tensors, features: pa.Array) -> np.ndarray:
         """One encoding per row."""
 
@@ -95,10 +109,18 @@ class TokenWindow:
         """The 14 tokens of each row."""
         return F.expr(token_window("name", "storetype"))
 
+    def compact_features(self, rows: DataFrame) -> Column:
+        """Where each of the tokens stands in this copy of the vocabulary, as packed numbers."""
+
+        def pack(windows: pa.Array) -> pa.Array:
+            return to_packed(from_matrix(self._rows_of(windows)), self._row_type)
+
+        return F.arrow_udf(pack, "binary")(self.features(rows))
+
     def encode(self, tensors: Tensors, features: pa.Array) -> np.ndarray:
         """Look up the tokens, unknown ones as [UNK], and join their embeddings."""
         embeddings = to_matrix(self.vocabulary["embedding"])
-        return embeddings[self._rows_of(features)].reshape(len(features), self.width)
+        return embeddings.take(self._rows_of(features), axis=0).reshape(len(features), self.width)
 
     def input_ids(self, features: Column) -> Column:
         """The vocabulary's own ids for the tokens of a window."""
@@ -108,7 +130,13 @@ class TokenWindow:
 
         return F.arrow_udf(look_up, "array<bigint>")(features)
 
+    @property
+    def _row_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.vocabulary) - 1)
+
     def _rows_of(self, windows: pa.Array) -> np.ndarray:
+        if is_packed(windows):
+            return to_matrix(from_packed(windows, self._row_type))
         tokens = self.vocabulary["token"]
         rows = pc.index_in(windows.flatten(), tokens).fill_null(pc.index(tokens, UNK).as_py())
         return rows.to_numpy().reshape(-1, WINDOW_SIZE)
@@ -141,23 +169,55 @@ class NgramBag:
         """The hash buckets of each row's name and of its type."""
         return F.expr(ngram_bags("name", "storetype", self.buckets))
 
+    def compact_features(self, rows: DataFrame) -> Column:
+        """The two bags as packed numbers."""
+
+        def pack(names: pa.Array, types: pa.Array) -> pa.Array:
+            bags = (ngram_buckets(texts, salt, self.buckets) for salt, texts in enumerate([names, types]))
+            return pa.StructArray.from_arrays([to_packed(some, self._bucket_type) for some in bags], _TEXTS)
+
+        texts = (F.expr(f"make_valid_utf8({squeezed(text)})") for text in _TEXTS)
+        return F.arrow_udf(pack, "struct<name: binary, storetype: binary>")(*texts)
+
     def encode(self, tensors: Tensors, features: pa.Array) -> np.ndarray:
         """Add the two bags, each scaled by the root of its size so that a long name does not drown the type."""
-        ngrams, sizes = self._unpack(features)
-        bags = sum_per_list(tensors["ngram_embedding"].take(ngrams, axis=0), sizes) / np.sqrt(sizes)[:, None]
-        return bags[0::2] + bags[1::2]
+        *bags, type_of_row = self._unpack(features)
+        names, types = (sum_per_list(tensors["ngram_embedding"], some) / _root_sizes(some) for some in bags)
+        return names + types.take(type_of_row, axis=0)
 
     def gradients(
         self, features: pa.Array, encodings: np.ndarray, by_encoding: np.ndarray
     ) -> RowGradients:
         """The gradient of the buckets that the batch uses."""
-        ngrams, sizes = self._unpack(features)
-        by_bag = by_encoding.repeat(2, axis=0) / np.sqrt(sizes)[:, None]
-        touched = np.flatnonzero(np.bincount(ngrams))
-        columns = [np.bincount(ngrams, column.repeat(sizes))[touched] for column in by_bag.T]
-        return {"ngram_embedding": (touched, np.stack(columns, axis=1))}
-
-    @staticmethod
-    def _unpack(features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        bags = features.flatten()
-        return bags.flatten().to_numpy().astype(np.intp), list_sizes(bags).astype(np.intp)
+        names, types, type_of_row = self._unpack(features)
+        by_type = np.zeros((len(types), self.width))
+        add_to_rows(by_type, type_of_row, by_encoding)
+        bags = pa.concat_arrays([names, types])
+        ngrams, by_bag = bags.flatten().to_numpy(), np.vstack([by_encoding, by_type]) / _root_sizes(bags)
+        touched, n_touched = slice(None), self.buckets
+        if len(ngrams) < self.buckets:
+            touched, ngrams = np.unique(ngrams, return_inverse=True)
+            n_touched = len(touched)
+        gradient = np.zeros((n_touched, self.width))
+        add_to_rows(gradient, ngrams, by_bag, list_sizes(bags))
+        return {"ngram_embedding": (touched, gradient)}
+
+    @property
+    def _bucket_type(self) -> np.dtype:
+        return np.min_scalar_type(self.buckets - 1)
+
+    def _packed(self, features: pa.Array) -> list[pa.Array]:
+        if pa.types.is_struct(features.type):
+            return features.flatten()
+        bags = to_packed(features.flatten(), self._bucket_type)
+        return [bags.take(np.arange(first, len(bags), 2)) for first in (0, 1)]
+
+    def _unpack(self, features: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+        """The bags of the names, those of the distinct types, and which of the latter each row has."""
+        names, types = self._packed(features)
+        types = types.dictionary_encode()
+        return *(from_packed(some, self._bucket_type) for some in (names, types.dictionary)), types.indices.to_numpy()
+
+
+def _root_sizes(bags: pa.Array) -> np.ndarray:
+    return np.sqrt(list_sizes(bags))[:, None]

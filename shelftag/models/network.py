@@ -5,6 +5,8 @@ Euclidean distances to one prototype per label are normalised, and a linear head
 probabilities.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
 POINT_SIZE = 128
@@ -65,18 +67,17 @@ def distances(tensors: Tensors, batch: np.ndarray) -> np.ndarray:
     return np.sqrt(np.stack([np.einsum("ij,ij->i", offset, offset) for offset in offsets], axis=1))
 
 
-def quick_distances(tensors: Tensors, batch: np.ndarray) -> np.ndarray:
-    """The same by one matrix product, for training. It loses digits very close to a prototype."""
-    prototypes = tensors["prototypes"]
-    squares = np.einsum("ij,ij->i", batch, batch)[:, None] - 2 * (batch @ prototypes.T)
-    return np.sqrt(np.maximum(squares + (prototypes**2).sum(axis=1), 1e-12))
-
-
 def logits(tensors: Tensors, lengths: np.ndarray) -> np.ndarray:
     """The head's output for each row of distances."""
     return _normalised(tensors, lengths) @ tensors["head"].T + tensors["head_bias"]
 
 
+def quick_outputs(tensors: Tensors, encodings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distances and logits by matrix products, for training. They lose digits very close to a prototype."""
+    lengths = _geometry(tensors, encodings).lengths
+    return lengths, _by_column(_normalised(tensors, lengths), tensors["head"].T) + tensors["head_bias"]
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 1 / (1 + np.exp(-values.clip(min=-700)))
@@ -91,25 +92,10 @@ def gradients(
     tensors: Tensors, encodings: np.ndarray, truth: np.ndarray, label_weights: np.ndarray
 ) -> tuple[Tensors, np.ndarray]:
     """Gradients of the summed, weighted cross-entropy: by each learnt tensor and by the encodings."""
-    batch = points(tensors, encodings)
-    lengths = quick_distances(tensors, batch)
-    by_logit = (sigmoid(logits(tensors, lengths)) - truth) * label_weights
-    by_normalised = by_logit @ tensors["head"]
-    by_length = by_normalised * tensors["norm_scale"] / _deviation(tensors)
-    pull = by_length / lengths
-    by_point = pull.sum(axis=1, keepdims=True) * batch - pull @ tensors["prototypes"]
-    standardised = (lengths - tensors["norm_mean"]) / _deviation(tensors)
-    by_tensor = {
-        "head": by_logit.T @ _normalised(tensors, lengths),
-        "head_bias": by_logit.sum(axis=0, keepdims=True),
-        "norm_scale": (by_normalised * standardised).sum(axis=0, keepdims=True),
-        "norm_shift": by_normalised.sum(axis=0, keepdims=True),
-        "prototypes": pull.sum(axis=0)[:, None] * tensors["prototypes"] - pull.T @ batch,
-    }
-    if "projection" not in tensors:
-        return by_tensor, by_point
-    by_tensor |= {"projection": by_point.T @ encodings, "projection_bias": by_point.sum(axis=0, keepdims=True)}
-    return by_tensor, by_point @ tensors["projection"]
+    geometry = _geometry(tensors, encodings)
+    by_tensor, pull = _head_gradients(tensors, geometry.lengths, truth, label_weights)
+    by_layer, by_encoding = geometry.gradients(pull)
+    return by_tensor | by_layer, by_encoding()
 
 
 def renormalised(tensors: Tensors, mean: np.ndarray, variance: np.ndarray) -> Tensors:
@@ -120,6 +106,81 @@ def renormalised(tensors: Tensors, mean: np.ndarray, variance: np.ndarray) -> Te
     return measured
 
 
+class _Points:
+    """The ``lengths`` from the points of a batch to the prototypes."""
+
+    def __init__(self, tensors: Tensors, encodings: np.ndarray):
+        self._tensors, self._encodings, self._points = tensors, encodings, points(tensors, encodings)
+        squares, prototypes = np.einsum("ij,ij->i", self._points, self._points), tensors["prototypes"]
+        self.lengths = _lengths(squares, _by_column(self._points, prototypes.T), prototypes)
+
+    def gradients(self, pull: np.ndarray) -> tuple[Tensors, Callable[[], np.ndarray]]:
+        """The gradients by the tensors, and a function for that by the encodings. See :func:`_head_gradients`."""
+        tensors, prototypes = self._tensors, self._tensors["prototypes"]
+        by_point = pull.sum(axis=1, keepdims=True) * self._points - pull @ prototypes
+        by_tensor = {"prototypes": pull.sum(axis=0)[:, None] * prototypes - pull.T @ self._points}
+        if "projection" not in tensors:
+            return by_tensor, lambda: by_point
+        by_tensor |= {"projection": by_point.T @ self._encodings, "projection_bias": by_point.sum(axis=0)[None]}
+        return by_tensor, lambda: by_point @ tensors["projection"]
+
+
+class _NarrowPoints:
+    """The same for encodings much shorter than a point. The projection is multiplied out, so no point is formed."""
+
+    def __init__(self, tensors: Tensors, encodings: np.ndarray):
+        self._projection, self._encodings = tensors["projection"], np.asfortranarray(encodings)
+        self._prototypes = tensors["prototypes"] - tensors["projection_bias"]
+        self._towards = self._prototypes @ self._projection
+        self._stretched = _by_column(self._encodings, self._projection.T @ self._projection)
+        squares = (self._stretched * self._encodings).sum(axis=1)
+        self.lengths = _lengths(squares, _by_column(self._encodings, self._towards.T), self._prototypes)
+
+    def gradients(self, pull: np.ndarray) -> tuple[Tensors, Callable[[], np.ndarray]]:
+        """As :meth:`_Points.gradients`."""
+        total, pulled = pull.sum(axis=1, keepdims=True), pull.T @ self._encodings
+        by_prototype = pull.sum(axis=0)[:, None] * self._prototypes - pulled @ self._projection.T
+        moments = (total * self._encodings).T @ self._encodings
+        by_tensor = {
+            "prototypes": by_prototype,
+            "projection": self._projection @ moments - self._prototypes.T @ pulled,
+            "projection_bias": -by_prototype.sum(axis=0, keepdims=True),
+        }
+        return by_tensor, lambda: total * self._stretched - _by_column(pull, self._towards)
+
+
+def _geometry(tensors: Tensors, encodings: np.ndarray) -> _Points | _NarrowPoints:
+    is_narrow = "projection" in tensors and 2 * encodings.shape[1] <= POINT_SIZE
+    return (_NarrowPoints if is_narrow else _Points)(tensors, encodings)
+
+
+def _lengths(squares: np.ndarray, products: np.ndarray, prototypes: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(-2 * products + squares[:, None] + (prototypes**2).sum(axis=1), 1e-12))
+
+
+def _head_gradients(
+    tensors: Tensors, lengths: np.ndarray, truth: np.ndarray, label_weights: np.ndarray
+) -> tuple[Tensors, np.ndarray]:
+    """The gradients by the tensors that follow the distances, and the *pull*: that by half each squared distance."""
+    standardised = (lengths - tensors["norm_mean"]) / _deviation(tensors)
+    normalised = standardised * tensors["norm_scale"] + tensors["norm_shift"]
+    scores = sigmoid(_by_column(normalised, tensors["head"].T) + tensors["head_bias"])
+    by_logit = (scores - np.asfortranarray(truth)) * label_weights
+    by_normalised = _by_column(by_logit, tensors["head"])
+    by_tensor = {
+        "head": by_logit.T @ normalised,
+        "head_bias": by_logit.sum(axis=0, keepdims=True),
+        "norm_scale": (by_normalised * standardised).sum(axis=0, keepdims=True),
+        "norm_shift": by_normalised.sum(axis=0, keepdims=True),
+    }
+    return by_tensor, by_normalised * (tensors["norm_scale"] / _deviation(tensors)) / lengths
+
+
+def _by_column(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """The product, stored column by column. NumPy is several times faster on a few long columns than on short rows."""
+    return (matrix.T @ rows.T).T
+
+
 def _deviation(tensors: Tensors) -> np.ndarray:
     return np.sqrt(tensors["norm_var"] + NORM_EPSILON)
 

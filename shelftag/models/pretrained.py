@@ -138,6 +138,10 @@ class PretrainedEncoder:
 
         return F.arrow_udf(encode_texts, "array<double>")(F.expr(frozen.prepare()))
 
+    def compact_features(self, rows: DataFrame) -> Column:
+        """The features as they are."""
+        return self.features(rows)
+
     def encode(self, tensors: Tensors, features: pa.Array) -> np.ndarray:
         """Apply the last layer to the frozen layers' output."""
         output = to_matrix(features) @ tensors["encoder_weight"].T + tensors["encoder_bias"]

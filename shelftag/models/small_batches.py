@@ -162,7 +162,7 @@ class _Lane:
         (rows,) = rows.sort_by([("part", "ascending"), ("turn", "ascending")]).combine_chunks().to_batches()
         members = rows.filter(rows["batch"].is_valid()) if self.learns else rows[:0]
         changes = (self._learn(members).state - self.adam.state) * (len(members) // self.batch_size)
-        return task_result(rows["lane"][0].as_py(), self.run.tally(rows), changes)
+        return task_result(rows["lane"][0].as_py(), self.run.tally(rows, self.run.encode(rows)), changes)
 
     def _learn(self, rows: pa.RecordBatch) -> _Adam:
         adam, classifier = self.adam.copy(), self.run.classifier

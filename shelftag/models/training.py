@@ -4,7 +4,8 @@ In each epoch the examples are dealt anew into a fixed number of global mini-bat
 A step selects its mini-batch in the JVM, and tasks add up the gradient of these rows. Only the first step of an epoch
 reads all rows, because it also measures the model that the epoch before left. So an epoch sends a row to Python at
 most twice, however many steps it has. An epoch of many steps also caches its rows batch by batch, so that each step
-skips the cached blocks of the others unread.
+skips the cached blocks of the others unread. An epoch of one or two steps needs no selection to keep that bound. Its
+rows are cached in *bundles*, which the JVM hands on whole, and the tasks pick out the mini-batch.
 
 Only sums leave the executors. Partitions and Arrow batches decide who adds which terms, so they change the model by
 rounding at most.
@@ -22,9 +23,10 @@ from pyspark import StorageLevel, TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftag.arrow import to_matrix
-from shelftag.functions.draws import SEED, draw, redraw
+from shelftag.arrow import from_cell, from_packed, to_cell, to_matrix, to_packed
+from shelftag.functions.draws import SEED, draw, redraw, redraw_batch
 from shelftag.functions.flags import unpack_flags
+from shelftag.functions.tokens import token_count
 from shelftag.functions.wide import array_of, elements
 from shelftag.labels import KEYS
 from shelftag.models import network
@@ -48,9 +50,12 @@ MOMENTUM = 0.5
 PRIOR_SQUARES = 25.0
 
 ROWS_PER_TASK = 4_000
-ROWS_AT_ONCE = 1_024
+# A task works on as many rows at a time as have encodings of this many numbers together.
+NUMBERS_AT_ONCE = 1 << 17
 # From this many steps on, sorting an epoch's rows by mini-batch costs less than filtering all of them in each step.
 SORTED_FROM_STEPS = 5
+BUNDLED_UP_TO_STEPS = 2
+BUNDLE_BYTES = 1 << 20
 
 Parts = dict[int, tuple[int, np.ndarray]]
 
@@ -87,8 +92,11 @@ def train_epochs(
     parts = count_parts(examples, len(labels))
     runs = [_start_run(encoder, tuple(labels), part, parts, seed) for part in held_out]
     n_tasks = min(sum(n for n, _ in parts.values()) // ROWS_PER_TASK + 1, task_count(examples.sparkSession))
+    dealt = _with_packed_truth(_dealt(examples, encoder, seed, epochs, steps, n_tasks))
+    if steps <= BUNDLED_UP_TO_STEPS:
+        dealt = _bundled(dealt, seed, epochs, steps)
     # Behind a checkpoint, no step plans the examples anew, and a lost part of the cache is only read again.
-    with _cached(checkpoint(_dealt(examples, encoder, seed, epochs, steps, n_tasks))) as dealt:
+    with _cached(checkpoint(dealt)) as dealt:
         runs = [run.standardised(train) for run, (train, _) in zip(runs, _Pass(runs).over(dealt, n_tasks)[0])]
         optimisers = [_Adagrad(run.classifier, steps) for run in runs]
         for epoch in range(epochs):
@@ -126,9 +134,39 @@ def _cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _dealt(examples: DataFrame, encoder: TrainableEncoder, seed: int, epochs: int, steps: int, tasks: int) -> DataFrame:
     """The encoded examples, with a column for each epoch that says in which step they are learnt."""
     dealt = examples.withColumn("lot", F.expr(draw(seed, "batches", "key")))
-    dealt = dealt.repartition(tasks, "lot").sortWithinPartitions("lot")
+    # Names of one length are encoded fastest side by side.
+    dealt = dealt.repartition(tasks, "lot").sortWithinPartitions(F.expr(token_count("name")), "lot")
     turns = [F.expr(f"int({redraw('lot', seed, epoch)} % {steps}) AS step_{epoch}") for epoch in range(epochs)]
-    return dealt.select("lot", "part", "truth", encoder.features(dealt).alias("features"), *turns)
+    return dealt.select("lot", "part", "truth", encoder.compact_features(dealt).alias("features"), *turns)
+
+
+def _with_packed_truth(examples: DataFrame) -> DataFrame:
+    def pack(truth: pa.Array) -> pa.Array:
+        return to_packed(truth, np.int8)
+
+    return examples.withColumn("truth", F.arrow_udf(pack, "binary")("truth"))
+
+
+def _bundled(dealt: DataFrame, seed: int, epochs: int, steps: int) -> DataFrame:
+    """The same columns, with many examples in each cell. Spark then converts no single example in any pass.
+
+    The steps are drawn in the task, because so many long expressions make a method too large for the JVM to compile.
+    """
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at_once = len(batch) * BUNDLE_BYTES // batch.nbytes + 1
+            for rows in (batch.slice(at, at_once) for at in range(0, len(batch), at_once)):
+                turns = (redraw_batch(rows["lot"].to_numpy(), seed, epoch) % steps for epoch in range(epochs))
+                columns = [*rows.columns, *(pa.array(some.astype(np.int8)) for some in turns)]
+                yield pa.record_batch(list(map(to_cell, columns)), names)
+
+    names, examples = dealt.columns, dealt.select("lot", "part", "truth", "features")
+    return examples.mapInArrow(bundle, ", ".join(f"{name} binary" for name in names))
+
+
+def _truth_of(rows: pa.RecordBatch) -> np.ndarray:
+    return to_matrix(from_packed(rows["truth"], np.int8))
 
 
 def _laid_out(dealt: DataFrame, epoch: int, steps: int) -> AbstractContextManager[DataFrame]:
@@ -158,22 +196,26 @@ class Run:
         """Which rows this run must not learn from."""
         return rows["part"].to_numpy() == self.held_out
 
-    def tally(self, rows: pa.RecordBatch) -> np.ndarray:
+    def slices(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """All rows, in slices whose encodings stay in the processor's cache."""
+        at_once = NUMBERS_AT_ONCE // self.classifier.encoder.width + 1
+        return (rows.slice(at, at_once) for at in range(0, len(rows), at_once))
+
+    def encode(self, rows: pa.RecordBatch) -> np.ndarray:
+        """The encodings of the rows, as the run stands."""
+        return self.classifier.encoder.encode(self.classifier.tensors, rows["features"])
+
+    def tally(self, rows: pa.RecordBatch, encodings: np.ndarray) -> np.ndarray:
         """The sums over the training rows and over the held-out rows."""
-        tensors, held_out = self.classifier.tensors, self.is_held_out(rows)
-        lengths = network.quick_distances(tensors, self.classifier.points(rows["features"]))
-        logits, truth = network.logits(tensors, lengths), to_matrix(rows["truth"]) == 1
+        lengths, logits = network.quick_outputs(self.classifier.tensors, encodings)
+        truth, held_out = _truth_of(rows) == 1, self.is_held_out(rows)
         return np.array([Tally.count(lengths, logits, truth, some) for some in (~held_out, held_out)])
 
-    def add_gradient(self, sums: Tensors, rows: pa.RecordBatch) -> None:
-        """Add the gradient of the training rows to ``sums``."""
-        rows = rows.filter(~self.is_held_out(rows))
-        if not rows.num_rows:
-            return
+    def add_gradient(self, sums: Tensors, rows: pa.RecordBatch, encodings: np.ndarray) -> None:
+        """Add the gradient of training rows to ``sums``."""
         encoder, tensors = self.classifier.encoder, self.classifier.tensors
-        encodings = encoder.encode(tensors, rows["features"])
         weights = self.label_weights / (self.label_weights.mean() or 1)
-        by_tensor, by_encoding = network.gradients(tensors, encodings, to_matrix(rows["truth"]), weights)
+        by_tensor, by_encoding = network.gradients(tensors, encodings, _truth_of(rows), weights)
         for name, gradient in by_tensor.items():
             sums[name] += gradient
         for name, (touched, gradient) in encoder.gradients(rows["features"], encodings, by_encoding).items():
@@ -228,6 +270,8 @@ class _Pass:
 
     def rows_of(self, examples: DataFrame) -> DataFrame:
         """The examples that this pass needs."""
+        if dict(examples.dtypes)["part"] == "binary":
+            return examples.select("part", "truth", "features", *([] if self.step is None else ["step"]))
         in_batch = "false" if self.step is None else f"step = {self.step}"
         rows = examples if self.measures else examples.where(in_batch)
         return rows.selectExpr("part", "truth", "features", f"{in_batch} AS in_batch")
@@ -236,7 +280,7 @@ class _Pass:
         """Per run: its tallies on training and held-out rows, and its gradient."""
         tallies, gradients = self._zeros()
         # The models have a fixed size. As a broadcast they stay out of the plan, and reach the JVM sooner.
-        visit = examples.sparkSession.sparkContext.broadcast(cloudpickle.dumps(self._visit))
+        visit = examples.sparkSession.sparkContext.broadcast(cloudpickle.dumps(self._work))
         results = self.rows_of(examples).mapInArrow(lambda batches: pickle.loads(visit.value)(batches), TASK_RESULT)
         add_results(results, n_tasks, tallies, gradients)
         visit.destroy()
@@ -247,13 +291,29 @@ class _Pass:
         n_numbers = sum(tensor.size for tensor in classifier.tensors.values())
         return np.zeros((len(self.runs), 2, Tally.SUMS, len(classifier.labels))), np.zeros((len(self.runs), n_numbers))
 
+    def _work(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return self._visit(rows for batch in batches for rows in self._unbundled(batch))
+
+    def _unbundled(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if "in_batch" in batch.schema.names:
+            yield batch
+            return
+        for cells in zip(*batch.columns):
+            rows = dict(zip(batch.schema.names, map(from_cell, cells)))
+            steps = rows.pop("step").to_numpy() if "step" in rows else np.full(len(rows["part"]), -1)
+            yield pa.record_batch({**rows, "in_batch": steps == (self.step or 0)})
+
     def _visit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies, gradients = self._zeros()
         sums = [network.shaped_like(run.classifier.tensors, own) for run, own in zip(self.runs, gradients)]
-        for rows in (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE)):
-            if self.measures:
-                tallies += [run.tally(rows) for run in self.runs]
-            members = rows.filter(rows["in_batch"])
-            for run, own_sums in zip(self.runs, sums):
-                run.add_gradient(own_sums, members)
+        for rows in (some for batch in batches for some in self.runs[0].slices(batch)):
+            for run, own_tallies, own_sums in zip(self.runs, tallies, sums):
+                is_learnt = rows["in_batch"].to_numpy(zero_copy_only=False) & ~run.is_held_out(rows)
+                if self.measures:
+                    encodings = run.encode(rows)
+                    own_tallies += run.tally(rows, encodings)
+                if is_learnt.any():
+                    members = rows.filter(is_learnt)
+                    encoded = encodings.compress(is_learnt, axis=0) if self.measures else run.encode(members)
+                    run.add_gradient(own_sums, members, encoded)
         yield from task_result(TaskContext.get().partitionId(), tallies, gradients).to_batches()

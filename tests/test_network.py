@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelftag.arrow import from_matrix
+from shelftag.arrow import add_to_rows, from_matrix, from_packed, sum_per_list, to_packed
 from shelftag.labels import N_LABELS
 from shelftag.models import network
 from shelftag.models.classifier import Classifier, in_blocks
@@ -64,6 +64,30 @@ def test_gradients_match_finite_differences(encoder, features):
         assert (loss(name, nudge) - loss(name, -nudge)) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-5)
 
 
+@pytest.mark.parametrize("width", [1, 12, 224])
+def test_training_sees_the_distances_and_logits_of_scoring(width):
+    tensors = random_classifier(NgramBag(6, width)).tensors
+    encodings = np.random.default_rng(0).normal(size=(7, width))
+    lengths = network.distances(tensors, network.points(tensors, encodings))
+    assert np.allclose(network.quick_outputs(tensors, encodings), (lengths, network.logits(tensors, lengths)))
+
+
+def test_any_slice_of_packed_lists_comes_back():
+    lists = pa.array([[9], [1, 65_535], [], [3, 4, 5]])[1:]
+    for some in slice(None), slice(1, 2), slice(2, None):
+        assert from_packed(to_packed(lists, np.uint16)[some], np.uint16).to_pylist() == lists[some].to_pylist()
+
+
+@pytest.mark.parametrize("width", [1, 4, 5])
+def test_sums_over_lists_equal_products_with_their_counts(width):
+    lists, numbers = [[1, 1, 4], [2], [0, 3] * 200, [5, 1, 0]], np.random.default_rng(0)
+    counts = np.array([np.bincount(one, minlength=6) for one in lists])
+    table, values, totals = numbers.random((6, width)), numbers.random((4, width)), np.ones((6, width))
+    assert np.allclose(sum_per_list(table, pa.array(lists)), counts @ table)
+    add_to_rows(totals, np.concatenate(lists), values, counts.sum(axis=1))
+    assert np.allclose(totals, 1 + counts.T @ values)
+
+
 def test_new_moments_leave_the_scores_as_they_are():
     before = random_classifier(NgramBag(6, 4))
     tensors = network.renormalised(before.tensors, np.arange(9.0), np.linspace(0, 2, 9))

@@ -1,5 +1,6 @@
 """The classifier learns, is saved faithfully and never sees the flags it is judged by."""
 
+import itertools
 import logging
 from collections import Counter, defaultdict
 
@@ -192,6 +193,48 @@ def test_an_epoch_sends_a_row_to_python_at_most_twice(spark, small, monkeypatch,
     assert n_rows <= second - first < 2 * n_rows
 
 
+def bytes_sent_per_row(spark, monkeypatch, train):
+    """The mean size of a row that a pass of ``train`` sends to Python."""
+    n_rows, n_bytes, visit = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), _Pass._visit
+
+    def counted(one_pass, batches):
+        batches = list(batches)
+        n_rows.add(sum(map(len, batches)))
+        n_bytes.add(sum(batch.nbytes for batch in batches))
+        yield from visit(one_pass, batches)
+
+    monkeypatch.setattr(_Pass, "_visit", counted)
+    train()
+    return n_bytes.value / n_rows.value
+
+
+def test_a_pass_reads_two_bytes_for_an_ngram_and_one_for_a_flag(spark, monkeypatch):
+    texts = "repeat('茶', 10) AS name", "'店' AS storetype"
+    examples = spark.range(500).selectExpr("id AS key", "0 AS part", "5 AS truth", *texts)
+    size = bytes_sent_per_row(spark, monkeypatch, lambda: list(train_epochs(examples, NgramBag(), [1], epochs=1)))
+    assert size < 2 * 20 + 9 + 20
+
+
+@pytest.mark.parametrize("buckets, kind", [(7, "u1"), (8_192, "u2"), (2**31 - 1, "u4")])
+def test_training_and_scoring_hash_a_text_alike(spark, buckets, kind):
+    texts = ["".join(some) for size in range(4) for some in itertools.product(" a\n\0é茶😀", repeat=size)]
+    rows, bag = spark.createDataFrame(zip(texts, reversed(texts)), "name string, storetype string"), NgramBag(buckets)
+    for listed, packed in rows.select(bag.features(rows), bag.compact_features(rows)).collect():
+        assert [np.frombuffer(some, kind).tolist() for some in packed] == listed
+
+
+def test_bundles_train_the_model_that_single_rows_do(spark, monkeypatch):
+    texts = "concat('茶', id * id) AS name", "concat('店', id % 3) AS storetype"
+    examples = spark.range(300).selectExpr("id AS key", "int(id % 4) AS part", "int(id) AS truth", *texts)
+    monkeypatch.setattr("shelftag.models.training.BUNDLE_BYTES", 1_000)
+    *_, (bundled,) = train_epochs(examples, NgramBag(), [1], epochs=2)
+    monkeypatch.setattr("shelftag.models.training.BUNDLED_UP_TO_STEPS", 0)
+    *_, (single,) = train_epochs(examples, NgramBag(), [1], epochs=2)
+    assert [*bundled.train, *bundled.valid] == pytest.approx([*single.train, *single.valid])
+    for name, tensor in single.classifier.tensors.items():
+        assert np.allclose(bundled.classifier.tensors[name], tensor, rtol=0, atol=1e-9)
+
+
 def test_the_batches_of_an_epoch_share_out_the_rows_and_skip_the_rest_of_the_cache(spark, configure):
     configure("spark.sql.inMemoryColumnarStorage.batchSize", 10)
     configure("spark.sql.adaptive.enabled", False)
