@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftag.arrow import from_matrix, to_matrix
+from shelftag.arrow import from_matrix, is_packed, to_matrix
 from shelftag.functions.text import digest
 from shelftag.functions.tokens import WINDOW_SIZE, token_window
 from shelftag.functions.wide import elements, named
@@ -139,12 +139,14 @@ class PretrainedEncoder:
         return F.arrow_udf(encode_texts, "array<double>")(F.expr(frozen.prepare()))
 
     def compact_features(self, rows: DataFrame) -> Column:
-        """The features as they are."""
+        """The features, but token embeddings by their numbers: looking them up costs less than carrying them."""
+        if "vector" not in rows.columns and isinstance(self.frozen, TokenEmbeddings):
+            return self.frozen.window.compact_features(rows)
         return self.features(rows)
 
     def encode(self, tensors: Tensors, features: pa.Array) -> np.ndarray:
         """Apply the last layer to the frozen layers' output."""
-        output = to_matrix(features) @ tensors["encoder_weight"].T + tensors["encoder_bias"]
+        output = self._inputs(features) @ tensors["encoder_weight"].T + tensors["encoder_bias"]
         return np.tanh(output) if self.activation == "tanh" else output
 
     def gradients(
@@ -153,16 +155,19 @@ class PretrainedEncoder:
         """The gradient of the last layer. Nothing flows further back."""
         by_input = by_encoding * (1 - encodings**2) if self.activation == "tanh" else by_encoding
         return {
-            "encoder_weight": (slice(None), by_input.T @ to_matrix(features)),
+            "encoder_weight": (slice(None), by_input.T @ self._inputs(features)),
             "encoder_bias": (slice(None), by_input.sum(axis=0, keepdims=True)),
         }
 
+    def _inputs(self, features: pa.Array) -> np.ndarray:
+        return self.frozen.open()(features) if is_packed(features) else to_matrix(features)
 
-def text_vectors(rows: DataFrame, encoder: PretrainedEncoder) -> DataFrame:
+
+def text_vectors(rows: DataFrame, encoder: PretrainedEncoder, *, compact: bool = False) -> DataFrame:
     """Each distinct ``name`` and ``storetype``, so that a chain is encoded once.
 
     ``vector`` is the frozen layers' output, which tuning and scoring go on from, and ``embedding`` is that of
-    the whole encoder as it was pretrained.
+    the whole encoder as it was pretrained. A ``compact`` vector can be read only by this very ``encoder`` object.
     """
     tensors = encoder.initial_tensors()
 
@@ -170,7 +175,7 @@ def text_vectors(rows: DataFrame, encoder: PretrainedEncoder) -> DataFrame:
         return from_matrix(in_blocks(lambda block: encoder.encode(tensors, block), vectors))
 
     texts = use_all_cores(rows.select("name", "storetype").distinct())
-    frozen = texts.withColumn("vector", encoder.features(texts))
+    frozen = texts.withColumn("vector", encoder.compact_features(texts) if compact else encoder.features(texts))
     return frozen.withColumn("embedding", F.arrow_udf(last_layer, "array<double>")("vector"))
 
 

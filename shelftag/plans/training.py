@@ -220,7 +220,8 @@ def finetune_text_encoder(
     if vectors:
         frozen = spark.read.parquet(vectors)
     else:
-        frozen = export_parquet(text_vectors(rows, pretrained).drop("embedding"), scratch_path(spark, "text-vectors"))
+        frozen = text_vectors(rows, pretrained, compact=True).drop("embedding")
+        frozen = export_parquet(frozen, scratch_path(spark, "text-vectors"))
     rows = checkpoint(with_stored_vectors(use_all_cores(rows), frozen))
     fit_best_epoch(rows, pretrained, model, epochs, seed, steps)
     scored = load_classifier(spark, model, pretrained).with_scores(rows)

@@ -19,6 +19,7 @@ from shelftag.plans.scoring import (
 from shelftag.plans.training import finetune_text_encoder
 from tests.comparison import assert_same_rows
 from tests.onnx_encoder import write_encoder
+from tests.test_training import bytes_sent_per_row
 from tests.warehouses import frame, sheet_truth, table_rows, write_warehouse
 
 
@@ -76,6 +77,16 @@ def test_a_tuned_model_scores_the_same_from_stored_vectors(spark, odd, tmp_path)
     assert evaluate_saved_model(spark, odd, **tuned).first().n_rows == len(sheet_truth(odd))
 
 
+def test_tuning_reads_token_numbers_and_learns_what_it_would_from_their_vectors(spark, odd, tmp_path, monkeypatch):
+    embed_with_pretrained_encoder(spark, odd, f"{tmp_path}/vectors", table="reviewed_stores")
+    expected = finetune_text_encoder(spark, odd, vectors=f"{tmp_path}/vectors", epochs=1).collect()
+
+    def tune():
+        assert_same_rows(finetune_text_encoder(spark, odd, epochs=1).collect(), expected)
+
+    assert bytes_sent_per_row(spark, monkeypatch, tune) < 64
+
+
 def test_a_text_without_a_stored_vector_is_an_error(spark):
     rows = frame(spark, "name string, storetype string", [("茶", "")])
     vectors = frame(spark, "name string, storetype string, vector array<float>", [("茶", None, [1.0])])
