@@ -191,7 +191,7 @@ def with_scores_once_per_text(classifier: Classifier, rows: DataFrame) -> DataFr
     """Add the nine scores to a batch table. A pretrained encoder is costly, so it sees only the distinct texts."""
     if not isinstance(classifier.encoder, PretrainedEncoder) or "vector" in rows.columns:
         return classifier.with_scores(rows)
-    texts = classifier.with_scores(use_all_cores(rows.select("name", "storetype").distinct()))
+    texts = classifier.with_scores(text_vectors(rows, classifier.encoder, compact=True))
     packed = texts.select("name", "storetype", F.array(*SCORES).alias("scores"))
     scored = with_stored_vectors(rows, export_parquet(packed, scratch_path(rows.sparkSession, "text-scores")), "scores")
     return scored.selectExpr("*", *named(elements("scores"), SCORES)).drop("scores")

@@ -8,7 +8,7 @@ import pytest
 from shelftag.labels import SCORES
 from shelftag.models import network
 from shelftag.models.classifier import BLOCK_ROWS, Classifier
-from shelftag.models.pretrained import with_scores_once_per_text, with_stored_vectors
+from shelftag.models.pretrained import PretrainedEncoder, with_scores_once_per_text, with_stored_vectors
 from shelftag.models.store import load_classifier, load_pretrained_encoder
 from shelftag.plans.scoring import (
     embed_store_text,
@@ -109,3 +109,19 @@ def test_a_chain_s_name_passes_through_the_frozen_layers_once(spark, odd):
     scored = with_scores_once_per_text(classifier, stores).collect()
     assert n_encoded.value <= 2 * BLOCK_ROWS
     assert_same_rows(scored, classifier.with_scores(stores).collect())
+
+
+def test_scoring_hands_token_numbers_to_the_last_layer(spark, odd, monkeypatch):
+    encoder, encode = load_pretrained_encoder(spark, odd), PretrainedEncoder.encode
+    n_rows, n_bytes = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(own, tensors, features):
+        n_rows.add(len(features))
+        n_bytes.add(features.nbytes)
+        return encode(own, tensors, features)
+
+    monkeypatch.setattr(PretrainedEncoder, "encode", counted)
+    head = network.initial_tensors(encoder.width, False, np.full(9, 0.5), np.random.default_rng(0))
+    stores = spark.range(100).selectExpr("concat('茶', id) AS name", "'店' AS storetype")
+    assert with_scores_once_per_text(Classifier(encoder, encoder.initial_tensors() | head), stores).count() == 100
+    assert 0 < n_bytes.value < 40 * n_rows.value
