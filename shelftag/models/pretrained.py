@@ -29,6 +29,8 @@ from shelftag.sizing import use_all_cores
 from shelftag.sources.files import export_parquet
 
 ACTIVATIONS = ("none", "tanh")
+# A text in more rows than this is a chain's. Its stores are too many to be listed beside its vector.
+MAX_LISTED_STORES = 1_000
 
 
 class FrozenLayers(Protocol):
@@ -169,19 +171,35 @@ def text_vectors(rows: DataFrame, encoder: PretrainedEncoder, *, compact: bool =
     ``vector`` is the frozen layers' output, which tuning and scoring go on from, and ``embedding`` is that of
     the whole encoder as it was pretrained. A ``compact`` vector can be read only by this very ``encoder`` object.
     """
-    tensors = encoder.initial_tensors()
+    return _with_vectors(rows.select("name", "storetype").distinct(), encoder, compact)
 
-    def last_layer(vectors: pa.Array) -> pa.Array:
-        return from_matrix(in_blocks(lambda block: encoder.encode(tensors, block), vectors))
 
-    texts = use_all_cores(rows.select("name", "storetype").distinct())
-    frozen = texts.withColumn("vector", encoder.compact_features(texts) if compact else encoder.features(texts))
-    return frozen.withColumn("embedding", F.arrow_udf(last_layer, "array<double>")("vector"))
+def embed_stores(stores: DataFrame, encoder: PretrainedEncoder, location: str) -> DataFrame:
+    """Write :func:`text_vectors` to ``location``, and read back each distinct store with its ``embedding``.
+
+    A vector is far larger than its text. So the ``ids`` of a text's stores are gathered before it is encoded and are
+    stored beside it. Only the vectors of chains, which are few, are shuffled to meet their stores.
+    """
+    text, key = ["name", "storetype"], _text_key()
+    chains = stores.groupBy(text).count().where(F.col("count") > MAX_LISTED_STORES).select(key, "count")
+    chains = export_parquet(chains, scratch_path(stores.sparkSession, "chains"))
+    marked = skewed_join(stores.select("id", *text, key), chains, "_digest", "left")
+    marked = marked.selectExpr("id", *text, "count IS NOT NULL AS is_chain")
+    # Inside a struct, a null id is kept.
+    ids = F.expr("sort_array(collect_set(struct(id)) FILTER (WHERE NOT is_chain)).id AS ids")
+    texts = marked.groupBy(*text, "is_chain").agg(ids)
+    vectors = _with_vectors(texts, encoder).select(*text, "vector", "embedding", "ids", "is_chain")
+    vectors = export_parquet(vectors, location, compression="zstd")
+    listed = vectors.select(F.explode("ids").alias("id"), *text, "embedding")
+    if chains.isEmpty():
+        return listed
+    branches = marked.where("is_chain").select("id", *text).distinct()
+    return listed.unionByName(with_stored_vectors(branches, vectors.where("is_chain"), "embedding"))
 
 
 def with_stored_vectors(rows: DataFrame, vectors: DataFrame, column: str = "vector") -> DataFrame:
     """Add to each row that ``column`` of :func:`text_vectors`. A text without one is an error."""
-    key = F.expr(digest("name", "storetype")).alias("_digest")
+    key = _text_key()
     joined = skewed_join(rows.select("*", key), vectors.select(key, column), "_digest", "left")
     missing = F.raise_error(F.concat_ws(" ", F.lit("No stored vector for"), "name", "storetype"))
     return joined.withColumn(column, F.coalesce(column, missing)).drop("_digest")
@@ -195,3 +213,18 @@ def with_scores_once_per_text(classifier: Classifier, rows: DataFrame) -> DataFr
     packed = texts.select("name", "storetype", F.array(*SCORES).alias("scores"))
     scored = with_stored_vectors(rows, export_parquet(packed, scratch_path(rows.sparkSession, "text-scores")), "scores")
     return scored.selectExpr("*", *named(elements("scores"), SCORES)).drop("scores")
+
+
+def _text_key() -> Column:
+    return F.expr(digest("name", "storetype")).alias("_digest")
+
+
+def _with_vectors(texts: DataFrame, encoder: PretrainedEncoder, compact: bool = False) -> DataFrame:
+    tensors = encoder.initial_tensors()
+
+    def last_layer(vectors: pa.Array) -> pa.Array:
+        return from_matrix(in_blocks(lambda block: encoder.encode(tensors, block), vectors))
+
+    texts = use_all_cores(texts)
+    frozen = texts.withColumn("vector", encoder.compact_features(texts) if compact else encoder.features(texts))
+    return frozen.withColumn("embedding", F.arrow_udf(last_layer, "array<double>")("vector"))

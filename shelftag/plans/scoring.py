@@ -13,7 +13,7 @@ from shelftag.labels import KEYS, label_columns
 from shelftag.models.attention_encoder import save_attention_encoder
 from shelftag.models.classifier import mean_points, normalised_distances
 from shelftag.models.encoders import TokenWindow
-from shelftag.models.pretrained import text_vectors, with_scores_once_per_text, with_stored_vectors
+from shelftag.models.pretrained import embed_stores, with_scores_once_per_text, with_stored_vectors
 from shelftag.models.store import load_classifier, load_pretrained_encoder
 from shelftag.models.transformer import Transformer, with_token_states
 from shelftag.operators.candidates import distinct_texts, multi_source_stores, with_text
@@ -133,8 +133,7 @@ def embed_with_pretrained_encoder(
     output = output or scratch_path(spark, "text-vectors")
     stores = read_table(spark, source, table).withColumnRenamed("category1_new", "storetype")
     stores = with_text(stores.select("id", "name", "storetype"))
-    vectors = export_parquet(text_vectors(stores, load_pretrained_encoder(spark, encoder or source)), output)
-    return with_stored_vectors(stores.distinct(), vectors, "embedding")
+    return embed_stores(stores, load_pretrained_encoder(spark, encoder or source), output)
 
 
 def encode_tokens_in_context(

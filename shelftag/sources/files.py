@@ -63,9 +63,9 @@ def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**MARK_SUCCESS, partitionOverwriteMode="static")
 
 
-def export_parquet(rows: DataFrame, location: str) -> DataFrame:
+def export_parquet(rows: DataFrame, location: str, **options: str) -> DataFrame:
     """Write ``rows`` as Parquet and continue from there, with their true size known."""
-    replacing(rows, location).parquet(location)
+    replacing(rows, location).options(**options).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

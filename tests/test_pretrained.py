@@ -20,7 +20,7 @@ from shelftag.plans.training import finetune_text_encoder
 from tests.comparison import assert_same_rows
 from tests.onnx_encoder import write_encoder
 from tests.test_training import bytes_sent_per_row
-from tests.warehouses import frame, sheet_truth, table_rows, write_warehouse
+from tests.warehouses import frame, model_tables, sheet_truth, table_rows, write_warehouse
 
 
 def test_untuned_the_warehouse_encoder_gives_the_saved_classifier_s_representation(spark, source):
@@ -31,6 +31,25 @@ def test_untuned_the_warehouse_encoder_gives_the_saved_classifier_s_representati
     assert_same_rows(result.collect(), [(*store, expected[store[1:]]) for store in stores])
 
 
+def test_stores_get_their_embeddings_without_a_shuffle_of_vectors(spark, odd):
+    plan = embed_with_pretrained_encoder(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_a_chain_is_stored_once_and_all_its_stores_come_back(spark, tmp_path, monkeypatch, configure, broadcast_bytes):
+    monkeypatch.setattr("shelftag.models.pretrained.MAX_LISTED_STORES", 4)
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    ids = {"茶": [None, "0", *map(str, range(20))], "好运": [None, "1", "1", "2"], "茶 ": ["1"]}
+    stores = [(one, name, None, "店", None, None) for name, some in ids.items() for one in some]
+    source = write_warehouse(tmp_path / "source", model_tables() | {"candidate_stores": stores})
+    expected = {row.name: row.embedding for row in embed_store_text(spark, source).collect()}
+    rows = embed_with_pretrained_encoder(spark, source, f"{tmp_path}/vectors").collect()
+    assert_same_rows(rows, [(one, name, "店", expected[name]) for name, some in ids.items() for one in set(some)])
+    stored = spark.read.parquet(f"{tmp_path}/vectors").select("name", "ids").collect()
+    assert sorted(stored) == [("好运", [None, "1", "2"]), ("茶", []), ("茶 ", ["1"])]
+
+
 @pytest.mark.parametrize("pooled", [True, False], ids=["averaged with tanh", "end to end"])
 def test_an_onnx_encoder_reads_a_window_of_fourteen_tokens(spark, tmp_path, pooled):
     embeddings = write_encoder(tmp_path / "encoder", "茶店")
