@@ -98,6 +98,13 @@ def gradients(
     return by_tensor | by_layer, by_encoding()
 
 
+def tensor_gradients(tensors: Tensors, encodings: np.ndarray, truth: np.ndarray, label_weights: np.ndarray) -> Tensors:
+    """Only the gradients by the tensors, which is all that training behind a frozen encoder needs."""
+    geometry = _geometry(tensors, encodings)
+    by_tensor, pull = _head_gradients(tensors, geometry.lengths, truth, label_weights)
+    return by_tensor | geometry.gradients(pull)[0]
+
+
 def renormalised(tensors: Tensors, mean: np.ndarray, variance: np.ndarray) -> Tensors:
     """The same classifier with measured moments of the distances; scale and shift make up for it."""
     measured = {**tensors, "norm_mean": mean[None, :], "norm_var": variance[None, :]}

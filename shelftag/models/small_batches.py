@@ -67,7 +67,7 @@ class SmallBatchTraining:
         self._n_batches = self._n_rows // schedule.batch_size
         self._n_lanes = math.ceil(max((n_rows for n_rows, _ in parts.values()), default=1) / schedule.lane_rows)
         placed = Ordering.shuffled(examples, "key", schedule.seed, "batches", "part").with_position()
-        features = start.encoder.features(placed).alias("features")
+        features = start.encoder.compact_features(placed).alias("features")
         self._examples = checkpoint(placed.select("position", "part", "truth", features))
 
     @property
@@ -111,13 +111,13 @@ def _learnt(tensors: Tensors) -> Tensors:
     return {name: tensors[name] for name in network.LEARNT if name in tensors}
 
 
-def _flat(tensors: Tensors) -> np.ndarray:
-    return np.concatenate([tensor.ravel() for tensor in tensors.values()])
+def _flat(tensors: Tensors, out: np.ndarray | None = None) -> np.ndarray:
+    return np.concatenate([tensor.ravel() for tensor in tensors.values()], out=out)
 
 
 @dataclass(eq=False)
 class _Adam:
-    """The rows of ``state`` are the learnt numbers and the running means of their gradients and of the squares."""
+    """The rows of ``state`` are the learnt numbers and the decaying sums of their gradients and of the squares."""
 
     state: np.ndarray
     rate: float
@@ -135,12 +135,20 @@ class _Adam:
         return others | network.shaped_like(_learnt(others), self.state[0])
 
     def update(self, gradient: np.ndarray) -> None:
-        numbers, mean, square = self.state
+        """Take a step, with ``gradient`` as its only working space. Adam's constant factors are applied in one go."""
+        numbers, total, squares = self.state
         self.updates += 1
-        mean += (1 - MEAN_DECAY) * (gradient - mean)
-        square += (1 - SQUARE_DECAY) * (gradient**2 - square)
-        deviation = np.sqrt(square / (1 - SQUARE_DECAY**self.updates))
-        numbers -= self.rate / (1 - MEAN_DECAY**self.updates) * mean / (deviation + EPSILON)
+        to_mean = (1 - MEAN_DECAY) / (1 - MEAN_DECAY**self.updates)
+        to_deviation = math.sqrt((1 - SQUARE_DECAY) / (1 - SQUARE_DECAY**self.updates))
+        total *= MEAN_DECAY
+        total += gradient
+        squares *= SQUARE_DECAY
+        squares += np.square(gradient, out=gradient)
+        move = np.sqrt(squares, out=gradient)
+        move += EPSILON / to_deviation
+        np.divide(total, move, out=move)
+        move *= self.rate * to_mean / to_deviation
+        numbers -= move
 
 
 @dataclass(frozen=True)
@@ -162,7 +170,8 @@ class _Lane:
         (rows,) = rows.sort_by([("part", "ascending"), ("turn", "ascending")]).combine_chunks().to_batches()
         members = rows.filter(rows["batch"].is_valid()) if self.learns else rows[:0]
         changes = (self._learn(members).state - self.adam.state) * (len(members) // self.batch_size)
-        return task_result(rows["lane"][0].as_py(), self.run.tally(rows, self.run.encode(rows)), changes)
+        tallies = sum(self.run.tally(some, self.run.encode(some)) for some in self.run.slices(rows))
+        return task_result(rows["lane"][0].as_py(), tallies, changes)
 
     def _learn(self, rows: pa.RecordBatch) -> _Adam:
         adam, classifier = self.adam.copy(), self.run.classifier
@@ -171,8 +180,9 @@ class _Lane:
         tensors, truth = adam.tensors(classifier.tensors), to_matrix(rows["truth"])
         encodings = classifier.encoder.encode(tensors, rows["features"])
         weights = self.run.label_weights / (self.batch_size * len(classifier.labels))
+        gradient = np.empty_like(adam.state[0])
         for start in range(0, len(rows), self.batch_size):
             batch = slice(start, start + self.batch_size)
-            gradients, _ = network.gradients(tensors, encodings[batch], truth[batch], weights)
-            adam.update(_flat(_learnt(gradients)))
+            gradients = network.tensor_gradients(tensors, encodings[batch], truth[batch], weights)
+            adam.update(_flat(_learnt(gradients), gradient))
         return adam

@@ -1,5 +1,6 @@
 """Training onwards in small batches: plain Adam within a lane, the same model on any cluster, and real gains."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from shelftag.arrow import to_matrix
 from shelftag.labels import SCORES
 from shelftag.models import network
-from shelftag.models.small_batches import Schedule, SmallBatchTraining
+from shelftag.models.small_batches import Schedule, SmallBatchTraining, _Adam
 from shelftag.models.store import load_classifier
 from shelftag.operators.candidates import with_text
 from shelftag.operators.sheet import with_truth
@@ -59,6 +60,20 @@ def test_each_lane_is_textbook_adam_and_the_lanes_are_averaged(spark, small, n_l
     assert training.n_updates == 24 and last.train.n_rows == 200 and orders[0] != orders[1]
 
 
+def test_an_update_allocates_no_array():
+    adam, gradient = _Adam.at({"projection": np.ones((128, 224))}, 0.25), np.full(128 * 224, 3.0)
+    tracemalloc.start()
+    adam.update(gradient)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < gradient.nbytes / 2 and np.allclose(adam.state[0], 0.75)
+
+
+def test_an_epoch_shuffles_token_numbers_instead_of_tokens(spark, odd):
+    dealt = SmallBatchTraining(examples(spark, odd), load_classifier(spark, odd), Schedule()).batches(0).toArrow()
+    assert 0 < dealt["features"].combine_chunks().nbytes < 40 * len(dealt)
+
+
 def test_partitions_and_the_flags_of_test_rows_influence_nothing(spark, small, tmp_path, configure):
     before = continue_training_saved_model(spark, small, epochs=2, lane_rows=64).collect()
     configure("spark.sql.shuffle.partitions", 19)
