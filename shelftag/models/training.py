@@ -20,7 +20,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftag.arrow import from_cell, from_packed, to_cell, to_matrix, to_packed
@@ -50,6 +50,9 @@ MOMENTUM = 0.5
 PRIOR_SQUARES = 25.0
 
 ROWS_PER_TASK = 4_000
+# Each task of each step gets a model and returns a gradient. So once all cores are busy, tasks grow by up to this
+# factor before more are added.
+TASK_GROWTH = 64
 # A task works on as many rows at a time as have encodings of this many numbers together.
 NUMBERS_AT_ONCE = 1 << 17
 # From this many steps on, sorting an epoch's rows by mini-batch costs less than filtering all of them in each step.
@@ -91,7 +94,7 @@ def train_epochs(
     examples = with_truth_list(examples)
     parts = count_parts(examples, len(labels))
     runs = [_start_run(encoder, tuple(labels), part, parts, seed) for part in held_out]
-    n_tasks = min(sum(n for n, _ in parts.values()) // ROWS_PER_TASK + 1, task_count(examples.sparkSession))
+    n_tasks = _tasks_for(examples.sparkSession, sum(n for n, _ in parts.values()))
     dealt = _with_packed_truth(_dealt(examples, encoder, seed, epochs, steps, n_tasks))
     if steps <= BUNDLED_UP_TO_STEPS:
         dealt = _bundled(dealt, seed, epochs, steps)
@@ -123,6 +126,12 @@ def count_parts(examples: DataFrame, n_labels: int) -> Parts:
     return {part: (n_rows, np.array(positives)) for part, n_rows, positives in counts}
 
 
+def _tasks_for(spark: SparkSession, n_rows: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    waves = n_rows // (cores * ROWS_PER_TASK * TASK_GROWTH) + 1
+    return min(n_rows // ROWS_PER_TASK + 1, cores * waves, task_count(spark))
+
+
 @contextmanager
 def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     try:

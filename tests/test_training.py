@@ -235,6 +235,17 @@ def test_bundles_train_the_model_that_single_rows_do(spark, monkeypatch):
         assert np.allclose(bundled.classifier.tensors[name], tensor, rtol=0, atol=1e-9)
 
 
+def test_many_shuffle_partitions_do_not_cut_a_pass_into_tiny_tasks(spark, monkeypatch, configure):
+    cores, n_tasks, visit = spark.sparkContext.defaultParallelism, spark.sparkContext.accumulator(0), _Pass._visit
+    configure("spark.sql.shuffle.partitions", 4 * cores)
+    monkeypatch.setattr("shelftag.models.training.ROWS_PER_TASK", 10)
+    monkeypatch.setattr(_Pass, "_visit", lambda one_pass, batches: n_tasks.add(1) or visit(one_pass, batches))
+    texts = "'a' AS name", "'b' AS storetype"
+    examples = spark.range(100 * cores).selectExpr("id AS key", "0 AS part", "5 AS truth", *texts)
+    ((epoch,),) = train_epochs(examples, NgramBag(), [1], epochs=1, steps=1)
+    assert epoch.train.n_rows == 100 * cores and n_tasks.value == 3 * cores
+
+
 def test_the_batches_of_an_epoch_share_out_the_rows_and_skip_the_rest_of_the_cache(spark, configure):
     configure("spark.sql.inMemoryColumnarStorage.batchSize", 10)
     configure("spark.sql.adaptive.enabled", False)
